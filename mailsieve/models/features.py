@@ -24,13 +24,17 @@ def cleaned_bags(mails: DataFrame, keep: Sequence[str], stop_words: Collection[s
     return bag_terms(cleaned.withColumn("n_chars", F.length("_cleaned")), [*keep, "n_chars"], text.terms("_cleaned"))
 
 
-def count_train_spam(split: Split) -> int:
-    """The number of spam mails in the training set, which must hold both classes."""
-    n_spam = split.part(TRAIN).where(F.col("target") == 1).count()
-    if n_spam in (0, split.sizes[TRAIN]):
-        missing = "ham" if n_spam else "spam"
-        raise InputError(f"the training set lacks a class: none of its {split.sizes[TRAIN]} mails is {missing}")
-    return n_spam
+def train_spam_share(split: Split) -> float:
+    """Spam's share of the training set, which must hold both classes."""
+    n_train, n_spam = split.sizes[TRAIN], split.part(TRAIN).where(F.col("target") == 1).count()
+    require_both_classes(n_train, n_spam)
+    return n_spam / n_train
+
+
+def require_both_classes(n_train: int, n_spam: int) -> None:
+    """Stop unless a training set of these sizes holds ham and spam."""
+    if n_spam in (0, n_train):
+        raise InputError(f"the training set lacks a class: none of its {n_train} mails is {'ham' if n_spam else 'spam'}")
 
 
 @dataclass(frozen=True)
@@ -109,13 +113,16 @@ class Corpus:
         return cls(key, bags, TermFeatures.fit(bags.part(TRAIN), mails.sizes[TRAIN], stop_words))
 
     @cached_property
-    def n_train_spam(self) -> int:
-        """The number of spam mails in the training set; an error if that set lacks a class."""
-        return count_train_spam(self.bags)
+    def train_spam_share(self) -> float:
+        """Spam's share of the training set; an error if that set lacks a class."""
+        return train_spam_share(self.bags)
 
     @cached_property
     def vectors(self) -> Split:
-        """``TermFeatures.vectors`` of all mail, computed on first use; an error if training lacks a class."""
-        if not self.n_train_spam:
-            raise InputError("the training set lacks a class")
+        """``TermFeatures.vectors`` of all mail, computed on first use."""
         return Split(materialize(self.features.vectors(self.bags.rows)), self.bags.sizes)
+
+    def with_vectors(self) -> "Corpus":
+        """This corpus with ``vectors`` computed, so that filters fitted side by side do not each compute them."""
+        self.vectors.require(TRAIN)
+        return self

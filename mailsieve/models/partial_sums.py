@@ -1,0 +1,99 @@
+"""Add up the gradients, histograms or weight changes that the tasks of a training pass produce.
+
+A task sums what it can by itself and emits the result as a few packed *parts*, one per slice of the keys. Spark
+shuffles the parts by slice, so each key's total is finished by one task however many tasks contributed.
+"""
+
+import io
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, LongType, StructType
+
+from mailsieve.models.batches import pack_rows, run_starts
+from mailsieve.operators.lookup import broadcast_limit
+
+PARTS = StructType().add("slice_no", LongType()).add("keys", BinaryType()).add("rows", BinaryType())
+
+
+class KeyedRows(NamedTuple):
+    """A matrix with an integer key for each row."""
+
+    keys: np.ndarray
+    rows: np.ndarray
+
+    def summed(self) -> "KeyedRows":
+        """One row per distinct key, in ascending order."""
+        order = np.argsort(self.keys, kind="stable")
+        starts = run_starts(self.keys[order])
+        return KeyedRows(self.keys[order[starts]], np.add.reduceat(self.rows.take(order, axis=0), starts, axis=0))
+
+    def parts(self, slice_nos: np.ndarray | None = None) -> pa.RecordBatch:
+        """The rows packed as ``PARTS``, given the slice of each; as a single part without slices."""
+        slice_nos = np.zeros(len(self.keys), np.int64) if slice_nos is None else slice_nos
+        order = np.argsort(slice_nos, kind="stable")
+        starts = run_starts(slice_nos[order])
+        members = np.split(order, starts)[1:]
+        packed = [pa.array([_pack(array.take(rows, axis=0)) for rows in members], pa.binary()) for array in self]
+        return pa.record_batch([slice_nos[order[starts]], *packed], PARTS.names)
+
+
+def add_up(pieces: Iterable[KeyedRows]) -> KeyedRows | None:
+    """The sum by key of a stream of pieces, holding little more than the result in memory."""
+    held, n_rows, n_summed = [], 0, 0
+    for piece in pieces:
+        held.append(piece)
+        n_rows += len(piece.keys)
+        if n_rows > 2 * n_summed + 2**22 // piece.rows.shape[1]:
+            held = [_joined(held).summed()]
+            n_rows = n_summed = len(held[0].keys)
+    return _joined(held).summed() if held else None
+
+
+def unpack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[KeyedRows]:
+    """The pieces in batches of ``PARTS``."""
+    for batch in batches:
+        for keys, rows in zip(batch["keys"].to_pylist(), batch["rows"].to_pylist()):
+            yield KeyedRows(np.load(io.BytesIO(keys)), np.load(io.BytesIO(rows)))
+
+
+def slices_needed(rows: DataFrame, n_tasks: int, n_bytes_in_total: int) -> int:
+    """How many slices to cut a total of bounded size into: 1 if every task's copy can be collected as it is."""
+    if n_tasks * n_bytes_in_total <= broadcast_limit(rows.sparkSession):
+        return 1
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+
+
+def collect_total(parts: DataFrame, n_slices: int) -> KeyedRows | None:
+    """Add up parts that were cut into ``slices_needed`` slices, and fetch the total."""
+
+    def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if total := add_up(unpack_parts(batches)):
+            yield total.parts()
+
+    if n_slices > 1:
+        parts = parts.repartition("slice_no").mapInArrow(add_slices, PARTS)
+    return add_up(unpack_parts(parts.toArrow().to_batches()))
+
+
+def total_as_table(parts: DataFrame, n_slices: int, schema: str) -> DataFrame:
+    """Add up parts into a table of any size, whose ``schema`` is that of a key and a list."""
+
+    def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if total := add_up(unpack_parts(batches)):
+            yield pa.record_batch([total.keys, pack_rows(total.rows)], ["key", "row"])
+
+    return parts.repartition(n_slices, "slice_no").mapInArrow(add_slices, schema)
+
+
+def _joined(pieces: list[KeyedRows]) -> KeyedRows:
+    return KeyedRows(*(np.concatenate(arrays) for arrays in zip(*pieces)))
+
+
+def _pack(array: np.ndarray) -> bytes:
+    packed = io.BytesIO()
+    np.save(packed, array)
+    return packed.getvalue()

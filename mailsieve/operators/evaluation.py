@@ -4,7 +4,7 @@ Rows are first counted per distinct score, so ties cost one row however many the
 order of scores then work on ranges of that order, so a large group is shared by many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,57 +31,53 @@ def tally_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "score").agg(F.count_if(label == 1).alias("n_spam"), F.count_if(label == 0).alias("n_ham"))
 
 
-def quality_report(tally: DataFrame, by: Sequence[str], *, inclusive: bool = True) -> DataFrame:
+def quality_report(
+    tally: DataFrame, by: Sequence[str], *, inclusive: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every measure of each group in one pass over ``tally_scores``; Spark skips those that are not selected.
 
     The columns are ``n_rows``, ``n_spam``, ``n_ham``, ``accuracy``, ``f1``, ``capped_loss``, ``clipped_loss`` and
     ``auc``: the share of spam-ham pairs in which the spam scores higher, ties counting half. A score of exactly 0.5
-    is spam if ``inclusive``.
+    is spam if ``inclusive``. Further columns of the tally that are named in ``carry`` are summed.
     """
     score, n_spam, n_ham = F.col("score"), F.col("n_spam"), F.col("n_ham")
     flagged = (score >= 0.5 if inclusive else score > 0.5).cast("int")
 
-    def ham_before(partition: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(n_ham).over(earlier), F.lit(0)).cast("double")
-
-    def total_loss(loss) -> Column:
+    def total_loss(loss: Callable[[Column, Column], Column]) -> Column:
         return n_spam * loss(F.lit(1), score) + n_ham * loss(F.lit(0), score)
 
-    amounts = {
-        "n_spam": n_spam,
-        "n_ham": n_ham,
+    amounts = {name: F.col(name) for name in ("n_spam", "n_ham", *carry)} | {
         "tp": n_spam * flagged,
         "fp": n_ham * flagged,
         "capped": total_loss(measures.capped_loss),
         "clipped": total_loss(measures.clipped_loss),
     }
     # A spam row beats the ham below it in its own range, and all ham of the lower ranges.
+    up_to_here = Window.partitionBy("_range", *by).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
     per_range = (
         in_ranges(tally, [*by, "score"])
-        .withColumn("_below", ham_before(["_range", *by], "score"))
+        .withColumn("_beaten", F.sum(n_ham).over(up_to_here) - n_ham / 2)
         .groupBy("_range", *by)
-        .agg(
-            F.sum(n_spam * (F.col("_below") + n_ham / 2)).alias("wins"),
-            *[F.sum(amount).alias(name) for name, amount in amounts.items()],
-        )
-    )
-    totals = (
-        per_range.withColumn("_below", ham_before(by, "_range"))
-        .groupBy(*by)
-        .agg(F.sum(F.col("wins") + n_spam * F.col("_below")).alias("wins"), *[F.sum(name).alias(name) for name in amounts])
-        .withColumns({"fn": n_spam - F.col("tp"), "tn": n_ham - F.col("fp"), "n_rows": n_spam + n_ham})
+        .agg(F.expr("sum(n_spam * _beaten) AS wins"), *[F.sum(amount).alias(name) for name, amount in amounts.items()])
     )
-    return totals.select(
+    wins = """aggregate(
+        sort_array(collect_list(struct(_range, wins, n_spam, n_ham))),
+        struct(0D AS wins, 0D AS n_ham),
+        (lower, next) -> struct(lower.wins + next.wins + next.n_spam * lower.n_ham AS wins,
+                                lower.n_ham + next.n_ham AS n_ham)
+    ).wins AS wins"""
+    totals = per_range.groupBy(*by).agg(F.expr(wins), *[F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in amounts])
+    return totals.selectExpr("*", "n_spam - tp AS fn", "n_ham - fp AS tn", "n_spam + n_ham AS n_rows").select(
         *by,
         "n_rows",
         "n_spam",
         "n_ham",
         measures.accuracy().alias("accuracy"),
         measures.f1().alias("f1"),
-        F.try_divide("wins", n_spam.cast("double") * n_ham).alias("auc"),
-        F.try_divide("capped", "n_rows").alias("capped_loss"),
-        F.try_divide("clipped", "n_rows").alias("clipped_loss"),
+        F.expr("try_divide(wins, double(n_spam) * n_ham) AS auc"),
+        F.expr("try_divide(capped, n_rows) AS capped_loss"),
+        F.expr("try_divide(clipped, n_rows) AS clipped_loss"),
+        *carry,
     )
 
 

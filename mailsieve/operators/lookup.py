@@ -35,6 +35,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0) <= broadcast_limit(table.sparkSession)
 
 
+def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Hashes of the commonest keys in a sample of the rows. They only choose a row's route, never its result."""
+    hashes = rows.select(F.xxhash64(key).alias("_hot")).sample(_HOT_KEY_SAMPLE, seed=0)
+    commonest = hashes.groupBy("_hot").count().orderBy(F.desc("count"), "_hot").limit(_MAX_HOT_KEYS)
+    return materialize(commonest.select("_hot"))
+
+
 class Lookup:
     """A table with one row per key, measured once and then joined as often as needed.
 
@@ -42,36 +49,27 @@ class Lookup:
     tasks of a shuffle join, so those rows meet a broadcast of just their keys and only the others are shuffled.
     """
 
-    def __init__(self, table: DataFrame, key: str, n_bytes: int | None = None):
-        """``n_bytes`` is the sum of ``row_bytes``, for callers that have measured it along with something else."""
+    def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.is_small = fits_broadcast(table) if n_bytes is None else n_bytes <= broadcast_limit(table.sparkSession)
+        self.is_small = fits_broadcast(table)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to the table on the key; ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'."""
+    def join(self, rows: DataFrame, how: str = "inner", hot_keys: DataFrame | None = None) -> DataFrame:
+        """An 'inner' or 'left' join on the key. Pass ``find_hot_keys`` when the same rows are joined repeatedly."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        key = F.col(self.key)
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        is_hot = F.xxhash64(key) == F.col("_hot")
-        hot_table = materialize(self.table.join(hot_keys, is_hot, "left_semi"))
-        hot_rows = rows.join(hot_keys, is_hot, "left_semi")
-        cold_rows = rows.join(hot_keys, is_hot, "left_anti")
-        cold = cold_rows.join(self.table.hint("merge"), self.key, how)
+        hot = F.broadcast(find_hot_keys(rows, self.key) if hot_keys is None else hot_keys)
+        is_hot = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType)) == F.col("_hot")
+        hot_table = materialize(self.table.join(hot, is_hot, "left_semi"))
+        hot_rows = rows.join(hot, is_hot, "left_semi")
+        cold = rows.join(hot, is_hot, "left_anti").join(self.table.hint("merge"), self.key, how)
         if fits_broadcast(hot_table):
             return cold.unionByName(hot_rows.join(F.broadcast(hot_table), self.key, how))
-        return cold.unionByName(_salted_join(hot_rows, hot_table, self.key, how))
-
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Hashes of the commonest keys in a sample. They only choose a row's route, never its result."""
-        hashes = rows.select(F.xxhash64(self.key).alias("_hot")).sample(_HOT_KEY_SAMPLE, seed=0)
-        commonest = hashes.groupBy("_hot").count().orderBy(F.desc("count"), "_hot").limit(_MAX_HOT_KEYS)
-        return materialize(commonest.select("_hot"))
+        return cold.unionByName(salted_join(hot_rows, hot_table, self.key, how))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Deal the rows of every key over all shuffle partitions, each of which gets a copy of the key's table row."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))

@@ -12,8 +12,8 @@ from mailsieve.operators.encoding import N_STEPS, WordIndex, encode_words, encod
 from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.vectors import bag_terms, sparse_vectors
 from mailsieve.queries import sql_parts as sql
-from mailsieve.queries.inputs import mail_texts, split_mail_texts, stop_words
-from mailsieve.sources.tables import CLEANING, COUNTING
+from mailsieve.queries.inputs import mail_texts, prepared_corpus, stop_words
+from mailsieve.sources.tables import COUNTING
 from mailsieve.storage import output_folder, write_table
 
 _TERM_COUNTS = f"""(
@@ -180,6 +180,6 @@ def _pruned_vocabulary(spark: SparkSession, data_dir: str, mails: DataFrame) ->
 
 
 def _saved_corpus(spark: SparkSession, data_dir: str, output: str | None) -> Corpus:
-    corpus = Corpus.prepare(split_mail_texts(spark, data_dir), "mail_id", stop_words(spark, data_dir, CLEANING))
+    corpus = prepared_corpus(spark, data_dir)
     corpus.features.save(f"{output_folder(spark, output)}/features")
     return corpus

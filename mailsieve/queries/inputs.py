@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.labels import is_spam
+from mailsieve.models.features import Corpus
 from mailsieve.operators.splits import Split, random_split
-from mailsieve.sources.tables import load_table, spread, stop_list
+from mailsieve.sources.tables import CLEANING, distinct_rows, load_table, spread, stop_list, table_path
 
 
 def labelled_mails(spark: SparkSession, data_dir: str, target_of: Callable[[Column], Column] = is_spam) -> DataFrame:
@@ -26,6 +27,21 @@ def split_mail_texts(spark: SparkSession, data_dir: str) -> Split:
     return Split(spread(split.rows, "mail_id"), split.sizes)
 
 
+def prepared_corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """``split_mail_texts`` cleaned, with features fitted on the training side."""
+    return Corpus.prepare(split_mail_texts(spark, data_dir), "mail_id", stop_words(spark, data_dir, CLEANING))
+
+
+def new_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``message_id``, ``email`` and the given columns of the inbox, with repeated deliveries counted once."""
+    return distinct_rows(load_table(spark, data_dir, "inbox_mails").select("message_id", *columns, "email"), "message_id")
+
+
 def stop_words(spark: SparkSession, data_dir: str, list_name: str) -> frozenset[str]:
     """One of the stored stop lists."""
     return stop_list(load_table(spark, data_dir, "stop_words"), list_name)
+
+
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """The locations of tables, for jobs that read their own input."""
+    return [table_path(data_dir, name) for name in names]

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve.errors import InputError
 from mailsieve.runtime import small_frame
-from mailsieve.storage import child_names, exists, is_complete, write_table
+from mailsieve.storage import child_names, is_complete, read_if_present, write_table
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        empty = small_frame(self.spark, [], self.schema)
-        if not exists(self.spark, self.path):
-            return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*empty.columns)
+        return read_if_present(self.spark, self.path, self.schema)
 
     def merge(self, rows: DataFrame, partitions: Sequence) -> None:
         """Add the new keys among ``rows``, which hold each key once and lie in the given partitions."""
@@ -55,27 +53,28 @@ class CountTable:
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._add_up(self._live_rows())
+        return self._add_up(self._rows_in(child_names(self.spark, self.path)))
 
     def merge(self, counts: DataFrame, batch_no: int) -> None:
-        """Add a batch's counts, unless that batch is stored already."""
+        """Add the counts of the next batch, or replace those of the last one when it is replayed."""
         folds = (batch_no + 1) % self.fold_every == 0
-        if any(is_complete(self.spark, self._folder(batch_no, kind)) for kind in ("totals", "changes")):
-            return
-        rows = self._add_up(self._live_rows().unionByName(counts)) if folds else counts
-        write_table(rows, self._folder(batch_no, "totals" if folds else "changes"))
-
-    def _folder(self, batch_no: int, kind: str) -> str:
-        return f"{self.path}/batch-{batch_no:012d}-{kind}"
-
-    def _live_rows(self) -> DataFrame:
+        name = f"batch-{batch_no:012d}-{'totals' if folds else 'changes'}"
+        others = [other for other in child_names(self.spark, self.path) if other != name]
+        if others and others[-1] > name:
+            raise InputError(f"{self.path} is ahead of batch {batch_no}; it belongs to another checkpoint")
+        write_table(self._add_up(self._rows_in(others).unionByName(counts)) if folds else counts, f"{self.path}/{name}")
+
+    def _rows_in(self, names: list[str]) -> DataFrame:
+        """The rows of the finished batches from the latest totals on."""
         folders = []
-        for name in reversed(child_names(self.spark, self.path)):
+        for name in reversed(names):
             if is_complete(self.spark, f"{self.path}/{name}"):
                 folders.append(f"{self.path}/{name}")
                 if name.endswith("totals"):
                     break
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else small_frame(self.spark, [], self.schema)
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*self.keys).columns])

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from mailsieve.errors import InputError
+from mailsieve.runtime import small_frame
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +50,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of a Parquet table; no rows if nothing has been written to it yet."""
+    empty = small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if exists(spark, path) else empty
+
+
+def make_private(spark: SparkSession, path: str) -> None:
+    """Make a folder that only its owner may enter, on file systems that have permissions."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.setPermission(location, spark._jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
