@@ -88,13 +88,9 @@ class TermFeatures:
         """One row per mail with the parallel lists ``term_ids``, ``counts`` and ``tfidf``."""
         n_times = F.col("n_times")
         rows = sparse_vectors(bags, self.lookup, {"counts": n_times, "tfidf": n_times * self.idf})
-        scaled = F.aggregate(
-            "tfidf",
-            F.lit(0.0),
-            lambda squares, raw: squares + raw * raw,
-            lambda squares: F.transform("tfidf", lambda raw: raw / F.sqrt(squares)),
-        )
-        return rows.withColumn("tfidf", scaled)
+        norm = F.sqrt(F.aggregate("tfidf", F.lit(0.0), lambda squares, raw: squares + raw * raw))
+        norms = F.array_repeat(norm, F.size("tfidf"))
+        return rows.withColumn("tfidf", F.zip_with("tfidf", norms, lambda raw, length: raw / length))
 
 
 @dataclass(frozen=True)

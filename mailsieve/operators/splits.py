@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -121,16 +122,20 @@ def form_batches(split: Split, key: str, n_shards: int = 3, batch_size: int = 32
     # One numbering of all shards, laid end to end, keeps a shard from having to fit one task.
     numbered = number_rows(sharded, [is_test, "shard_no", "_hash", "pos"], "_place").rows
     sizes = [size for name in (TRAIN, TEST) for size in shard_sizes(split.sizes[name], n_shards)]
-    shard = is_test.cast("int") * n_shards + F.col("shard_no")
-    in_shard = F.col("_place") - F.lit([sum(sizes[:number]) for number in range(len(sizes))])[shard]
+    return numbered.withColumns(batch_columns(F.col("_place"), sizes, batch_size)).drop("_hash", "_place")
+
+
+def batch_columns(place: Column, sizes: Sequence[int], batch_size: int) -> dict[str, Column]:
+    """``batch_no``, ``slot_no`` and ``batch_size`` from a row's place in shards of these sizes, laid end to end."""
+    shard = _stretch_no(place, sizes)
+    in_shard = place - F.lit([0, *accumulate(sizes)])[shard]
     slot_no = in_shard % batch_size
-    rows_from_batch_on = F.lit(sizes)[shard] - (in_shard - slot_no)
-    columns = {
+    rows_from_batch_on = F.lit(list(sizes))[shard] - (in_shard - slot_no)
+    return {
         "batch_no": F.call_function("div", in_shard, F.lit(batch_size)),
         "slot_no": slot_no.cast("int"),
         "batch_size": F.least(rows_from_batch_on, F.lit(batch_size)).cast("int"),
     }
-    return numbered.withColumns(columns).drop("_hash", "_place")
 
 
 def _stretch_no(position: Column, lengths: Sequence[int]) -> Column:

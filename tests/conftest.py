@@ -7,6 +7,7 @@ import pytest
 
 from mailsieve.operators.lookup import BROADCAST_LIMIT_SETTING
 from mailsieve.session import build_session
+from tests import odd_tables
 from tests.support import settings
 
 
@@ -34,6 +35,19 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("odd_tables"))
+    odd_tables.build(folder)
+    return folder
+
+
+@pytest.fixture(params=["odd_dir", "tiny_dir"])
+def data_dir(request) -> str:
+    """The hand-built awkward tables, and then the smallest of the supplied ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def nothing_fits(spark):
     """Make every table count as too large to broadcast."""
@@ -46,3 +60,17 @@ def many_ranges(spark):
     """Keep Spark from merging small shuffle partitions, so that a few rows still span many ranges."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def tiny_file_splits(spark):
+    """Cut files into splits of a few kilobytes, so that a small file is read by many tasks."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        yield
+
+
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    """Hand rows to Python seven at a time, so that groups and mini-batches straddle Arrow batches."""
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield

@@ -40,6 +40,13 @@ def write_rows(path: str | Path, name: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
 
 
+def write_files(root: Path, contents: dict[str, bytes]) -> None:
+    """Write real files below a folder."""
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
