@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from mailsieve.models.batches import pack_rows, run_starts
+from mailsieve.models.batches import pack_rows, run_starts, stable_order
 from mailsieve.operators.lookup import broadcast_limit
 
 PARTS = StructType().add("slice_no", LongType()).add("keys", BinaryType()).add("rows", BinaryType())
@@ -27,14 +27,14 @@ class KeyedRows(NamedTuple):
 
     def summed(self) -> "KeyedRows":
         """One row per distinct key, in ascending order."""
-        order = np.argsort(self.keys, kind="stable")
+        order = stable_order(self.keys)
         starts = run_starts(self.keys[order])
         return KeyedRows(self.keys[order[starts]], np.add.reduceat(self.rows.take(order, axis=0), starts, axis=0))
 
     def parts(self, slice_nos: np.ndarray | None = None) -> pa.RecordBatch:
         """The rows packed as ``PARTS``, given the slice of each; as a single part without slices."""
         slice_nos = np.zeros(len(self.keys), np.int64) if slice_nos is None else slice_nos
-        order = np.argsort(slice_nos, kind="stable")
+        order = stable_order(slice_nos)
         starts = run_starts(slice_nos[order])
         members = np.split(order, starts)[1:]
         packed = [pa.array([_pack(array.take(rows, axis=0)) for rows in members], pa.binary()) for array in self]

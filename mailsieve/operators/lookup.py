@@ -10,7 +10,7 @@ BROADCAST_LIMIT_SETTING = "spark.mailsieve.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _FIELD_BYTES = 16
-_MAX_HOT_KEYS = 10_000
+_MAX_HOT_KEYS = 1_000_000
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -36,10 +36,14 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Hashes of the commonest keys in a sample of the rows. They only choose a row's route, never its result."""
+    """Hashes of the keys that have at least a millionth of a sample of the rows, so there are at most a million.
+
+    They only choose a row's route through a join, never its result.
+    """
     hashes = rows.select(F.xxhash64(key).alias("_hot")).sample(_HOT_KEY_SAMPLE, seed=0)
-    commonest = hashes.groupBy("_hot").count().orderBy(F.desc("count"), "_hot").limit(_MAX_HOT_KEYS)
-    return materialize(commonest.select("_hot"))
+    counts = materialize(hashes.groupBy("_hot").count())
+    is_hot = F.col("count") >= counts.select(F.sum("count") / _MAX_HOT_KEYS).scalar()
+    return materialize(counts.where(is_hot).select("_hot"))
 
 
 class Lookup:

@@ -18,10 +18,9 @@ from mailsieve.models.features import train_spam_share
 from mailsieve.models.linear import LinearModel, name_weights
 from mailsieve.models.saving import load_part, save_part
 from mailsieve.models.sealed import SealedModel, compare_margins, open_scores, seal_weights
+from mailsieve.operators.encoding import Encoder
 from mailsieve.operators.encryption import public_keys
-from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.splits import TEST, TRAIN, Split, fixed_train_split
-from mailsieve.operators.vectors import bag_terms, sparse_vectors
 from mailsieve.operators.vocabulary import pruned_vocabulary
 from mailsieve.runtime import side_by_side, small_frame
 from mailsieve.sources.mail_folders import decode_leniently, load_mail_files
@@ -57,9 +56,10 @@ def train(
     spam_share = train_spam_share(split)
     stop = stop_list(read_table(spark, stop_words, "stop_words"), COUNTING)
     vocabulary, n_terms = pruned_vocabulary(spread(split.rows), terms, stop)
-    bags = bag_terms(split.part(TRAIN), ["file_path", "target"], terms)
-    vectors = materialize(sparse_vectors(bags, Lookup(vocabulary, "term"), {"values": F.col("n_times")}))
-    fitted = linear_fit.fit_weights(vectors, "file_path", n_terms, linear_fit.LOGISTIC)
+    vectors = Encoder(vocabulary, "term", "term_id").count_vectors(split.part(TRAIN), ["file_path", "target"], terms)
+    # The few training mails lie scattered over the whole scan, so they are gathered before the many passes.
+    gathered = materialize(vectors.withColumnRenamed("counts", "values").hint("rebalance"))
+    fitted = linear_fit.fit_weights(gathered, "file_path", n_terms, linear_fit.LOGISTIC)
 
     make_private(spark, owner)
     weights = write_table(name_weights(fitted, vocabulary), f"{owner}/weights")

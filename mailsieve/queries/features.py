@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions import text
 from mailsieve.functions.labels import not_ham
-from mailsieve.functions.padding import pad_keep_last
+from mailsieve.functions.padding import pad_keep_first, pad_keep_last
 from mailsieve.models.features import Corpus
 from mailsieve.operators import vocabulary
-from mailsieve.operators.encoding import N_STEPS, WordIndex, encode_words, encoding_coverage
-from mailsieve.operators.lookup import Lookup
-from mailsieve.operators.vectors import bag_terms, sparse_vectors
+from mailsieve.operators.encoding import N_STEPS, Encoder, WordIndex
 from mailsieve.queries import sql_parts as sql
 from mailsieve.queries.inputs import mail_texts, prepared_corpus, stop_words
+from mailsieve.sources.sequence_store import SEQUENCE_LENGTH
 from mailsieve.sources.tables import COUNTING
 from mailsieve.storage import output_folder, write_table
 
@@ -73,10 +72,17 @@ VOCAB_RANKED_SQL = f"""
 """
 
 
-def encode_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every normalized word of every mail as its ``vocab_distinct`` id, in order."""
+def encode_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every normalized word of every mail as its ``vocab_distinct`` id, in order.
+
+    A vocabulary written earlier can be supplied instead; the job then stops at the first word that it lacks.
+    """
     mails, words = mail_texts(spark, data_dir), text.normalized_words("email")
-    return encode_words(mails, ["mail_id"], words, Lookup(vocabulary.distinct_vocabulary(mails, words).rows, "word"))
+    if vocabulary_path:
+        table = spark.read.schema("word string, word_id bigint").parquet(vocabulary_path)
+    else:
+        table = vocabulary.distinct_vocabulary(mails, words).rows
+    return Encoder(table).token_ids(mails, ["mail_id"], words)
 
 
 ENCODE_TOKENS_SQL = f"""
@@ -86,6 +92,18 @@ ENCODE_TOKENS_SQL = f"""
         FROM {_placed_sql(sql.NORMALIZED_WORDS)} JOIN ({VOCAB_DISTINCT_SQL}) USING (word) GROUP BY mail_id
     ) USING (mail_id)
 """
+
+
+def encode_pad_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mail as the federated GRU reads it: its first 30 ``encode_tokens`` ids, padded on the left."""
+    padded = pad_keep_first("token_ids", SEQUENCE_LENGTH).alias("token_ids")
+    return encode_tokens(spark, data_dir).select("mail_id", F.size("token_ids").alias("n_words"), padded)
+
+
+ENCODE_PAD_FIRST_SQL = f"""
+    SELECT mail_id, len(token_ids)::INT AS n_words, (list_resize([0], 30, 0) || token_ids[:30])[-30:] AS token_ids
+    FROM ({ENCODE_TOKENS_SQL})
+"""
 _KEPT_IDS = f"""(
     SELECT mails.*, coalesce(ids, []) AS kept
     FROM mails LEFT JOIN (
@@ -111,7 +129,7 @@ ENCODE_PAD_LAST_SQL = f"""
 def sequence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each class ``encode_pad_last`` loses to its vocabulary and to its length."""
     mails = mail_texts(spark, data_dir, not_ham)
-    return encoding_coverage(mails, "mail_id", WordIndex.fit(mails, "mail_id"), ["target"])
+    return WordIndex.fit(mails, "mail_id").coverage(mails, "mail_id", ["target"])
 
 
 SEQUENCE_COVERAGE_SQL = f"""
@@ -162,8 +180,8 @@ TFIDF_VECTORS_SQL = f"SELECT mail_id, term, tfidf FROM {weighted_cells_sql(sql.S
 def count_vectors_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector of counts per mail, over the ``vocab_min_df`` terms."""
     mails = mail_texts(spark, data_dir)
-    terms = Lookup(_pruned_vocabulary(spark, data_dir, mails), "term")
-    return sparse_vectors(bag_terms(mails, ["mail_id"], text.terms("email")), terms, {"counts": F.col("n_times")})
+    terms = Encoder(_pruned_vocabulary(spark, data_dir, mails), "term", "term_id")
+    return terms.count_vectors(mails, ["mail_id"], text.terms("email"))
 
 
 COUNT_VECTORS_PRUNED_SQL = f"""

@@ -51,17 +51,27 @@ def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.length_bins(_lengths(spark, data_dir), BY_CLASS)
 
 
-LENGTH_HISTOGRAM_SQL = f"""
-    WITH short AS (SELECT * FROM {_LENGTHS} WHERE n_chars < 10000),
-    bounds AS (SELECT target, min(n_chars) AS lo, max(n_chars) AS hi FROM short GROUP BY target),
-    counts AS (
-        SELECT target, if(hi = lo, 50, least(100 * (n_chars - lo) // (hi - lo), 99)) AS bin_no, count(*) AS n_mails
-        FROM short JOIN bounds USING (target) GROUP BY ALL
-    )
-    SELECT target, bin_no, if(hi = lo, lo - 0.5 + bin_no / 100, lo + bin_no * (hi - lo) / 100) AS bin_start,
-           coalesce(n_mails, 0) AS n_mails
-    FROM (SELECT *, unnest(range(100))::INT AS bin_no FROM bounds) LEFT JOIN counts USING (target, bin_no)
-"""
+def length_histogram_with_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lengths of each class in 100 equal bins, which shows how far the long tail reaches."""
+    return profile.length_bins(_lengths(spark, data_dir), BY_CLASS, long_mail=None)
+
+
+def _histogram_sql(condition: str) -> str:
+    return f"""
+        WITH kept AS (SELECT * FROM {_LENGTHS} WHERE {condition}),
+        bounds AS (SELECT target, min(n_chars) AS lo, max(n_chars) AS hi FROM kept GROUP BY target),
+        counts AS (
+            SELECT target, if(hi = lo, 50, least(100 * (n_chars - lo) // (hi - lo), 99)) AS bin_no, count(*) AS n_mails
+            FROM kept JOIN bounds USING (target) GROUP BY ALL
+        )
+        SELECT target, bin_no, if(hi = lo, lo - 0.5 + bin_no / 100, lo + bin_no * (hi - lo) / 100) AS bin_start,
+               coalesce(n_mails, 0) AS n_mails
+        FROM (SELECT *, unnest(range(100))::INT AS bin_no FROM bounds) LEFT JOIN counts USING (target, bin_no)
+    """
+
+
+LENGTH_HISTOGRAM_SQL = _histogram_sql("n_chars < 10000")
+LENGTH_HISTOGRAM_WITH_TAIL_SQL = _histogram_sql("true")
 
 
 def length_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,7 @@ def test_a_forest_does_not_depend_on_where_it_is_grown_or_applied(spark, vectors
     assert_same_rows(trees.grow_trees(train.repartition(3), "mail_id", 9, 3, max_depth=4, task_cells=10**6), forest)
     expected = trees.reach_leaves(train, forest, 9, 3).collect()
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert_same_rows(trees.grow_trees(train, "mail_id", 9, 3, max_depth=4, task_cells=0), forest)
         assert_same_rows(trees.reach_leaves(train, forest, 9, 3), expected)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
 from mailsieve.operators import splits
-from mailsieve.operators.encoding import encode_words
+from mailsieve.operators.encoding import Encoder
 from mailsieve.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from mailsieve.operators.ordering import number_rows, running_sums
 from mailsieve.operators.profile import preview
@@ -56,11 +56,13 @@ def test_a_lookup_gives_the_same_rows_by_every_route(spark, limit):
         assert_same_rows(joined, rows.join(table, "key", "left"))
 
 
-def test_encoding_names_a_word_that_the_vocabulary_lacks(spark):
-    vocabulary = Lookup(small_frame(spark, [("known", 1)], "word string, word_id bigint"), "word")
+@pytest.mark.parametrize("limit", [10**6, 0], ids=["in_place", "by_join"])
+def test_encoding_names_a_word_that_the_vocabulary_lacks(spark, limit):
+    vocabulary = small_frame(spark, [("known", 1)], "word string, word_id bigint")
     mails = small_frame(spark, [(1, ["known", "stranger"])], "mail_id int, tokens array<string>")
-    with pytest.raises(PySparkException, match="lacks the word 'stranger'"):
-        encode_words(mails, ["mail_id"], mails.tokens, vocabulary).collect()
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        with pytest.raises(PySparkException, match="lacks the word 'stranger'"):
+            Encoder(vocabulary).token_ids(mails, ["mail_id"], mails.tokens).collect()
 
 
 def test_split_sizes(spark):
