@@ -8,6 +8,14 @@ import ctypes
 import math
 import secrets
 from collections.abc import Callable, Iterable
+from functools import cached_property, reduce
+from itertools import accumulate, repeat
+
+# A key draws this much noise by full powers before its table pays off. The table's digits have this many bits.
+_DRAWS_BEFORE_TABLE = 16
+_DIGIT_BITS = 6
+# The shortest prime modulo which a large number cannot pass for a small one by chance.
+_SAFE_PRIME_BITS = 256
 
 
 def fast_power() -> Callable[[int, int, int], int]:
@@ -40,14 +48,17 @@ class PublicKey:
         self.n = int.from_bytes(modulus)
         self.n_squared = self.n**2
         self._power = fast_power()
+        self._n_draws = 0
 
     def encrypt(self, number: int) -> bytes:
         """A ciphertext of a signed integer, with fresh secret randomness."""
         if 2 * abs(number) >= self.n:
             raise OverflowError("a number is too large for the key that should encrypt it")
-        while math.gcd(noise := secrets.randbelow(self.n), self.n) != 1:
-            pass
-        return self._encode((1 + number * self.n) * self._power(noise, self.n, self.n_squared))
+        return self._encode((1 + number * self.n) * self._noise())
+
+    def refresh(self, ciphertext: bytes) -> bytes:
+        """Another ciphertext of the same number, with fresh secret randomness."""
+        return self._encode(int.from_bytes(ciphertext) * self._uniform_noise())
 
     def is_sound(self, ciphertext: bytes | None) -> bool:
         """Whether the bytes can be a ciphertext: below n² and sharing no factor with n."""
@@ -59,11 +70,40 @@ class PublicKey:
         # Addends with the same factor are added first, so each distinct factor costs one power.
         by_factor: dict[int, int] = {}
         for ciphertext, factor in addends:
-            by_factor[factor] = by_factor.get(factor, 1) * int.from_bytes(ciphertext) % self.n_squared
-        sides = [1, 1]
+            by_factor[factor] = self._times(by_factor.get(factor, 1), int.from_bytes(ciphertext))
+        added = subtracted = 1
         for factor, total in by_factor.items():
-            sides[factor < 0] = sides[factor < 0] * pow(total, abs(factor), self.n_squared) % self.n_squared
-        return self._encode(sides[0] * pow(sides[1], -1, self.n_squared))
+            scaled = pow(total, abs(factor), self.n_squared)
+            if factor < 0:
+                subtracted = self._times(subtracted, scaled)
+            else:
+                added = self._times(added, scaled)
+        return self._encode(added * pow(subtracted, -1, self.n_squared))
+
+    def _uniform_noise(self) -> int:
+        """A ciphertext of zero drawn evenly from all of them."""
+        while math.gcd(root := secrets.randbelow(self.n), self.n) != 1:
+            pass
+        return self._power(root, self.n, self.n_squared)
+
+    def _noise(self) -> int:
+        """A ciphertext of zero: a secret one to a fresh power half as long as n (Damgård, Jurik and Nielsen, 2010)."""
+        self._n_draws += 1
+        if self._n_draws <= _DRAWS_BEFORE_TABLE:
+            return self._uniform_noise()
+        return reduce(self._times, (powers[secrets.randbits(_DIGIT_BITS)] for powers in self._noise_table))
+
+    @cached_property
+    def _noise_table(self) -> list[list[int]]:
+        """For each digit of the exponent, the base's power for every value of that digit."""
+        base, table = self._uniform_noise(), []
+        for _ in range(math.ceil(self.n.bit_length() / 2 / _DIGIT_BITS)):
+            *powers, base = accumulate(repeat(base, 2**_DIGIT_BITS), self._times, initial=1)
+            table.append(powers)
+        return table
+
+    def _times(self, left: int, right: int) -> int:
+        return left * right % self.n_squared
 
     def _encode(self, value: int) -> bytes:
         return (value % self.n_squared).to_bytes((self.n_squared.bit_length() + 7) // 8)
@@ -75,26 +115,42 @@ class PrivateKey(PublicKey):
     def __init__(self, prime_p: bytes, prime_q: bytes):
         self._p, self._q = int.from_bytes(prime_p), int.from_bytes(prime_q)
         super().__init__((self._p * self._q).to_bytes(len(prime_p) + len(prime_q)))
-        self._inverses = pow(self._q, -1, self._p), pow(self._p, -1, self._q)
+        self._inverse_of_other = {self._p: pow(self._q, -1, self._p), self._q: pow(self._p, -1, self._q)}
 
     def decrypt(self, ciphertext: bytes) -> int:
         """The signed integer in a sound ciphertext."""
-        value, number = int.from_bytes(ciphertext), 0
-        for prime, inverse in zip((self._p, self._q), self._inverses):
-            remainder = -(self._power(value, prime - 1, prime**2) // prime) * inverse
-            number += remainder * inverse % prime * (self.n // prime)
-        number %= self.n
-        return number - self.n if 2 * number > self.n else number
+        modulo_p, modulo_q = self._remainder(ciphertext, self._p), self._remainder(ciphertext, self._q)
+        return _signed(modulo_q + self._q * (modulo_p - modulo_q) * self._inverse_of_other[self._p], self.n)
+
+    def decrypt_small(self, ciphertext: bytes) -> int:
+        """``decrypt`` at half the cost for a number far below either prime; a larger one comes out large but wrong.
+
+        To make a large number that comes out small, one has to know a prime.
+        """
+        if self._p.bit_length() < _SAFE_PRIME_BITS:
+            return self.decrypt(ciphertext)
+        return _signed(self._remainder(ciphertext, self._p), self._p)
+
+    def _remainder(self, ciphertext: bytes, prime: int) -> int:
+        lifted = self._power(int.from_bytes(ciphertext), prime - 1, prime**2)
+        return -(lifted // prime) * self._inverse_of_other[prime] % prime
 
 
 def new_key_pair(n_bits: int) -> tuple[bytes, bytes, bytes]:
     """A fresh modulus of ``n_bits`` bits, which must be a multiple of 16, and its two prime factors."""
     if n_bits < 256 or n_bits % 16:
         raise ValueError("a key needs a multiple of 16 bits, and at least 256")
-    p, q = _random_prime(n_bits // 2), _random_prime(n_bits // 2)
+    p = q = _random_prime(n_bits // 2)
+    while math.gcd(p - 1, q - 1) != 2:
+        q = _random_prime(n_bits // 2)
     return (p * q).to_bytes(n_bits // 8), p.to_bytes(n_bits // 16), q.to_bytes(n_bits // 16)
 
 
+def _signed(number: int, modulus: int) -> int:
+    residue = number % modulus
+    return residue - modulus if 2 * residue > modulus else residue
+
+
 def _random_prime(n_bits: int) -> int:
     """Candidates are 3 modulo 4, for which the Miller-Rabin test is a single power."""
     power = fast_power()

@@ -1,0 +1,50 @@
+"""Cache training rows in the form in which tasks read them.
+
+Turning Spark rows with lists into Arrow batches costs more than a training pass's own arithmetic. A fit that makes
+dozens of passes therefore converts its rows once and caches each batch as one binary value.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from mailsieve.runtime import cached
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class Blocks:
+    """Rows packed by ``cached_blocks``."""
+
+    def __init__(self, packed: DataFrame):
+        self.packed = packed
+        self.spark = packed.sparkSession
+        self.n_tasks = packed.rdd.getNumPartitions()
+
+    def map(self, work: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+        """``mapInArrow`` over the original rows."""
+        return self.packed.mapInArrow(lambda packed: work(_unpack(packed)), schema)
+
+
+@contextmanager
+def cached_blocks(rows: DataFrame) -> Iterator[Blocks]:
+    """Keep ``rows`` packed and cached for a block. The lineage stays, so a lost executor's share is packed again."""
+    with cached(rows.mapInArrow(_pack, "block binary")) as packed:
+        yield Blocks(packed)
+
+
+def _pack(batches: Batches) -> Batches:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: Batches) -> Batches:
+    for batch in packed:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
@@ -13,15 +13,15 @@ from mailsieve.models.saving import load_part, save_part
 from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.ordering import number_rows
 from mailsieve.operators.splits import TRAIN, Split
-from mailsieve.operators.vectors import bag_cells, bag_terms, sparse_vectors
+from mailsieve.operators.vectors import sparse_vectors, term_cells
 from mailsieve.operators.vocabulary import occurrences
 from mailsieve.storage import materialize
 
 
-def cleaned_bags(mails: DataFrame, keep: Sequence[str], stop_words: Collection[str]) -> DataFrame:
-    """The columns ``keep``, then the length ``n_chars`` and the term ``bag`` of the cleaned ``email``."""
+def cleaned_terms(mails: DataFrame, keep: Sequence[str], stop_words: Collection[str]) -> DataFrame:
+    """The columns ``keep``, then the length ``n_chars`` and the list of ``terms`` of the cleaned ``email``."""
     cleaned = mails.select(*keep, text.clean("email", stop_words).alias("_cleaned"))
-    return bag_terms(cleaned.withColumn("n_chars", F.length("_cleaned")), [*keep, "n_chars"], text.terms("_cleaned"))
+    return cleaned.select(*keep, F.length("_cleaned").alias("n_chars"), text.terms("_cleaned").alias("terms"))
 
 
 def train_spam_share(split: Split) -> float:
@@ -48,9 +48,9 @@ class TermFeatures:
     n_train: int
 
     @classmethod
-    def fit(cls, train_bags: DataFrame, n_train: int, stop_words: Collection[str]) -> "TermFeatures":
-        """Number and count the terms of the training mail's ``cleaned_bags``."""
-        counted = occurrences(train_bags, F.col("bag.term")).groupBy("term").agg(F.count("*").alias("n_mails"))
+    def fit(cls, train: DataFrame, n_train: int, stop_words: Collection[str]) -> "TermFeatures":
+        """Number and count the training mail's ``cleaned_terms``."""
+        counted = occurrences(train, F.array_distinct("terms")).groupBy("term").agg(F.count("*").alias("n_mails"))
         vocabulary, n_terms = number_rows(counted, ["term"], "term_id")
         return cls(frozenset(stop_words), vocabulary, n_terms, n_train)
 
@@ -64,33 +64,41 @@ class TermFeatures:
         """Write the vocabulary with its mail counts, the size of the training set and the stop list."""
         save_part(self.vocabulary, path, {"n_train": self.n_train, "stop_words": sorted(self.stop_words)}, self.n_terms)
 
-    @cached_property
-    def lookup(self) -> Lookup:
-        """The vocabulary, ready for joins."""
-        return Lookup(self.vocabulary, "term")
-
     @property
-    def idf(self) -> Column:
-        """A vocabulary row's smoothed inverse document frequency."""
-        return F.log((1 + self.n_train) / (1 + F.col("n_mails"))) + 1
-
-    def counts(self, bags: DataFrame, key: str) -> DataFrame:
-        """One row of ``key``, ``term``, ``term_id`` and ``n_times`` per mail and known term."""
-        return bag_cells(bags, self.lookup).select(key, "term", "term_id", "n_times")
+    def weighted_terms(self) -> DataFrame:
+        """Each ``term`` with its ``term_id`` and its smoothed inverse document frequency ``idf``."""
+        idf = F.log((1 + self.n_train) / (1 + F.col("n_mails"))) + 1
+        return self.vocabulary.select("term", "term_id", idf.alias("idf"))
 
-    def tfidf(self, bags: DataFrame, key: str) -> DataFrame:
-        """One row per mail and known ``term``, with a weight ``tfidf`` whose squares sum to 1 over the mail."""
-        raw = F.col("n_times") * self.idf
-        norm = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-        return bag_cells(bags, self.lookup).withColumn("tfidf", raw / norm)
-
-    def vectors(self, bags: DataFrame) -> DataFrame:
-        """One row per mail with the parallel lists ``term_ids``, ``counts`` and ``tfidf``."""
-        n_times = F.col("n_times")
-        rows = sparse_vectors(bags, self.lookup, {"counts": n_times, "tfidf": n_times * self.idf})
-        norm = F.sqrt(F.aggregate("tfidf", F.lit(0.0), lambda squares, raw: squares + raw * raw))
-        norms = F.array_repeat(norm, F.size("tfidf"))
-        return rows.withColumn("tfidf", F.zip_with("tfidf", norms, lambda raw, length: raw / length))
+    @cached_property
+    def lookup(self) -> Lookup:
+        """``weighted_terms``, ready for joins."""
+        return Lookup(self.weighted_terms, "term")
+
+    def counts(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` with ``term``, ``term_id`` and ``n_times``, per mail and known term."""
+        return term_cells(cleaned, keep, F.col("terms"), self.lookup).select(*keep, "term", "term_id", "n_times")
+
+    def tfidf(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, each known ``term`` and a weight ``tfidf`` whose squares sum to 1 over the mail."""
+        cells = F.inline(F.arrays_zip("term", "_raw"))
+        weighted = self._raw_weights(cleaned, keep, ["term"]).select(*keep, "_norm", cells)
+        return weighted.select(*keep, "term", (F.col("_raw") / F.col("_norm")).alias("tfidf"))
+
+    def vectors(self, cleaned: DataFrame) -> DataFrame:
+        """Replace each mail's ``terms`` by the parallel lists ``term_ids``, ``counts`` and ``tfidf``."""
+        keep = cleaned.drop("terms").columns
+        # Used inside the lambda, the norm would be inlined there and summed again for every term.
+        tfidf = F.zip_with("_raw", F.array_repeat("_norm", F.size("_raw")), lambda raw, norm: raw / norm)
+        return self._raw_weights(cleaned, keep).select(*keep, "term_ids", "counts", tfidf.alias("tfidf"))
+
+    def _raw_weights(self, cleaned: DataFrame, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+        """``sparse_vectors`` with the list ``_raw`` of counts times idf, and its Euclidean ``_norm``."""
+        return (
+            sparse_vectors(cleaned, keep, F.col("terms"), self.lookup, ["idf", *carry])
+            .withColumn("_raw", F.zip_with("counts", "idf", lambda n_times, idf: n_times * idf))
+            .withColumn("_norm", F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda squares, raw: squares + raw * raw)))
+        )
 
 
 @dataclass(frozen=True)
@@ -98,25 +106,25 @@ class Corpus:
     """Split mail that was cleaned once, with features fitted on its training side. Many models can share it."""
 
     key: str
-    # ``cleaned_bags`` with the key, ``split_name`` and ``target``.
-    bags: Split
+    # ``cleaned_terms`` with the key, ``split_name`` and ``target``.
+    cleaned: Split
     features: TermFeatures
 
     @classmethod
     def prepare(cls, mails: Split, key: str, stop_words: Collection[str]) -> "Corpus":
         """Clean mail that has a unique ``key``, an ``email`` and a ``target``, and fit the features."""
-        bags = Split(materialize(cleaned_bags(mails.rows, [key, "split_name", "target"], stop_words)), mails.sizes)
-        return cls(key, bags, TermFeatures.fit(bags.part(TRAIN), mails.sizes[TRAIN], stop_words))
+        cleaned = Split(materialize(cleaned_terms(mails.rows, [key, "split_name", "target"], stop_words)), mails.sizes)
+        return cls(key, cleaned, TermFeatures.fit(cleaned.part(TRAIN), mails.sizes[TRAIN], stop_words))
 
     @cached_property
     def train_spam_share(self) -> float:
         """Spam's share of the training set; an error if that set lacks a class."""
-        return train_spam_share(self.bags)
+        return train_spam_share(self.cleaned)
 
     @cached_property
     def vectors(self) -> Split:
         """``TermFeatures.vectors`` of all mail, computed on first use."""
-        return Split(materialize(self.features.vectors(self.bags.rows)), self.bags.sizes)
+        return Split(materialize(self.features.vectors(self.cleaned.rows)), self.cleaned.sizes)
 
     def with_vectors(self) -> "Corpus":
         """This corpus with ``vectors`` computed, so that filters fitted side by side do not each compute them."""

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from mailsieve.models.batches import pack_rows, run_starts, stable_order
@@ -60,11 +60,11 @@ def unpack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[KeyedRows]:
             yield KeyedRows(np.load(io.BytesIO(keys)), np.load(io.BytesIO(rows)))
 
 
-def slices_needed(rows: DataFrame, n_tasks: int, n_bytes_in_total: int) -> int:
+def slices_needed(spark: SparkSession, n_tasks: int, n_bytes_in_total: int) -> int:
     """How many slices to cut a total of bounded size into: 1 if every task's copy can be collected as it is."""
-    if n_tasks * n_bytes_in_total <= broadcast_limit(rows.sparkSession):
+    if n_tasks * n_bytes_in_total <= broadcast_limit(spark):
         return 1
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
 
 
 def collect_total(parts: DataFrame, n_slices: int) -> KeyedRows | None:

@@ -1,208 +1,116 @@
-"""The arithmetic that a task runs on one batch of sequences, forwards and backwards.
+"""The equations of the three recurrent cells, for one step forwards and backwards.
 
 For each gate, ``fed = wx x + bx`` comes from the step's embedding row and ``held = wh h + bh`` from the hidden state.
+A cell's ``step`` gives the new state and some notes. For the way back, the cell is built from the notes of all steps
+and works out every local slope at once; ``step_back`` then only scales one step's slopes into its gradients.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from typing import NamedTuple
-
 import numpy as np
 
-from mailsieve.models.batches import spans
-
 SIMPLE_RNN = "simple_rnn"
 LSTM = "lstm"
 GRU = "gru"
-GATES = {SIMPLE_RNN: "c", LSTM: "ifoc", GRU: "rzc"}
 
+Arrays = tuple[np.ndarray, ...]
+
+
+class SimpleCell:
+    """``h = tanh(fed + held)``."""
+
+    gates = "c"
+    n_states = 1
+
+    @staticmethod
+    def step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray) -> tuple[Arrays, Arrays]:
+        held += fed
+        after = np.tanh(held[0])
+        return (after,), (after,)
+
+    def __init__(self, wh: np.ndarray, after: np.ndarray):
+        self.wh = wh
+        self.d_fed = self.d_held = 1 - after * after
+
+    def step_back(self, step: slice, d_hidden: np.ndarray) -> Arrays:
+        d_held = self.d_held[step]
+        d_held *= d_hidden
+        return (d_held.dot(self.wh),)
+
+
+class LstmCell:
+    """``cell = f * cell + i * c`` and ``h = o * tanh(cell)``, with sigmoid gates i, f and o and a tanh candidate c."""
+
+    gates = "ifoc"
+    n_states = 2
+
+    @staticmethod
+    def step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray, cell: np.ndarray) -> tuple[Arrays, Arrays]:
+        held += fed
+        gates, candidate = _squash(held[:3]), np.tanh(held[3])
+        admit, keep, emit = gates[0], gates[1], gates[2]
+        kept = keep * cell
+        cell_after = kept + admit * candidate
+        shown = np.tanh(cell_after)
+        return (emit * shown, cell_after), (admit, keep, emit, candidate, kept, shown)
+
+    def __init__(self, wh: np.ndarray, *notes: np.ndarray):
+        admit, keep, emit, candidate, kept, shown = notes
+        admitted, after = admit * candidate, emit * shown
+        by_gate = (admitted * (1 - admit), kept * (1 - keep), after * (1 - emit), admit - admitted * candidate)
+        self.wh, self.keep, self.cell_slope = wh, keep, emit - after * shown
+        self.d_fed = self.d_held = np.concatenate(by_gate, axis=1)
+
+    def step_back(self, step: slice, d_hidden: np.ndarray, d_cell: np.ndarray) -> Arrays:
+        d_cell += d_hidden * self.cell_slope[step]
+        d_held = self.d_held[step]
+        d_held *= np.concatenate((d_cell, d_cell, d_hidden, d_cell), axis=1)
+        return d_held.dot(self.wh), d_cell * self.keep[step]
+
+
+class GruCell:
+    """``c = tanh(fed + r * held)`` and ``h = c + z * (h - c)``, with sigmoid gates r and z."""
+
+    gates = "rzc"
+    n_states = 1
+
+    @staticmethod
+    def step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray) -> tuple[Arrays, Arrays]:
+        gates = _squash(fed[:2] + held[:2])
+        reset, update = gates[0], gates[1]
+        recalled = reset * held[2]
+        candidate = np.tanh(fed[2] + recalled)
+        kept = update * (hidden - candidate)
+        return (candidate + kept,), (reset, update, recalled, candidate, kept)
+
+    def __init__(self, wh: np.ndarray, *notes: np.ndarray):
+        reset, update, recalled, candidate, kept = notes
+        renewed = 1 - update
+        fed_slope = renewed * (1 - candidate * candidate)
+        held_slope = fed_slope * reset
+        self.wh, self.update = wh, update
+        # The gates r and z have one slope for ``fed`` and ``held``; the candidate has one for each.
+        self.slopes = np.stack(((fed_slope - held_slope) * recalled, renewed * kept, held_slope, fed_slope), axis=1)
+        self.d_held = self.slopes.reshape(len(update), -1)[:, : len(wh)]
 
-class Layers(NamedTuple):
-    """All weights but the embedding, as views of one vector. The first axis of the cell's weights is the gate."""
+    @property
+    def d_fed(self) -> np.ndarray:
+        return self.slopes.take((0, 1, 3), axis=1).reshape(self.d_held.shape)
 
-    wx: np.ndarray
-    wh: np.ndarray
-    bx: np.ndarray
-    bh: np.ndarray
-    w_out: np.ndarray
-    b_out: np.ndarray
+    def step_back(self, step: slice, d_hidden: np.ndarray) -> Arrays:
+        slopes = self.slopes[step]
+        slopes *= d_hidden[:, None]
+        return (self.d_held[step] @ self.wh + d_hidden * self.update[step],)
 
 
-@dataclass(frozen=True)
-class Shape:
-    """A network's cell and sizes. With ``n_steps``, every sequence is padded on the left with id 0 to that length."""
+CELLS = {SIMPLE_RNN: SimpleCell, LSTM: LstmCell, GRU: GruCell}
+GATES = {name: cell.gates for name, cell in CELLS.items()}
 
-    cell: str
-    width: int
-    hidden: int
-    n_steps: int | None = None
+_HALF = np.array(0.5, np.float32)
 
-    def __post_init__(self):
-        if self.cell not in GATES:
-            raise ValueError(f"unknown cell {self.cell!r}; choose among {', '.join(GATES)}")
 
-    @property
-    def n_dense(self) -> int:
-        """The length of the vector behind ``Layers``."""
-        return sum(int(np.prod(shape)) for shape in self._layer_shapes())
-
-    def layers(self, dense: np.ndarray) -> Layers:
-        """View a vector of ``n_dense`` numbers as layers."""
-        shapes = self._layer_shapes()
-        pieces = np.split(dense, np.cumsum([np.prod(shape) for shape in shapes])[:-1])
-        return Layers(*(piece.reshape(shape) for piece, shape in zip(pieces, shapes)))
-
-    def _layer_shapes(self) -> list[tuple[int, ...]]:
-        n_gates, hidden = len(GATES[self.cell]), self.hidden
-        bias = (n_gates, 1, hidden)
-        return [(n_gates, hidden, self.width), (n_gates, hidden, hidden), bias, bias, (1, hidden), (1, 1)]
-
-
-class Sequences(NamedTuple):
-    """Sequences laid end to end, as indexes into a matrix of embedding rows whose row 0 is the padding."""
-
-    rows: np.ndarray
-    offsets: np.ndarray
-
-    def take(self, members: np.ndarray) -> "Sequences":
-        """Some of the sequences, in the given order."""
-        lengths = self.offsets[members + 1] - self.offsets[members]
-        return Sequences(self.rows[spans(self.offsets[members], lengths)], np.append(0, np.cumsum(lengths)))
-
-
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, precise also where it is close to 0."""
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def last_states(
-    shape: Shape, layers: Layers, vectors: np.ndarray, sequences: Sequences, trail: list | None = None
-) -> np.ndarray:
-    """The hidden state after each sequence's last step. What ``backpropagate`` needs is added to ``trail``.
-
-    All sequences go through the same states while they read padding. So one lane reads the padding for all of them,
-    and a sequence gets a lane of its own, starting from that state, only when its first id is due.
-    """
-    lengths = np.diff(sequences.offsets)
-    n_steps = shape.n_steps or int(lengths.max(initial=0))
-    lane_of = _lanes(lengths)
-    grid = np.zeros((n_steps, len(lengths) + 1), np.int32)
-    grid[spans(n_steps - lengths, lengths), np.repeat(lane_of, lengths)] = sequences.rows
-    n_lanes = 1 + np.searchsorted(np.sort(n_steps - lengths), np.arange(n_steps), side="right")
-
-    def widen(state: tuple, n_wanted: int) -> tuple:
-        joining = (np.repeat(part[:1] * bool(shape.n_steps), n_wanted - len(part), axis=0) for part in state)
-        return tuple(np.concatenate(pair) for pair in zip(state, joining))
-
-    step = _STEPS[shape.cell]
-    fed_by_row = vectors @ layers.wx.transpose(0, 2, 1) + layers.bx
-    wh, bh = layers.wh.transpose(0, 2, 1).copy(), layers.bh
-    state = (np.zeros((1, shape.hidden), vectors.dtype),) * (2 if shape.cell == LSTM else 1)
-    for rows, n_active in zip(grid, n_lanes.tolist()):
-        if n_active > len(state[0]):
-            state = widen(state, n_active)
-        rows, hidden = rows[:n_active], state[0]
-        held = hidden @ wh
-        held += bh
-        state, step_back = step(fed_by_row.take(rows, axis=1), held, *state)
-        if trail is not None:
-            trail.append((rows, hidden, step_back))
-    return widen(state, len(lengths) + 1)[0][lane_of]
-
-
-def backpropagate(
-    shape: Shape, layers: Layers, vectors: np.ndarray, sequences: Sequences, trail: list, d_last: np.ndarray, into: Layers
-) -> np.ndarray:
-    """From the gradient of the last states, fill the cell's gradients ``into`` and return that of ``vectors``."""
-    if not trail:
-        return np.zeros_like(vectors)
-    d_hidden = np.zeros((len(d_last) + 1, shape.hidden), vectors.dtype)
-    d_hidden[_lanes(np.diff(sequences.offsets))] = d_last
-    d_state = [d_hidden, np.zeros_like(d_hidden)] if shape.cell == LSTM else [d_hidden]
-    wh, d_fed_by_step, d_held_by_step = layers.wh.reshape(-1, shape.hidden), [], []
-    for rows, _, step_back in reversed(trail):
-        if len(rows) < len(d_state[0]):
-            for part in d_state if shape.n_steps else ():
-                part[0] += part[len(rows) :].sum(axis=0)
-            d_state = [part[: len(rows)] for part in d_state]
-        d_fed, d_held, *d_state = step_back(wh, *d_state)
-        d_fed_by_step.append(d_fed)
-        d_held_by_step.append(d_held)
-
-    rows, hidden = (np.concatenate([entry[column] for entry in reversed(trail)]) for column in (0, 1))
-    d_fed, d_held = np.concatenate(d_fed_by_step), np.concatenate(d_held_by_step)
-    found = (d_fed.T @ vectors[rows], d_held.T @ hidden, d_fed.sum(axis=0), d_held.sum(axis=0))
-    for layer, gradient in zip(into, found):
-        layer[:] = gradient.reshape(layer.shape)
-    cells = (rows[:, None] * shape.width + np.arange(shape.width)).ravel()
-    d_vectors = np.bincount(cells, (d_fed @ layers.wx.reshape(-1, shape.width)).ravel(), vectors.size)
-    return d_vectors.reshape(vectors.shape).astype(vectors.dtype)
-
-
-def _lanes(lengths: np.ndarray) -> np.ndarray:
-    """Each sequence's lane: longer ones first, after lane 0 for the padding."""
-    return 1 + np.argsort(np.argsort(-lengths, kind="stable"))
-
-
-def _gate(total: np.ndarray) -> np.ndarray:
-    return np.tanh(total * 0.5) * 0.5 + 0.5
-
-
-# A step gives the new state and a function for the way back. That function takes ``wh`` and the new state's gradient,
-# and gives the gradients of ``fed`` and ``held``, gates side by side, followed by the old state's.
-
-
-def _simple_step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray) -> tuple[tuple, Callable]:
-    after = np.tanh(fed[0] + held[0])
-
-    def back(wh, d_hidden):
-        d_total = d_hidden - d_hidden * after * after
-        return d_total, d_total, d_total.dot(wh)
-
-    return (after,), back
-
-
-def _lstm_step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray, cell: np.ndarray) -> tuple[tuple, Callable]:
-    total = fed + held
-    gates, candidate = _gate(total[:3]), np.tanh(total[3])
-    admit, keep, emit = gates[0], gates[1], gates[2]
-    admitted = admit * candidate
-    cell_after = keep * cell + admitted
-    squashed = np.tanh(cell_after)
-    after = emit * squashed
-
-    def back(wh, d_hidden, d_cell):
-        d_cell = d_cell + d_hidden * (emit - after * squashed)
-        slopes = gates - gates * gates
-        by_gate = (
-            d_cell * candidate * slopes[0],
-            d_cell * cell * slopes[1],
-            d_hidden * squashed * slopes[2],
-            d_cell * (admit - admitted * candidate),
-        )
-        d_total = np.concatenate(by_gate, axis=1)
-        return d_total, d_total, d_total.dot(wh), d_cell * keep
-
-    return (after, cell_after), back
-
-
-def _gru_step(fed: np.ndarray, held: np.ndarray, hidden: np.ndarray) -> tuple[tuple, Callable]:
-    gates = _gate(fed[:2] + held[:2])
-    reset, update = gates[0], gates[1]
-    recalled = reset * held[2]
-    candidate = np.tanh(fed[2] + recalled)
-    kept = update * (hidden - candidate)
-
-    def back(wh, d_hidden):
-        passed = d_hidden * update
-        d_new = d_hidden - passed
-        d_candidate = d_new - d_new * candidate * candidate
-        d_recalled = d_candidate * reset
-        d_reset, d_update = (d_candidate - d_recalled) * recalled, d_new * kept
-        d_held = np.concatenate((d_reset, d_update, d_recalled), axis=1)
-        return np.concatenate((d_reset, d_update, d_candidate), axis=1), d_held, d_held.dot(wh) + passed
-
-    return (candidate + kept,), back
-
-
-_STEPS = {SIMPLE_RNN: _simple_step, LSTM: _lstm_step, GRU: _gru_step}
+def _squash(total: np.ndarray) -> np.ndarray:
+    """The logistic function in place, by way of tanh, which cannot overflow."""
+    total *= _HALF
+    np.tanh(total, out=total)
+    total *= _HALF
+    total += _HALF
+    return total

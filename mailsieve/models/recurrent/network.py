@@ -17,7 +17,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from mailsieve.errors import ModelError
 from mailsieve.models.batches import pack_rows, unpack_lists
-from mailsieve.models.recurrent.cells import GATES, Sequences, Shape, last_states, sigmoid
+from mailsieve.models.recurrent.cells import GATES
+from mailsieve.models.recurrent.unrolling import Sequences, Shape, last_states, sigmoid
 from mailsieve.operators.lookup import Lookup, broadcast_limit
 from mailsieve.storage import materialize
 

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.errors import ModelError
@@ -17,7 +17,7 @@ from mailsieve.functions.paillier import PublicKey
 from mailsieve.models.linear import INTERCEPT
 from mailsieve.operators.encryption import OK, decrypt_rows, encrypt_rows, public_keys, weighted_sums
 from mailsieve.operators.lookup import Lookup
-from mailsieve.operators.vectors import bag_cells, bag_terms
+from mailsieve.operators.vectors import term_cells
 
 # Plain and decrypted margins that differ by no more than this count as the same.
 MARGIN_TOLERANCE = 1e-4
@@ -44,34 +44,38 @@ class SealedModel:
             raise ModelError(f"the encrypted model's key {self.key_id} is unknown")
         self.modulus = bytes(key.modulus)
         self.weights = Lookup(sealed_weights.select("term", "ciphertext"), "term")
-        if self.weights.is_small:
-            held = dict(zip(*self.weights.table.toArrow().to_pydict().values()))
-            self._shared = sealed_weights.sparkSession.sparkContext.broadcast(held)
 
     def score(self, mails: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep``, which must identify a mail, with ``key_id`` and a ``ciphertext`` of its margin."""
+        """The columns ``keep``, which must identify a mail, with ``key_id`` and a ``ciphertext`` of its margin.
+
+        Nothing random is added, so whoever has the model can test a guess at a text. ``refresh_rows`` prevents that.
+        """
         tokens = F.array_append(text.terms("email"), INTERCEPT)
         if self.weights.is_small:
-            shared, modulus = self._shared, self.modulus
-
-            @F.arrow_udf("binary")
-            def margin(term_lists: pa.Array) -> pa.Array:
-                key, weight_of = PublicKey(modulus), shared.value.get
-                bags = (Counter(filter(None, map(weight_of, terms))) for terms in term_lists.to_pandas())
-                return pa.array([key.weighted_sum(bag.items()) for bag in bags], pa.binary())
-
-            scored = mails.withColumn("ciphertext", margin(tokens))
+            scored = mails.withColumn("ciphertext", self._sum_in_place(tokens))
         else:
-            cells = bag_cells(bag_terms(mails, keep, tokens), self.weights)
-            scored = weighted_sums(cells.withColumns({"factor": F.col("n_times"), "modulus": F.lit(self.modulus)}), keep)
+            cells = term_cells(mails, keep, tokens, self.weights).withColumnRenamed("n_times", "factor")
+            scored = weighted_sums(cells.withColumn("modulus", F.lit(self.modulus)), keep)
         return scored.select(*keep, F.lit(self.key_id).cast("long").alias("key_id"), "ciphertext")
 
+    def _sum_in_place(self, tokens: Column) -> Column:
+        shared, modulus = self.weights.shared, self.modulus
+
+        @F.arrow_udf("binary")
+        def margin(term_lists: pa.Array) -> pa.Array:
+            key, weight_of = PublicKey(modulus), dict(zip(*shared.value.to_pydict().values())).get
+            bags = (Counter(filter(None, map(weight_of, terms))) for terms in term_lists.to_pandas())
+            return pa.array([key.weighted_sum(bag.items()) for bag in bags], pa.binary())
+
+        return margin(tokens)
+
 
 def open_scores(scores: DataFrame, key_pairs: DataFrame) -> DataFrame:
     """The key owner's step: replace each encrypted score by its ``margin`` and the margin's sign ``verdict``."""
     complaint = F.concat(F.lit("an encrypted score cannot be decrypted: "), "status")
     margin = F.when(F.col("status") == OK, F.col("plain_value")).otherwise(F.raise_error(complaint))
-    opened = decrypt_rows(scores, key_pairs).select(*scores.drop("key_id", "ciphertext").columns, margin.alias("margin"))
+    keep = scores.drop("key_id", "ciphertext").columns
+    opened = decrypt_rows(scores, key_pairs, expect_small=True).select(*keep, margin.alias("margin"))
     return opened.withColumn("verdict", decide_by_sign(F.col("margin")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mailsieve.errors import ModelError
 from mailsieve.functions.paillier import PrivateKey, PublicKey
+from mailsieve.operators.balance import deal_evenly
 from mailsieve.operators.lookup import Lookup, fits_broadcast, salted_join
 from mailsieve.sources.quarantine import Screened
 from mailsieve.storage import materialize
@@ -28,6 +29,7 @@ UNKNOWN_KEY = "unknown_key"
 BAD_CIPHERTEXT = "bad_ciphertext"
 
 _SUMS_PER_BATCH = 4096
+_REMEMBERED_CIPHERTEXTS = 4096
 
 
 def public_keys(key_pairs: DataFrame) -> DataFrame:
@@ -55,39 +57,64 @@ def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
     def encrypt(values: pa.Array, moduli: pa.Array) -> pa.Array:
         key_of = lru_cache(PublicKey)
         pairs = zip(values.to_pylist(), moduli.to_pylist())
-        sealed = [None if None in pair else key_of(pair[1]).encrypt(round(pair[0] * SCALE)) for pair in pairs]
+        sealed = [None if None in (plain, n) else key_of(n).encrypt(round(plain * SCALE)) for plain, n in pairs]
         return pa.array(sealed, pa.binary())
 
-    keyed = Lookup(public_keys(keys), "key_id").join(_on_all_cores(rows), "left")
+    keyed = Lookup(public_keys(keys), "key_id").join(deal_evenly(rows), "left")
     ciphertext = encrypt.asNondeterministic()(F.col(value).cast("double"), "modulus")
     return keyed.select(*rows.drop(value).columns, ciphertext.alias("ciphertext"))
 
 
-def decrypt_rows(rows: DataFrame, key_pairs: DataFrame) -> DataFrame:
+def refresh_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Give each ``ciphertext`` new randomness, so that it shows its number to the key's owner and nothing more.
+
+    It becomes null if ``keys`` lacks the key. As with ``encrypt_rows``, write the result before reading it twice.
+    """
+
+    @F.arrow_udf("binary")
+    def refresh(ciphertexts: pa.Array, moduli: pa.Array) -> pa.Array:
+        key_of = lru_cache(PublicKey)
+        pairs = zip(ciphertexts.to_pylist(), moduli.to_pylist())
+        return pa.array([key_of(n).refresh(sealed) if sealed and n else None for sealed, n in pairs], pa.binary())
+
+    keyed = Lookup(public_keys(keys), "key_id").join(rows, "left")
+    return keyed.withColumn("ciphertext", refresh.asNondeterministic()("ciphertext", "modulus")).select(*rows.columns)
+
+
+def decrypt_rows(rows: DataFrame, key_pairs: DataFrame, *, expect_small: bool = False) -> DataFrame:
     """Add the ``status`` of each ``ciphertext`` and, where that is 'ok', its ``plain_value``.
 
-    The other statuses are 'unknown_key', 'bad_ciphertext' and 'overflow'.
+    The other statuses are 'unknown_key', 'bad_ciphertext' and 'overflow'. ``expect_small`` halves the work for
+    numbers that this library encrypted or summed; only a holder of the private key could then hide an overflow.
     """
 
     @F.arrow_udf("status string, plain_value double")
     def decrypt(ciphertexts: pa.Array, primes_p: pa.Array, primes_q: pa.Array) -> pa.Array:
         key_of = lru_cache(PrivateKey)
-        columns = zip(ciphertexts.to_pylist(), primes_p.to_pylist(), primes_q.to_pylist())
-        opened = [_open(ciphertext, key_of(p, q)) if p else (UNKNOWN_KEY, None) for ciphertext, p, q in columns]
-        return pa.array(opened, pa.struct({"status": pa.string(), "plain_value": pa.float64()}))
+
+        # The copies of a mass mailing have equal scores, which the cache decrypts once.
+        @lru_cache(_REMEMBERED_CIPHERTEXTS)
+        def opened(ciphertext: bytes | None, p: bytes | None, q: bytes | None) -> tuple[str, float | None]:
+            return (UNKNOWN_KEY, None) if p is None else _open(ciphertext, key_of(p, q), expect_small)
+
+        outcomes = map(opened, ciphertexts.to_pylist(), primes_p.to_pylist(), primes_q.to_pylist())
+        return pa.array(outcomes, pa.struct({"status": pa.string(), "plain_value": pa.float64()}))
 
     # Not a Lookup, which may write part of a large table to the shared checkpoint folder.
     secrets = key_pairs.select("key_id", "prime_p", "prime_q")
     if fits_broadcast(secrets):
-        keyed = _on_all_cores(rows).join(F.broadcast(secrets), "key_id", "left")
+        keyed = deal_evenly(rows).join(F.broadcast(secrets), "key_id", "left")
     else:
         keyed = salted_join(rows, secrets, "key_id", "left")
     return keyed.withColumn("_opened", decrypt("ciphertext", "prime_p", "prime_q")).select(*rows.columns, "_opened.*")
 
 
-def verify_round_trip(written: DataFrame, originals: DataFrame, key: str, value: str, key_pairs: DataFrame) -> DataFrame:
+def verify_round_trip(
+    written: DataFrame, originals: DataFrame, key: str, value: str, key_pairs: DataFrame
+) -> DataFrame:
     """Decrypt what was written into ``round_trip``, and stop unless that is every row's rounded original value."""
-    opened = materialize(decrypt_rows(written, key_pairs).withColumnRenamed("plain_value", "round_trip"))
+    decrypted = decrypt_rows(written, key_pairs, expect_small=True)
+    opened = materialize(decrypted.withColumnRenamed("plain_value", "round_trip"))
     compared = opened.join(originals.select(key, value), key, "full")
     is_wrong = ~F.col("round_trip").eqNullSafe(rounded(F.col(value))) & ~F.col("status").eqNullSafe(UNKNOWN_KEY)
     if n_wrong := compared.where(is_wrong & (F.abs(rounded(F.col(value))) < OVERFLOW / SCALE)).count():
@@ -161,15 +188,8 @@ def _add_run(key: PublicKey, rows: Iterator[tuple[int, int, bytes, int]]) -> tup
     return *counts, total
 
 
-def _open(ciphertext: bytes | None, key: PrivateKey) -> tuple[str, float | None]:
+def _open(ciphertext: bytes | None, key: PrivateKey, expect_small: bool) -> tuple[str, float | None]:
     if not key.is_sound(ciphertext):
         return BAD_CIPHERTEXT, None
-    number = key.decrypt(ciphertext)
+    number = key.decrypt_small(ciphertext) if expect_small else key.decrypt(ciphertext)
     return (OK, number / SCALE) if abs(number) < OVERFLOW else ("overflow", None)
-
-
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spark sizes partitions by bytes, but here a row of a few bytes costs milliseconds, so deal the rows evenly."""
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks)

@@ -1,5 +1,9 @@
 """Join many rows to a table with one row per key, such as a vocabulary or a model, whatever its size."""
 
+from functools import cached_property
+
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +62,15 @@ class Lookup:
         self.key = key
         self.is_small = fits_broadcast(table)
 
+    @cached_property
+    def shared(self) -> Broadcast:
+        """A small table as one broadcast Arrow batch in the order of its keys, for lookups inside a task."""
+        if not self.is_small:
+            raise ValueError("the table is beyond the broadcast limit; join it instead")
+        rows = self.table.toArrow().sort_by(self.key)
+        batch = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
+        return self.table.sparkSession.sparkContext.broadcast(batch)
+
     def join(self, rows: DataFrame, how: str = "inner", hot_keys: DataFrame | None = None) -> DataFrame:
         """An 'inner' or 'left' join on the key. Pass ``find_hot_keys`` when the same rows are joined repeatedly."""
         if self.is_small:

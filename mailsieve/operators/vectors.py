@@ -2,17 +2,49 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.operators.lookup import Lookup
 
 
-def bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
-    """The columns ``keep`` and ``bag``: each distinct ``term`` of the mail with its count ``n_times``.
+def term_cells(
+    mails: DataFrame, keep: Sequence[str], tokens: Column, table: Lookup, *, keep_unmatched: bool = False
+) -> DataFrame:
+    """Per mail and distinct token: the columns ``keep``, the count ``n_times``, and the table's row for the ``term``.
 
-    Counting runs of the sorted list happens inside the row, so nothing is shuffled.
+    With ``keep_unmatched``, unknown terms and empty mails give rows too, so every mail is there to be grouped again.
     """
+    cells = _bag_terms(mails, keep, tokens).select(*keep, F.inline_outer("bag"))
+    return table.join(cells, "left" if keep_unmatched else "inner")
+
+
+def sparse_vectors(
+    mails: DataFrame, keep: Sequence[str], tokens: Column, vocabulary: Lookup, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The columns ``keep``, which must identify a mail, its ascending ``term_ids`` and their ``counts``.
+
+    The vocabulary has ``term`` and ``term_id``, both in the same order. Each of its columns named in ``carry`` gives
+    one more list. A mail without vocabulary terms has empty lists.
+
+    Joined cells take a shuffle to become lists again, so a vocabulary within the broadcast limit is applied inside
+    the row instead. Spark has no built-in for that.
+    """
+    sources = {"term_ids": "term_id", "counts": "n_times"} | {name: name for name in carry}
+    if vocabulary.is_small:
+        listed = mails.select(*keep, _count_in_place(tokens, vocabulary, ["term_id", *carry]).alias("_cells"))
+    else:
+        cell = F.when(F.col("term_id").isNotNull(), F.struct(*sources.values()))
+        cells = term_cells(mails, keep, tokens, vocabulary, keep_unmatched=True)
+        listed = cells.groupBy(*keep).agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
+    return listed.select(*keep, *[F.col(f"_cells.{source}").alias(name) for name, source in sources.items()])
+
+
+def _bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
+    """``keep`` and ``bag``: each distinct ``term`` with ``n_times``, the length of its run in the sorted list."""
     in_order, ends = F.col("_sorted"), F.col("_ends")
     run_end = F.transform(in_order, lambda term, at: F.when(~term.eqNullSafe(F.get(in_order, at + 1)), at))
 
@@ -27,24 +59,19 @@ def bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFram
     )
 
 
-def bag_cells(bags: DataFrame, table: Lookup, *, keep_unmatched: bool = False) -> DataFrame:
-    """One row per mail and term of its bag, joined to a table keyed by ``term``.
-
-    With ``keep_unmatched``, unknown terms and empty bags give rows too, so every mail is there to be grouped again.
-    """
-    cells = bags.select(*bags.drop("bag").columns, F.inline_outer("bag"))
-    return table.join(cells, "left" if keep_unmatched else "inner")
-
+def _count_in_place(tokens: Column, vocabulary: Lookup, names: Sequence[str]) -> Column:
+    """A struct of parallel lists over a mail's known terms: the named vocabulary columns, and ``n_times``."""
+    shared, types = vocabulary.shared, dict(vocabulary.table.dtypes)
 
-def sparse_vectors(bags: DataFrame, vocabulary: Lookup, values: dict[str, Column]) -> DataFrame:
-    """One row per mail with its ascending ``term_ids`` and, in that order, one list per entry of ``values``.
+    @F.arrow_udf(", ".join([*(f"{name} array<{types[name]}>" for name in names), "n_times array<int>"]))
+    def count_known(lists: pa.Array) -> pa.Array:
+        known, width = shared.value, max(shared.value.num_rows, 1)
+        rows = pc.index_in(lists.flatten(), known["term"]).fill_null(-1).to_numpy()
+        mail_nos = pc.list_parent_indices(lists).to_numpy()
+        cells, counts = np.unique((mail_nos * width + rows)[rows >= 0], return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(len(lists) + 1) * width).astype(np.int32)
+        columns = [*known.select(names).take(cells % width).columns, counts.astype(np.int32)]
+        per_mail = [pa.ListArray.from_arrays(offsets, column) for column in columns]
+        return pa.StructArray.from_arrays(per_mail, [*names, "n_times"])
 
-    The expressions in ``values`` may read ``n_times`` and the vocabulary's columns. A mail without vocabulary terms
-    has empty lists.
-    """
-    keep = bags.drop("bag").columns
-    term_id = F.col("term_id")
-    entry = F.struct(term_id.alias("term_ids"), *[value.alias(name) for name, value in values.items()])
-    entries = F.sort_array(F.collect_list(F.when(term_id.isNotNull(), entry)))
-    grouped = bag_cells(bags, vocabulary, keep_unmatched=True).groupBy(*keep).agg(entries.alias("_entries"))
-    return grouped.select(*keep, *[F.col("_entries")[name].alias(name) for name in ("term_ids", *values)])
+    return count_known(tokens)

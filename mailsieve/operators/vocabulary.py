@@ -7,6 +7,7 @@ the shuffle, so a token that occurs everywhere costs one row per task.
 import math
 from collections.abc import Collection, Sequence
 from fractions import Fraction
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +24,21 @@ def occurrences(mails: DataFrame, tokens: Column, by: Sequence[str] = (), name:
     return mails.select(*by, F.explode(tokens).alias(name))
 
 
+def count_in_lists(mails: DataFrame, lists: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``term``: how often each of the named token lists holds it, from one scan and one shuffle."""
+    # A mail's lists are laid end to end, and a token's place tells which list it came from.
+    listed = mails.select(*by, *[tokens.alias(name) for name, tokens in lists.items()])
+    ends = {f"_end_of_{name}": end for name, end in zip(lists, accumulate(map(F.size, lists)))}
+    placed = listed.withColumns(ends).select(*by, *ends, F.posexplode_outer(F.concat(*lists)).alias("_place", "term"))
+    place, bounds = F.col("_place"), pairwise([F.lit(0), *map(F.col, ends)])
+    counts = [F.count_if((place >= start) & (place < end)).alias(name) for name, (start, end) in zip(lists, bounds)]
+    return placed.where(F.col("term").isNotNull()).groupBy(*by, "term").agg(*counts)
+
+
 def count_terms(mails: DataFrame, tokens: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``term``: its occurrences ``n_total`` and the number of mails that hold it, ``n_mails``."""
-    # Each list is followed by its distinct tokens, which gives both counts without grouping by mail.
-    listed = mails.select(*by, tokens.alias("_tokens"))
-    both = F.concat("_tokens", F.array_distinct("_tokens"))
-    sized = listed.withColumn("_size", F.size("_tokens"))
-    exploded = sized.select(*by, "_size", F.posexplode_outer(both).alias("_place", "term"))
-    is_occurrence = F.col("_place") < F.col("_size")
-    return (
-        exploded.where(F.col("term").isNotNull())
-        .groupBy(*by, "term")
-        .agg(F.count_if(is_occurrence).alias("n_total"), F.count_if(~is_occurrence).alias("n_mails"))
-    )
+    lists = {"n_total": F.col("_tokens"), "n_mails": F.array_distinct("_tokens")}
+    return count_in_lists(mails.withColumn("_tokens", tokens), lists, by)
 
 
 def distinct_vocabulary(mails: DataFrame, tokens: Column) -> Numbered:

@@ -18,13 +18,15 @@ from mailsieve.models.features import train_spam_share
 from mailsieve.models.linear import LinearModel, name_weights
 from mailsieve.models.saving import load_part, save_part
 from mailsieve.models.sealed import SealedModel, compare_margins, open_scores, seal_weights
-from mailsieve.operators.encoding import Encoder
-from mailsieve.operators.encryption import public_keys
+from mailsieve.operators.balance import spread
+from mailsieve.operators.encryption import public_keys, refresh_rows
+from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.splits import TEST, TRAIN, Split, fixed_train_split
+from mailsieve.operators.vectors import sparse_vectors
 from mailsieve.operators.vocabulary import pruned_vocabulary
 from mailsieve.runtime import side_by_side, small_frame
 from mailsieve.sources.mail_folders import decode_leniently, load_mail_files
-from mailsieve.sources.tables import COUNTING, SCHEMAS, read_table, spread, stop_list
+from mailsieve.sources.tables import COUNTING, SCHEMAS, read_table, stop_list
 from mailsieve.storage import make_private, materialize, write_table
 
 N_TRAIN = 500
@@ -56,7 +58,7 @@ def train(
     spam_share = train_spam_share(split)
     stop = stop_list(read_table(spark, stop_words, "stop_words"), COUNTING)
     vocabulary, n_terms = pruned_vocabulary(spread(split.rows), terms, stop)
-    vectors = Encoder(vocabulary, "term", "term_id").count_vectors(split.part(TRAIN), ["file_path", "target"], terms)
+    vectors = sparse_vectors(split.part(TRAIN), ["file_path", "target"], terms, Lookup(vocabulary, "term"))
     # The few training mails lie scattered over the whole scan, so they are gathered before the many passes.
     gathered = materialize(vectors.withColumnRenamed("counts", "values").hint("rebalance"))
     fitted = linear_fit.fit_weights(gathered, "file_path", n_terms, linear_fit.LOGISTIC)
@@ -77,12 +79,15 @@ def train(
     return sealed
 
 
-def score(spark: SparkSession, folders: str, exchange: str, n_train: int = N_TRAIN) -> DataFrame:
-    """The user's step: write and return the encrypted score of every test message, knowing only ``exchange``."""
+def score(spark: SparkSession, folders: str, exchange: str, n_train: int = N_TRAIN, conceal: bool = False) -> DataFrame:
+    """The user's step: write and return the encrypted score of every test message, knowing only ``exchange``.
+
+    With ``conceal``, each score gets randomness of its own, so that the owner cannot test guesses at the texts.
+    """
     keys = public_keys(read_table(spark, f"{exchange}/public_key", "key_pairs"))
     model = SealedModel(read_table(spark, f"{exchange}/model", "sealed_weights"), keys)
-    test = spread(_split_mail(spark, folders, n_train).part(TEST))
-    return write_table(model.score(test, ["file_path"]), f"{exchange}/scores")
+    scores = model.score(spread(_split_mail(spark, folders, n_train).part(TEST)), ["file_path"])
+    return write_table(refresh_rows(scores, keys) if conceal else scores, f"{exchange}/scores")
 
 
 def decrypt(spark: SparkSession, owner: str, exchange: str) -> DataFrame:

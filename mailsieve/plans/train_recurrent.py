@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from mailsieve.errors import InputError
 from mailsieve.models.recurrent import cells as cell_kinds
 from mailsieve.models.recurrent.word_models import N_EPOCHS, EncodedCorpus, WordModel
+from mailsieve.operators.balance import distinct_rows
 from mailsieve.operators.evaluation import quality_report, tally_scores
 from mailsieve.operators.splits import TEST, TRAIN, VALIDATION
 from mailsieve.runtime import background_steps, side_by_side, small_frame
 from mailsieve.sources.delimited import CSV_WITH_HEADER, read_delimited
-from mailsieve.sources.tables import distinct_rows, read_table
+from mailsieve.sources.tables import read_table
 from mailsieve.storage import materialize, write_table
 
 CELLS = {"SimpleRNN": cell_kinds.SIMPLE_RNN, "LSTM": cell_kinds.LSTM, "GRU": cell_kinds.GRU}

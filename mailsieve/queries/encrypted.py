@@ -6,9 +6,10 @@ from mailsieve.errors import InputError
 from mailsieve.models.linear import LinearModel
 from mailsieve.models.sealed import SealedModel, compare_margins, open_scores, seal_weights
 from mailsieve.operators import encryption
+from mailsieve.operators.balance import distinct_rows
 from mailsieve.operators.splits import TEST
 from mailsieve.queries.inputs import new_messages, split_mail_texts
-from mailsieve.sources.tables import distinct_rows, load_table
+from mailsieve.sources.tables import load_table
 from mailsieve.storage import output_folder, write_table
 
 
@@ -45,14 +46,18 @@ def encrypted_weighted_sum(spark: SparkSession, data_dir: str, output: str | Non
 
 def score_encrypted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each new message's encrypted score under the encrypted model. Writes ``scores`` for the key owner."""
-    scores = _score_inbox(spark, data_dir, output_folder(spark, output))
-    return scores.select("message_id", "key_id", encryption.as_hex("ciphertext").alias("encrypted_score"))
+    return _hand_over(_score_inbox(spark, data_dir), output)
+
+
+def score_encrypted_concealed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """As ``score_encrypted``, but with new randomness in each score, so the owner cannot test guesses at a text."""
+    return _hand_over(encryption.refresh_rows(_score_inbox(spark, data_dir), _public_keys(spark, data_dir)), output)
 
 
 def classify_encrypted_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clients write encrypted ``scores``; the key owner reads only those, decrypts them and writes ``verdicts``."""
     folder = output_folder(spark, output)
-    scores = _score_inbox(spark, data_dir, folder)
+    scores = write_table(_score_inbox(spark, data_dir), f"{folder}/scores")
     return write_table(open_scores(scores, _key_pairs(spark, data_dir)), f"{folder}/verdicts")
 
 
@@ -82,7 +87,11 @@ def _seal_linear_model(spark: SparkSession, data_dir: str, folder: str) -> DataF
     return write_table(sealed, f"{folder}/model")
 
 
-def _score_inbox(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     model = SealedModel(load_table(spark, data_dir, "sealed_weights"), _public_keys(spark, data_dir))
-    scores = model.score(new_messages(spark, data_dir, "client_id"), ["message_id", "client_id"])
-    return write_table(scores, f"{folder}/scores")
+    return model.score(new_messages(spark, data_dir, "client_id"), ["message_id", "client_id"])
+
+
+def _hand_over(scores: DataFrame, output: str | None) -> DataFrame:
+    written = write_table(scores, f"{output_folder(scores.sparkSession, output)}/scores")
+    return written.select("message_id", "key_id", encryption.as_hex("ciphertext").alias("encrypted_score"))

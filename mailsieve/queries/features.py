@@ -9,6 +9,8 @@ from mailsieve.functions.padding import pad_keep_first, pad_keep_last
 from mailsieve.models.features import Corpus
 from mailsieve.operators import vocabulary
 from mailsieve.operators.encoding import N_STEPS, Encoder, WordIndex
+from mailsieve.operators.lookup import Lookup
+from mailsieve.operators.vectors import sparse_vectors
 from mailsieve.queries import sql_parts as sql
 from mailsieve.queries.inputs import mail_texts, prepared_corpus, stop_words
 from mailsieve.sources.sequence_store import SEQUENCE_LENGTH
@@ -162,7 +164,7 @@ def weighted_cells_sql(split_mails: str, key: str) -> str:
 def count_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The counts of the training terms in every cleaned mail. Saves the vocabulary under ``features``."""
     corpus = _saved_corpus(spark, data_dir, output)
-    return corpus.features.counts(corpus.bags.rows, "mail_id")
+    return corpus.features.counts(corpus.cleaned.rows, ["mail_id"])
 
 
 COUNT_VECTORS_SQL = f"SELECT mail_id, term, term_id, n_times FROM {weighted_cells_sql(sql.SPLIT_MAILS, 'mail_id')}"
@@ -171,7 +173,7 @@ COUNT_VECTORS_SQL = f"SELECT mail_id, term, term_id, n_times FROM {weighted_cell
 def tfidf_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Those counts weighted by rarity in training and scaled to unit length. Saves the weights under ``features``."""
     corpus = _saved_corpus(spark, data_dir, output)
-    return corpus.features.tfidf(corpus.bags.rows, "mail_id").select("mail_id", "term", "tfidf")
+    return corpus.features.tfidf(corpus.cleaned.rows, ["mail_id"])
 
 
 TFIDF_VECTORS_SQL = f"SELECT mail_id, term, tfidf FROM {weighted_cells_sql(sql.SPLIT_MAILS, 'mail_id')}"
@@ -180,8 +182,8 @@ TFIDF_VECTORS_SQL = f"SELECT mail_id, term, tfidf FROM {weighted_cells_sql(sql.S
 def count_vectors_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector of counts per mail, over the ``vocab_min_df`` terms."""
     mails = mail_texts(spark, data_dir)
-    terms = Encoder(_pruned_vocabulary(spark, data_dir, mails), "term", "term_id")
-    return terms.count_vectors(mails, ["mail_id"], text.terms("email"))
+    terms = Lookup(_pruned_vocabulary(spark, data_dir, mails).drop("n_mails"), "term")
+    return sparse_vectors(mails, ["mail_id"], text.terms("email"), terms)
 
 
 COUNT_VECTORS_PRUNED_SQL = f"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.labels import is_spam
 from mailsieve.models.features import Corpus
+from mailsieve.operators.balance import distinct_rows, spread
 from mailsieve.operators.splits import Split, random_split
-from mailsieve.sources.tables import CLEANING, distinct_rows, load_table, spread, stop_list, table_path
+from mailsieve.sources.tables import CLEANING, load_table, stop_list, table_path
 
 
 def labelled_mails(spark: SparkSession, data_dir: str, target_of: Callable[[Column], Column] = is_spam) -> DataFrame:

@@ -52,23 +52,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan that would leave most cores idle over all of them. A large scan is returned as it is.
-
-    Dealing by unique ``keys`` saves a later shuffle on them.
-    """
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *keys) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
-
-
-def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Drop repeats, where rows with the same key are copies, and leave the rest on all cores for costly work.
-
-    Copies within a task are dropped before the shuffle, so a row that is repeated very often loads no task.
-    """
-    return spread(rows, key).distinct()
-
-
 def stop_list(stop_words: DataFrame, list_name: str) -> frozenset[str]:
     """One list of the stop word table, to be compiled into text expressions."""
     listed = stop_words.where(F.col("list_name") == list_name).select("word").take(MAX_STOP_WORDS + 1)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from mailsieve.functions import measures, text
 from mailsieve.functions.labels import is_spam
 from mailsieve.models.linear import LinearModel
+from mailsieve.operators.balance import first_deliveries, spread
 from mailsieve.operators.evaluation import count_outcomes
 from mailsieve.operators.splits import TEST
 from mailsieve.operators.vocabulary import count_terms
 from mailsieve.sources.merged_tables import CountTable
-from mailsieve.sources.tables import read_table, spread, usable_scores
+from mailsieve.sources.tables import read_table, usable_scores
 from mailsieve.streaming.feeds import Pace, run_stream, table_stream
 
 
@@ -28,7 +29,7 @@ def track_daily_spam(spark: SparkSession, inbox: str, weights: str, output: str,
 
     sent_day = F.to_date(F.coalesce("sent_at", "arrived_at")).alias("sent_day")
     deliveries = table_stream(spark, inbox, "inbox_mails", pace).select("message_id", sent_day, "email")
-    run_stream(deliveries.dropDuplicates(["message_id"]), merge, output, pace)
+    run_stream(first_deliveries(deliveries, "message_id"), merge, output, pace)
     return table.read().withColumn("spam_share", F.col("n_flagged") / F.col("n_messages"))
 
 
@@ -50,10 +51,10 @@ def track_model_quality(spark: SparkSession, score_log: str, output: str, pace:
     by = ["model_name", "epoch_no"]
     schema = "model_name string, epoch_no int, tp bigint, fp bigint, fn bigint, tn bigint"
     table = CountTable(spark, f"{output}/outcomes", schema, by)
-    scores = usable_scores(table_stream(spark, score_log, "score_log", pace), TEST).select("log_id", *by, "label", "score")
+    scores = usable_scores(table_stream(spark, score_log, "score_log", pace), TEST)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         table.merge(count_outcomes(batch, by), batch_no)
 
-    run_stream(scores.dropDuplicates(["log_id"]), merge, output, pace)
+    run_stream(first_deliveries(scores.select("log_id", *by, "label", "score"), "log_id"), merge, output, pace)
     return table.read().withColumns({"accuracy": measures.accuracy(), "f1": measures.f1()})

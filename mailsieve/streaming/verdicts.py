@@ -9,9 +9,10 @@ from mailsieve.models.linear import LinearModel
 from mailsieve.models.recurrent.cells import GRU
 from mailsieve.models.recurrent.word_models import WordModel
 from mailsieve.models.sealed import SealedModel
+from mailsieve.operators.balance import distinct_rows
 from mailsieve.operators.encryption import public_keys
 from mailsieve.sources.merged_tables import KeyedTable
-from mailsieve.sources.tables import distinct_rows, read_table
+from mailsieve.sources.tables import read_table
 from mailsieve.streaming.feeds import Pace, run_stream, table_stream
 
 _MESSAGE = ["message_id", "client_id", "arrival_week"]

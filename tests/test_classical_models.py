@@ -6,7 +6,6 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError, ModelError
 from mailsieve.models import classical, linear_fit, trees
@@ -176,6 +175,24 @@ def test_a_forest_ranks_held_out_spam_above_ham(spark, small_dir, tmp_path, quer
     assert_same_rows(reloaded, [(row.mail_id, row.score, int(row.score > 0.5)) for row in rows])
 
 
+@pytest.mark.parametrize("query", [classifiers.predict_logistic, classifiers.predict_linear_svm])
+def test_a_linear_filter_scores_test_mail_by_its_saved_weights(spark, odd_dir, tmp_path, query):
+    found = query(spark, odd_dir, str(tmp_path)).collect()
+    saved, (terms, counts, _) = classical.load_filter(spark, f"{tmp_path}/model"), train_matrix(odd_dir)
+    weights, intercept = weights_of(saved.table, terms)
+    idf, expected = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1, []
+    for mail in brute_force.train_and_test(table_rows(odd_dir, "mails"), "mail_id")[1]:
+        held = brute_force.terms(brute_force.cleaned(mail["email"], saved.features.stop_words))
+        row = np.array([held.count(term) for term in terms])
+        if query is classifiers.predict_linear_svm:
+            score = margin = intercept + row * idf @ weights / max(np.linalg.norm(row * idf), 1e-300)
+        else:
+            margin = intercept + row @ weights
+            score = 1 / (1 + np.exp(-margin))
+        expected.append((mail["mail_id"], int(mail["label"] == "spam"), float(score), int(margin > 0)))
+    assert_same_rows(found, expected)
+
+
 def corpus_of(spark, rows):
     mails = small_frame(spark, rows, "mail_id int, split_name string, target int, email string")
     n_train = sum(row[1] == "train" for row in rows)
@@ -197,7 +214,7 @@ def test_every_filter_falls_back_on_the_commoner_class_without_any_terms(spark):
 
 def test_tfidf_of_a_worked_example(spark):
     corpus = corpus_of(spark, [(1, "train", 0, "aa aa bb"), (2, "train", 1, "bb cc")])
-    found = corpus.features.tfidf(corpus.bags.rows, "mail_id").select("mail_id", "term", "tfidf")
+    found = corpus.features.tfidf(corpus.cleaned.rows, ["mail_id"])
     assert_same_rows(found, [(1, "aa", 0.942156), (1, "bb", 0.335176), (2, "bb", 0.579739), (2, "cc", 0.814802)], 1e-6)
 
 

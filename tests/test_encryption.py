@@ -35,6 +35,19 @@ def test_the_fast_power_equals_the_built_in_one(base, exponent, modulus):
     assert paillier.fast_power()(base, exponent, modulus) == pow(base, exponent, modulus)
 
 
+def test_a_key_that_has_switched_to_its_table_still_draws_fresh_noise():
+    key = paillier.PrivateKey(*PRIMES)
+    ciphertexts = [key.encrypt(-7) for _ in range(500)]
+    assert len(set(ciphertexts)) == 500 and set(map(key.decrypt, ciphertexts)) == {-7}
+
+
+def test_one_prime_decrypts_small_numbers_and_leaves_large_ones_large():
+    key = paillier.PrivateKey(*paillier.new_key_pair(512)[1:])
+    for number in (0, 1, -1, 2**63, -(2**200)):
+        assert key.decrypt_small(key.encrypt(number)) == number
+    assert abs(key.decrypt_small(key.encrypt(2**400))) >= encryption.OVERFLOW
+
+
 def test_keys_work_without_the_native_library(monkeypatch):
     def missing(name):
         raise OSError(name)
@@ -129,6 +142,17 @@ def test_decryption_sums_and_scores_when_nothing_can_be_broadcast(spark, odd_dir
     check_scores(spark, odd_dir)
 
 
+def test_concealed_scores_hold_the_same_margins_and_never_repeat(spark, data_dir):
+    keys, plain = table_rows(data_dir, "key_pairs"), inbox_scores(data_dir)
+    concealed = [(*row[:2], int(row[2], 16)) for row in encrypted.score_encrypted_concealed(spark, data_dir).collect()]
+
+    def margins(scores):
+        return [(message_id, brute_force.decrypt(keys, key_id, score)) for message_id, key_id, score in scores]
+
+    assert_same_rows(margins(concealed), margins(plain))
+    assert len({row[2] for row in concealed} - {row[2] for row in plain}) == len(plain)
+
+
 def test_verdicts_come_from_a_table_without_text(spark, data_dir, tmp_path):
     keys = table_rows(data_dir, "key_pairs")
     clients = {row["message_id"]: row["client_id"] for row in table_rows(data_dir, "inbox_mails")}

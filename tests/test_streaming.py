@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from mailsieve.operators.encryption import as_hex
 from mailsieve.queries import streams
