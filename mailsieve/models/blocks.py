@@ -15,6 +15,9 @@ from mailsieve.runtime import cached
 
 Batches = Iterator[pa.RecordBatch]
 
+# With fewer cells, a task takes longer to start than to work.
+_MIN_TASK_CELLS = 150_000
+
 
 class Blocks:
     """Rows packed by ``cached_blocks``."""
@@ -30,9 +33,12 @@ class Blocks:
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame) -> Iterator[Blocks]:
-    """Keep ``rows`` packed and cached for a block. The lineage stays, so a lost executor's share is packed again."""
-    with cached(rows.mapInArrow(_pack, "block binary")) as packed:
+def cached_blocks(rows: DataFrame, n_cells: int) -> Iterator[Blocks]:
+    """Pack and cache rows that hold this many cells. The lineage stays, so a lost executor's share is packed again."""
+    packed, n_useful_tasks = rows.mapInArrow(_pack, "block binary"), n_cells // _MIN_TASK_CELLS + 1
+    if n_useful_tasks < rows.sparkSession.sparkContext.defaultParallelism:
+        packed = packed.coalesce(n_useful_tasks)
+    with cached(packed):
         yield Blocks(packed)
 
 

@@ -27,14 +27,22 @@ def cleaned_terms(mails: DataFrame, keep: Sequence[str], stop_words: Collection[
 def train_spam_share(split: Split) -> float:
     """Spam's share of the training set, which must hold both classes."""
     n_train, n_spam = split.sizes[TRAIN], split.part(TRAIN).where(F.col("target") == 1).count()
-    require_both_classes(n_train, n_spam)
+    _require_both_classes(n_train, n_spam)
     return n_spam / n_train
 
 
-def require_both_classes(n_train: int, n_spam: int) -> None:
-    """Stop unless a training set of these sizes holds ham and spam."""
+def check_training_vectors(train: DataFrame) -> int:
+    """Stop unless the vectors hold both classes. Returns their cells: one per mail, and one per term of each."""
+    sizes = train.agg(F.count("*"), F.count_if(F.col("target") == 1), F.sum(F.size("term_ids") + 1))
+    n_train, n_spam, n_cells = sizes.first()
+    _require_both_classes(n_train, n_spam)
+    return n_cells
+
+
+def _require_both_classes(n_train: int, n_spam: int) -> None:
     if n_spam in (0, n_train):
-        raise InputError(f"the training set lacks a class: none of its {n_train} mails is {'ham' if n_spam else 'spam'}")
+        missing = "ham" if n_spam else "spam"
+        raise InputError(f"the training set lacks a class: none of its {n_train} mails is {missing}")
 
 
 @dataclass(frozen=True)

@@ -34,8 +34,8 @@ class LinearModel:
         Rows that agree in ``keep`` must be copies, and give one row. Each copy brings one intercept along, which
         tells how many there were; so no text has to be shuffled to remove them.
         """
-        tokens = F.array_append(text.terms("email"), INTERCEPT)
-        weighted = self.weights.join(mails.select(*keep, F.explode(tokens).alias("term")))
+        term = F.explode(F.array_append(text.terms("email"), INTERCEPT)).alias("term")
+        weighted = self.weights.join_expanded(mails, lambda some: some.select(*keep, term))
         n_copies = F.count_if(F.col("term") == INTERCEPT)
         scored = weighted.groupBy(*keep).agg(
             (F.count("*") / n_copies - 1).cast("int").alias("n_matched"), (F.sum("weight") / n_copies).alias("margin")

@@ -1,0 +1,116 @@
+"""How a linear fit chooses its next step: L-BFGS in the vector-free form of Chen, Wang and Zhou (2014).
+
+The search keeps one row of numbers per weight. It only ever edits rows one by one or sums over them, so the rows may
+be a table on the cluster; what comes back is a small matrix of inner products.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from typing import Protocol
+
+import numpy as np
+
+_MEMORY = 10
+# The columns of a weight's row. ``PENALTY`` is 1 for a term and 0 for the intercept.
+PENALTY, WEIGHT, DIRECTION, _GRADIENT, _SCALE, LOSS_GRADIENT, CURVATURE = range(7)
+_STEPS = slice(CURVATURE + 1, CURVATURE + 1 + _MEMORY)
+_GRADIENT_CHANGES = slice(_STEPS.stop, _STEPS.stop + _MEMORY)
+WIDTH = _GRADIENT_CHANGES.stop
+
+# A step must gain this share of what its slope promises, and progress is judged over this many iterations.
+_SUFFICIENT_GAIN = 1e-4
+_PATIENCE = 5
+
+
+class Search(Protocol):
+    """The rows of the search, wherever they are kept, together with the training mail."""
+
+    def change(self, edit: Callable[[np.ndarray], None]) -> None:
+        """Apply an edit that treats each row by itself."""
+
+    def total(self, amounts: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up a vector that is a sum over rows."""
+
+    def try_step(self, length: float) -> float:
+        """The summed loss at this length along the direction; notes its gradient and curvature in the rows."""
+
+
+def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
+    """Move the weights until recent iterations lower the objective by less than the share ``tolerance`` each."""
+    objectives, slope, length = [np.inf], 0.0, 0.0
+    for iteration in range(max_iterations + 1):
+        accepted = _backtrack(search, objectives[-1], slope, length)
+        if accepted is None:
+            return
+        length, reached = accepted
+        search.change(partial(_take_step, length=length, slot=iteration % _MEMORY))
+        objectives.append(reached)
+        if iteration >= _PATIENCE and objectives[-1 - _PATIENCE] - reached < _PATIENCE * tolerance * reached:
+            return
+        recent_first = [(iteration - age) % _MEMORY for age in range(_MEMORY)]
+        scaled, plain, slope = _mix_direction(search.total(_inner_products), recent_first)
+        search.change(partial(_aim, scaled=scaled, plain=plain))
+        # No step can gain more than the whole objective.
+        length = float(reached / max(-slope, reached))
+
+
+def moved(rows: np.ndarray, length: float) -> np.ndarray:
+    """The weights at this length along the direction."""
+    return rows[:, WEIGHT] + length * rows[:, DIRECTION]
+
+
+def _backtrack(search: Search, objective: float, slope: float, length: float) -> tuple[float, float] | None:
+    """Shorten a step until it gains enough: its length and the objective there, or ``None`` if no gain is left."""
+    while True:
+        reached = search.try_step(length) + search.total(partial(_penalty, length=length))[0]
+        excess, promised = reached - objective, -length * slope
+        if excess <= -_SUFFICIENT_GAIN * promised:
+            return length, reached
+        if promised < 1e-12 * objective:
+            return None
+        # Aim for the lowest point of the parabola through what is known.
+        length *= float(np.clip(promised / (2 * (excess + promised)), 0.1, 0.5))
+
+
+def _penalty(rows: np.ndarray, length: float) -> np.ndarray:
+    return np.array([(rows[:, PENALTY] * moved(rows, length) ** 2).sum() / 2])
+
+
+def _take_step(rows: np.ndarray, length: float, slot: int) -> None:
+    rows[:, WEIGHT] = moved(rows, length)
+    gradient = rows[:, LOSS_GRADIENT] + rows[:, PENALTY] * rows[:, WEIGHT]
+    rows[:, _STEPS.start + slot] = length * rows[:, DIRECTION]
+    rows[:, _GRADIENT_CHANGES.start + slot] = gradient - rows[:, _GRADIENT]
+    rows[:, _GRADIENT] = gradient
+    # Terms occur together, so the full inverse of a term's own curvature would overshoot.
+    rows[:, _SCALE] = (1 + rows[:, CURVATURE]) ** -0.75
+
+
+def _gradients(rows: np.ndarray) -> np.ndarray:
+    """The remembered changes of the gradient, and last the gradient itself."""
+    return np.vstack([rows.T[_GRADIENT_CHANGES], rows[:, _GRADIENT]])
+
+
+def _inner_products(rows: np.ndarray) -> np.ndarray:
+    gradients = _gradients(rows)
+    # einsum stays on one core, where a matrix product would wake a thread on every core for very little work.
+    return np.einsum("it,jt->ij", np.vstack([rows.T[_STEPS], gradients * rows[:, _SCALE]]), gradients).ravel()
+
+
+def _mix_direction(products: np.ndarray, recent_first: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
+    """The next direction as a mix of scaled gradients and of past steps, and the objective's slope along it."""
+    with_steps, with_scaled = np.split(products.reshape(-1, _MEMORY + 1), [_MEMORY])
+    slots = [slot for slot in recent_first if with_steps[slot, slot] > 0]
+    scaled, plain = np.append(np.zeros(_MEMORY), -1.0), np.zeros(_MEMORY)
+    for slot in slots:
+        scaled[slot] = -(with_steps[slot] @ scaled) / with_steps[slot, slot]
+    size = with_steps[slots[0], slots[0]] / with_scaled[slots[0], slots[0]] if slots else 1.0
+    for slot in reversed(slots):
+        overlap = size * with_scaled[slot] @ scaled + with_steps[:, slot] @ plain
+        plain[slot] = -scaled[slot] - overlap / with_steps[slot, slot]
+    return size * scaled, plain, float(size * with_scaled[-1] @ scaled + with_steps[:, -1] @ plain)
+
+
+def _aim(rows: np.ndarray, scaled: np.ndarray, plain: np.ndarray) -> None:
+    from_gradients, from_steps = np.einsum("i,it", scaled, _gradients(rows)), np.einsum("i,it", plain, rows.T[_STEPS])
+    rows[:, DIRECTION] = rows[:, _SCALE] * from_gradients + from_steps

@@ -75,10 +75,7 @@ class Network:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The network as ``tensor``, ``row_no`` and ``weights``."""
         held = self.dense_tensors() | ({EMBEDDING: self.embedding} if self.is_small else {})
-        pieces = [
-            pa.table({"tensor": [name] * len(rows), "row_no": np.arange(len(rows), dtype="i4"), "weights": pack_rows(rows)})
-            for name, rows in held.items()
-        ]
+        pieces = [_tensor_rows(name, matrix) for name, matrix in held.items()]
         table = spark.createDataFrame(pa.concat_tables(pieces).combine_chunks()).coalesce(1)
         return table if self.is_small else table.unionByName(self.embedding.withColumn("tensor", F.lit(EMBEDDING)))
 
@@ -128,17 +125,18 @@ class Network:
 
     def supply(self, sequences: DataFrame) -> DataFrame:
         """Join a large embedding to the sequences, adding the ``row_nos`` and ``vectors`` read and ``n_unknown``."""
-        steps = sequences.select("*", F.posexplode_outer("token_ids").alias("_step", "row_no"))
+        steps = F.posexplode_outer("token_ids").alias("_step", "row_no")
         is_known = F.col("weights").isNotNull()
-        padding = F.lit(self.shared_rows[0].tolist())
-        entry = F.struct("_step", F.when(is_known, F.col("row_no")).otherwise(0), F.coalesce("weights", padding))
+        row_no = F.when(is_known, F.col("row_no")).otherwise(0)
+        vector = F.coalesce("weights", F.lit(self.shared_rows[0].tolist()))
+        entry = F.struct("_step", row_no.alias("row_no"), vector.alias("vector"))
         entries = F.sort_array(F.collect_list(F.when(F.col("_step").isNotNull(), entry)))
         return (
             Lookup(self.embedding, "row_no")
-            .join(steps, "left")
+            .join_expanded(sequences, lambda some: some.select("*", steps), "left")
             .groupBy(*sequences.columns)
             .agg((F.count("_step") - F.count_if(is_known)).cast("int").alias("n_unknown"), entries.alias("_entries"))
-            .withColumns({"row_nos": F.col("_entries.col2"), "vectors": F.col("_entries.col3")})
+            .withColumns({"row_nos": F.col("_entries.row_no"), "vectors": F.col("_entries.vector")})
             .drop("_entries")
         )
 
@@ -185,6 +183,11 @@ def read_rows(
     return row_nos, vectors, Sequences(rows[1:], offsets)
 
 
+def _tensor_rows(name: str, matrix: np.ndarray) -> pa.Table:
+    row_nos = np.arange(len(matrix), dtype=np.int32)
+    return pa.table({"tensor": [name] * len(matrix), "row_no": row_nos, "weights": pack_rows(matrix)})
+
+
 def _matrix(name: str, rows: pa.Table) -> np.ndarray:
     own = rows.filter(pc.equal(rows["tensor"], name))
     values, offsets = unpack_lists(own["weights"])

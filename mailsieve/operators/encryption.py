@@ -123,7 +123,7 @@ def verify_round_trip(
 
 
 def sum_sealed_values(values: DataFrame, by: Sequence[str], keys: DataFrame) -> Screened:
-    """Per group and known key: a ``ciphertext`` of the sum of ``factor`` times the encrypted value. Nothing is decrypted.
+    """Per group and known key: a ``ciphertext`` of the sum of ``factor`` times the value. Nothing is decrypted.
 
     ``n_used`` counts the values in the sum, and ``n_skipped`` those with a bad ciphertext or a null or zero factor.
     Values with an unknown key or a bad ciphertext are rejected.
@@ -155,7 +155,8 @@ def weighted_sums(addends: DataFrame, by: Sequence[str]) -> DataFrame:
     rows, so even a group with a third of all rows brings only one ciphertext per task to the shuffle.
     """
     is_used = (F.col("factor") != 0).cast("long")
-    rows = addends.select(*by, "modulus", is_used.alias("n_used"), (1 - is_used).alias("n_skipped"), "ciphertext", "factor")
+    counts = is_used.alias("n_used"), (1 - is_used).alias("n_skipped")
+    rows = addends.select(*by, "modulus", *counts, "ciphertext", "factor")
     schema, n_keys = rows.schema.toNullable(), len(by) + 1
     arrow_schema = to_arrow_schema(schema)
 

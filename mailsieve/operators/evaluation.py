@@ -28,7 +28,8 @@ def confusion_cells(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 def tally_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct ``score``: how many spam (``n_spam``) and ham (``n_ham``) rows have it."""
     label = F.col("label")
-    return scored.groupBy(*by, "score").agg(F.count_if(label == 1).alias("n_spam"), F.count_if(label == 0).alias("n_ham"))
+    counts = F.count_if(label == 1).alias("n_spam"), F.count_if(label == 0).alias("n_ham")
+    return scored.groupBy(*by, "score").agg(*counts)
 
 
 def quality_report(
@@ -66,7 +67,8 @@ def quality_report(
         (lower, next) -> struct(lower.wins + next.wins + next.n_spam * lower.n_ham AS wins,
                                 lower.n_ham + next.n_ham AS n_ham)
     ).wins AS wins"""
-    totals = per_range.groupBy(*by).agg(F.expr(wins), *[F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in amounts])
+    sums = [F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in amounts]
+    totals = per_range.groupBy(*by).agg(F.expr(wins), *sums)
     return totals.selectExpr("*", "n_spam - tp AS fn", "n_ham - fp AS tn", "n_spam + n_ham AS n_rows").select(
         *by,
         "n_rows",

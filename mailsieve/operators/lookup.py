@@ -1,5 +1,6 @@
 """Join many rows to a table with one row per key, such as a vocabulary or a model, whatever its size."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ _FIELD_BYTES = 16
 _MAX_HOT_KEYS = 1_000_000
 _HOT_KEY_SAMPLE = 0.01
 
+# Derives many rows from each row, such as one per token of a mail.
+Expansion = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this library copies to every executor in one piece."""
@@ -39,12 +43,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0) <= broadcast_limit(table.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def find_hot_keys(rows: DataFrame, key: str, expand: Expansion = lambda rows: rows) -> DataFrame:
     """Hashes of the keys that have at least a millionth of a sample of the rows, so there are at most a million.
 
-    They only choose a row's route through a join, never its result.
+    They only choose a row's route through a join, never its result. Only the sample is expanded.
     """
-    hashes = rows.select(F.xxhash64(key).alias("_hot")).sample(_HOT_KEY_SAMPLE, seed=0)
+    hashes = expand(rows.sample(_HOT_KEY_SAMPLE, seed=0)).select(F.xxhash64(key).alias("_hot"))
     counts = materialize(hashes.groupBy("_hot").count())
     is_hot = F.col("count") >= counts.select(F.sum("count") / _MAX_HOT_KEYS).scalar()
     return materialize(counts.where(is_hot).select("_hot"))
@@ -71,6 +75,10 @@ class Lookup:
         batch = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
         return self.table.sparkSession.sparkContext.broadcast(batch)
 
+    def join_expanded(self, rows: DataFrame, expand: Expansion, how: str = "inner") -> DataFrame:
+        """``join`` for ``expand(rows)``, without expanding all rows one more time to find the hot keys."""
+        return self.join(expand(rows), how, None if self.is_small else find_hot_keys(rows, self.key, expand))
+
     def join(self, rows: DataFrame, how: str = "inner", hot_keys: DataFrame | None = None) -> DataFrame:
         """An 'inner' or 'left' join on the key. Pass ``find_hot_keys`` when the same rows are joined repeatedly."""
         if self.is_small:

@@ -19,9 +19,8 @@ def estimate_vocabulary_sizes(mails: DataFrame, by: Sequence[str], log2_entries:
     """
     held = mails.select(*by, F.posexplode_outer(F.array_distinct(text.terms("email"))).alias("_place", "term"))
     opens_mail = F.coalesce("_place", F.lit(0)) == 0
-    sketches = materialize(
-        held.groupBy(*by).agg(F.count_if(opens_mail).alias("n_mails"), F.theta_sketch_agg("term", log2_entries).alias("_sketch"))
-    )
+    sketch = F.theta_sketch_agg("term", log2_entries)
+    sketches = materialize(held.groupBy(*by).agg(F.count_if(opens_mail).alias("n_mails"), sketch.alias("_sketch")))
     overall = sketches.select(F.theta_sketch_estimate(F.theta_union_agg("_sketch", log2_entries)))
     return sketches.select(
         *by, "n_mails", F.theta_sketch_estimate("_sketch").alias("n_terms"), overall.scalar().alias("n_terms_all")

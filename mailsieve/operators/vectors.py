@@ -18,8 +18,11 @@ def term_cells(
 
     With ``keep_unmatched``, unknown terms and empty mails give rows too, so every mail is there to be grouped again.
     """
-    cells = _bag_terms(mails, keep, tokens).select(*keep, F.inline_outer("bag"))
-    return table.join(cells, "left" if keep_unmatched else "inner")
+
+    def cells(some: DataFrame) -> DataFrame:
+        return bag_terms(some, keep, tokens).select(*keep, F.inline_outer("bag"))
+
+    return table.join_expanded(mails, cells, "left" if keep_unmatched else "inner")
 
 
 def sparse_vectors(
@@ -43,7 +46,7 @@ def sparse_vectors(
     return listed.select(*keep, *[F.col(f"_cells.{source}").alias(name) for name, source in sources.items()])
 
 
-def _bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
+def bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
     """``keep`` and ``bag``: each distinct ``term`` with ``n_times``, the length of its run in the sorted list."""
     in_order, ends = F.col("_sorted"), F.col("_ends")
     run_end = F.transform(in_order, lambda term, at: F.when(~term.eqNullSafe(F.get(in_order, at + 1)), at))

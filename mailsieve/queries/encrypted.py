@@ -62,7 +62,7 @@ def classify_encrypted_inbox(spark: SparkSession, data_dir: str, output: str | N
 
 
 def encrypted_error_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The linear model's test error in the plain and through encryption. Writes the encrypted ``model`` and ``scores``."""
+    """The linear model's test error in the plain and through encryption. Writes encrypted ``model`` and ``scores``."""
     folder, test = output_folder(spark, output), split_mail_texts(spark, data_dir).part(TEST)
     model = SealedModel(_seal_linear_model(spark, data_dir, folder), _public_keys(spark, data_dir))
     scores = write_table(model.score(test, ["mail_id"]), f"{folder}/scores")

@@ -35,7 +35,8 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> Corpus:
 
 def new_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``message_id``, ``email`` and the given columns of the inbox, with repeated deliveries counted once."""
-    return distinct_rows(load_table(spark, data_dir, "inbox_mails").select("message_id", *columns, "email"), "message_id")
+    deliveries = load_table(spark, data_dir, "inbox_mails").select("message_id", *columns, "email")
+    return distinct_rows(deliveries, "message_id")
 
 
 def stop_words(spark: SparkSession, data_dir: str, list_name: str) -> frozenset[str]:

@@ -110,7 +110,8 @@ def corpus_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 CORPUS_SHAPE_SQL = f"""
     SELECT (SELECT count(*) FROM mails) AS n_mails, (SELECT count(label) FROM mails) AS n_labels,
            count(DISTINCT term) AS n_terms, count(DISTINCT (mail_id, term)) AS n_cells, count(*) AS n_occurrences,
-           (SELECT count(DISTINCT w) FROM (SELECT unnest({sql.NORMALIZED_WORDS}) AS w FROM mails)) AS n_normalized_words,
+           (SELECT count(DISTINCT w)
+            FROM (SELECT unnest({sql.NORMALIZED_WORDS}) AS w FROM mails)) AS n_normalized_words,
            (SELECT count(DISTINCT w) FROM (SELECT unnest({sql.WORDS}) AS w FROM mails)) AS n_ranked_words
     FROM (SELECT mail_id, unnest({sql.terms()}) AS term FROM mails)
 """

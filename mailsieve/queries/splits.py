@@ -57,7 +57,8 @@ def shard_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARD_CLIENTS_SQL = """
     WITH split AS (
-        SELECT seq_id, if(row_number() OVER (ORDER BY seq_id DESC) <= count(*) OVER () // 5, 'test', 'train') AS split_name
+        SELECT seq_id,
+               if(row_number() OVER (ORDER BY seq_id DESC) <= count(*) OVER () // 5, 'test', 'train') AS split_name
         FROM mail_sequences
     ), placed AS (
         SELECT *, row_number() OVER (PARTITION BY split_name ORDER BY seq_id) - 1 AS split_pos,

@@ -38,7 +38,8 @@ def cleaned(rows: str) -> str:
     """The rows with the ``stripped`` and ``cleaned`` forms of their email."""
     return f"""(
         SELECT *, coalesce(array_to_string(list_filter(
-            {pieces("stripped")}, lambda w: w <> 'Subject' AND NOT list_contains(stop_list, lower(w))), ' '), '') AS cleaned
+            {pieces("stripped")},
+            lambda w: w <> 'Subject' AND NOT list_contains(stop_list, lower(w))), ' '), '') AS cleaned
         FROM (SELECT *, {STRIPPED} AS stripped,
                      (SELECT coalesce(list(word), []) FROM stop_words WHERE list_name = 'cleaning') AS stop_list
               FROM {rows})

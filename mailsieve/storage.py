@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from mailsieve.errors import InputError
 from mailsieve.runtime import small_frame
 
+# The library names its data files, so that it can tell its own outputs from other tables.
+_OWN_FILE_PREFIX = "part-mailsieve"
+_BOOKKEEPING_PREFIXES = ("_", "._", f".{_OWN_FILE_PREFIX}", ".spark-staging")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -36,11 +40,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``. A folder that holds anything but a Spark table is refused."""
-    foreign = [name for name in child_names(rows.sparkSession, path) if not _is_table_part(name)]
-    if foreign:
-        raise InputError(f"{path} holds {foreign[0]!r}, which is not part of a table; refusing to replace it")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that replaces an earlier output of this library at ``path``. Any other data there is refused."""
+    if foreign := _find_foreign_entry(rows.sparkSession, path):
+        raise InputError(f"{foreign} was not written by this library; refusing to replace {path}")
+    options = {"partitionOverwriteMode": "static", "mapreduce.output.basename": _OWN_FILE_PREFIX}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,8 +116,16 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def _is_table_part(name: str) -> bool:
-    return name.startswith(("part-", ".part-", "_", "._", ".spark-staging")) or "=" in name
+def _find_foreign_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of something in a table's folder or partitions that this library did not put there."""
+    for name in child_names(spark, folder):
+        if name.startswith((_OWN_FILE_PREFIX, *_BOOKKEEPING_PREFIXES)):
+            continue
+        path = f"{folder}/{name}"
+        is_partition = "=" in name and not folder.endswith(name)
+        if foreign := _find_foreign_entry(spark, path) if is_partition else path:
+            return foreign
+    return None
 
 
 def _locate(spark: SparkSession, path: str):

@@ -19,7 +19,9 @@ _MESSAGE = ["message_id", "client_id", "arrival_week"]
 _MESSAGE_SCHEMA = "message_id bigint, client_id bigint, arrival_week date"
 
 
-def score_with_linear_model(spark: SparkSession, inbox: str, weights: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def score_with_linear_model(
+    spark: SparkSession, inbox: str, weights: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Merge each message's ``margin`` and ``verdict`` under a linear model into ``verdicts``."""
     model = LinearModel(read_table(spark, weights, "linear_weights"))
     return _keep_scored(spark, inbox, model.score, "margin double, verdict int", output, "verdicts", pace)

@@ -29,7 +29,7 @@ def normalized_words(text):
 
 
 def stripped(text):
-    return "".join(character for character in text or "" if character not in string.punctuation and not character.isdigit())
+    return "".join(sign for sign in text or "" if sign not in string.punctuation and not sign.isdigit())
 
 
 def cleaned(text, stop_words):
@@ -188,7 +188,8 @@ def modulus_of(key_pairs, key_id):
 
 
 def is_sound(ciphertext, n):
-    return ciphertext is not None and int.from_bytes(ciphertext) < n * n and math.gcd(int.from_bytes(ciphertext), n) == 1
+    value = int.from_bytes(ciphertext or b"")
+    return value < n * n and math.gcd(value, n) == 1
 
 
 def decrypt(key_pairs, key_id, ciphertext: int):

@@ -13,7 +13,11 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    overrides = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    overrides = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -122,7 +122,8 @@ def exhaustive_tree(rows, node_id=1, depth_left=30):
     if not choices:
         return [(*node, -1, 0.0)]
     _, term_id, threshold, below, above = min(choices)
-    children = exhaustive_tree(below, 2 * node_id, depth_left - 1) + exhaustive_tree(above, 2 * node_id + 1, depth_left - 1)
+    children = exhaustive_tree(below, 2 * node_id, depth_left - 1)
+    children += exhaustive_tree(above, 2 * node_id + 1, depth_left - 1)
     return [(*node, term_id, threshold), *children]
 
 

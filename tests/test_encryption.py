@@ -61,7 +61,8 @@ def test_keys_work_without_the_native_library(monkeypatch):
 
 
 def test_an_encrypted_column_decrypts_to_its_values_and_never_repeats(spark, data_dir, tmp_path):
-    keys, values = table_rows(data_dir, "key_pairs"), {row["value_id"]: row for row in table_rows(data_dir, "sealed_values")}
+    keys = table_rows(data_dir, "key_pairs")
+    values = {row["value_id"]: row for row in table_rows(data_dir, "sealed_values")}
     rows = encrypted.encrypt_column(spark, data_dir, str(tmp_path)).collect()
     assert sorted(row.value_id for row in rows) == sorted(values)
     for value_id, ciphertext, round_trip in rows:
@@ -79,12 +80,14 @@ def test_an_encrypted_column_decrypts_to_its_values_and_never_repeats(spark, dat
 def test_an_encrypted_model_holds_every_weight(spark, odd_dir, tmp_path):
     keys, rows = table_rows(odd_dir, "key_pairs"), encrypted.encrypt_model(spark, odd_dir, str(tmp_path)).collect()
     opened = [(*row[:2], brute_force.decrypt(keys, 11, int(row.encrypted, 16)) / 2**32, row.round_trip) for row in rows]
-    assert_same_rows(opened, [(row["term"], 11, row["weight"], row["weight"]) for row in table_rows(odd_dir, "linear_weights")])
+    expected = [(row["term"], 11, row["weight"], row["weight"]) for row in table_rows(odd_dir, "linear_weights")]
+    assert_same_rows(opened, expected)
     assert spark.read.parquet(f"{tmp_path}/model").schema == load_table(spark, odd_dir, "sealed_weights").schema
 
 
 def test_values_are_rounded_half_to_even_and_a_wrong_ciphertext_is_caught(spark, odd_dir):
-    keys, values = load_table(spark, odd_dir, "key_pairs"), spark.range(-3, 4).selectExpr("id", "11L AS key_id", "id / pow(2, 33) AS x")
+    keys = load_table(spark, odd_dir, "key_pairs")
+    values = spark.range(-3, 4).selectExpr("id", "11L AS key_id", "id / pow(2, 33) AS x")
     sealed = encryption.encrypt_rows(values, "x", keys)
     checked = encryption.verify_round_trip(sealed, values, "id", "x", keys).orderBy("id").collect()
     assert [row.round_trip * 2**32 for row in checked] == [-2, -1, 0, 0, 0, 1, 2]
@@ -122,7 +125,8 @@ def check_weighted_sums(spark, data_dir, output):
 
 
 def inbox_scores(data_dir):
-    return brute_force.encrypted_scores(*(table_rows(data_dir, name) for name in ("sealed_weights", "key_pairs", "inbox_mails")))
+    tables = (table_rows(data_dir, name) for name in ("sealed_weights", "key_pairs", "inbox_mails"))
+    return brute_force.encrypted_scores(*tables)
 
 
 def check_scores(spark, data_dir):
@@ -156,8 +160,10 @@ def test_concealed_scores_hold_the_same_margins_and_never_repeat(spark, data_dir
 def test_verdicts_come_from_a_table_without_text(spark, data_dir, tmp_path):
     keys = table_rows(data_dir, "key_pairs")
     clients = {row["message_id"]: row["client_id"] for row in table_rows(data_dir, "inbox_mails")}
-    margins = {message_id: brute_force.decrypt(keys, key_id, score) / 2**32 for message_id, key_id, score in inbox_scores(data_dir)}
-    expected = [(message_id, clients[message_id], margin, (margin > 0) - (margin < 0)) for message_id, margin in margins.items()]
+    expected = []
+    for message_id, key_id, score in inbox_scores(data_dir):
+        margin = brute_force.decrypt(keys, key_id, score) / 2**32
+        expected.append((message_id, clients[message_id], margin, (margin > 0) - (margin < 0)))
     assert_same_rows(encrypted.classify_encrypted_inbox(spark, data_dir, str(tmp_path)), expected, tolerance=0)
     assert spark.read.parquet(f"{tmp_path}/scores").columns == ["message_id", "client_id", "key_id", "ciphertext"]
 
@@ -165,7 +171,8 @@ def test_verdicts_come_from_a_table_without_text(spark, data_dir, tmp_path):
 def test_encryption_costs_no_accuracy(spark, odd_dir):
     weight_of = {row["term"]: row["weight"] for row in table_rows(odd_dir, "linear_weights")}
     test = brute_force.train_and_test(table_rows(odd_dir, "mails"), "mail_id")[1]
-    margins = [sum(weight_of.get(term, 0) for term in [*brute_force.terms(mail["email"]), "(intercept)"]) for mail in test]
+    texts = [[*brute_force.terms(mail["email"]), "(intercept)"] for mail in test]
+    margins = [sum(weight_of.get(term, 0) for term in text) for text in texts]
     labels, flags = [int(mail["label"] == "spam") for mail in test], [int(margin > 0) for margin in margins]
     accuracy, f1 = brute_force.accuracy(labels, flags), brute_force.f1(labels, flags)
     sign_error = sum(margin * (2 * label - 1) <= 0 for margin, label in zip(margins, labels)) / len(test)

@@ -48,11 +48,13 @@ def test_running_sums_carry_a_large_group_across_ranges(spark, many_ranges):
 
 @pytest.mark.parametrize("limit", [10**6, 20_000, 0], ids=["broadcast", "hot_keys_broadcast", "hot_keys_salted"])
 def test_a_lookup_gives_the_same_rows_by_every_route(spark, limit):
-    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN nullif(id % 2, 0) ELSE id END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN nullif(id % 2, 0) ELSE id END AS key"
+    rows = spark.range(9000).selectExpr("id", key)
     table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         joined = Lookup(table, "key").join(rows, "left")
-        assert ("SortMergeJoin" in physical_plan(joined), "_salt" in physical_plan(joined)) == (limit < 10**6, limit == 0)
+        plan = physical_plan(joined)
+        assert ("SortMergeJoin" in plan, "_salt" in plan) == (limit < 10**6, limit == 0)
         assert_same_rows(joined, rows.join(table, "key", "left"))
 
 

@@ -24,7 +24,8 @@ def test_small_vocabularies_are_counted_exactly(spark, data_dir):
     mails = table_rows(data_dir, "mails")
 
     def n_terms(client_id=None):
-        return len({term for mail in mails if client_id in (None, mail["client_id"]) for term in brute_force.terms(mail["email"])})
+        own = [mail for mail in mails if client_id in (None, mail["client_id"])]
+        return len({term for mail in own for term in brute_force.terms(mail["email"])})
 
     clients = Counter(mail["client_id"] for mail in mails)
     expected = [(client_id, n_mails, n_terms(client_id), n_terms()) for client_id, n_mails in clients.items()]

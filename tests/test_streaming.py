@@ -1,6 +1,7 @@
 """A stream's table does not depend on arrival order, batch sizes or restarts."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ ONE_FILE_AT_A_TIME = Pace(max_batch_bytes=1)
 
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoint as a crash would that came right after the last batch was stored."""
-    last = max((commit for commit in (output / "checkpoint/commits").iterdir() if commit.name.isdigit()), key=lambda commit: int(commit.name))
+    last = max((output / "checkpoint/commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
     last.with_name(f".{last.name}.crc").unlink()
     last.unlink()
 
@@ -49,7 +50,8 @@ def outbox(data_dir):
 
 
 def test_ingesting_a_file_table(spark, odd_dir, tmp_path):
-    stored = feed_in_pieces(odd_dir, "mail_files", tmp_path, lambda *paths: ingest.ingest_folders(spark, *paths, ONE_FILE_AT_A_TIME))
+    job = partial(ingest.ingest_folders, spark, pace=ONE_FILE_AT_A_TIME)
+    stored = feed_in_pieces(odd_dir, "mail_files", tmp_path, job)
     assert_same_rows(stored, run_sql(odd_dir, streams.STREAM_INGEST_MAIL_FOLDERS_SQL))
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_path")
     assert_same_rows(quarantine, [("box0/ham/latin.txt",), ("box0/ham/surrogate.txt",)])
@@ -65,9 +67,11 @@ def test_ingesting_a_real_folder_tree(spark, odd_dir, tmp_path):
 
 def test_linear_verdicts(spark, odd_dir, tmp_path):
     def job(inbox, output):
-        return verdicts.score_with_linear_model(spark, inbox, table_path(odd_dir, "linear_weights"), output, ONE_FILE_AT_A_TIME)
+        weights = table_path(odd_dir, "linear_weights")
+        return verdicts.score_with_linear_model(spark, inbox, weights, output, ONE_FILE_AT_A_TIME)
 
-    assert_same_rows(feed_in_pieces(odd_dir, "inbox_mails", tmp_path, job), run_sql(odd_dir, streams.STREAM_SCORE_INBOX_SQL))
+    stored = feed_in_pieces(odd_dir, "inbox_mails", tmp_path, job)
+    assert_same_rows(stored, run_sql(odd_dir, streams.STREAM_SCORE_INBOX_SQL))
 
 
 def test_network_verdicts(spark, odd_dir, tiny_dir, tmp_path):
@@ -98,12 +102,14 @@ def test_daily_spam(spark, odd_dir, tmp_path):
 
 
 def test_term_totals(spark, odd_dir, tmp_path):
-    stored = feed_in_pieces(odd_dir, "mails", tmp_path, lambda *paths: tallies.track_term_totals(spark, *paths, ONE_FILE_AT_A_TIME))
+    job = partial(tallies.track_term_totals, spark, pace=ONE_FILE_AT_A_TIME)
+    stored = feed_in_pieces(odd_dir, "mails", tmp_path, job)
     assert_same_rows(stored, run_sql(odd_dir, streams.STREAM_TERM_TOTALS_SQL))
 
 
 def test_model_quality_keeps_its_state_on_disk_and_leaves_the_session_alone(spark, odd_dir, tmp_path):
-    stored = feed_in_pieces(odd_dir, "score_log", tmp_path, lambda *paths: tallies.track_model_quality(spark, *paths, ONE_FILE_AT_A_TIME))
+    job = partial(tallies.track_model_quality, spark, pace=ONE_FILE_AT_A_TIME)
+    stored = feed_in_pieces(odd_dir, "score_log", tmp_path, job)
     assert_same_rows(stored, run_sql(odd_dir, streams.STREAM_MODEL_METRICS_SQL))
     assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

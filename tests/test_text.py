@@ -42,7 +42,8 @@ def assert_rules_hold(spark, texts):
 
 
 def test_rules_on_odd_texts(spark):
-    assert_rules_hold(spark, [*ODD_TEXTS, ALPHABET, "İSTANBUL ΟΔΟΣ ΑΣ. Σ", *(f"a{character}b" for character in ALPHABET)])
+    framed = [f"a{character}b" for character in ALPHABET]
+    assert_rules_hold(spark, [*ODD_TEXTS, ALPHABET, "İSTANBUL ΟΔΟΣ ΑΣ. Σ", *framed])
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -73,7 +74,8 @@ def test_worked_examples(spark, rule, given_text, expected):
 
 def test_label_rules_disagree_on_anything_but_the_exact_words(spark):
     rows = small_frame(spark, [("spam",), ("ham",), ("SPAM",), ("ham ",), (None,)], "label string")
-    found = rows.select(labels.is_spam(rows.label), labels.not_ham(rows.label), labels.signed(labels.is_spam(rows.label)))
+    is_spam = labels.is_spam(rows.label)
+    found = rows.select(is_spam, labels.not_ham(rows.label), labels.signed(is_spam))
     assert as_tuples(found.collect()) == [(1, 1, 1), (0, 0, -1), (0, 1, -1), (0, 1, -1), (0, 1, -1)]
 
 
@@ -87,7 +89,8 @@ def test_decisions_at_the_boundary(spark):
 def test_padding_goes_on_the_left_and_keeps_the_chosen_end(spark):
     rows = small_frame(spark, [([],), ([7, 8],), ([1, 2, 3, 4, 5, 6],)], "ids array<int>")
     found = rows.select(padding.pad_keep_first("ids", 4), padding.pad_keep_last("ids", 4))
-    assert as_tuples(found.collect()) == [([0] * 4, [0] * 4), ([0, 0, 7, 8], [0, 0, 7, 8]), ([1, 2, 3, 4], [3, 4, 5, 6])]
+    expected = [([0] * 4, [0] * 4), ([0, 0, 7, 8], [0, 0, 7, 8]), ([1, 2, 3, 4], [3, 4, 5, 6])]
+    assert as_tuples(found.collect()) == expected
 
 
 def test_a_bag_counts_each_distinct_term(spark):
