@@ -17,7 +17,9 @@ from mailsieve.plans import (
     train_federated,
     train_recurrent,
 )
+from mailsieve.queries.catalog import all_queries
 from mailsieve.session import build_session
+from mailsieve.storage import write_table
 from mailsieve.streaming import ingest, tallies, verdicts
 from mailsieve.streaming.feeds import Pace
 
@@ -48,28 +50,40 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="mailsieve", description="Spam filtering jobs on Spark.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "'")
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+        _add_command(commands, name, job)
+    query_command = commands.add_parser("query", help="Run one of the ready-made queries over a data folder.")
+    queries = query_command.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        _add_command(queries, name, query).add_argument("--save-to", metavar="PATH", help="write the result as Parquet")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
+    """Run one job or query and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, spark = COMMANDS[options.pop("command")], build_session(options.pop("master"))
+    job, result_path = options.pop("job"), options.pop("save_to", None)
+    spark = build_session(options.pop("master"))
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("max_batch_bytes"), options.pop("poll_seconds"))
     try:
-        job(spark, **options).show()
+        result = job(spark, **options)
+        (write_table(result, result_path) if result_path else result).show()
     except (InputError, ModelError) as error:
         raise SystemExit(f"mailsieve: {error}") from None
 
 
+def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> argparse.ArgumentParser:
+    description = inspect.getdoc(job).replace("``", "'")
+    summary = description.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=description)
+    command.set_defaults(job=job)
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        _add_option(command, parameter)
+    return command
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if isinstance(default, Pace):

@@ -75,8 +75,9 @@ def load_sequence_store(spark: SparkSession, data_dir: str, output: str | None =
 
 LOAD_SEQUENCE_STORE_SQL = """
     SELECT count(*) AS n_rows, count(*) FILTER (label = 1) AS n_spam, max(len(token_ids))::INT AS seq_length,
-           count(*) FILTER (len(ids) = 0) AS n_blank, sum(len(ids))::BIGINT AS n_tokens,
-           len(list_distinct(flatten(list(ids)))) AS n_distinct_ids, max(list_max(token_ids)) + 1 AS vocab_size
+           count(*) FILTER (len(ids) = 0) AS n_blank, coalesce(sum(len(ids)), 0)::BIGINT AS n_tokens,
+           coalesce(len(list_distinct(flatten(list(ids)))), 0) AS n_distinct_ids,
+           max(list_max(token_ids)) + 1 AS vocab_size
     FROM (SELECT *, list_filter(token_ids, lambda id: id <> 0) AS ids FROM mail_sequences)
 """
 

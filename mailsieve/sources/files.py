@@ -14,6 +14,8 @@ from mailsieve.storage import qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_SPLITS_PER_TASK = 1024
+
 
 def relative_path(path: Column, root: str) -> Column:
     """The part of a path below the qualified folder ``root``."""
@@ -39,6 +41,15 @@ def scan_files(spark: SparkSession, root: str, reader=None) -> DataFrame:
     )
 
 
+def bundle_small_files(files: DataFrame) -> DataFrame:
+    """Let each task of a scan read thousands of mail-sized files.
+
+    Spark counts every file as 4 MiB at least, so by itself it would start a task, and write a file, per 32 mails.
+    """
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(n_cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
 def scan_skipped_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``file_bytes`` of the files two folders below ``root`` that ``scan_files`` leaves out.
 

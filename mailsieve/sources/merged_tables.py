@@ -38,11 +38,11 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class CountTable:
-    """Counts per key, merged from numbered batches.
+    """Counts per key, merged from numbered batches that each hold a key at most once.
 
-    A batch writes only the keys it changes, into a folder named for its number, so a replay cannot count twice. Every
-    ``fold_every``-th batch writes the full totals instead, which bounds what a reader has to add up. Folders before
-    the latest totals are no longer read.
+    A batch writes only the keys it changes, into its own partition of ``changes``, so a replay cannot count twice and
+    any tool gets the totals by summing that table. After every ``fold_every`` batches the sums so far are written to
+    ``totals``, which bounds what ``read`` has to add up.
     """
 
     spark: SparkSession
@@ -53,28 +53,34 @@ class CountTable:
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._add_up(self._rows_in(child_names(self.spark, self.path)))
+        return self._add_up(self._batch_nos("totals"))
 
     def merge(self, counts: DataFrame, batch_no: int) -> None:
         """Add the counts of the next batch, or replace those of the last one when it is replayed."""
-        folds = (batch_no + 1) % self.fold_every == 0
-        name = f"batch-{batch_no:012d}-{'totals' if folds else 'changes'}"
-        others = [other for other in child_names(self.spark, self.path) if other != name]
-        if others and others[-1] > name:
+        if max(self._batch_nos("changes"), default=0) > batch_no:
             raise InputError(f"{self.path} is ahead of batch {batch_no}; it belongs to another checkpoint")
-        write_table(self._add_up(self._rows_in(others).unionByName(counts)) if folds else counts, f"{self.path}/{name}")
-
-    def _rows_in(self, names: list[str]) -> DataFrame:
-        """The rows of the finished batches from the latest totals on."""
-        folders = []
-        for name in reversed(names):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(f"{self.path}/{name}")
-                if name.endswith("totals"):
-                    break
+        write_table(counts, self._folder("changes", batch_no))
+        if (batch_no + 1) % self.fold_every == 0:
+            earlier_folds = [number for number in self._batch_nos("totals") if number < batch_no]
+            write_table(self._add_up(earlier_folds), self._folder("totals", batch_no))
+
+    def _add_up(self, folds: list[int]) -> DataFrame:
+        """The latest finished one of the given totals, plus the finished changes since."""
+        finished = (number for number in reversed(folds) if is_complete(self.spark, self._folder("totals", number)))
+        last_fold = next(finished, -1)
+        folders = [self._folder("totals", last_fold)]
+        folders += [self._folder("changes", number) for number in self._batch_nos("changes") if number > last_fold]
+        folders = [folder for folder in folders if is_complete(self.spark, folder)]
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if len(folders) == 1:
+            return rows
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in rows.drop(*self.keys).columns])
+
+    def _batch_nos(self, kind: str) -> list[int]:
+        names = child_names(self.spark, f"{self.path}/{kind}")
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+
+    def _folder(self, kind: str, batch_no: int) -> str:
+        return f"{self.path}/{kind}/batch={batch_no}"

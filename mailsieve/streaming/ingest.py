@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsieve.runtime import side_by_side
-from mailsieve.sources.files import scan_files, scan_skipped_files
+from mailsieve.runtime import cached, side_by_side
+from mailsieve.sources.files import bundle_small_files, scan_files, scan_skipped_files
 from mailsieve.sources.mail_folders import decode_strictly
 from mailsieve.sources.tables import is_table_path
 from mailsieve.storage import read_if_present, write_table
@@ -31,7 +31,9 @@ def ingest_folders(spark: SparkSession, folders: str, output: str, pace: Pace =
         store(scan_skipped_files(spark, folders), _SKIPPED_FILES_BATCH)
 
     def store_from_tree(files: DataFrame, batch_no: int) -> None:
-        store(files, batch_no)
+        # Cached, so that the two writes open each file once between them.
+        with cached(bundle_small_files(files)) as bundled:
+            store(bundled, batch_no)
         if pace.poll_seconds:
             store_skipped_files()
 

@@ -1,27 +1,16 @@
 """Every query that has a DuckDB statement beside it returns that statement's rows and columns."""
 
+import inspect
+
 import pytest
 
-from mailsieve.queries import (
-    classifiers,
-    evaluation,
-    features,
-    jobs,
-    loading,
-    profile,
-    recurrent,
-    splits,
-    streams,
-    text,
-)
+from mailsieve.queries.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
 
-MODULES = (text, splits, profile, features, loading, evaluation, classifiers, recurrent, streams, jobs)
 CASES = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
+    name: (query, statement)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 
@@ -48,6 +37,8 @@ def test_on_odd_rows_spread_over_many_ranges(spark, odd_dir, many_ranges, name):
         "encode_tokens",
         "encode_pad_last",
         "sequence_coverage",
+        "count_vectors",
+        "tfidf_vectors",
         "count_vectors_pruned",
         "score_with_saved_model",
         "score_linear",
