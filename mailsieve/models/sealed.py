@@ -15,7 +15,8 @@ from mailsieve.functions import measures, text
 from mailsieve.functions.labels import decide_by_sign, signed
 from mailsieve.functions.paillier import PublicKey
 from mailsieve.models.linear import INTERCEPT
-from mailsieve.operators.encryption import OK, decrypt_rows, encrypt_rows, public_keys, weighted_sums
+from mailsieve.operators.balance import deal_evenly
+from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of, weighted_sums
 from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.vectors import term_cells
 
@@ -25,7 +26,8 @@ MARGIN_TOLERANCE = 1e-4
 
 def seal_weights(weights: DataFrame, key_id: int, keys: DataFrame) -> DataFrame:
     """A table of ``term`` and ``weight`` as ``term``, ``key_id`` and ``ciphertext``. Zero weights are encrypted too."""
-    return encrypt_rows(weights.select("term", F.lit(key_id).cast("long").alias("key_id"), "weight"), "weight", keys)
+    ciphertext = encrypted(F.col("weight"), F.lit(modulus_of(keys, key_id))).alias("ciphertext")
+    return deal_evenly(weights).select("term", F.lit(key_id).cast("long").alias("key_id"), ciphertext)
 
 
 class SealedModel:
@@ -39,16 +41,14 @@ class SealedModel:
             raise ModelError(f"the encrypted model has no {INTERCEPT} row")
         if self.key_id != last_key_id:
             raise ModelError(f"the encrypted model mixes keys, among them {self.key_id} and {last_key_id}")
-        key = public_keys(keys).where(F.col("key_id") == self.key_id).first()
-        if key is None:
-            raise ModelError(f"the encrypted model's key {self.key_id} is unknown")
-        self.modulus = bytes(key.modulus)
+        self.modulus = modulus_of(keys, self.key_id)
         self.weights = Lookup(sealed_weights.select("term", "ciphertext"), "term")
 
-    def score(self, mails: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(self, mails: DataFrame, keep: Sequence[str], *, conceal: bool = False) -> DataFrame:
         """The columns ``keep``, which must identify a mail, with ``key_id`` and a ``ciphertext`` of its margin.
 
-        Nothing random is added, so whoever has the model can test a guess at a text. ``refresh_rows`` prevents that.
+        Equal texts get equal ciphertexts, so whoever has the model can test a guess at a text. ``conceal`` prevents
+        that with new randomness for every score; write the result before reading it twice.
         """
         tokens = F.array_append(text.terms("email"), INTERCEPT)
         if self.weights.is_small:
@@ -56,6 +56,8 @@ class SealedModel:
         else:
             cells = term_cells(mails, keep, tokens, self.weights).withColumnRenamed("n_times", "factor")
             scored = weighted_sums(cells.withColumn("modulus", F.lit(self.modulus)), keep)
+        if conceal:
+            scored = scored.withColumn("ciphertext", self._refreshed(F.col("ciphertext")))
         return scored.select(*keep, F.lit(self.key_id).cast("long").alias("key_id"), "ciphertext")
 
     def _sum_in_place(self, tokens: Column) -> Column:
@@ -69,6 +71,15 @@ class SealedModel:
 
         return margin(tokens)
 
+    def _refreshed(self, ciphertext: Column) -> Column:
+        modulus = self.modulus
+
+        @F.arrow_udf("binary")
+        def refresh(ciphertexts: pa.Array) -> pa.Array:
+            return pa.array(map(PublicKey(modulus).refresh, ciphertexts.to_pylist()), pa.binary())
+
+        return refresh.asNondeterministic()(ciphertext)
+
 
 def open_scores(scores: DataFrame, key_pairs: DataFrame) -> DataFrame:
     """The key owner's step: replace each encrypted score by its ``margin`` and the margin's sign ``verdict``."""

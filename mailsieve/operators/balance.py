@@ -17,7 +17,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 def deal_evenly(rows: DataFrame) -> DataFrame:
     """Give every task equally many rows. Spark sizes partitions by bytes, which misjudges small but costly rows."""
-    return rows.repartition(max(_n_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return rows.repartition(full_width(rows))
+
+
+def full_width(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle, and at least one per core."""
+    return max(_n_cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def distinct_rows(scan: DataFrame, key: str) -> DataFrame:

@@ -47,8 +47,16 @@ def as_hex(ciphertext: Column | str) -> Column:
     return F.ltrim(F.lower(F.hex(ciphertext)), F.lit("0"))
 
 
-def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
-    """Replace the column ``value`` by its ``ciphertext``, which is null if the value is or if ``keys`` lacks the key.
+def modulus_of(keys: DataFrame, key_id: int) -> bytes:
+    """The public modulus of one key; an error if ``keys`` lacks it."""
+    key = public_keys(keys).where(F.col("key_id") == key_id).first()
+    if key is None:
+        raise ModelError(f"the key {key_id} is unknown")
+    return bytes(key.modulus)
+
+
+def encrypted(value: Column, modulus: Column) -> Column:
+    """A ciphertext of the value; null if the value or the modulus is.
 
     Every evaluation draws new randomness, so write the result before reading it twice.
     """
@@ -60,25 +68,13 @@ def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
         sealed = [None if None in (plain, n) else key_of(n).encrypt(round(plain * SCALE)) for plain, n in pairs]
         return pa.array(sealed, pa.binary())
 
-    keyed = Lookup(public_keys(keys), "key_id").join(deal_evenly(rows), "left")
-    ciphertext = encrypt.asNondeterministic()(F.col(value).cast("double"), "modulus")
-    return keyed.select(*rows.drop(value).columns, ciphertext.alias("ciphertext"))
-
-
-def refresh_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Give each ``ciphertext`` new randomness, so that it shows its number to the key's owner and nothing more.
+    return encrypt.asNondeterministic()(value.cast("double"), modulus)
 
-    It becomes null if ``keys`` lacks the key. As with ``encrypt_rows``, write the result before reading it twice.
-    """
-
-    @F.arrow_udf("binary")
-    def refresh(ciphertexts: pa.Array, moduli: pa.Array) -> pa.Array:
-        key_of = lru_cache(PublicKey)
-        pairs = zip(ciphertexts.to_pylist(), moduli.to_pylist())
-        return pa.array([key_of(n).refresh(sealed) if sealed and n else None for sealed, n in pairs], pa.binary())
 
-    keyed = Lookup(public_keys(keys), "key_id").join(rows, "left")
-    return keyed.withColumn("ciphertext", refresh.asNondeterministic()("ciphertext", "modulus")).select(*rows.columns)
+def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
+    """Replace the column ``value`` by its ``encrypted`` form ``ciphertext``; null if ``keys`` lacks the row's key."""
+    keyed = Lookup(public_keys(keys), "key_id").join(deal_evenly(rows), "left")
+    return keyed.select(*rows.drop(value).columns, encrypted(F.col(value), F.col("modulus")).alias("ciphertext"))
 
 
 def decrypt_rows(rows: DataFrame, key_pairs: DataFrame, *, expect_small: bool = False) -> DataFrame:

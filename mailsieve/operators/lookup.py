@@ -3,7 +3,9 @@
 from collections.abc import Callable
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +96,16 @@ class Lookup:
         return cold.unionByName(salted_join(hot_rows, hot_table, self.key, how))
 
 
+def find_rows(keys: pa.Array, table_keys: pa.Array) -> np.ndarray:
+    """Inside a task: the row of each key in a shared table, or -1 where the table lacks it."""
+    # A batch has far fewer distinct keys than a large table, so the batch is hashed and the table is scanned.
+    coded = pc.dictionary_encode(keys, null_encoding="encode")
+    codes = pc.index_in(table_keys.cast(keys.type), coded.dictionary)
+    row_of_code = np.full(len(coded.dictionary), -1)
+    row_of_code[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+    return row_of_code[coded.indices.to_numpy()]
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Deal the rows of every key over all shuffle partitions, each of which gets a copy of the key's table row."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

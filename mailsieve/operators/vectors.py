@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.operators.lookup import Lookup
+from mailsieve.operators.lookup import Lookup, find_rows
 
 
 def term_cells(
@@ -69,7 +69,7 @@ def _count_in_place(tokens: Column, vocabulary: Lookup, names: Sequence[str]) ->
     @F.arrow_udf(", ".join([*(f"{name} array<{types[name]}>" for name in names), "n_times array<int>"]))
     def count_known(lists: pa.Array) -> pa.Array:
         known, width = shared.value, max(shared.value.num_rows, 1)
-        rows = pc.index_in(lists.flatten(), known["term"]).fill_null(-1).to_numpy()
+        rows = find_rows(lists.flatten(), known["term"])
         mail_nos = pc.list_parent_indices(lists).to_numpy()
         cells, counts = np.unique((mail_nos * width + rows)[rows >= 0], return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(lists) + 1) * width).astype(np.int32)

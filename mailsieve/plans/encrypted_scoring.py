@@ -19,7 +19,7 @@ from mailsieve.models.linear import LinearModel, name_weights
 from mailsieve.models.saving import load_part, save_part
 from mailsieve.models.sealed import SealedModel, compare_margins, open_scores, seal_weights
 from mailsieve.operators.balance import spread
-from mailsieve.operators.encryption import public_keys, refresh_rows
+from mailsieve.operators.encryption import public_keys
 from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.splits import TEST, TRAIN, Split, fixed_train_split
 from mailsieve.operators.vectors import sparse_vectors
@@ -86,8 +86,8 @@ def score(spark: SparkSession, folders: str, exchange: str, n_train: int = N_TRA
     """
     keys = public_keys(read_table(spark, f"{exchange}/public_key", "key_pairs"))
     model = SealedModel(read_table(spark, f"{exchange}/model", "sealed_weights"), keys)
-    scores = model.score(spread(_split_mail(spark, folders, n_train).part(TEST)), ["file_path"])
-    return write_table(refresh_rows(scores, keys) if conceal else scores, f"{exchange}/scores")
+    scores = model.score(spread(_split_mail(spark, folders, n_train).part(TEST)), ["file_path"], conceal=conceal)
+    return write_table(scores, f"{exchange}/scores")
 
 
 def decrypt(spark: SparkSession, owner: str, exchange: str) -> DataFrame:

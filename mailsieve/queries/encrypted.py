@@ -51,7 +51,7 @@ def score_encrypted(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def score_encrypted_concealed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """As ``score_encrypted``, but with new randomness in each score, so the owner cannot test guesses at a text."""
-    return _hand_over(encryption.refresh_rows(_score_inbox(spark, data_dir), _public_keys(spark, data_dir)), output)
+    return _hand_over(_score_inbox(spark, data_dir, conceal=True), output)
 
 
 def classify_encrypted_inbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,9 +87,9 @@ def _seal_linear_model(spark: SparkSession, data_dir: str, folder: str) -> DataF
     return write_table(sealed, f"{folder}/model")
 
 
-def _score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def _score_inbox(spark: SparkSession, data_dir: str, conceal: bool = False) -> DataFrame:
     model = SealedModel(load_table(spark, data_dir, "sealed_weights"), _public_keys(spark, data_dir))
-    return model.score(new_messages(spark, data_dir, "client_id"), ["message_id", "client_id"])
+    return model.score(new_messages(spark, data_dir, "client_id"), ["message_id", "client_id"], conceal=conceal)
 
 
 def _hand_over(scores: DataFrame, output: str | None) -> DataFrame:

@@ -63,6 +63,14 @@ def build(folder: str) -> None:
         write_rows(table_path(folder, name), name, chance.sample(rows, len(rows)))
 
 
+def csv_with_header(n_records: int) -> str:
+    """One file of labelled mail that starts with the odd texts."""
+    chance, content = random.Random(6), io.StringIO()
+    records = [_labelled_text(chance, number) for number in range(n_records)]
+    csv.writer(content).writerows([("label", "email"), *records])
+    return content.getvalue()
+
+
 def _id(number):
     return ID_STARTS[number % len(ID_STARTS)] + 3 * number
 

@@ -14,6 +14,7 @@ from mailsieve.functions import paillier
 from mailsieve.models.sealed import SealedModel, open_scores
 from mailsieve.operators import encryption
 from mailsieve.queries import encrypted
+from mailsieve.runtime import small_frame
 from mailsieve.sources.tables import load_table
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, table_rows
@@ -87,7 +88,7 @@ def test_an_encrypted_model_holds_every_weight(spark, odd_dir, tmp_path):
 
 def test_values_are_rounded_half_to_even_and_a_wrong_ciphertext_is_caught(spark, odd_dir):
     keys = load_table(spark, odd_dir, "key_pairs")
-    values = spark.range(-3, 4).selectExpr("id", "11L AS key_id", "id / pow(2, 33) AS x")
+    values = small_frame(spark, [(step, 11, step / 2**33) for step in range(-3, 4)], "id int, key_id bigint, x double")
     sealed = encryption.encrypt_rows(values, "x", keys)
     checked = encryption.verify_round_trip(sealed, values, "id", "x", keys).orderBy("id").collect()
     assert [row.round_trip * 2**32 for row in checked] == [-2, -1, 0, 0, 0, 1, 2]
