@@ -1,0 +1,92 @@
+"""Products and powers modulo a large number. They are several times as fast if the machine has the GMP library."""
+
+import ctypes
+import sys
+from collections.abc import Iterable, Sequence
+
+# A residue in the form in which a ``Modulus`` multiplies it.
+Residue = int | bytes
+
+_LIMB_BYTES = 8
+
+
+class Modulus:
+    """Arithmetic modulo a positive number on Python's own integers."""
+
+    def __init__(self, value: int):
+        self.value = value
+
+    def residue(self, number: int) -> Residue:
+        """A number made ready for ``product``."""
+        return number % self.value
+
+    def number(self, residue: Residue) -> int:
+        """The inverse of ``residue``."""
+        return residue
+
+    def product(self, first: Residue, others: Iterable[Residue]) -> Residue:
+        """The product of one or more residues."""
+        for other in others:
+            first = first * other % self.value
+        return first
+
+    def power(self, base: int, exponent: int) -> int:
+        """A number to a positive power."""
+        return pow(base, exponent, self.value)
+
+    def product_of_powers(self, powers: Sequence[tuple[Residue, int]]) -> Residue:
+        """The product of residues, each to a small positive power. They share their squarings."""
+        odd = [base for base, exponent in powers if exponent & 1]
+        if halved := [(base, exponent >> 1) for base, exponent in powers if exponent > 1]:
+            odd += [self.product_of_powers(halved)] * 2
+        return self.product(odd.pop(), odd) if odd else self.residue(1)
+
+
+class _GmpModulus(Modulus):
+    """The same arithmetic by GMP. A residue is a fixed number of little-endian limbs."""
+
+    def __init__(self, value: int, gmp: ctypes.CDLL):
+        super().__init__(value)
+        self._multiply, self._divide = gmp["__gmpn_mul_n"], gmp["__gmpn_tdiv_qr"]
+        self._integers = [gmp[f"__gmpz_{name}"] for name in ("init_set_str", "powm", "get_str", "clear")]
+        n_limbs = -(-value.bit_length() // (8 * _LIMB_BYTES))
+        self._limbs = value.to_bytes(n_limbs * _LIMB_BYTES, "little")
+        self._lengths = [ctypes.c_long(length) for length in (0, n_limbs, 2 * n_limbs)]
+        self._room = [ctypes.create_string_buffer(size * _LIMB_BYTES) for size in (n_limbs, 2 * n_limbs, n_limbs + 1)]
+
+    def residue(self, number: int) -> Residue:
+        return (number % self.value).to_bytes(len(self._limbs), "little")
+
+    def number(self, residue: Residue) -> int:
+        return int.from_bytes(residue, "little")
+
+    def product(self, first: Residue, others: Iterable[Residue]) -> Residue:
+        (total, unreduced, quotient), (no_fraction, single, double) = self._room, self._lengths
+        total.raw = first
+        for other in others:
+            self._multiply(unreduced, total, other, single)
+            self._divide(quotient, total, no_fraction, unreduced, double, self._limbs, single)
+        return total.raw
+
+    def power(self, base: int, exponent: int) -> int:
+        parse, raise_to, render, free = self._integers
+        digits = [b"%x" % value for value in (base, exponent, self.value)]
+        numbers = [(ctypes.c_void_p * 3)() for _ in digits]
+        result = ctypes.create_string_buffer(len(digits[-1]) + 2)
+        for number, spelled in zip(numbers, digits):
+            parse(number, spelled, 16)
+        raise_to(numbers[0], *numbers)
+        render(result, 16, numbers[0])
+        for number in numbers:
+            free(number)
+        return int(result.value, 16)
+
+
+def modulo(value: int) -> Modulus:
+    """The fastest arithmetic modulo ``value`` that this machine offers. It is for one thread."""
+    try:
+        gmp = ctypes.CDLL("libgmp.so.10")
+    except OSError:
+        return Modulus(value)
+    limb_bits = ctypes.c_int.in_dll(gmp, "__gmp_bits_per_limb").value
+    return _GmpModulus(value, gmp) if (limb_bits, sys.byteorder) == (8 * _LIMB_BYTES, "little") else Modulus(value)

@@ -4,41 +4,21 @@ Multiplying ciphertexts modulo n² adds their plaintexts, and raising one to a p
 ciphertexts are stored as unsigned big-endian integers, and a residue above n / 2 stands for a negative number.
 """
 
-import ctypes
 import math
 import secrets
-from collections.abc import Callable, Iterable
-from functools import cached_property, reduce
-from itertools import accumulate, repeat
+from collections.abc import Iterable
+from functools import cached_property, lru_cache
+from itertools import islice
+
+from mailsieve.functions.modular import Residue, modulo
 
 # A key draws this much noise by full powers before its table pays off. The table's digits have this many bits.
 _DRAWS_BEFORE_TABLE = 16
 _DIGIT_BITS = 6
 # The shortest prime modulo which a large number cannot pass for a small one by chance.
 _SAFE_PRIME_BITS = 256
-
-
-def fast_power() -> Callable[[int, int, int], int]:
-    """``pow`` for a positive exponent and modulus: about four times as fast if the machine has the GMP library."""
-    try:
-        gmp = ctypes.CDLL("libgmp.so.10")
-    except OSError:
-        return pow
-    parse, raise_to, render, free = (gmp[f"__gmpz_{name}"] for name in ("init_set_str", "powm", "get_str", "clear"))
-
-    def power(base: int, exponent: int, modulus: int) -> int:
-        digits = [b"%x" % value for value in (base, exponent, modulus)]
-        numbers = [(ctypes.c_void_p * 3)() for _ in digits]
-        result = ctypes.create_string_buffer(len(digits[-1]) + 2)
-        for number, spelled in zip(numbers, digits):
-            parse(number, spelled, 16)
-        raise_to(numbers[0], *numbers)
-        render(result, 16, numbers[0])
-        for number in numbers:
-            free(number)
-        return int(result.value, 16)
-
-    return power
+# A sum of any length holds this many addends at a time, and remembers as many ciphertexts that it has read.
+_ADDENDS_AT_ONCE = 2**14
 
 
 class PublicKey:
@@ -47,18 +27,19 @@ class PublicKey:
     def __init__(self, modulus: bytes):
         self.n = int.from_bytes(modulus)
         self.n_squared = self.n**2
-        self._power = fast_power()
+        self._ring = ring = modulo(self.n_squared)
+        self._read = lru_cache(_ADDENDS_AT_ONCE)(lambda ciphertext: ring.residue(int.from_bytes(ciphertext)))
         self._n_draws = 0
 
     def encrypt(self, number: int) -> bytes:
         """A ciphertext of a signed integer, with fresh secret randomness."""
         if 2 * abs(number) >= self.n:
             raise OverflowError("a number is too large for the key that should encrypt it")
-        return self._encode((1 + number * self.n) * self._noise())
+        return self._write(self._ring.product(self._ring.residue(1 + number * self.n), self._noise()))
 
     def refresh(self, ciphertext: bytes) -> bytes:
         """Another ciphertext of the same number, with fresh secret randomness."""
-        return self._encode(int.from_bytes(ciphertext) * self._uniform_noise())
+        return self._write(self._ring.product(self._read(ciphertext), [self._uniform_noise()]))
 
     def is_sound(self, ciphertext: bytes | None) -> bool:
         """Whether the bytes can be a ciphertext: below n² and sharing no factor with n."""
@@ -67,46 +48,44 @@ class PublicKey:
 
     def weighted_sum(self, addends: Iterable[tuple[bytes, int]]) -> bytes:
         """A ciphertext of the sum of sound ciphertexts' numbers, each times a plain factor. Nothing random is added."""
-        # Addends with the same factor are added first, so each distinct factor costs one power.
-        by_factor: dict[int, int] = {}
-        for ciphertext, factor in addends:
-            by_factor[factor] = self._times(by_factor.get(factor, 1), int.from_bytes(ciphertext))
-        added = subtracted = 1
-        for factor, total in by_factor.items():
-            scaled = pow(total, abs(factor), self.n_squared)
-            if factor < 0:
-                subtracted = self._times(subtracted, scaled)
-            else:
-                added = self._times(added, scaled)
-        return self._encode(added * pow(subtracted, -1, self.n_squared))
-
-    def _uniform_noise(self) -> int:
+        ring, read, addends = self._ring, self._read, iter(addends)
+        total = ring.residue(1)
+        while held := list(islice(addends, _ADDENDS_AT_ONCE)):
+            added = [(read(ciphertext), factor) for ciphertext, factor in held if factor > 0]
+            if subtracted := [(read(ciphertext), -factor) for ciphertext, factor in held if factor < 0]:
+                inverse = pow(ring.number(ring.product_of_powers(subtracted)), -1, self.n_squared)
+                added.append((ring.residue(inverse), 1))
+            total = ring.product_of_powers([*added, (total, 1)])
+        return self._write(total)
+
+    def _uniform_noise(self) -> Residue:
         """A ciphertext of zero drawn evenly from all of them."""
         while math.gcd(root := secrets.randbelow(self.n), self.n) != 1:
             pass
-        return self._power(root, self.n, self.n_squared)
+        return self._ring.residue(self._ring.power(root, self.n))
 
-    def _noise(self) -> int:
-        """A ciphertext of zero: a secret one to a fresh power half as long as n (Damgård, Jurik and Nielsen, 2010)."""
+    def _noise(self) -> list[Residue]:
+        """The factors of a secret ciphertext of zero to a fresh power half as long as n (Damgård et al., 2010)."""
         self._n_draws += 1
         if self._n_draws <= _DRAWS_BEFORE_TABLE:
-            return self._uniform_noise()
-        return reduce(self._times, (powers[secrets.randbits(_DIGIT_BITS)] for powers in self._noise_table))
+            return [self._uniform_noise()]
+        draws = secrets.token_bytes(len(self._noise_table))
+        return [powers[draw % 2**_DIGIT_BITS] for powers, draw in zip(self._noise_table, draws)]
 
     @cached_property
-    def _noise_table(self) -> list[list[int]]:
+    def _noise_table(self) -> list[list[Residue]]:
         """For each digit of the exponent, the base's power for every value of that digit."""
         base, table = self._uniform_noise(), []
         for _ in range(math.ceil(self.n.bit_length() / 2 / _DIGIT_BITS)):
-            *powers, base = accumulate(repeat(base, 2**_DIGIT_BITS), self._times, initial=1)
+            powers = [self._ring.residue(1)]
+            for _ in range(2**_DIGIT_BITS):
+                powers.append(self._ring.product(powers[-1], [base]))
+            base = powers.pop()
             table.append(powers)
         return table
 
-    def _times(self, left: int, right: int) -> int:
-        return left * right % self.n_squared
-
-    def _encode(self, value: int) -> bytes:
-        return (value % self.n_squared).to_bytes((self.n_squared.bit_length() + 7) // 8)
+    def _write(self, residue: Residue) -> bytes:
+        return self._ring.number(residue).to_bytes((self.n_squared.bit_length() + 7) // 8)
 
 
 class PrivateKey(PublicKey):
@@ -116,6 +95,7 @@ class PrivateKey(PublicKey):
         self._p, self._q = int.from_bytes(prime_p), int.from_bytes(prime_q)
         super().__init__((self._p * self._q).to_bytes(len(prime_p) + len(prime_q)))
         self._inverse_of_other = {self._p: pow(self._q, -1, self._p), self._q: pow(self._p, -1, self._q)}
+        self._modulo_square = {prime: modulo(prime**2) for prime in (self._p, self._q)}
 
     def decrypt(self, ciphertext: bytes) -> int:
         """The signed integer in a sound ciphertext."""
@@ -132,7 +112,7 @@ class PrivateKey(PublicKey):
         return _signed(self._remainder(ciphertext, self._p), self._p)
 
     def _remainder(self, ciphertext: bytes, prime: int) -> int:
-        lifted = self._power(int.from_bytes(ciphertext), prime - 1, prime**2)
+        lifted = self._modulo_square[prime].power(int.from_bytes(ciphertext), prime - 1)
         return -(lifted // prime) * self._inverse_of_other[prime] % prime
 
 
@@ -153,9 +133,8 @@ def _signed(number: int, modulus: int) -> int:
 
 def _random_prime(n_bits: int) -> int:
     """Candidates are 3 modulo 4, for which the Miller-Rabin test is a single power."""
-    power = fast_power()
     while True:
         candidate = secrets.randbits(n_bits) | 3 << (n_bits - 2) | 3
-        witnesses = (2 + secrets.randbelow(candidate - 3) for _ in range(40))
-        if all(power(witness, candidate // 2, candidate) in (1, candidate - 1) for witness in witnesses):
+        power, witnesses = modulo(candidate).power, (2 + secrets.randbelow(candidate - 3) for _ in range(40))
+        if all(power(witness, candidate // 2) in (1, candidate - 1) for witness in witnesses):
             return candidate
