@@ -1,5 +1,7 @@
 """A Spark session with settings that suit this library. No result depends on them."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,9 +14,12 @@ SETTINGS = {
     # Recording the Python call site of every column makes iterative jobs slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every Python task starts some 40 ms late. A cluster's container paths may be too long for socket files.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("mailsieve").config(map=SETTINGS | (settings or {}))
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("mailsieve").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
