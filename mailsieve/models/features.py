@@ -24,6 +24,15 @@ def cleaned_terms(mails: DataFrame, keep: Sequence[str], stop_words: Collection[
     return cleaned.select(*keep, F.length("_cleaned").alias("n_chars"), text.terms("_cleaned").alias("terms"))
 
 
+def weigh_terms(cleaned: DataFrame, keep: Sequence[str], vocabulary: Lookup, carry: Sequence[str] = ()) -> DataFrame:
+    """``sparse_vectors`` with the list ``raw`` of counts times the vocabulary's ``idf``, and its Euclidean ``norm``."""
+    return (
+        sparse_vectors(cleaned, keep, F.col("terms"), vocabulary, ["idf", *carry])
+        .withColumn("raw", F.zip_with("counts", "idf", lambda n_times, idf: n_times * idf))
+        .withColumn("norm", F.sqrt(F.aggregate("raw", F.lit(0.0), lambda squares, raw: squares + raw * raw)))
+    )
+
+
 def train_spam_share(split: Split) -> float:
     """Spam's share of the training set, which must hold both classes."""
     n_train, n_spam = split.sizes[TRAIN], split.part(TRAIN).where(F.col("target") == 1).count()
@@ -89,24 +98,16 @@ class TermFeatures:
 
     def tfidf(self, cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, each known ``term`` and a weight ``tfidf`` whose squares sum to 1 over the mail."""
-        cells = F.inline(F.arrays_zip("term", "_raw"))
-        weighted = self._raw_weights(cleaned, keep, ["term"]).select(*keep, "_norm", cells)
-        return weighted.select(*keep, "term", (F.col("_raw") / F.col("_norm")).alias("tfidf"))
+        cells = F.inline(F.arrays_zip("term", "raw"))
+        weighted = weigh_terms(cleaned, keep, self.lookup, ["term"]).select(*keep, "norm", cells)
+        return weighted.select(*keep, "term", (F.col("raw") / F.col("norm")).alias("tfidf"))
 
     def vectors(self, cleaned: DataFrame) -> DataFrame:
         """Replace each mail's ``terms`` by the parallel lists ``term_ids``, ``counts`` and ``tfidf``."""
         keep = cleaned.drop("terms").columns
         # Used inside the lambda, the norm would be inlined there and summed again for every term.
-        tfidf = F.zip_with("_raw", F.array_repeat("_norm", F.size("_raw")), lambda raw, norm: raw / norm)
-        return self._raw_weights(cleaned, keep).select(*keep, "term_ids", "counts", tfidf.alias("tfidf"))
-
-    def _raw_weights(self, cleaned: DataFrame, keep: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-        """``sparse_vectors`` with the list ``_raw`` of counts times idf, and its Euclidean ``_norm``."""
-        return (
-            sparse_vectors(cleaned, keep, F.col("terms"), self.lookup, ["idf", *carry])
-            .withColumn("_raw", F.zip_with("counts", "idf", lambda n_times, idf: n_times * idf))
-            .withColumn("_norm", F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda squares, raw: squares + raw * raw)))
-        )
+        tfidf = F.zip_with("raw", F.array_repeat("norm", F.size("raw")), lambda raw, norm: raw / norm)
+        return weigh_terms(cleaned, keep, self.lookup).select(*keep, "term_ids", "counts", tfidf.alias("tfidf"))
 
 
 @dataclass(frozen=True)

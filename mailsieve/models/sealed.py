@@ -16,9 +16,8 @@ from mailsieve.functions.labels import decide_by_sign, signed
 from mailsieve.functions.paillier import PublicKey
 from mailsieve.models.linear import INTERCEPT
 from mailsieve.operators.balance import deal_evenly
-from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of, weighted_sums
+from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of
 from mailsieve.operators.lookup import Lookup
-from mailsieve.operators.vectors import term_cells
 
 # Plain and decrypted margins that differ by no more than this count as the same.
 MARGIN_TOLERANCE = 1e-4
@@ -50,26 +49,18 @@ class SealedModel:
         Equal texts get equal ciphertexts, so whoever has the model can test a guess at a text. ``conceal`` prevents
         that with new randomness for every score; write the result before reading it twice.
         """
-        tokens = F.array_append(text.terms("email"), INTERCEPT)
-        if self.weights.is_small:
-            scored = mails.withColumn("ciphertext", self._sum_in_place(tokens))
-        else:
-            cells = term_cells(mails, keep, tokens, self.weights).withColumnRenamed("n_times", "factor")
-            scored = weighted_sums(cells.withColumn("modulus", F.lit(self.modulus)), keep)
-        if conceal:
-            scored = scored.withColumn("ciphertext", self._refreshed(F.col("ciphertext")))
-        return scored.select(*keep, F.lit(self.key_id).cast("long").alias("key_id"), "ciphertext")
-
-    def _sum_in_place(self, tokens: Column) -> Column:
-        shared, modulus = self.weights.shared, self.modulus
+        modulus = self.modulus
 
-        @F.arrow_udf("binary")
-        def margin(term_lists: pa.Array) -> pa.Array:
-            key, weight_of = PublicKey(modulus), dict(zip(*shared.value.to_pydict().values())).get
+        def margins(term_lists: pa.ListArray, weights: pa.RecordBatch) -> pa.Array:
+            key, weight_of = PublicKey(modulus), dict(zip(*weights.to_pydict().values())).get
             bags = (Counter(filter(None, map(weight_of, terms))) for terms in term_lists.to_pandas())
             return pa.array([key.weighted_sum(bag.items()) for bag in bags], pa.binary())
 
-        return margin(tokens)
+        tokens = F.array_append(text.terms("email"), INTERCEPT)
+        scored = self.weights.map_lists(mails, keep, tokens, margins, "ciphertext", "binary")
+        if conceal:
+            scored = scored.withColumn("ciphertext", self._refreshed(F.col("ciphertext")))
+        return scored.select(*keep, F.lit(self.key_id).cast("long").alias("key_id"), "ciphertext")
 
     def _refreshed(self, ciphertext: Column) -> Column:
         modulus = self.modulus

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan that would leave most cores idle over all of them. A large scan is returned as it is.
+    """Deal a scan that would leave many cores idle over all of them. A large scan is returned as it is.
 
     Dealing by ``keys``, which must be unique, saves a later shuffle on them.
     """
     return scan.repartition(_n_cores(scan), *keys) if _leaves_cores_idle(scan) else scan
 
 
+def spread_files(scan: DataFrame) -> DataFrame:
+    """``spread`` for a table of whole files, where a few large row groups may leave most splits without rows."""
+    return scan.repartition(_n_cores(scan), "file_path") if scan.rdd.getNumPartitions() <= _n_cores(scan) else scan
+
+
 def deal_evenly(rows: DataFrame) -> DataFrame:
     """Give every task equally many rows. Spark sizes partitions by bytes, which misjudges small but costly rows."""
     return rows.repartition(full_width(rows))
@@ -53,4 +58,4 @@ def _n_cores(rows: DataFrame) -> int:
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return 2 * scan.rdd.getNumPartitions() <= _n_cores(scan)
+    return scan.rdd.getNumPartitions() <= 0.75 * _n_cores(scan)

@@ -1,6 +1,7 @@
 """Join many rows to a table with one row per key, such as a vocabulary or a model, whatever its size."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -22,6 +23,10 @@ _HOT_KEY_SAMPLE = 0.01
 
 # Derives many rows from each row, such as one per token of a mail.
 Expansion = Callable[[DataFrame], DataFrame]
+# Makes one value of each list of keys in a batch, given at least those keys' table rows in the order of the keys.
+ListKernel = Callable[[pa.ListArray, pa.RecordBatch], pa.Array]
+
+_log = logging.getLogger(__name__)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -67,15 +72,8 @@ class Lookup:
         self.table = table
         self.key = key
         self.is_small = fits_broadcast(table)
-
-    @cached_property
-    def shared(self) -> Broadcast:
-        """A small table as one broadcast Arrow batch in the order of its keys, for lookups inside a task."""
         if not self.is_small:
-            raise ValueError("the table is beyond the broadcast limit; join it instead")
-        rows = self.table.toArrow().sort_by(self.key)
-        batch = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
-        return self.table.sparkSession.sparkContext.broadcast(batch)
+            _log.info("a table of %s exceeds %s and is joined instead", table.columns, BROADCAST_LIMIT_SETTING)
 
     def join_expanded(self, rows: DataFrame, expand: Expansion, how: str = "inner") -> DataFrame:
         """``join`` for ``expand(rows)``, without expanding all rows one more time to find the hot keys."""
@@ -85,15 +83,60 @@ class Lookup:
         """An 'inner' or 'left' join on the key. Pass ``find_hot_keys`` when the same rows are joined repeatedly."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        hot_keys = find_hot_keys(rows, self.key) if hot_keys is None else hot_keys
+        joined, hot_rows, hot = self._join_rare_keys(rows, how, hot_keys)
+        rest = hot.join(hot_rows, how) if hot.is_small else salted_join(hot_rows, hot.table, self.key, how)
+        return joined.unionByName(rest)
+
+    def map_lists(
+        self, rows: DataFrame, keep: Sequence[str], keys: Column, kernel: ListKernel, name: str, data_type: str
+    ) -> DataFrame:
+        """The columns ``keep``, which must identify a row, and the kernel's value ``name`` for its list of ``keys``.
+
+        Spark has no built-in hash lookup inside a list, and joined keys take a sort and a shuffle to become a list
+        again. So the lists stay whole and meet a broadcast. Of a large table only the frequent keys are broadcast,
+        and each row brings along the table rows of its few rare keys.
+        """
+        key = self.key
+        shared, supplied = (self._shared, rows) if self.is_small else self._supply_rare_keys(rows, keep, keys)
+
+        @F.arrow_udf(data_type)
+        def look_up(*columns: pa.Array) -> pa.Array:
+            lists, *rare = columns
+            return kernel(lists, _with_rows(shared.value, rare[0].flatten()).sort_by(key) if rare else shared.value)
+
+        return supplied.select(*keep, (look_up(keys) if self.is_small else look_up(keys, "_rare")).alias(name))
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        """A small table as one broadcast Arrow batch in the order of its keys, for lookups inside a task."""
+        rows = self.table.toArrow().sort_by(self.key)
+        batch = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
+        return self.table.sparkSession.sparkContext.broadcast(batch)
 
-        hot = F.broadcast(find_hot_keys(rows, self.key) if hot_keys is None else hot_keys)
+    def _join_rare_keys(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> tuple[DataFrame, DataFrame, "Lookup"]:
+        """The rows of rare keys after a shuffle join, the other rows as they are, and those rows' part of the table."""
+        hot = F.broadcast(hot_keys)
         is_hot = F.xxhash64(F.col(self.key).cast(rows.schema[self.key].dataType)) == F.col("_hot")
-        hot_table = materialize(self.table.join(hot, is_hot, "left_semi"))
-        hot_rows = rows.join(hot, is_hot, "left_semi")
-        cold = rows.join(hot, is_hot, "left_anti").join(self.table.hint("merge"), self.key, how)
-        if fits_broadcast(hot_table):
-            return cold.unionByName(hot_rows.join(F.broadcast(hot_table), self.key, how))
-        return cold.unionByName(salted_join(hot_rows, hot_table, self.key, how))
+        return (
+            rows.join(hot, is_hot, "left_anti").join(self.table.hint("merge"), self.key, how),
+            rows.join(hot, is_hot, "left_semi"),
+            Lookup(materialize(self.table.join(hot, is_hot, "left_semi")), self.key),
+        )
+
+    def _supply_rare_keys(self, rows: DataFrame, keep: Sequence[str], keys: Column) -> tuple[Broadcast, DataFrame]:
+        """A broadcast of the frequent keys, and the rows with a list ``_rare`` of the other table rows they need."""
+
+        def wanted(some: DataFrame) -> DataFrame:
+            return some.select("_row", F.explode(keys).alias(self.key))
+
+        named = rows.withColumn("_row", F.struct(*keep))
+        found, hot_rows, hot = self._join_rare_keys(wanted(named), "inner", find_hot_keys(named, self.key, wanted))
+        if not hot.is_small:
+            found = found.unionByName(salted_join(hot_rows, hot.table, self.key, "inner"))
+            hot = Lookup(self.table.limit(0), self.key)
+        rare = found.groupBy("_row").agg(F.collect_set(F.struct(*self.table.columns)).alias("_rare"))
+        return hot._shared, named.join(rare, "_row", "left")
 
 
 def find_rows(keys: pa.Array, table_keys: pa.Array) -> np.ndarray:
@@ -112,3 +155,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _with_rows(table: pa.RecordBatch, more: pa.StructArray) -> pa.RecordBatch:
+    columns = [pa.concat_arrays([held, added.cast(held.type)]) for held, added in zip(table.columns, more.flatten())]
+    return pa.record_batch(columns, table.schema.names)

@@ -35,6 +35,10 @@ class Split(NamedTuple):
         """The rows of one split."""
         return self.rows.where(F.col("split_name") == name)
 
+    def only(self, name: str) -> "Split":
+        """This split without its other parts."""
+        return Split(self.part(name), {name: self.sizes[name]})
+
     def require(self, *names: str) -> "Split":
         """This split, or an error if one of the named parts is empty."""
         for name in names:

@@ -1,5 +1,6 @@
 """Bags of words: term counts per mail, as long tables of cells or as one sparse vector per mail."""
 
+import operator
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,18 +12,13 @@ from pyspark.sql import functions as F
 from mailsieve.operators.lookup import Lookup, find_rows
 
 
-def term_cells(
-    mails: DataFrame, keep: Sequence[str], tokens: Column, table: Lookup, *, keep_unmatched: bool = False
-) -> DataFrame:
-    """Per mail and distinct token: the columns ``keep``, the count ``n_times``, and the table's row for the ``term``.
-
-    With ``keep_unmatched``, unknown terms and empty mails give rows too, so every mail is there to be grouped again.
-    """
+def term_cells(mails: DataFrame, keep: Sequence[str], tokens: Column, table: Lookup) -> DataFrame:
+    """Per mail and distinct known token: the columns ``keep``, the count ``n_times``, and the ``term``'s table row."""
 
     def cells(some: DataFrame) -> DataFrame:
         return bag_terms(some, keep, tokens).select(*keep, F.inline_outer("bag"))
 
-    return table.join_expanded(mails, cells, "left" if keep_unmatched else "inner")
+    return table.join_expanded(mails, cells)
 
 
 def sparse_vectors(
@@ -32,18 +28,26 @@ def sparse_vectors(
 
     The vocabulary has ``term`` and ``term_id``, both in the same order. Each of its columns named in ``carry`` gives
     one more list. A mail without vocabulary terms has empty lists.
-
-    Joined cells take a shuffle to become lists again, so a vocabulary within the broadcast limit is applied inside
-    the row instead. Spark has no built-in for that.
     """
-    sources = {"term_ids": "term_id", "counts": "n_times"} | {name: name for name in carry}
-    if vocabulary.is_small:
-        listed = mails.select(*keep, _count_in_place(tokens, vocabulary, ["term_id", *carry]).alias("_cells"))
-    else:
-        cell = F.when(F.col("term_id").isNotNull(), F.struct(*sources.values()))
-        cells = term_cells(mails, keep, tokens, vocabulary, keep_unmatched=True)
-        listed = cells.groupBy(*keep).agg(F.sort_array(F.collect_list(cell)).alias("_cells"))
-    return listed.select(*keep, *[F.col(f"_cells.{source}").alias(name) for name, source in sources.items()])
+    looked_up, types = ["term_id", *carry], dict(vocabulary.table.dtypes)
+    lists = {"term_ids": types["term_id"], "counts": "int"} | {name: types[name] for name in carry}
+
+    def count_known(term_lists: pa.ListArray, known: pa.RecordBatch) -> pa.Array:
+        rows, width = find_rows(term_lists.flatten(), known["term"]), max(known.num_rows, 1)
+        mail_nos = pc.list_parent_indices(term_lists).to_numpy()
+        cells, counts = np.unique((mail_nos * width + rows)[rows >= 0], return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(len(term_lists) + 1) * width).astype(np.int32)
+        term_ids, *carried = known.select(looked_up).take(cells % width).columns
+        columns = [term_ids, counts.astype(np.int32), *carried]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, column) for column in columns], [*lists])
+
+    data_type = ", ".join(f"{name} array<{element_type}>" for name, element_type in lists.items())
+    return vocabulary.map_lists(mails, keep, tokens, count_known, "_lists", data_type).select(*keep, "_lists.*")
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two parallel lists; 0 if they are empty."""
+    return F.aggregate(F.zip_with(left, right, operator.mul), F.lit(0.0), operator.add)
 
 
 def bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFrame:
@@ -60,21 +64,3 @@ def bag_terms(mails: DataFrame, keep: Sequence[str], tokens: Column) -> DataFram
         .withColumn("_ends", F.array_compact(run_end))
         .select(*keep, F.transform(ends, entry).alias("bag"))
     )
-
-
-def _count_in_place(tokens: Column, vocabulary: Lookup, names: Sequence[str]) -> Column:
-    """A struct of parallel lists over a mail's known terms: the named vocabulary columns, and ``n_times``."""
-    shared, types = vocabulary.shared, dict(vocabulary.table.dtypes)
-
-    @F.arrow_udf(", ".join([*(f"{name} array<{types[name]}>" for name in names), "n_times array<int>"]))
-    def count_known(lists: pa.Array) -> pa.Array:
-        known, width = shared.value, max(shared.value.num_rows, 1)
-        rows = find_rows(lists.flatten(), known["term"])
-        mail_nos = pc.list_parent_indices(lists).to_numpy()
-        cells, counts = np.unique((mail_nos * width + rows)[rows >= 0], return_counts=True)
-        offsets = np.searchsorted(cells, np.arange(len(lists) + 1) * width).astype(np.int32)
-        columns = [*known.select(names).take(cells % width).columns, counts.astype(np.int32)]
-        per_mail = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-        return pa.StructArray.from_arrays(per_mail, [*names, "n_times"])
-
-    return count_known(tokens)

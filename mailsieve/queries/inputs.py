@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.labels import is_spam
 from mailsieve.models.features import Corpus
 from mailsieve.operators.balance import distinct_rows, spread
-from mailsieve.operators.splits import Split, random_split
+from mailsieve.operators.splits import TRAIN, Split, random_split
 from mailsieve.sources.tables import CLEANING, load_table, stop_list, table_path
 
 
@@ -33,6 +33,12 @@ def prepared_corpus(spark: SparkSession, data_dir: str) -> Corpus:
     return Corpus.prepare(split_mail_texts(spark, data_dir), "mail_id", stop_words(spark, data_dir, CLEANING))
 
 
+def training_corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """``prepared_corpus`` without its test side, which a query that only fits need not clean."""
+    train = split_mail_texts(spark, data_dir).only(TRAIN)
+    return Corpus.prepare(train, "mail_id", stop_words(spark, data_dir, CLEANING))
+
+
 def new_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``message_id``, ``email`` and the given columns of the inbox, with repeated deliveries counted once."""
     deliveries = load_table(spark, data_dir, "inbox_mails").select("message_id", *columns, "email")

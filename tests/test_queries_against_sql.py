@@ -1,11 +1,13 @@
 """Every query that has a DuckDB statement beside it returns that statement's rows and columns."""
 
 import inspect
+import logging
 
 import pytest
 
+from mailsieve.operators.lookup import BROADCAST_LIMIT_SETTING
 from mailsieve.queries.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 CASES = {
     name: (query, statement)
@@ -49,3 +51,12 @@ def test_on_odd_rows_spread_over_many_ranges(spark, odd_dir, many_ranges, name):
 )
 def test_when_nothing_can_be_broadcast(spark, odd_dir, nothing_fits, name):
     check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", ["encode_tokens", "tfidf_vectors"])
+def test_when_only_the_frequent_terms_can_be_broadcast(spark, small_dir, caplog, name):
+    limits = {BROADCAST_LIMIT_SETTING: "150000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits), caplog.at_level(logging.INFO, "mailsieve"):
+        check(spark, small_dir, name)
+    # The vocabulary is too large, and its frequent part is not.
+    assert caplog.text.count("is joined instead") == 1
