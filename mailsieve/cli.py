@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from mailsieve.plans import (
     collect_corpus,
     compare_classifiers,
     encrypted_scoring,
+    evaluate_predictions,
     prepare_sequences,
     profile_corpus,
     train_federated,
@@ -28,6 +30,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "collect": collect_corpus.run,
     "profile": profile_corpus.run,
     "compare": compare_classifiers.run,
+    "evaluate": evaluate_predictions.run,
     "classify": classify_mail.run,
     "train-recurrent": train_recurrent.run,
     "prepare-sequences": prepare_sequences.run,
@@ -50,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="mailsieve", description="Spam filtering jobs on Spark.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--quiet", action="store_true", help="log warnings only, and no progress")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
         _add_command(commands, name, job)
@@ -64,6 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job or query and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("save_to", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("mailsieve").setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
     spark = build_session(options.pop("master"))
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("max_batch_bytes"), options.pop("poll_seconds"))

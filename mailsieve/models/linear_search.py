@@ -4,6 +4,7 @@ The search keeps one row of numbers per weight. It only ever edits rows one by o
 be a table on the cluster; what comes back is a small matrix of inner products.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from typing import Protocol
@@ -21,6 +22,8 @@ WIDTH = _GRADIENT_CHANGES.stop
 _SUFFICIENT_GAIN = 1e-4
 _PATIENCE = 5
 
+_log = logging.getLogger(__name__)
+
 
 class Search(Protocol):
     """The rows of the search, wherever they are kept, together with the training mail."""
@@ -45,6 +48,7 @@ def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
         length, reached = accepted
         search.change(partial(_take_step, length=length, slot=iteration % _MEMORY))
         objectives.append(reached)
+        _log.info("iteration %d: objective %.6g", iteration, reached)
         if iteration >= _PATIENCE and objectives[-1 - _PATIENCE] - reached < _PATIENCE * tolerance * reached:
             return
         recent_first = [(iteration - age) % _MEMORY for age in range(_MEMORY)]
@@ -52,6 +56,7 @@ def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
         search.change(partial(_aim, scaled=scaled, plain=plain))
         # No step can gain more than the whole objective.
         length = float(reached / max(-slope, reached))
+    _log.warning("the fit has not converged after %d iterations; its weights may be far from the best", max_iterations)
 
 
 def moved(rows: np.ndarray, length: float) -> np.ndarray:

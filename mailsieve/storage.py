@@ -1,6 +1,7 @@
 """Checkpoints and job outputs on the cluster's shared file system."""
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from mailsieve.runtime import small_frame
 _OWN_FILE_PREFIX = "part-mailsieve"
 _BOOKKEEPING_PREFIXES = ("_", "._", f".{_OWN_FILE_PREFIX}", ".spark-staging")
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -50,6 +53,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table, and return them as read back."""
     replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

@@ -9,6 +9,7 @@ import pytest
 
 from mailsieve.errors import InputError, ModelError
 from mailsieve.models import classical, linear_fit, trees
+from mailsieve.models.blocks import Blocks
 from mailsieve.models.features import Corpus
 from mailsieve.models.linear import INTERCEPT, LinearModel
 from mailsieve.models.tree_splits import THRESHOLDS, Growth
@@ -105,6 +106,12 @@ def test_a_linear_fit_takes_the_same_steps_beyond_the_broadcast_limit(spark, vec
         assert_same_rows(linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=3), expected)
 
 
+def test_a_linear_fit_warns_when_it_runs_out_of_iterations(spark, vectors, caplog):
+    train = small_frame(spark, vectors, VECTOR_SCHEMA)
+    linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=1)
+    assert "not converged after 1 iterations" in caplog.text
+
+
 def exhaustive_tree(rows, node_id=1, depth_left=30):
     """The nodes of the tree that tries every term and threshold, in exact arithmetic."""
 
@@ -147,6 +154,27 @@ def test_a_forest_does_not_depend_on_where_it_is_grown_or_applied(spark, vectors
         assert_same_rows(trees.reach_leaves(train, forest, 9, 3), expected)
 
 
+def test_fits_survive_the_loss_of_their_cached_rows(spark, vectors, monkeypatch):
+    train = small_frame(spark, vectors, VECTOR_SCHEMA)
+
+    def fits():
+        weights = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=2)
+        return weights, trees.grow_trees(train, "mail_id", 9, max_depth=2, task_cells=0)
+
+    def map_after_a_loss(*arguments):
+        context = spark.sparkContext._jsc.sc()
+        for held in context.getRDDStorageInfo():
+            lost.append(held.numCachedPartitions())
+            context.env().blockManager().master().removeRdd(held.id(), True)
+        return plain_map(*arguments)
+
+    expected, plain_map, lost = fits(), Blocks.map, []
+    monkeypatch.setattr(Blocks, "map", map_after_a_loss)
+    for found, wanted in zip(fits(), expected):
+        assert_same_rows(found, wanted)
+    assert sum(lost) > 0
+
+
 def test_each_draw_offers_its_share_of_the_terms():
     growth, term_ids = Growth(n_terms=100, terms_per_draw=10, first_deep_id=0, seed=13), np.arange(100)
     draws = np.array([growth.draw_of(np.full(100, node_id), term_ids) for node_id in range(1, 2001)])
