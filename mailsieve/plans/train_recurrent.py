@@ -58,7 +58,7 @@ def _train(corpus: EncodedCorpus, new_mail: DataFrame, name: str, output: str, n
     folder = f"{output}/{CELLS[name]}"
     model = WordModel.fit(corpus, CELLS[name], folder, n_epochs)
     last_epoch = WordModel.history(new_mail.sparkSession, folder).where(F.col("epoch_no") == n_epochs).first()
-    tally = tally_scores(model.judge(corpus.split.part(TEST)), [])
+    tally = tally_scores(model.judge_test(corpus), [])
     test = quality_report(tally, [], inclusive=False).select("clipped_loss", "accuracy", "auc").first()
     verdicts = write_table(model.judge(new_mail), f"{folder}/verdicts")
     flagged = verdicts.agg(F.count("*"), F.count_if(F.col("predicted") == 1)).first()
