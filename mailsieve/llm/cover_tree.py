@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 _SHRINK = 1.3
-_MIN_BRANCH = 32
+_MIN_BRANCH = 48
+_MAX_SMALL_CHILDREN = 12
 _MAX_LEAF = 1024
 _TRIAL_CENTRES = 64
 _ROUNDING_SLACK = 1e-9
@@ -28,8 +29,8 @@ class Node(NamedTuple):
 def build_tree(points: np.ndarray, members: np.ndarray) -> Node:
     """The cover tree of some rows of ``points``, centred on the first of them.
 
-    Children cover their parent at a smaller radius, and their centres lie further apart than that radius. Children
-    with only a few rows are pooled into leaves, which one matrix product scores faster than they could be visited.
+    Children cover their parent at a smaller radius, and their centres lie further apart than that radius. Where a
+    node falls into many small children, they are pooled into leaves, which one matrix product scores at once.
     """
     centre = points[members[0]]
     offsets = points[members] - centre
@@ -38,7 +39,8 @@ def build_tree(points: np.ndarray, members: np.ndarray) -> Node:
     if len(members) <= _MIN_BRANCH:
         return node
     owners = _cover(offsets, node.radius / _SHRINK) if node.radius else np.arange(len(members))
-    is_branch = np.bincount(owners) >= _MIN_BRANCH
+    sizes = np.bincount(owners)
+    is_branch = sizes >= (_MIN_BRANCH if np.count_nonzero(sizes) > _MAX_SMALL_CHILDREN else 1)
     children = [build_tree(points, members[owners == owner]) for owner in np.flatnonzero(is_branch)]
     pooled = np.flatnonzero(~is_branch[owners])
     for first in range(0, len(pooled), _MAX_LEAF):

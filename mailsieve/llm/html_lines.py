@@ -102,6 +102,10 @@ class _LineParser(HTMLParser):
             self._parts.append(data)
             self._n_link_characters += len(" ".join(data.split())) if self._n_open["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the standard library fails on unknown keywords."""
+        return self.parse_bogus_comment(i)
+
     def close(self) -> None:
         super().close()
         self._end_line()

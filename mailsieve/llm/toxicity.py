@@ -26,8 +26,8 @@ _ADAM_DECAYS = (0.9, 0.99)
 class SubwordTraining:
     """How a classifier is fitted. ``max_rows`` and ``max_bytes`` bound the labelled sample that it learns from.
 
-    Subwords are hashed into ``2 ** hash_bits`` buckets. Up to ``max_subwords`` of them get an embedding: those whose
-    frequency differs most between the classes, by a likelihood ratio of at least ``min_evidence``. The others stay
+    Subwords are hashed into ``2 ** hash_bits`` buckets. Up to ``max_subwords`` of them get an embedding: those most
+    over-represented in toxic texts, by a likelihood ratio of at least ``min_evidence``. The others stay
     at zero, which keeps a million rare subwords from learning the sample by heart.
     """
 
@@ -36,7 +36,7 @@ class SubwordTraining:
     gram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     hash_bits: int = 22
     max_subwords: int = 1024
-    min_evidence: float = 10.0
+    min_evidence: float = 15.0
     dimensions: int = 8
     epochs: int = 300
     learning_rate: float = 0.05

@@ -25,9 +25,9 @@ def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
 
 def test_a_cell_follows_the_hypergeometric_law():
     random = np.random.default_rng(1)
-    seen = Counter(communication_matrix([3, 5, 4], 2, random)[1, 0] for _ in range(4000))
+    seen = Counter(communication_matrix([3, 5, 4], 2, random)[1, 0] for _ in range(40_000))
     for count in range(6):
-        assert seen[count] / 4000 == pytest.approx(math.comb(6, count) * math.comb(6, 5 - count) / math.comb(12, 5), abs=0.02)
+        assert seen[count] / 40_000 == pytest.approx(math.comb(6, count) * math.comb(6, 5 - count) / math.comb(12, 5), abs=0.01)
 
 
 @pytest.mark.parametrize("n_rows, n_shards", [(0, 4), (3, 40), (203, 1), (203, 7)])
