@@ -58,11 +58,15 @@ class DualTreeSearch:
         self.best_ids = np.zeros((len(queries), k), np.int64)
         self.best_scores = np.full((len(queries), k), _LONG.min)
         self.n_scored = 0
-        self._visit(*(build_tree(block.astype(float), np.arange(len(block))) for block in (queries, vectors)))
+        # A query's length does not change its ranking, so queries are grouped by direction alone.
+        self._lengths = np.maximum(np.linalg.norm(queries.astype(float), axis=1), 1)
+        blocks = queries / self._lengths[:, None], vectors.astype(float)
+        self._visit(*(build_tree(block, np.arange(len(block))) for block in blocks))
 
     def _visit(self, group: Node, region: Node) -> None:
-        worst_kth_score = self.best_scores[group.members, -1].min()
-        if worst_kth_score > _LONG.min and _score_bound(group, region) < worst_kth_score:
+        kth_scores = self.best_scores[group.members, -1]
+        worst_kth_score = (kth_scores / self._lengths[group.members]).min()
+        if kth_scores.min() > _LONG.min and _score_bound(group, region) < worst_kth_score:
             return
         if region.children and (not group.children or region.radius >= group.radius):
             for child in sorted(region.children, key=lambda child: -_score_bound(group, child)):
@@ -75,7 +79,8 @@ class DualTreeSearch:
 
     def _score_leaves(self, group: Node, region: Node) -> None:
         rows, ids, k = group.members, self._ids[region.members], self._k
-        scores = _inner_products(self._queries[rows], self._vectors[region.members], _magnitude(group, region))
+        magnitude = _magnitude(group, region) * self._lengths[rows].max()
+        scores = _inner_products(self._queries[rows], self._vectors[region.members], magnitude)
         self.n_scored += scores.size
         bar = self.best_scores[rows, -1]
         if len(ids) > k and not self.is_found[rows, -1].all():

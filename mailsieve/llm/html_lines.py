@@ -31,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
     "subscribe signup login comment comments reply replies respond".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; beyond eight, a reference is out of range whatever follows.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -107,7 +108,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:
-        super().close()
+        # What is still unread in a page that was cut off inside a tag or comment is markup, not text.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_line()
         for element in self._open:
             element.stop = len(self.lines)
