@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.llm.joins import document_key
+from mailsieve.storage import materialize
 
 
 class Sample(NamedTuple):
@@ -34,9 +35,12 @@ def labelled_sample(
     )
     texts = docs.select(document_key(id_col, text_col), F.coalesce(text_col, F.lit("")).alias("text"))
     sizes = texts.select("key", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes).distinct()
+    eligible = materialize(sizes.join(agreed, F.col("key.id") == F.col("id")))
+    # Hashes are spread evenly, so the first rows lie well within this share of their range. Only it is sorted.
+    share = (2 * max_rows + 1000) / max(eligible.count(), 1)
     order = [F.xxhash64("key"), F.col("key")]
     chosen = (
-        sizes.join(agreed, F.col("key.id") == F.col("id"))
+        eligible.where(order[0] <= (share - 0.5) * 2.0**64)
         .orderBy(*order)
         .limit(max_rows)
         .withColumn("size", F.sum("size").over(Window.orderBy(*order)))
