@@ -6,4 +6,4 @@ class InputError(ValueError):
 
 
 class ModelError(ValueError):
-    """A stored model is missing, incomplete or inconsistent."""
+    """A model is missing, incomplete or inconsistent, or its fit did not converge."""

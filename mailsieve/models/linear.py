@@ -1,14 +1,18 @@
 """Linear models kept as tables of ``term`` and ``weight``, and scoring raw mail with them."""
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.errors import ModelError
 from mailsieve.functions import text
 from mailsieve.functions.labels import decide_by_sign
-from mailsieve.operators.lookup import Lookup
+from mailsieve.operators.lookup import Lookup, find_rows_in_lists
 
 # No term has brackets, so this row of a weight table cannot be mistaken for one.
 INTERCEPT = "(intercept)"
@@ -31,13 +35,16 @@ class LinearModel:
     def score(self, mails: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Per mail: the occurrences ``n_matched`` that have a weight, the ``margin`` and its sign as ``verdict``.
 
-        Rows that agree in ``keep`` must be copies, and give one row. Each copy brings one intercept along, which
-        tells how many there were; so no text has to be shuffled to remove them.
+        ``keep`` must identify a mail. The weights are summed within the row and rounded only once, so neither the
+        order of the words nor the partitioning can change a margin.
         """
-        term = F.explode(F.array_append(text.terms("email"), INTERCEPT)).alias("term")
-        weighted = self.weights.join_expanded(mails, lambda some: some.select(*keep, term))
-        n_copies = F.count_if(F.col("term") == INTERCEPT)
-        scored = weighted.groupBy(*keep).agg(
-            (F.count("*") / n_copies - 1).cast("int").alias("n_matched"), (F.sum("weight") / n_copies).alias("margin")
-        )
-        return scored.withColumn("verdict", decide_by_sign(F.col("margin")))
+
+        def add_weights(term_lists: pa.ListArray, weights: pa.RecordBatch) -> pa.Array:
+            rows, offsets = find_rows_in_lists(term_lists, weights["term"])
+            addends = weights["weight"].to_numpy()[rows].tolist()
+            margins = pa.array([math.fsum(addends[start:end]) for start, end in pairwise(offsets)], pa.float64())
+            return pa.StructArray.from_arrays([np.diff(offsets) - 1, margins], ["n_matched", "margin"])
+
+        terms = F.array_append(text.terms("email"), INTERCEPT)
+        scored = self.weights.map_lists(mails, keep, terms, add_weights, "_sums", "n_matched int, margin double")
+        return scored.select(*keep, "_sums.*").withColumn("verdict", decide_by_sign(F.col("margin")))

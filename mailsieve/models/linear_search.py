@@ -11,6 +11,8 @@ from typing import Protocol
 
 import numpy as np
 
+from mailsieve.errors import ModelError
+
 _MEMORY = 10
 # The columns of a weight's row. ``PENALTY`` is 1 for a term and 0 for the intercept.
 PENALTY, WEIGHT, DIRECTION, _GRADIENT, _SCALE, LOSS_GRADIENT, CURVATURE = range(7)
@@ -56,7 +58,7 @@ def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
         search.change(partial(_aim, scaled=scaled, plain=plain))
         # No step can gain more than the whole objective.
         length = float(reached / max(-slope, reached))
-    _log.warning("the fit has not converged after %d iterations; its weights may be far from the best", max_iterations)
+    raise ModelError(f"the fit has not converged after {max_iterations} iterations; allow more or a wider tolerance")
 
 
 def moved(rows: np.ndarray, length: float) -> np.ndarray:

@@ -149,6 +149,12 @@ def find_rows(keys: pa.Array, table_keys: pa.Array) -> np.ndarray:
     return row_of_code[coded.indices.to_numpy()]
 
 
+def find_rows_in_lists(lists: pa.ListArray, table_keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task: the rows of all listed keys that a shared table has, and the offsets of each list among them."""
+    rows, offsets = find_rows(lists.flatten(), table_keys), lists.offsets.to_numpy()
+    return rows[rows >= 0], np.append(0, np.cumsum(rows >= 0)).astype(np.int32)[offsets - offsets[0]]
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Deal the rows of every key over all shuffle partitions, each of which gets a copy of the key's table row."""
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

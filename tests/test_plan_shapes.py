@@ -26,7 +26,6 @@ REPORTS = [
     profile.length_box_stats,
     profile.client_profile,
     profile.corpus_shape,
-    classifiers.score_linear,
     evaluation.roc_curve,
     evaluation.epoch_history,
     evaluation.metrics_by_client,
@@ -50,6 +49,12 @@ def test_a_report_stays_in_the_jvm_and_joins_only_on_keys(spark, odd_dir, query)
     assert not re.search(f"{PYTHON_STEP}|CartesianProduct|NestedLoop", physical_plan(query(spark, odd_dir)))
 
 
+def test_linear_scoring_neither_explodes_nor_shuffles_text(spark, small_dir, tiny_file_splits):
+    plan = physical_plan(classifiers.score_linear(spark, small_dir))
+    assert "Generate" not in plan and len(re.findall(PYTHON_STEP, plan)) == 1
+    assert plan.rindex("Exchange") < plan.rindex("HashAggregate") < plan.index("EvalPython")
+
+
 def test_counting_classes_reads_no_text(spark, odd_dir):
     assert scanned_columns(physical_plan(profile.class_balance(spark, odd_dir))) == [["mail_id", "label"]]
 
