@@ -1,8 +1,10 @@
 """Linear fits against exact optima, trees against an exhaustive search, and saved filters."""
 
+import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from mailsieve.models import classical, linear_fit, trees
 from mailsieve.models.blocks import Blocks
 from mailsieve.models.features import Corpus
 from mailsieve.models.linear import INTERCEPT, LinearModel
-from mailsieve.models.tree_splits import THRESHOLDS, Growth
+from mailsieve.models.tree_splits import Growth
 from mailsieve.operators.lookup import BROADCAST_LIMIT_SETTING
 from mailsieve.operators.splits import Split
 from mailsieve.queries import classifiers
@@ -101,27 +103,48 @@ def vectors():
 @pytest.mark.parametrize("limit", [300, 0], ids=["summed_on_the_cluster", "weights_in_a_table"])
 def test_a_linear_fit_takes_the_same_steps_beyond_the_broadcast_limit(spark, vectors, limit):
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
-    expected = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=3).collect()
+    expected = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0).collect()
     with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
-        assert_same_rows(linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=3), expected)
+        assert_same_rows(linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0), expected)
 
 
-def test_a_linear_fit_warns_when_it_runs_out_of_iterations(spark, vectors, caplog):
+def test_a_linear_fit_that_runs_out_of_iterations_is_refused(spark, vectors):
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
-    linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=1)
-    assert "not converged after 1 iterations" in caplog.text
+    with pytest.raises(ModelError, match="not converged after 1 iterations"):
+        linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=1)
 
 
-def exhaustive_tree(rows, node_id=1, depth_left=30):
-    """The nodes of the tree that tries every term and threshold, in exact arithmetic."""
+@pytest.mark.parametrize("route", ["tiny_arrow_batches", "nothing_fits"])
+def test_word_order_never_changes_a_margin(spark, request, route):
+    request.getfixturevalue(route)
+    weights = {"aa": 0.1, "bb": 0.2, "cc": -0.1, "dd": -0.2}
+    model = LinearModel(small_frame(spark, [*weights.items(), (INTERCEPT, 0.0)], "term string, weight double"))
+    texts = [*map(" ".join, permutations(weights)), None, "aa " * 10 + "unknown"]
+    scored = model.score(small_frame(spark, list(enumerate(texts)), "id int, email string"), ["id"])
+    expected = [(number, 4, 0.0, 0) for number in range(24)] + [(24, 0, 0.0, 0), (25, 10, math.fsum([0.1] * 10), 1)]
+    assert_same_rows(scored, expected, tolerance=0)
+
+
+def in_preorder(grown, node_id=1):
+    """A tree's nodes without their ids: each one, then those below its threshold, then those above."""
+    nodes, waiting = {node.node_id: node for node in grown.collect()}, [node_id]
+    while waiting:
+        node = nodes.pop(waiting.pop())
+        yield node.n_mails, node.n_spam, node.term_id, pytest.approx(node.threshold, rel=2**-15)
+        waiting += [node.first_child + 1, node.first_child] if node.term_id >= 0 else []
+    assert not nodes
+
+
+def exhaustive_tree(rows):
+    """The nodes of the tree that tries every term and every value in the node, in exact arithmetic."""
 
     def impurity(side):
         n_spam = sum(row[1] for row in side)
         return Fraction(n_spam * (len(side) - n_spam), len(side))
 
-    node, choices = (node_id, len(rows), sum(row[1] for row in rows)), []
-    for term_id in range(9) if impurity(rows) and depth_left else ():
-        for threshold in THRESHOLDS.tolist():
+    node, choices = (len(rows), sum(row[1] for row in rows)), []
+    for term_id in range(9) if impurity(rows) else ():
+        for threshold in {dict(zip(row[2], row[3])).get(term_id, 0.0) for row in rows}:
             above = [row for row in rows if dict(zip(row[2], row[3])).get(term_id, 0) > threshold]
             below = [row for row in rows if row not in above]
             if above and below:
@@ -129,9 +152,7 @@ def exhaustive_tree(rows, node_id=1, depth_left=30):
     if not choices:
         return [(*node, -1, 0.0)]
     _, term_id, threshold, below, above = min(choices)
-    children = exhaustive_tree(below, 2 * node_id, depth_left - 1)
-    children += exhaustive_tree(above, 2 * node_id + 1, depth_left - 1)
-    return [(*node, term_id, threshold), *children]
+    return [(*node, term_id, threshold), *exhaustive_tree(below), *exhaustive_tree(above)]
 
 
 @pytest.mark.parametrize(
@@ -140,17 +161,32 @@ def exhaustive_tree(rows, node_id=1, depth_left=30):
     ids=["level_by_level", "in_one_task", "few_nodes_at_a_time"],
 )
 def test_a_tree_equals_the_exhaustive_search(spark, vectors, limits):
-    grown = trees.grow_trees(small_frame(spark, vectors, VECTOR_SCHEMA), "mail_id", 9, max_depth=7, **limits)
-    assert_same_rows(grown, exhaustive_tree(vectors, depth_left=7))
+    grown = trees.grow_trees(small_frame(spark, vectors, VECTOR_SCHEMA), "mail_id", 9, **limits)
+    assert list(in_preorder(grown)) == exhaustive_tree(vectors)
+
+
+def test_a_tree_grows_a_hundred_levels_deep(spark):
+    rows = [(key, 1, [key], [1.0]) for key in range(100)] + [(key, 0, [], []) for key in range(100, 110)]
+    train = small_frame(spark, rows, VECTOR_SCHEMA)
+    grown = trees.grow_trees(train, "mail_id", 100)
+    assert [node[2] for node in in_preorder(grown)] == [*range(100), *[-1] * 101]
+    assert all(row.score == row.target for row in trees.reach_leaves(train, grown, 100, 1).collect())
+
+
+@pytest.mark.parametrize("task_cells", [0, 10**6])
+def test_close_and_large_values_are_told_apart(spark, task_cells):
+    rows = [(key, key % 2, [0], [value]) for key, value in enumerate([0.9, 1.0, 5000.0, 5001.0] * 2)]
+    grown = trees.grow_trees(small_frame(spark, rows, VECTOR_SCHEMA), "mail_id", 9, task_cells=task_cells)
+    assert list(in_preorder(grown)) == exhaustive_tree(rows)
 
 
 def test_a_forest_does_not_depend_on_where_it_is_grown_or_applied(spark, vectors):
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
-    forest = trees.grow_trees(train, "mail_id", 9, 3, max_depth=4, task_cells=0)
-    assert_same_rows(trees.grow_trees(train.repartition(3), "mail_id", 9, 3, max_depth=4, task_cells=10**6), forest)
+    forest = trees.grow_trees(train, "mail_id", 9, 3, task_cells=0)
+    assert_same_rows(trees.grow_trees(train.repartition(3), "mail_id", 9, 3, task_cells=10**6), forest)
     expected = trees.reach_leaves(train, forest, 9, 3).collect()
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        assert_same_rows(trees.grow_trees(train, "mail_id", 9, 3, max_depth=4, task_cells=0), forest)
+        assert_same_rows(trees.grow_trees(train, "mail_id", 9, 3, task_cells=0), forest)
         assert_same_rows(trees.reach_leaves(train, forest, 9, 3), expected)
 
 
@@ -158,8 +194,8 @@ def test_fits_survive_the_loss_of_their_cached_rows(spark, vectors, monkeypatch)
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
 
     def fits():
-        weights = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, max_iterations=2)
-        return weights, trees.grow_trees(train, "mail_id", 9, max_depth=2, task_cells=0)
+        weights = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0)
+        return weights, trees.grow_trees(train, "mail_id", 9, task_cells=0)
 
     def map_after_a_loss(*arguments):
         context = spark.sparkContext._jsc.sc()
@@ -176,7 +212,7 @@ def test_fits_survive_the_loss_of_their_cached_rows(spark, vectors, monkeypatch)
 
 
 def test_each_draw_offers_its_share_of_the_terms():
-    growth, term_ids = Growth(n_terms=100, terms_per_draw=10, first_deep_id=0, seed=13), np.arange(100)
+    growth, term_ids = Growth(n_terms=100, terms_per_draw=10, seed=13), np.arange(100)
     draws = np.array([growth.draw_of(np.full(100, node_id), term_ids) for node_id in range(1, 2001)])
     assert ((draws == 0).sum(axis=1) == 10).all()
     assert (draws == 0).mean(axis=0) == pytest.approx(0.1, abs=0.03)
