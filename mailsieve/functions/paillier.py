@@ -7,16 +7,11 @@ ciphertexts are stored as unsigned big-endian integers, and a residue above n /
 import math
 import secrets
 from collections.abc import Iterable
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import islice
 
 from mailsieve.functions.modular import Residue, modulo
 
-# A key draws this much noise by full powers before its table pays off. The table's digits have this many bits.
-_DRAWS_BEFORE_TABLE = 16
-_DIGIT_BITS = 6
-# The shortest prime modulo which a large number cannot pass for a small one by chance.
-_SAFE_PRIME_BITS = 256
 # A sum of any length holds this many addends at a time, and remembers as many ciphertexts that it has read.
 _ADDENDS_AT_ONCE = 2**14
 
@@ -29,13 +24,12 @@ class PublicKey:
         self.n_squared = self.n**2
         self._ring = ring = modulo(self.n_squared)
         self._read = lru_cache(_ADDENDS_AT_ONCE)(lambda ciphertext: ring.residue(int.from_bytes(ciphertext)))
-        self._n_draws = 0
 
     def encrypt(self, number: int) -> bytes:
         """A ciphertext of a signed integer, with fresh secret randomness."""
         if 2 * abs(number) >= self.n:
             raise OverflowError("a number is too large for the key that should encrypt it")
-        return self._write(self._ring.product(self._ring.residue(1 + number * self.n), self._noise()))
+        return self._write(self._ring.product(self._ring.residue(1 + number * self.n), [self._uniform_noise()]))
 
     def refresh(self, ciphertext: bytes) -> bytes:
         """Another ciphertext of the same number, with fresh secret randomness."""
@@ -64,26 +58,6 @@ class PublicKey:
             pass
         return self._ring.residue(self._ring.power(root, self.n))
 
-    def _noise(self) -> list[Residue]:
-        """The factors of a secret ciphertext of zero to a fresh power half as long as n (Damgård et al., 2010)."""
-        self._n_draws += 1
-        if self._n_draws <= _DRAWS_BEFORE_TABLE:
-            return [self._uniform_noise()]
-        draws = secrets.token_bytes(len(self._noise_table))
-        return [powers[draw % 2**_DIGIT_BITS] for powers, draw in zip(self._noise_table, draws)]
-
-    @cached_property
-    def _noise_table(self) -> list[list[Residue]]:
-        """For each digit of the exponent, the base's power for every value of that digit."""
-        base, table = self._uniform_noise(), []
-        for _ in range(math.ceil(self.n.bit_length() / 2 / _DIGIT_BITS)):
-            powers = [self._ring.residue(1)]
-            for _ in range(2**_DIGIT_BITS):
-                powers.append(self._ring.product(powers[-1], [base]))
-            base = powers.pop()
-            table.append(powers)
-        return table
-
     def _write(self, residue: Residue) -> bytes:
         return self._ring.number(residue).to_bytes((self.n_squared.bit_length() + 7) // 8)
 
@@ -102,15 +76,6 @@ class PrivateKey(PublicKey):
         modulo_p, modulo_q = self._remainder(ciphertext, self._p), self._remainder(ciphertext, self._q)
         return _signed(modulo_q + self._q * (modulo_p - modulo_q) * self._inverse_of_other[self._p], self.n)
 
-    def decrypt_small(self, ciphertext: bytes) -> int:
-        """``decrypt`` at half the cost for a number far below either prime; a larger one comes out large but wrong.
-
-        To make a large number that comes out small, one has to know a prime.
-        """
-        if self._p.bit_length() < _SAFE_PRIME_BITS:
-            return self.decrypt(ciphertext)
-        return _signed(self._remainder(ciphertext, self._p), self._p)
-
     def _remainder(self, ciphertext: bytes, prime: int) -> int:
         lifted = self._modulo_square[prime].power(int.from_bytes(ciphertext), prime - 1)
         return -(lifted // prime) * self._inverse_of_other[prime] % prime

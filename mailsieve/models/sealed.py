@@ -5,7 +5,9 @@ A client needs only the public modulus and cannot read its own scores; those go
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from mailsieve.functions.paillier import PublicKey
 from mailsieve.models.linear import INTERCEPT
 from mailsieve.operators.balance import deal_evenly
 from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of
-from mailsieve.operators.lookup import Lookup
+from mailsieve.operators.lookup import Lookup, find_rows_in_lists
 
 # Plain and decrypted margins that differ by no more than this count as the same.
 MARGIN_TOLERANCE = 1e-4
@@ -52,8 +54,10 @@ class SealedModel:
         modulus = self.modulus
 
         def margins(term_lists: pa.ListArray, weights: pa.RecordBatch) -> pa.Array:
-            key, weight_of = PublicKey(modulus), dict(zip(*weights.to_pydict().values())).get
-            bags = (Counter(filter(None, map(weight_of, terms))) for terms in term_lists.to_pandas())
+            key, (rows, offsets) = PublicKey(modulus), find_rows_in_lists(term_lists, weights["term"])
+            used, places = np.unique(rows, return_inverse=True)
+            addends = weights["ciphertext"].take(used).to_numpy(zero_copy_only=False)[places].tolist()
+            bags = (Counter(addends[start:end]) for start, end in pairwise(offsets))
             return pa.array([key.weighted_sum(bag.items()) for bag in bags], pa.binary())
 
         tokens = F.array_append(text.terms("email"), INTERCEPT)
@@ -77,7 +81,7 @@ def open_scores(scores: DataFrame, key_pairs: DataFrame) -> DataFrame:
     complaint = F.concat(F.lit("an encrypted score cannot be decrypted: "), "status")
     margin = F.when(F.col("status") == OK, F.col("plain_value")).otherwise(F.raise_error(complaint))
     keep = scores.drop("key_id", "ciphertext").columns
-    opened = decrypt_rows(scores, key_pairs, expect_small=True).select(*keep, margin.alias("margin"))
+    opened = decrypt_rows(scores, key_pairs).select(*keep, margin.alias("margin"))
     return opened.withColumn("verdict", decide_by_sign(F.col("margin")))
 
 

@@ -77,11 +77,10 @@ def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
     return keyed.select(*rows.drop(value).columns, encrypted(F.col(value), F.col("modulus")).alias("ciphertext"))
 
 
-def decrypt_rows(rows: DataFrame, key_pairs: DataFrame, *, expect_small: bool = False) -> DataFrame:
+def decrypt_rows(rows: DataFrame, key_pairs: DataFrame) -> DataFrame:
     """Add the ``status`` of each ``ciphertext`` and, where that is 'ok', its ``plain_value``.
 
-    The other statuses are 'unknown_key', 'bad_ciphertext' and 'overflow'. ``expect_small`` halves the work for
-    numbers that this library encrypted or summed; only a holder of the private key could then hide an overflow.
+    The other statuses are 'unknown_key', 'bad_ciphertext' and 'overflow'.
     """
 
     @F.arrow_udf("status string, plain_value double")
@@ -91,7 +90,7 @@ def decrypt_rows(rows: DataFrame, key_pairs: DataFrame, *, expect_small: bool =
         # The copies of a mass mailing have equal scores, which the cache decrypts once.
         @lru_cache(_REMEMBERED_CIPHERTEXTS)
         def opened(ciphertext: bytes | None, p: bytes | None, q: bytes | None) -> tuple[str, float | None]:
-            return (UNKNOWN_KEY, None) if p is None else _open(ciphertext, key_of(p, q), expect_small)
+            return (UNKNOWN_KEY, None) if p is None else _open(ciphertext, key_of(p, q))
 
         outcomes = map(opened, ciphertexts.to_pylist(), primes_p.to_pylist(), primes_q.to_pylist())
         return pa.array(outcomes, pa.struct({"status": pa.string(), "plain_value": pa.float64()}))
@@ -109,7 +108,7 @@ def verify_round_trip(
     written: DataFrame, originals: DataFrame, key: str, value: str, key_pairs: DataFrame
 ) -> DataFrame:
     """Decrypt what was written into ``round_trip``, and stop unless that is every row's rounded original value."""
-    decrypted = decrypt_rows(written, key_pairs, expect_small=True)
+    decrypted = decrypt_rows(written, key_pairs)
     opened = materialize(decrypted.withColumnRenamed("plain_value", "round_trip"))
     compared = opened.join(originals.select(key, value), key, "full")
     is_wrong = ~F.col("round_trip").eqNullSafe(rounded(F.col(value))) & ~F.col("status").eqNullSafe(UNKNOWN_KEY)
@@ -185,8 +184,8 @@ def _add_run(key: PublicKey, rows: Iterator[tuple[int, int, bytes, int]]) -> tup
     return *counts, total
 
 
-def _open(ciphertext: bytes | None, key: PrivateKey, expect_small: bool) -> tuple[str, float | None]:
+def _open(ciphertext: bytes | None, key: PrivateKey) -> tuple[str, float | None]:
     if not key.is_sound(ciphertext):
         return BAD_CIPHERTEXT, None
-    number = key.decrypt_small(ciphertext) if expect_small else key.decrypt(ciphertext)
+    number = key.decrypt(ciphertext)
     return (OK, number / SCALE) if abs(number) < OVERFLOW else ("overflow", None)

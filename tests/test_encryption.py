@@ -16,7 +16,7 @@ from mailsieve.models.sealed import SealedModel, open_scores
 from mailsieve.operators import encryption
 from mailsieve.queries import encrypted
 from mailsieve.runtime import small_frame
-from mailsieve.sources.tables import load_table
+from mailsieve.sources.tables import SCHEMAS, load_table
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan, table_rows
 
@@ -53,17 +53,19 @@ def test_a_long_sum_is_added_up_in_pieces(monkeypatch):
     assert key.decrypt(total) == sum(number * factor for number, factor in addends)
 
 
-def test_a_key_that_has_switched_to_its_table_still_draws_fresh_noise():
+def test_every_encryption_draws_fresh_noise():
     key = paillier.PrivateKey(*PRIMES)
     ciphertexts = [key.encrypt(-7) for _ in range(500)]
     assert len(set(ciphertexts)) == 500 and set(map(key.decrypt, ciphertexts)) == {-7}
 
 
-def test_one_prime_decrypts_small_numbers_and_leaves_large_ones_large():
-    key = paillier.PrivateKey(*paillier.new_key_pair(512)[1:])
-    for number in (0, 1, -1, 2**63, -(2**200)):
-        assert key.decrypt_small(key.encrypt(number)) == number
-    assert abs(key.decrypt_small(key.encrypt(2**400))) >= encryption.OVERFLOW
+def test_a_number_that_is_small_modulo_one_prime_only_is_an_overflow(spark):
+    modulus, *primes = paillier.new_key_pair(1024)
+    keys = small_frame(spark, [(1, modulus, *primes)], SCHEMAS["key_pairs"])
+    for prime in primes:
+        ciphertext = paillier.PublicKey(modulus).encrypt(int.from_bytes(prime) + 5 * 2**32)
+        with pytest.raises(PySparkException, match="overflow"):
+            open_scores(small_frame(spark, [(1, ciphertext)], "key_id bigint, ciphertext binary"), keys).collect()
 
 
 def test_keys_work_without_the_native_library(monkeypatch):
