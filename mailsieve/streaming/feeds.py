@@ -39,8 +39,17 @@ def table_stream(spark: SparkSession, path: str, name: str, pace: Pace) -> DataF
     return pace.reader(spark).schema(SCHEMAS[name]).parquet(f"{parent}{slash}{{{last}}}")
 
 
-def run_stream(stream: DataFrame, take_batch: Callable[[DataFrame, int], None], output: str, pace: Pace) -> None:
-    """Hand each batch and its number to ``take_batch``, which must cope with getting the last one again."""
+def run_stream(
+    stream: DataFrame,
+    take_batch: Callable[[DataFrame, int], None],
+    output: str,
+    pace: Pace,
+    on_poll: Callable[[], None] = lambda: None,
+) -> None:
+    """Hand each batch and its number to ``take_batch``, which must cope with getting the last one again.
+
+    ``on_poll`` runs once per polling interval, whether or not a batch came, and once more when the stream has ended.
+    """
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(take_batch).trigger(**trigger)
     settings = stream.sparkSession.conf
@@ -54,6 +63,8 @@ def run_stream(stream: DataFrame, take_batch: Callable[[DataFrame, int], None],
         for name in unchosen:
             settings.unset(name)
     try:
-        query.awaitTermination()
+        while query.awaitTermination(pace.poll_seconds or None) is False:
+            on_poll()
+        on_poll()
     finally:
         query.stop()

@@ -1,10 +1,12 @@
 """Keep the labelled table current while files land in the ham and spam folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsieve.runtime import cached, side_by_side
 from mailsieve.sources.files import bundle_small_files, scan_files, scan_skipped_files
 from mailsieve.sources.mail_folders import decode_strictly
+from mailsieve.sources.merged_tables import KeyedTable
 from mailsieve.sources.tables import is_table_path
 from mailsieve.storage import read_if_present, write_table
 from mailsieve.streaming.feeds import Pace, run_stream, table_stream
@@ -28,18 +30,19 @@ def ingest_folders(spark: SparkSession, folders: str, output: str, pace: Pace =
         )
 
     def store_skipped_files() -> None:
-        store(scan_skipped_files(spark, folders), _SKIPPED_FILES_BATCH)
+        """Merge by path the files that Spark's source passes over, so that they stay when their source is moved."""
+        with cached(scan_skipped_files(spark, folders)) as files:
+            for name, rows in zip(("mails", "quarantine"), decode_strictly(files)):
+                table = KeyedTable(spark, f"{output}/{name}", f"{rows.schema.toDDL()}, batch int", ["file_path"], "batch")
+                table.merge(rows.withColumn("batch", F.lit(_SKIPPED_FILES_BATCH)), [_SKIPPED_FILES_BATCH])
 
     def store_from_tree(files: DataFrame, batch_no: int) -> None:
         # Cached, so that the two writes open each file once between them.
         with cached(bundle_small_files(files)) as bundled:
             store(bundled, batch_no)
-        if pace.poll_seconds:
-            store_skipped_files()
 
     if is_table_path(folders):
         run_stream(table_stream(spark, folders, "mail_files", pace), store, output, pace)
     else:
-        run_stream(scan_files(spark, folders, pace.reader(spark)), store_from_tree, output, pace)
-        store_skipped_files()
+        run_stream(scan_files(spark, folders, pace.reader(spark)), store_from_tree, output, pace, store_skipped_files)
     return read_if_present(spark, f"{output}/mails", MAIL_SCHEMA)

@@ -1,6 +1,7 @@
 """A stream's table does not depend on arrival order, batch sizes or restarts."""
 
 import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 
 from mailsieve.operators.encryption import as_hex
 from mailsieve.queries import streams
+from mailsieve.runtime import background_steps
 from mailsieve.sources.tables import table_path
 from mailsieve.streaming import ingest, tallies, verdicts
 from mailsieve.streaming.feeds import Pace
@@ -65,6 +67,22 @@ def test_ingesting_a_real_folder_tree(spark, odd_dir, tmp_path):
     assert_same_rows(stored, run_sql(odd_dir, streams.STREAM_INGEST_MAIL_FOLDERS_SQL))
 
 
+def test_a_lone_empty_file_is_ingested_while_polling_and_outlives_its_source(spark, tmp_path):
+    (tmp_path / "tree").mkdir()
+    job = partial(ingest.ingest_folders, spark, f"{tmp_path}/tree", f"{tmp_path}/out")
+    with background_steps(spark, 1) as start:
+        polling, deadline = start(job, Pace(poll_seconds=1)), time.monotonic() + 90
+        write_files(tmp_path / "tree", {"box/ham/empty.txt": b""})
+        while not (polling.done() or (tmp_path / "out/mails/batch=-1").exists()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        was_in_time = time.monotonic() < deadline
+        for query in spark.streams.active:
+            query.stop()
+    assert was_in_time
+    (tmp_path / "tree/box/ham/empty.txt").rename(tmp_path / "archived.txt")
+    assert_same_rows(job(), [("box/ham/empty.txt", "", 0)])
+
+
 def test_linear_verdicts(spark, odd_dir, tmp_path):
     def job(inbox, output):
         weights = table_path(odd_dir, "linear_weights")
