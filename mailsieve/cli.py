@@ -14,6 +14,7 @@ from mailsieve.plans import (
     compare_classifiers,
     encrypted_scoring,
     evaluate_predictions,
+    federated_filter,
     prepare_sequences,
     profile_corpus,
     train_federated,
@@ -31,10 +32,14 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "profile": profile_corpus.run,
     "compare": compare_classifiers.run,
     "evaluate": evaluate_predictions.run,
+    "curves": evaluate_predictions.curves,
     "classify": classify_mail.run,
+    "classify-network": classify_mail.with_network,
     "train-recurrent": train_recurrent.run,
     "prepare-sequences": prepare_sequences.run,
     "train-federated": train_federated.run,
+    "federated-filter": federated_filter.run,
+    "classify-federated": federated_filter.classify,
     "fine-tune": train_federated.fine_tune,
     "encrypted-train": encrypted_scoring.train,
     "encrypted-score": encrypted_scoring.score,
@@ -53,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="mailsieve", description="Spam filtering jobs on Spark.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    parser.add_argument("--checkpoint-dir", metavar="PATH", help="sets spark.checkpoint.dir, for intermediate results")
     parser.add_argument("--quiet", action="store_true", help="log warnings only, and no progress")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in COMMANDS.items():
@@ -70,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = options.pop("job"), options.pop("save_to", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("mailsieve").setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
-    spark = build_session(options.pop("master"))
+    folder = options.pop("checkpoint_dir")
+    spark = build_session(options.pop("master"), {"spark.checkpoint.dir": folder} if folder else None)
     if "poll_seconds" in options:
         options["pace"] = Pace(options.pop("max_batch_bytes"), options.pop("poll_seconds"))
     try:

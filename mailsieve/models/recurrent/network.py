@@ -19,6 +19,7 @@ from mailsieve.errors import ModelError
 from mailsieve.models.batches import pack_rows, unpack_lists
 from mailsieve.models.recurrent.cells import GATES
 from mailsieve.models.recurrent.unrolling import Sequences, Shape, last_states, sigmoid
+from mailsieve.operators.balance import deal_evenly
 from mailsieve.operators.lookup import Lookup, broadcast_limit
 from mailsieve.storage import materialize
 
@@ -163,6 +164,15 @@ class Network:
             scored = self.supply(sequences).withColumn("_outcome", run("row_nos", "vectors"))
         return scored.select(*sequences.columns, "_outcome.*")
 
+    def score_with_ties(self, sequences: DataFrame) -> DataFrame:
+        """Add ``score`` to stored sequences, so that it is fit for ranking.
+
+        A score's last bits depend on the rows that share its batch. Each distinct list is therefore scored once, so
+        that equal lists tie exactly.
+        """
+        scores = self.score(deal_evenly(sequences.select("token_ids").distinct())).drop("hidden")
+        return Lookup(materialize(scores), "token_ids").join(sequences).select(*sequences.columns, "score")
+
 
 def read_rows(
     shared_rows: np.ndarray, token_ids: pa.Array, supplied: pa.Array | None = None

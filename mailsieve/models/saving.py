@@ -12,11 +12,16 @@ MANIFEST = "_manifest.json"
 def save_part(table: DataFrame, path: str, settings: dict, n_rows: int | None = None) -> DataFrame:
     """Write the table and then its manifest, and return the table as read back. Rows are counted unless given."""
     stored = write_table(table, path)
-    described = {"schema": stored.schema.toDDL(), "n_rows": stored.count() if n_rows is None else n_rows}
-    write_json(table.sparkSession, f"{path}/{MANIFEST}", settings | described)
+    vouch_for(stored, path, settings, n_rows)
     return stored
 
 
+def vouch_for(stored: DataFrame, path: str, settings: dict, n_rows: int | None = None) -> None:
+    """Write the manifest of a table that has been written to ``path`` in full."""
+    described = {"schema": stored.schema.toDDL(), "n_rows": stored.count() if n_rows is None else n_rows}
+    write_json(stored.sparkSession, f"{path}/{MANIFEST}", settings | described)
+
+
 def load_part(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     """The table and settings that ``save_part`` wrote; an error unless all of it is there."""
     settings = read_json(spark, f"{path}/{MANIFEST}")

@@ -83,22 +83,25 @@ def quality_report(
     )
 
 
+def outcomes_by_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The outcome counts and their rates at every distinct score from the highest down; point 0 flags nothing."""
+    point = F.struct("point_no", "threshold", F.col("n_spam_so_far").alias("tp"), F.col("n_ham_so_far").alias("fp"))
+    origin = F.expr("named_struct('point_no', 0L, 'threshold', double(NULL), 'tp', 0L, 'fp', 0L)")
+    points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
+    derived = {
+        "fn": F.col("n_spam_in_all") - F.col("tp"),
+        "tn": F.col("n_ham_in_all") - F.col("fp"),
+        "tpr": F.try_divide("tp", "n_spam_in_all"),
+        "fpr": F.try_divide("fp", "n_ham_in_all"),
+        "spam_precision": F.try_divide("tp", F.col("tp") + F.col("fp")),
+    }
+    totals = ["n_spam_in_all", "n_ham_in_all"]
+    return _sweep_thresholds(scored, by).select(*by, *totals, F.inline(points)).withColumns(derived).drop(*totals)
+
+
 def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``fpr`` and ``tpr`` at every distinct score from the highest down, after a point 0 at the origin."""
-    point = F.struct("point_no", "threshold", F.col("n_ham_so_far").alias("fp"), F.col("n_spam_so_far").alias("tp"))
-    origin = F.expr("named_struct('point_no', 0L, 'threshold', double(NULL), 'fp', 0L, 'tp', 0L)")
-    points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return (
-        _sweep_thresholds(scored, by)
-        .select(*by, "n_ham_in_all", "n_spam_in_all", F.inline(points))
-        .select(
-            *by,
-            "point_no",
-            "threshold",
-            F.try_divide("fp", "n_ham_in_all").alias("fpr"),
-            F.try_divide("tp", "n_spam_in_all").alias("tpr"),
-        )
-    )
+    return outcomes_by_threshold(scored, by).select(*by, "point_no", "threshold", "fpr", "tpr")
 
 
 def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
