@@ -2,7 +2,7 @@
 
 import json
 import logging
-import tempfile
+import os
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from mailsieve.errors import InputError
 from mailsieve.runtime import small_frame
 
+# Names the shared folder for local sessions that lack ``spark.checkpoint.dir``.
+LOCAL_FOLDER_VARIABLE = "MAILSIEVE_LOCAL_CHECKPOINT_DIR"
+
 # The library names its data files, so that it can tell its own outputs from other tables.
 _OWN_FILE_PREFIX = "part-mailsieve"
 _BOOKKEEPING_PREFIXES = ("_", "._", f".{_OWN_FILE_PREFIX}", ".spark-staging")
@@ -19,13 +22,13 @@ _log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may name it in the environment instead."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not context.master.startswith("local"):
-            raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="mailsieve-")
+        raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
