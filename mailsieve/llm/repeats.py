@@ -25,6 +25,7 @@ from mailsieve.storage import materialize
 
 _SLACK_DIVISOR = 5
 _CUTS_PER_BATCH = 2**15
+_SEGMENTS_PER_TASK = 2**12
 _CUT_FIELDS = "start long, length long, anchor long, recurs boolean"
 
 
@@ -64,18 +65,36 @@ def _find_stretches(texts: DataFrame, width: int, max_group: int) -> Iterator[Da
     distinct_texts = attach_notes(texts, F.col("key"), spare).where("is_spare IS NULL").select("row.*")
     slack = width - width // 4
     segments = _segments_with_shared_anchors(distinct_texts, texts, width, slack)
+    occurrences, repeated, settled, n_settled = [], [], [], 0
     while True:
-        variants, copied = _fold_copies(materialize(segments))
-        yield copied
+        segments = materialize(segments)
+        n_tasks = _n_tasks(texts, segments.count())
+        variants = materialize(_fold_copies(segments).coalesce(n_tasks))
+        occurrences.append(segments)
+        repeated.append(variants.where("n_rows > 1"))
         sizes = variants.groupBy("anchor").agg(F.count("*").alias("crowd"))
         # At slack 1 an anchor hashes the whole window, so only a collision gives it a second variant.
-        if slack == 1 or (crowded := materialize(sizes.where(F.col("crowd") > max_group))).isEmpty():
-            yield _search_groups(variants, width)
-            return
+        crowded = materialize(sizes.where((F.col("crowd") > max_group) & F.lit(slack > 1)).coalesce(n_tasks))
+        n_crowded = crowded.agg(F.sum("crowd")).first()[0] or 0
+        n_settled += variants.count() - n_crowded
+        if not n_crowded:
+            settled.append(variants)
+            break
         marked = Lookup(crowded, "anchor").join(variants, "left")
-        yield _search_groups(marked.where("crowd IS NULL"), width)
+        settled.append(marked.where("crowd IS NULL").select(*variants.columns))
         slack = max(1, slack // _SLACK_DIVISOR)
-        segments = _cut(marked.where("crowd IS NOT NULL"), width, slack, with_bytes=True)
+        segments = _cut(marked.where("crowd IS NOT NULL").coalesce(_n_tasks(texts, n_crowded)), width, slack, True)
+
+    end, digest = _end_and_digest()
+    places = reduce(DataFrame.union, occurrences).select("key", "start", end, digest)
+    copied = join_salted(places, reduce(DataFrame.union, repeated).select(digest, "n_rows"), "digest", "key")
+    yield copied.select("key", "start", "end")
+    yield _search_groups(reduce(DataFrame.union, settled), width, _n_tasks(texts, n_settled))
+
+
+def _n_tasks(rows: DataFrame, n_segments: int) -> int:
+    """Suffix arrays are built side by side, so a task with only a few segments takes nearly as long as a full one."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_segments // _SEGMENTS_PER_TASK)
 
 
 def _end_and_digest() -> list[Column]:
@@ -131,19 +150,15 @@ def _segment_batches(batch: pa.RecordBatch, owners: np.ndarray, cuts: Cuts, with
         yield pa.record_batch(columns)
 
 
-def _fold_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One occurrence of each distinct segment, and the stretches of all segments that occur more than once."""
+def _fold_copies(segments: DataFrame) -> DataFrame:
+    """The first occurrence of each distinct segment, with the number ``n_rows`` of its occurrences."""
     folded = segments.groupBy("anchor", "bytes").agg(
         F.min(F.struct("key", "start")).alias("first"), F.max("recurs").alias("recurs"), F.count("*").alias("n_rows")
     )
-    variants = materialize(folded.select("first.*", "anchor", "recurs", "bytes", "n_rows"))
-    end, digest = _end_and_digest()
-    repeated = variants.where("n_rows > 1").select(digest, "n_rows")
-    copied = join_salted(segments.select("key", "start", end, digest), repeated, "digest", "key")
-    return variants, copied.select("key", "start", "end")
+    return folded.select("first.*", "anchor", "recurs", "bytes", "n_rows")
 
 
-def _search_groups(variants: DataFrame, width: int) -> DataFrame:
+def _search_groups(variants: DataFrame, width: int, n_tasks: int) -> DataFrame:
     """The stretches that the suffix array of each anchor's segments shows to be repeated."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +174,7 @@ def _search_groups(variants: DataFrame, width: int) -> DataFrame:
         F.collect_list(F.struct("key", "start", "bytes")).alias("segments"), F.max("recurs").alias("recurs")
     )
     promising = groups.where((F.size("segments") > 1) | F.col("recurs")).select("segments")
-    return promising.mapInArrow(search, _keyed(variants, "start long, end long"))
+    return promising.coalesce(n_tasks).mapInArrow(search, _keyed(variants, "start long, end long"))
 
 
 def _cut_out(content: Column, stretches: Column) -> Column:
