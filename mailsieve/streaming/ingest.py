@@ -33,7 +33,8 @@ def ingest_folders(spark: SparkSession, folders: str, output: str, pace: Pace =
         """Merge by path the files that Spark's source passes over, so that they stay when their source is moved."""
         with cached(scan_skipped_files(spark, folders)) as files:
             for name, rows in zip(("mails", "quarantine"), decode_strictly(files)):
-                table = KeyedTable(spark, f"{output}/{name}", f"{rows.schema.toDDL()}, batch int", ["file_path"], "batch")
+                schema = f"{rows.schema.toDDL()}, batch int"
+                table = KeyedTable(spark, f"{output}/{name}", schema, ["file_path"], "batch")
                 table.merge(rows.withColumn("batch", F.lit(_SKIPPED_FILES_BATCH)), [_SKIPPED_FILES_BATCH])
 
     def store_from_tree(files: DataFrame, batch_no: int) -> None:
