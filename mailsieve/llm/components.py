@@ -27,7 +27,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of every node to the smallest in its neighbourhood."""
     ends = links.select(F.col("node").alias("hub"), "root").union(links.select("root", "root"))
     smallest = materialize(ends.groupBy("hub").agg(F.min("root").alias("root"), F.count("*").alias("n_rows")))
-    return join_salted(links.withColumnRenamed("root", "hub"), smallest, "hub", "node").select("node", "root").distinct()
+    relinked = join_salted(links.withColumnRenamed("root", "hub"), smallest, "hub", "node")
+    return relinked.select("node", "root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ _NEVER_TEXT = frozenset(
     "title script style noscript template iframe object svg canvas video audio "
     "nav aside footer menu dialog button select textarea label".split()
 )
-_NEVER_TEXT_ROLES = frozenset("navigation banner contentinfo complementary search menu dialog alert alertdialog".split())
+_NEVER_TEXT_ROLES = frozenset(
+    "navigation banner contentinfo complementary search menu dialog alert alertdialog".split()
+)
 # Words in class names and ids by which sites mark their furniture.
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer sidebar aside "

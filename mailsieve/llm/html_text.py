@@ -66,7 +66,7 @@ def _is_furniture(lines: list[Line], blocks: list[Element], n_characters: np.nda
     wrappers = {outer for block in blocks if block.tag == "main" for outer in _ancestors(block)}
     for block in (block for block in blocks if block.is_suspect and block not in wrappers):
         has_headline = headlines[block.stop] > headlines[block.first]
-        has_most = block.stop - block.first > 1 and 2 * (characters[block.stop] - characters[block.first]) > characters[-1]
+        has_most = _n_lines(block) > 1 and 2 * (characters[block.stop] - characters[block.first]) > characters[-1]
         is_head = block.parent.tag in ("main", "section") or any(word in block.classes for word in ("entry", "post"))
         if not (has_headline and (has_most or is_head)):
             depths[block.first] += 1

@@ -46,7 +46,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, order_by: Sequence[str] = ("do
     placements = sorted(plan_bins(counts, capacity))
     firsts = accumulate((placement.n_bins * placement.per_bin for placement in placements), initial=0)
     schema = ", ".join(f"{name} long" for name in (*Placement._fields, "first_pos"))
-    plan = small_frame(pieces.sparkSession, [(*placement, first) for placement, first in zip(placements, firsts)], schema)
+    plan_rows = [(*placement, first) for placement, first in zip(placements, firsts)]
+    plan = small_frame(pieces.sparkSession, plan_rows, schema)
 
     ranked = number_rows(stored, ["length", *[F.col("row")[name] for name in order_by], "arrival"]).rows
     placed = ranked.join(F.broadcast(plan), "length").where("pos - first_pos BETWEEN 0 AND n_bins * per_bin - 1")
@@ -57,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, order_by: Sequence[str] = ("do
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its pieces' ``token_ids`` joined up, and the ``offsets`` at which they begin."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "token_ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
+    parts = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
     token_ids = F.aggregate("parts.token_ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
     return parts.select("sequence_id", token_ids.alias("token_ids"), F.col("parts.offset").alias("offsets"))
 

@@ -77,28 +77,33 @@ def redact_pii(
     All rows and columns are kept, and texts without spans stay as they are, null ones included.
     """
     text = F.col("row")[text_col]
-    ordered = F.sort_array(F.transform("spans", lambda span: F.struct(span.start.alias("start"), span.kind.alias("kind"))))
-    parts = F.struct(F.split(text, "").alias("characters"), ordered.alias("spans"), F.sort_array("spans.end").alias("ends"))
+    openings = F.transform("spans", lambda span: F.struct(span.start.alias("start"), span.kind.alias("kind")))
+    ordered = F.sort_array(openings)
+    ends = F.sort_array("spans.end")
+    parts = F.struct(F.split(text, "").alias("characters"), ordered.alias("spans"), ends.alias("ends"))
     # A list of one makes Spark compute the parts once per text, and not once per span.
     redacted = F.when(F.col("spans").isNull(), text).otherwise(F.transform(F.array(parts), _redact)[0])
     return unwrap(_with_spans(docs, seeds, bootstrap, id_col, text_col), {text_col: redacted})
 
 
 def _redact(parts: Column) -> Column:
-    """With starts and ends each sorted, text is left between end i - 1 and start i wherever they stand in that order."""
+    """With starts and ends each sorted, text is left between end i - 1 and start i if they stand in that order."""
 
     def between(start: Column, end: Column) -> Column:
         return F.array_join(F.slice(parts.characters, start + 1, end - start), "")
 
     def up_to(span: Column, number: Column) -> Column:
         reached = F.coalesce(F.get(parts.ends, number - 1), F.lit(0))
-        return F.when(span.start >= reached, F.format_string("%s[%s]", between(reached, span.start), F.upper(span.kind)))
+        with_placeholder = F.format_string("%s[%s]", between(reached, span.start), F.upper(span.kind))
+        return F.when(span.start >= reached, with_placeholder)
 
     rest = between(F.array_max(parts.ends), F.size(parts.characters))
     return F.concat(F.array_join(F.transform(parts.spans, up_to), ""), rest)
 
 
-def _with_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, id_col: str, text_col: str) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, id_col: str, text_col: str
+) -> DataFrame:
     key = document_key(id_col, text_col)
     mentions = materialize(_find_mentions(docs.select(key, F.col(text_col).alias("text"))))
     known = _score_identifiers(mentions, seeds, bootstrap)
@@ -120,7 +125,8 @@ def _find_mentions(texts: DataFrame) -> DataFrame:
     upcoming = F.min(F.when(is_checked, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start")))
     overlaps = F.coalesce((reached > F.col("start")) | (upcoming < F.col("end")), F.lit(False))
     kept = matches.where(is_checked | is_identifier).withColumn("is_kept", is_checked | ~overlaps).where("is_kept")
-    return kept.select("key", "kind", "value", "start", "end", _patterns(F.col("before"), F.col("after")).alias("patterns"))
+    patterns = _patterns(F.col("before"), F.col("after"))
+    return kept.select("key", "kind", "value", "start", "end", patterns.alias("patterns"))
 
 
 def _find_matches(texts: DataFrame) -> DataFrame:
@@ -177,7 +183,8 @@ def _patterns(before: Column, after: Column) -> Column:
     left, right = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in (before, after))
     last, second_last = (F.try_element_at(left, F.lit(-distance)) for distance in (1, 2))
     lead = F.concat(last, F.lit(" _"))
-    return F.array_compact(F.array(lead, F.concat(second_last, F.lit(" "), lead), F.concat(lead, F.lit(" "), F.get(right, 0))))
+    both_sides = F.concat(lead, F.lit(" "), F.get(right, 0))
+    return F.array_compact(F.array(lead, F.concat(second_last, F.lit(" "), lead), both_sides))
 
 
 def _score_identifiers(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:

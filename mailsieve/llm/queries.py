@@ -46,7 +46,8 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten others with the highest quantized inner product."""
-    vectors = load_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 1024))
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("embedding", quantize(F.col("embedding"), 1024))
     return top_k_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 

@@ -45,7 +45,8 @@ def remove_repeats(
         raise InputError("min_bytes and max_group must be at least 1")
     key = document_key(id_col, text_col)
     texts = docs.select(key, F.lit(0).cast("long").alias("start"), F.col(text_col).cast("binary").alias("bytes"))
-    stretches = reduce(DataFrame.union, _find_stretches(texts.where(F.length("bytes") >= min_bytes), min_bytes, max_group))
+    long_enough = texts.where(F.length("bytes") >= min_bytes)
+    stretches = reduce(DataFrame.union, _find_stretches(long_enough, min_bytes, max_group))
     notes = stretches.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
 
     whole = F.coalesce(F.col("row")[text_col].cast("binary"), F.lit(b""))
@@ -130,7 +131,8 @@ def _cut(pieces: DataFrame, width: int, slack: int, with_bytes: bool) -> DataFra
         hasher = RollingHash()
         for batch in batches:
             contents = enumerate(batch["bytes"].to_numpy(zero_copy_only=False))
-            rows, parts = zip(*[(row, cuts) for row, text in contents for cuts in cut_at_anchors(text, width, slack, hasher)])
+            found = [(row, cuts) for row, text in contents for cuts in cut_at_anchors(text, width, slack, hasher)]
+            rows, parts = zip(*found)
             owners = np.repeat(rows, [len(part.start) for part in parts])
             yield from _segment_batches(batch, owners, Cuts(*map(np.concatenate, zip(*parts))), with_bytes)
 
@@ -138,7 +140,9 @@ def _cut(pieces: DataFrame, width: int, slack: int, with_bytes: bool) -> DataFra
     return pieces.select("key", "start", "bytes").mapInArrow(cut, _keyed(pieces, fields))
 
 
-def _segment_batches(batch: pa.RecordBatch, owners: np.ndarray, cuts: Cuts, with_bytes: bool) -> Iterator[pa.RecordBatch]:
+def _segment_batches(
+    batch: pa.RecordBatch, owners: np.ndarray, cuts: Cuts, with_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     contents = batch["bytes"].to_numpy(zero_copy_only=False) if with_bytes else None
     for first in range(0, len(owners), _CUTS_PER_BATCH):
         rows, starts, lengths, anchors, recurs = (field[first : first + _CUTS_PER_BATCH] for field in (owners, *cuts))

@@ -107,7 +107,9 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> np
     return weights
 
 
-def _descend_by_coordinates(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _descend_by_coordinates(
+    start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
     """Minimise a quadratic plus the penalties, always moving the weight that gains most."""
     weights, diagonal = start.copy(), curvature.diagonal()
     while True:
@@ -137,8 +139,8 @@ def _grow_rules(statistics: dict[str, np.ndarray], labels: np.ndarray, training:
     def grow(path: Rule, rows: np.ndarray) -> Iterator[Rule]:
         names = random.permutation(list(statistics))[: len(statistics) // 2 + 1].tolist()
         if len(path) < training.max_depth and len(rows) >= 2 * training.min_leaf:
-            splits = [(*_best_split(statistics[name][rows], residuals[rows], training.min_leaf), name) for name in names]
-            gain, threshold, name = max(splits)
+            splits = [_best_split(statistics[name][rows], residuals[rows], training.min_leaf) for name in names]
+            (gain, threshold), name = max(zip(splits, names))
             if gain > _TOLERANCE:
                 for condition in (Condition(name, False, threshold), Condition(name, True, threshold)):
                     yield (*path, condition)

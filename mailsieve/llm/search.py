@@ -41,7 +41,8 @@ def top_k_inner_products(
     asked, n_query_blocks = _deal_into_blocks(queries, id_col, vector_col, block_rows, "query_block")
     indexed, n_data_blocks = _deal_into_blocks(candidates, id_col, vector_col, block_rows, "data_block")
     both = _copy_to_blocks(asked, "data_block", n_data_blocks).withColumn("is_query", F.lit(True))
-    both = both.unionByName(_copy_to_blocks(indexed, "query_block", n_query_blocks).withColumn("is_query", F.lit(False)))
+    indexed = _copy_to_blocks(indexed, "query_block", n_query_blocks)
+    both = both.unionByName(indexed.withColumn("is_query", F.lit(False)))
 
     def search(block_pair: pa.Table) -> pa.Table:
         return _search_block_pair(block_pair, k)

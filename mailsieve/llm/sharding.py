@@ -36,7 +36,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     senders = rows.select(F.struct("*").alias("row")).coalesce(MAX_MATRIX_CELLS // n_shards)
     drawn = senders.withColumn("draw", F.xxhash64(F.lit(seed), F.lit("send"), F.monotonically_increasing_id()))
     # The checkpoint fixes the partitions and their order, so a task that is repeated deals the same rows again.
-    permuted = materialize(drawn.sortWithinPartitions("draw").select("row", F.monotonically_increasing_id().alias("ticket")))
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    permuted = materialize(drawn.sortWithinPartitions("draw").select("row", ticket))
     numbered = permuted.withColumns(
         {"sender": F.shiftright("ticket", _ROW_BITS), "place": F.col("ticket").bitwiseAND(2**_ROW_BITS - 1)}
     )
@@ -87,7 +88,8 @@ def _find_shards(rows: DataFrame, n_shards: int) -> DataFrame:
     rows = rows.withColumn("shard", F.lit(0))
     for bit in reversed(range((n_shards - 1).bit_length())):
         further = F.col("shard") + 2**bit
-        rows = rows.withColumn("shard", F.when(F.get("firsts", further) <= F.col("place"), further).otherwise(F.col("shard")))
+        has_begun = F.get("firsts", further) <= F.col("place")
+        rows = rows.withColumn("shard", F.when(has_begun, further).otherwise(F.col("shard")))
     return rows.select("row", "ticket", "shard")
 
 

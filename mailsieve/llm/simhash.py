@@ -100,7 +100,8 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, id_col: str, text_
     printed = fingerprint(F.col(text_col), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key(id_col, text_col), printed))
     nulls_last = F.struct(F.isnull("key.id").alias("is_unnamed"), "key")
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("lowest"), F.count("*").alias("n_rows")))
+    lowest = F.min(nulls_last).alias("lowest")
+    classes = materialize(rows.groupBy("fingerprint").agg(lowest, F.count("*").alias("n_rows")))
 
     roots = connected_components(link_fingerprints(classes, radius)).withColumnRenamed("node", "fingerprint")
     members = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -82,7 +82,8 @@ class Encoder:
         lists = pc.ascii_split_whitespace(texts)
         words = lists.values.dictionary_encode()
         stems, tails = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
-        parts = self._recall(pa.concat_arrays([pc.coalesce(pc.utf8_lower(stems), words.dictionary), tails.fill_null("")]))
+        stems = pc.coalesce(pc.utf8_lower(stems), words.dictionary)
+        parts = self._recall(pa.concat_arrays([stems, tails.fill_null("")]))
         word_ids = pc.binary_join_element_wise(parts[: len(stems)], parts[len(stems) :], b"")
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, word_ids.take(words.indices)), b"")
 
