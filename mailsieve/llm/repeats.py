@@ -24,7 +24,7 @@ from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
 _SLACK_DIVISOR = 5
-_CUTS_PER_BATCH = 2**15
+_CUTS_PER_BATCH = 2**13
 _SEGMENTS_PER_TASK = 2**12
 _CUT_FIELDS = "start long, length long, anchor long, recurs boolean"
 
@@ -90,7 +90,7 @@ def _find_stretches(texts: DataFrame, width: int, max_group: int) -> Iterator[Da
     places = reduce(DataFrame.union, occurrences).select("key", "start", end, digest)
     copied = join_salted(places, reduce(DataFrame.union, repeated).select(digest, "n_rows"), "digest", "key")
     yield copied.select("key", "start", "end")
-    yield _search_groups(reduce(DataFrame.union, settled), width, _n_tasks(texts, n_settled))
+    yield materialize(_search_groups(reduce(DataFrame.union, settled), width, _n_tasks(texts, n_settled)))
 
 
 def _n_tasks(rows: DataFrame, n_segments: int) -> int:

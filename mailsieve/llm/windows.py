@@ -11,7 +11,7 @@ from mailsieve.llm.suffix_arrays import suffix_arrays
 
 _WINDOWS_PER_PASS = 2**18
 _BYTES_PER_ARRAY = 2**11
-_BYTES_PER_BUILD = 2**21
+_BYTES_PER_BUILD = 2**20
 _COMPARISONS_PER_PASS = 2**12
 
 
