@@ -1,7 +1,9 @@
 """Read a folder tree as one row per file."""
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,12 +11,20 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve.operators.balance import deal_evenly
 from mailsieve.runtime import small_frame
-from mailsieve.storage import qualified
+from mailsieve.storage import materialize, qualified
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint"
+# Spark's readers pass over names that start with a dot, start with an underscore and hold no '=', or are being copied.
+_HIDDEN_NAME = r"(^|/)(\.|_[^=/]*(/|\z))|\._COPYING_(/|\z)"
+
 _SPLITS_PER_TASK = 1024
+_FILES_PER_TASK = 32_768
+_PAGE_ENTRIES = 2048
+_PAGE_BYTES = 16 * 2**20
 
 
 def relative_path(path: Column, root: str) -> Column:
@@ -50,45 +60,75 @@ def bundle_small_files(files: DataFrame) -> DataFrame:
     return files.coalesce(max(n_cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
 
-def scan_skipped_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the files two folders below ``root`` that ``scan_files`` leaves out.
-
-    Spark skips empty files and names that start with a dot or an underscore. Executors list the tree for them level
-    by level, one folder at a time.
-    """
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of every file two folders below ``root``, listed by executors level by level."""
     root = qualified(spark, root)
 
-    def subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, entries in _listings(root, batches):
-            paths = [path for path, entry in entries if entry.type == fs.FileType.Directory]
-            yield pa.record_batch({"folder": pa.array(paths, pa.string())})
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open_tree(root)
+        for folder in _paths(batches):
+            for page in _pages(file_system, f"{base}/{folder}".rstrip("/")):
+                columns = {
+                    "file_path": [f"{folder}/{entry.base_name}".lstrip("/") for entry in page],
+                    "is_folder": [entry.type == fs.FileType.Directory for entry in page],
+                    "n_bytes": pa.array([entry.size for entry in page], pa.int64()),
+                }
+                yield pa.record_batch(columns)
+
+    entries = small_frame(spark, [("",)], "file_path string").mapInArrow(list_folders, _ENTRY_SCHEMA)
+    for _ in range(2):
+        entries = deal_evenly(entries.where("is_folder")).mapInArrow(list_folders, _ENTRY_SCHEMA)
+    return entries.where(F.col("n_bytes").isNotNull()).drop("is_folder")
 
-    def skipped_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_system, entries in _listings(root, batches):
-            for path, entry in entries:
-                if entry.is_file and (entry.size == 0 or _is_hidden(path)):
-                    with file_system.open_input_file(entry.path) as content:
-                        yield pa.record_batch({"file_path": [path], "file_bytes": [content.read()]})
 
-    folders = small_frame(spark, [("",)], "folder string")
-    for _ in range(2):
-        folders = folders.mapInArrow(subfolders, "folder string").repartition(spark.sparkContext.defaultParallelism)
-    return folders.mapInArrow(skipped_files, "file_path string, file_bytes binary")
+def read_listed_files(listed: DataFrame, root: str) -> DataFrame:
+    """``file_path`` and ``file_bytes`` of listed files. Tasks get equal shares, however large a single folder is."""
+    paths = materialize(listed.select("file_path"))
+    n_cores = paths.sparkSession.sparkContext.defaultParallelism
+    return _read(paths.repartition(max(n_cores, paths.count() // _FILES_PER_TASK)), root)
 
 
-def _is_hidden(path: str) -> bool:
-    """Whether Spark's file listing passes over a name along this path."""
-    return any(
-        name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
-        for name in path.split("/")
-    )
+def scan_skipped_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and ``file_bytes`` of the files two folders below ``root`` that ``scan_files`` leaves out."""
+    is_skipped = (F.col("n_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_NAME)
+    return _read(deal_evenly(list_files(spark, root).where(is_skipped)), root)
+
+
+def _read(paths: DataFrame, root: str) -> DataFrame:
+    root = qualified(paths.sparkSession, root)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, base), files, n_bytes = _open_tree(root), [], 0
+        for path in _paths(batches):
+            with file_system.open_input_file(f"{base}/{path}") as content:
+                files.append({"file_path": path, "file_bytes": content.read()})
+                n_bytes += content.tell()
+            if n_bytes >= _PAGE_BYTES or len(files) >= _PAGE_ENTRIES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, n_bytes = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
 
+    return paths.mapInArrow(read_files, "file_path string, file_bytes binary")
 
-def _listings(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[fs.FileSystem, list]]:
-    """For each ``folder`` below ``root``: its entries, each with its own path below ``root``."""
+
+def _open_tree(root: str) -> tuple[fs.FileSystem, str]:
     # Hadoop and Arrow know the same object store under different schemes.
-    file_system, base = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
+
+
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            entries = file_system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
-            yield file_system, [(f"{folder}/{entry.base_name}".lstrip("/"), entry) for entry in entries]
+        yield from batch["file_path"].to_pylist()
+
+
+def _pages(file_system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
+    """A folder's entries. A mounted folder is streamed; of an object store, Arrow fetches all the names at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            while paths := [entry.path for entry in islice(entries, _PAGE_ENTRIES)]:
+                yield file_system.get_file_info(paths)
+    else:
+        entries = iter(file_system.get_file_info(fs.FileSelector(folder)))
+        while page := list(islice(entries, _PAGE_ENTRIES)):
+            yield page
