@@ -14,9 +14,10 @@ import numpy as np
 from mailsieve.errors import ModelError
 
 _MEMORY = 10
-# The columns of a weight's row. ``PENALTY`` is 1 for a term and 0 for the intercept.
-PENALTY, WEIGHT, DIRECTION, _GRADIENT, _SCALE, LOSS_GRADIENT, CURVATURE = range(7)
-_STEPS = slice(CURVATURE + 1, CURVATURE + 1 + _MEMORY)
+# The columns of a weight's row. ``PENALTY`` is 1 for a term and 0 for the intercept, whose row holds all the loss.
+PENALTY, WEIGHT, _DIRECTION, _GRADIENT, _SCALE, _LOSS, _LOSS_GRADIENT, _CURVATURE = range(8)
+MEASURED = slice(_LOSS, _CURVATURE + 1)
+_STEPS = slice(MEASURED.stop, MEASURED.stop + _MEMORY)
 _GRADIENT_CHANGES = slice(_STEPS.stop, _STEPS.stop + _MEMORY)
 WIDTH = _GRADIENT_CHANGES.stop
 
@@ -36,25 +37,26 @@ class Search(Protocol):
     def total(self, amounts: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up a vector that is a sum over rows."""
 
-    def try_step(self, length: float) -> float:
-        """The summed loss at this length along the direction; notes its gradient and curvature in the rows."""
+    def measure(self, length: float) -> None:
+        """Note in the rows the loss, its gradient and its curvature at this length along the direction."""
 
 
 def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
     """Move the weights until recent iterations lower the objective by less than the share ``tolerance`` each."""
     objectives, slope, length = [np.inf], 0.0, 0.0
     for iteration in range(max_iterations + 1):
-        accepted = _backtrack(search, objectives[-1], slope, length)
+        slot = iteration % _MEMORY
+        accepted = _backtrack(search, objectives[-1], slope, length, slot)
         if accepted is None:
             return
-        length, reached = accepted
-        search.change(partial(_take_step, length=length, slot=iteration % _MEMORY))
+        length, reached, products = accepted
+        search.change(partial(_take_step, length=length, slot=slot))
         objectives.append(reached)
         _log.info("iteration %d: objective %.6g", iteration, reached)
         if iteration >= _PATIENCE and objectives[-1 - _PATIENCE] - reached < _PATIENCE * tolerance * reached:
             return
         recent_first = [(iteration - age) % _MEMORY for age in range(_MEMORY)]
-        scaled, plain, slope = _mix_direction(search.total(_inner_products), recent_first)
+        scaled, plain, slope = _mix_direction(products, recent_first)
         search.change(partial(_aim, scaled=scaled, plain=plain))
         # No step can gain more than the whole objective.
         length = float(reached / max(-slope, reached))
@@ -63,34 +65,42 @@ def minimize(search: Search, tolerance: float, max_iterations: int) -> None:
 
 def moved(rows: np.ndarray, length: float) -> np.ndarray:
     """The weights at this length along the direction."""
-    return rows[:, WEIGHT] + length * rows[:, DIRECTION]
+    return rows[:, WEIGHT] + length * rows[:, _DIRECTION]
 
 
-def _backtrack(search: Search, objective: float, slope: float, length: float) -> tuple[float, float] | None:
-    """Shorten a step until it gains enough: its length and the objective there, or ``None`` if no gain is left."""
+def _backtrack(
+    search: Search, objective: float, slope: float, length: float, slot: int
+) -> tuple[float, float, np.ndarray] | None:
+    """Shorten a step until it gains enough: its length and its ``_outcome``, or ``None`` if no gain is left."""
     while True:
-        reached = search.try_step(length) + search.total(partial(_penalty, length=length))[0]
+        search.measure(length)
+        outcome = search.total(partial(_outcome, length=length, slot=slot))
+        reached, products = outcome[0], outcome[1:]
         excess, promised = reached - objective, -length * slope
         if excess <= -_SUFFICIENT_GAIN * promised:
-            return length, reached
+            return length, reached, products
         if promised < 1e-12 * objective:
             return None
         # Aim for the lowest point of the parabola through what is known.
         length *= float(np.clip(promised / (2 * (excess + promised)), 0.1, 0.5))
 
 
-def _penalty(rows: np.ndarray, length: float) -> np.ndarray:
-    return np.array([(rows[:, PENALTY] * moved(rows, length) ** 2).sum() / 2])
+def _outcome(rows: np.ndarray, length: float, slot: int) -> np.ndarray:
+    """The objective and then the inner products, as they would be after a step that has been measured."""
+    after = rows.copy(order="F")
+    _take_step(after, length, slot)
+    objective = (after[:, _LOSS] + after[:, PENALTY] * after[:, WEIGHT] ** 2 / 2).sum()
+    return np.append(objective, _inner_products(after))
 
 
 def _take_step(rows: np.ndarray, length: float, slot: int) -> None:
     rows[:, WEIGHT] = moved(rows, length)
-    gradient = rows[:, LOSS_GRADIENT] + rows[:, PENALTY] * rows[:, WEIGHT]
-    rows[:, _STEPS.start + slot] = length * rows[:, DIRECTION]
+    gradient = rows[:, _LOSS_GRADIENT] + rows[:, PENALTY] * rows[:, WEIGHT]
+    rows[:, _STEPS.start + slot] = length * rows[:, _DIRECTION]
     rows[:, _GRADIENT_CHANGES.start + slot] = gradient - rows[:, _GRADIENT]
     rows[:, _GRADIENT] = gradient
     # Terms occur together, so the full inverse of a term's own curvature would overshoot.
-    rows[:, _SCALE] = (1 + rows[:, CURVATURE]) ** -0.75
+    rows[:, _SCALE] = (1 + rows[:, _CURVATURE]) ** -0.75
 
 
 def _gradients(rows: np.ndarray) -> np.ndarray:
@@ -120,4 +130,4 @@ def _mix_direction(products: np.ndarray, recent_first: list[int]) -> tuple[np.nd
 
 def _aim(rows: np.ndarray, scaled: np.ndarray, plain: np.ndarray) -> None:
     from_gradients, from_steps = np.einsum("i,it", scaled, _gradients(rows)), np.einsum("i,it", plain, rows.T[_STEPS])
-    rows[:, DIRECTION] = rows[:, _SCALE] * from_gradients + from_steps
+    rows[:, _DIRECTION] = rows[:, _SCALE] * from_gradients + from_steps

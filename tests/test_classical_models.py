@@ -108,6 +108,12 @@ def test_a_linear_fit_takes_the_same_steps_beyond_the_broadcast_limit(spark, vec
         assert_same_rows(linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0), expected)
 
 
+def test_a_whole_fit_beyond_the_broadcast_limit_reaches_the_optimum(spark, odd_dir, nothing_fits):
+    terms, counts, signs = train_matrix(odd_dir)
+    reached = logistic_objective(counts, signs, *weights_of(classifiers.fit_logistic(spark, odd_dir), terms))
+    assert reached <= 1.005 * least_logistic_objective(counts, signs)
+
+
 def test_a_linear_fit_that_runs_out_of_iterations_is_refused(spark, vectors):
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
     with pytest.raises(ModelError, match="not converged after 1 iterations"):
