@@ -3,6 +3,7 @@
 import json
 import logging
 import os
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -17,6 +18,8 @@ LOCAL_FOLDER_VARIABLE = "MAILSIEVE_LOCAL_CHECKPOINT_DIR"
 # The library names its data files, so that it can tell its own outputs from other tables.
 _OWN_FILE_PREFIX = "part-mailsieve"
 _BOOKKEEPING_PREFIXES = ("_", "._", f".{_OWN_FILE_PREFIX}", ".spark-staging")
+# How Spark prints a number of over a thousand digits.
+_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
 
 _log = logging.getLogger(__name__)
 
@@ -35,9 +38,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so later steps reuse them and lost executors lose nothing."""
+    """Compute ``rows`` once into the shared folder, so later steps reuse them and lost executors lose nothing.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits therefore
+    double until planning stalls. Long before that the rows are written as a table, whose size Spark measures anew.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if _RUNAWAY_ESTIMATE.search(kept._jdf.queryExecution().analyzed().stats().simpleString()):
+        return write_table(kept, output_folder(rows.sparkSession, None))
+    return kept
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
