@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
@@ -36,6 +37,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str = "
     return Numbered(placed.withColumn(name, position).drop("_slot"), sum(sizes.values()))
 
 
+def place_records(records: DataFrame) -> DataFrame:
+    """Add ``place``, which rises along ``file_path`` and ``record_no`` and may have gaps. Only the paths are sorted."""
+    spans = records.groupBy("file_path").agg((F.max("record_no").cast("long") + 1).alias("span"))
+    starts = running_sums(spans, [], ["file_path"], ["span"]).selectExpr("file_path", "span_so_far - span AS place")
+    placed = Lookup(materialize(starts), "file_path").join(records)
+    return placed.withColumn("place", F.col("place") + F.col("record_no"))
+
+
 def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Add ``_range``, which never falls along ``order_by``. Each evaluation cuts anew, so read the result only once."""
     return rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())

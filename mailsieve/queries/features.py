@@ -98,8 +98,11 @@ ENCODE_TOKENS_SQL = f"""
 
 def encode_pad_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail as the federated GRU reads it: its first 30 ``encode_tokens`` ids, padded on the left."""
-    padded = pad_keep_first("token_ids", SEQUENCE_LENGTH).alias("token_ids")
-    return encode_tokens(spark, data_dir).select("mail_id", F.size("token_ids").alias("n_words"), padded)
+    mails, words = mail_texts(spark, data_dir), text.normalized_words("email")
+    encoder = Encoder(vocabulary.distinct_vocabulary(mails, words).rows)
+    cut = mails.select("mail_id", F.size(words).alias("n_words"), F.slice(words, 1, SEQUENCE_LENGTH).alias("words"))
+    encoded = encoder.token_ids(cut, ["mail_id", "n_words"], F.col("words"))
+    return encoded.withColumn("token_ids", pad_keep_first("token_ids", SEQUENCE_LENGTH))
 
 
 ENCODE_PAD_FIRST_SQL = f"""
