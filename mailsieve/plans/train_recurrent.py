@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
 from mailsieve.models.recurrent import cells as cell_kinds
+from mailsieve.models.recurrent.lanes import Lanes
 from mailsieve.models.recurrent.word_models import N_EPOCHS, EncodedCorpus, WordModel
 from mailsieve.operators.balance import distinct_rows
 from mailsieve.operators.evaluation import quality_report, tally_scores
+from mailsieve.operators.ordering import place_records
 from mailsieve.operators.splits import TEST, TRAIN, VALIDATION
 from mailsieve.runtime import background_steps, side_by_side, small_frame
 from mailsieve.sources.delimited import CSV_WITH_HEADER, read_delimited
@@ -32,31 +34,35 @@ def run(
     cells: Sequence[str] = tuple(CELLS),
     n_epochs: int = N_EPOCHS,
     drop_last: int = 2,
+    n_lanes: int = Lanes.n_lanes,
+    batches_per_turn: int = Lanes.batches_per_turn,
 ) -> DataFrame:
     """Train one network per name in ``cells``, and write and return ``report`` with a row for each.
 
     The mail is read and encoded once, into ``vocabulary`` and ``quarantine``. Each network gets a folder with its
     per-epoch ``networks`` and ``report``, its ``model`` and its ``verdicts`` on the inbox. Run again on the same
-    output folder, the job resumes each network after its last finished epoch.
+    output folder, the job resumes each network after its last finished epoch. ``n_lanes`` copies of a network learn
+    side by side and are pooled after every ``batches_per_turn`` steps.
     """
     if not cells or not CELLS.keys() >= set(cells):
         raise InputError(f"cells must be among {', '.join(CELLS)}, not {list(cells)}")
+    lanes = Lanes(n_lanes, batches_per_turn)
     records, rejected = read_delimited(spark, exports, CSV_WITH_HEADER)
     with background_steps(spark, 2) as start:
         start(write_table, rejected, f"{output}/quarantine")
-        corpus = EncodedCorpus.prepare(records, ["file_path", "record_no"], drop_last)
+        corpus = EncodedCorpus.prepare(place_records(materialize(records)), "place", drop_last)
         start(write_table, corpus.index.table, f"{output}/vocabulary")
         messages = distinct_rows(read_table(spark, inbox, "inbox_mails").select("message_id", "email"), "message_id")
         new_mail = materialize(corpus.index.encode(messages, ["message_id"]))
-        trainings = [partial(_train, corpus, new_mail, name, output, n_epochs) for name in dict.fromkeys(cells)]
+        trainings = [partial(_train, corpus, new_mail, name, output, n_epochs, lanes) for name in dict.fromkeys(cells)]
         rows = side_by_side(spark, *trainings)
     return write_table(small_frame(spark, rows, REPORT_SCHEMA).coalesce(1), f"{output}/report")
 
 
-def _train(corpus: EncodedCorpus, new_mail: DataFrame, name: str, output: str, n_epochs: int) -> tuple:
+def _train(corpus: EncodedCorpus, new_mail: DataFrame, name: str, output: str, n_epochs: int, lanes: Lanes) -> tuple:
     """Train, test and apply one network, and return its report row."""
     folder = f"{output}/{CELLS[name]}"
-    model = WordModel.fit(corpus, CELLS[name], folder, n_epochs)
+    model = WordModel.fit(corpus, CELLS[name], folder, n_epochs, lanes)
     last_epoch = WordModel.history(new_mail.sparkSession, folder).where(F.col("epoch_no") == n_epochs).first()
     tally = tally_scores(model.judge_test(corpus), [])
     test = quality_report(tally, [], inclusive=False).select("clipped_loss", "accuracy", "auc").first()
