@@ -6,12 +6,10 @@ ciphertexts are stored as unsigned big-endian integers, and a residue above n /
 
 import math
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import islice
 
-from mailsieve.functions.modular import Residue, modulo
-
 # A sum of any length holds this many addends at a time, and remembers as many ciphertexts that it has read.
 _ADDENDS_AT_ONCE = 2**14
 
@@ -22,18 +20,17 @@ class PublicKey:
     def __init__(self, modulus: bytes):
         self.n = int.from_bytes(modulus)
         self.n_squared = self.n**2
-        self._ring = ring = modulo(self.n_squared)
-        self._read = lru_cache(_ADDENDS_AT_ONCE)(lambda ciphertext: ring.residue(int.from_bytes(ciphertext)))
+        self._read = lru_cache(_ADDENDS_AT_ONCE)(int.from_bytes)
 
     def encrypt(self, number: int) -> bytes:
         """A ciphertext of a signed integer, with fresh secret randomness."""
         if 2 * abs(number) >= self.n:
             raise OverflowError("a number is too large for the key that should encrypt it")
-        return self._write(self._ring.product(self._ring.residue(1 + number * self.n), [self._uniform_noise()]))
+        return self._write((1 + number * self.n) * self._uniform_noise())
 
     def refresh(self, ciphertext: bytes) -> bytes:
         """Another ciphertext of the same number, with fresh secret randomness."""
-        return self._write(self._ring.product(self._read(ciphertext), [self._uniform_noise()]))
+        return self._write(int.from_bytes(ciphertext) * self._uniform_noise())
 
     def is_sound(self, ciphertext: bytes | None) -> bool:
         """Whether the bytes can be a ciphertext: below n² and sharing no factor with n."""
@@ -42,24 +39,22 @@ class PublicKey:
 
     def weighted_sum(self, addends: Iterable[tuple[bytes, int]]) -> bytes:
         """A ciphertext of the sum of sound ciphertexts' numbers, each times a plain factor. Nothing random is added."""
-        ring, read, addends = self._ring, self._read, iter(addends)
-        total = ring.residue(1)
+        total, read, addends = 1, self._read, iter(addends)
         while held := list(islice(addends, _ADDENDS_AT_ONCE)):
             added = [(read(ciphertext), factor) for ciphertext, factor in held if factor > 0]
             if subtracted := [(read(ciphertext), -factor) for ciphertext, factor in held if factor < 0]:
-                inverse = pow(ring.number(ring.product_of_powers(subtracted)), -1, self.n_squared)
-                added.append((ring.residue(inverse), 1))
-            total = ring.product_of_powers([*added, (total, 1)])
+                added.append((pow(product_of_powers(subtracted, self.n_squared), -1, self.n_squared), 1))
+            total = product_of_powers([*added, (total, 1)], self.n_squared)
         return self._write(total)
 
-    def _uniform_noise(self) -> Residue:
+    def _uniform_noise(self) -> int:
         """A ciphertext of zero drawn evenly from all of them."""
         while math.gcd(root := secrets.randbelow(self.n), self.n) != 1:
             pass
-        return self._ring.residue(self._ring.power(root, self.n))
+        return pow(root, self.n, self.n_squared)
 
-    def _write(self, residue: Residue) -> bytes:
-        return self._ring.number(residue).to_bytes((self.n_squared.bit_length() + 7) // 8)
+    def _write(self, number: int) -> bytes:
+        return (number % self.n_squared).to_bytes((self.n_squared.bit_length() + 7) // 8)
 
 
 class PrivateKey(PublicKey):
@@ -69,7 +64,6 @@ class PrivateKey(PublicKey):
         self._p, self._q = int.from_bytes(prime_p), int.from_bytes(prime_q)
         super().__init__((self._p * self._q).to_bytes(len(prime_p) + len(prime_q)))
         self._inverse_of_other = {self._p: pow(self._q, -1, self._p), self._q: pow(self._p, -1, self._q)}
-        self._modulo_square = {prime: modulo(prime**2) for prime in (self._p, self._q)}
 
     def decrypt(self, ciphertext: bytes) -> int:
         """The signed integer in a sound ciphertext."""
@@ -77,7 +71,7 @@ class PrivateKey(PublicKey):
         return _signed(modulo_q + self._q * (modulo_p - modulo_q) * self._inverse_of_other[self._p], self.n)
 
     def _remainder(self, ciphertext: bytes, prime: int) -> int:
-        lifted = self._modulo_square[prime].power(int.from_bytes(ciphertext), prime - 1)
+        lifted = pow(int.from_bytes(ciphertext), prime - 1, prime**2)
         return -(lifted // prime) * self._inverse_of_other[prime] % prime
 
 
@@ -91,6 +85,16 @@ def new_key_pair(n_bits: int) -> tuple[bytes, bytes, bytes]:
     return (p * q).to_bytes(n_bits // 8), p.to_bytes(n_bits // 16), q.to_bytes(n_bits // 16)
 
 
+def product_of_powers(powers: Sequence[tuple[int, int]], modulus: int) -> int:
+    """The product of numbers, each to a small positive power, modulo ``modulus``. They share their squarings."""
+    halved = [(base, exponent >> 1) for base, exponent in powers if exponent > 1]
+    product = product_of_powers(halved, modulus) ** 2 if halved else 1
+    for base, exponent in powers:
+        if exponent & 1:
+            product = product % modulus * base
+    return product % modulus
+
+
 def _signed(number: int, modulus: int) -> int:
     residue = number % modulus
     return residue - modulus if 2 * residue > modulus else residue
@@ -100,6 +104,6 @@ def _random_prime(n_bits: int) -> int:
     """Candidates are 3 modulo 4, for which the Miller-Rabin test is a single power."""
     while True:
         candidate = secrets.randbits(n_bits) | 3 << (n_bits - 2) | 3
-        power, witnesses = modulo(candidate).power, (2 + secrets.randbelow(candidate - 3) for _ in range(40))
-        if all(power(witness, candidate // 2) in (1, candidate - 1) for witness in witnesses):
+        witnesses = (2 + secrets.randbelow(candidate - 3) for _ in range(40))
+        if all(pow(witness, candidate // 2, candidate) in (1, candidate - 1) for witness in witnesses):
             return candidate

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mailsieve.errors import ModelError
-from mailsieve.functions import modular, paillier
+from mailsieve.functions import paillier
 from mailsieve.models.sealed import SealedModel, open_scores
 from mailsieve.operators import encryption
 from mailsieve.queries import encrypted
@@ -31,19 +31,10 @@ def test_sums_under_encryption_equal_plain_sums(addends):
     assert paillier.PrivateKey(*PRIMES).decrypt(total) == sum(number * factor for number, factor in addends)
 
 
-@settings(deadline=None, database=None)
-@given(st.integers(0, 2**600), st.integers(1, 2**300), st.integers(1, 2**500))
-def test_the_fast_power_equals_the_built_in_one(base, exponent, modulus):
-    assert modular.modulo(modulus).power(base, exponent) == pow(base, exponent, modulus)
-
-
-@pytest.mark.parametrize("arithmetic", [modular.modulo, modular.Modulus], ids=["fastest", "python"])
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(2**600), 2**600), st.integers(1, 2**31)), max_size=6), st.integers(1, 2**520))
-def test_a_product_of_powers_equals_the_built_in_one(arithmetic, powers, modulus):
-    ring = arithmetic(modulus)
-    found = ring.product_of_powers([(ring.residue(base), exponent) for base, exponent in powers])
-    assert ring.number(found) == math.prod(pow(*power, modulus) for power in powers) % modulus
+def test_a_product_of_powers_equals_the_built_in_one(powers, modulus):
+    assert paillier.product_of_powers(powers, modulus) == math.prod(pow(*power, modulus) for power in powers) % modulus
 
 
 def test_a_long_sum_is_added_up_in_pieces(monkeypatch):
