@@ -27,6 +27,8 @@ class KeyedRows(NamedTuple):
 
     def summed(self) -> "KeyedRows":
         """One row per distinct key, in ascending order."""
+        if (self.keys[1:] > self.keys[:-1]).all():
+            return self
         order = stable_order(self.keys)
         starts = run_starts(self.keys[order])
         return KeyedRows(self.keys[order[starts]], np.add.reduceat(self.rows.take(order, axis=0), starts, axis=0))
@@ -48,9 +50,9 @@ def add_up(pieces: Iterable[KeyedRows]) -> KeyedRows | None:
         held.append(piece)
         n_rows += len(piece.keys)
         if n_rows > 2 * n_summed + 2**22 // piece.rows.shape[1]:
-            held = [_joined(held).summed()]
+            held = [_merged(held)]
             n_rows = n_summed = len(held[0].keys)
-    return _joined(held).summed() if held else None
+    return _merged(held) if held else None
 
 
 def unpack_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[KeyedRows]:
@@ -89,8 +91,17 @@ def total_as_table(parts: DataFrame, n_slices: int, schema: str) -> DataFrame:
     return parts.repartition(n_slices, "slice_no").mapInArrow(add_slices, schema)
 
 
-def _joined(pieces: list[KeyedRows]) -> KeyedRows:
-    return KeyedRows(*(np.concatenate(arrays) for arrays in zip(*pieces)))
+def _merged(pieces: list[KeyedRows]) -> KeyedRows:
+    """The sum by key. Only the keys are sorted together; each piece's rows are then added where they belong."""
+    pieces = [piece.summed() for piece in pieces]
+    if len(pieces) == 1:
+        return pieces[0]
+    keys = np.sort(np.concatenate([piece.keys for piece in pieces]))
+    keys = keys[run_starts(keys)]
+    rows = np.zeros((len(keys), pieces[0].rows.shape[1]), np.result_type(*{piece.rows.dtype for piece in pieces}))
+    for piece in pieces:
+        rows[np.searchsorted(keys, piece.keys)] += piece.rows
+    return KeyedRows(keys, rows)
 
 
 def _pack(array: np.ndarray) -> bytes:

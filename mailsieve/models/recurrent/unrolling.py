@@ -129,7 +129,9 @@ def backpropagate(
     d_state = list(np.zeros((cell.n_states, len(d_last) + 1, shape.hidden), vectors.dtype))
     d_state[0][_tracks(np.diff(sequences.offsets))] = d_last
     end = len(rows)
-    for entry in reversed(trail):
+    for step_no, entry in enumerate(reversed(trail)):
+        if step_no % _STEPS_BETWEEN_CHECKS == 0:
+            _clear_underflow(d_state)
         n_active = len(entry[0])
         if n_active < len(d_state[0]):
             # The tracks that opened after this step hand their gradient back to the padding's track.
@@ -153,6 +155,12 @@ def _tracks(lengths: np.ndarray) -> np.ndarray:
     return 1 + np.argsort(np.argsort(-lengths, kind="stable"))
 
 
+def _clear_underflow(gradients: Arrays) -> None:
+    """Zero the gradients whose squares underflow. They move no weight, and would fade into slow subnormals."""
+    for part in gradients:
+        part[np.abs(part) < np.sqrt(np.finfo(part.dtype).tiny)] = 0
+
+
 def _has_settled(before: Arrays, after: Arrays) -> bool:
     """Whether a step of padding changed the state by no more than rounding, so that further ones will not either."""
     return all(

@@ -1,0 +1,22 @@
+"""Sums by key of what training tasks produce, against a plain dictionary."""
+
+from collections import defaultdict
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from mailsieve.models.partial_sums import KeyedRows, add_up
+
+ENTRIES = st.lists(st.tuples(st.integers(-5, 5), st.integers(-99, 99), st.integers(-99, 99)), max_size=8)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(ENTRIES, min_size=1, max_size=5))
+def test_pieces_add_up_whether_empty_unsorted_or_with_repeated_keys(pieces):
+    matrices, expected = [np.array(piece, np.int64).reshape(-1, 3) for piece in pieces], defaultdict(int)
+    for entry in np.concatenate(matrices):
+        expected[entry[0]] = expected[entry[0]] + entry[1:]
+    total = add_up(KeyedRows(matrix[:, 0], matrix[:, 1:]) for matrix in matrices)
+    assert total.keys.tolist() == sorted(expected)
+    assert total.rows.tolist() == [expected[key].tolist() for key in sorted(expected)]
