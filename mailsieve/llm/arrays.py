@@ -1,8 +1,10 @@
-"""Small NumPy aids that several operators use inside their tasks."""
+"""Small NumPy and Arrow aids that several operators use inside their tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
@@ -24,6 +26,18 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each with fewer than ``n_bytes`` before its last text.
+
+    Spark sizes batches by rows, so working portion by portion keeps a task's memory independent of text lengths.
+    What a portion leaves free in Arrow's pool goes back to the system, since idle workers would otherwise keep it.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    for first, n_texts in zip(*runs((sizes.cumsum() - sizes) // n_bytes)):
+        yield slice(first, first + n_texts)
+        pa.default_memory_pool().release_unused()
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

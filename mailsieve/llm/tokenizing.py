@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mailsieve.llm.arrays import ranges
+from mailsieve.llm.arrays import portions, ranges
 from mailsieve.operators.lookup import find_rows
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_BYTES = 96 * 2**20
+_BYTES_AT_ONCE = 8 * 2**20
 _TEXTS_PER_CALL = 256
 # A word of Latin letters with closing punctuation. Its case and punctuation need no entry of their own.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
@@ -41,8 +42,9 @@ def tokenize_into_pieces(
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         for batch in batches:
-            encoded = pc.binary_join_element_wise(state["encoder"].encode(batch["text"]), ending, b"")
-            yield _cut_into_pieces(batch["id"], encoded, capacity)
+            for some in portions(batch["text"], _BYTES_AT_ONCE):
+                encoded = pc.binary_join_element_wise(state["encoder"].encode(batch["text"][some]), ending, b"")
+                yield _cut_into_pieces(batch["id"][some], encoded, capacity)
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
@@ -89,13 +91,13 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         rows = find_rows(words, self._words)
-        new = words.filter(rows < 0).dictionary_encode()
-        rows[rows < 0] = len(self._words) + new.indices.to_numpy()
-        known = pa.concat_arrays([self._words, new.dictionary])
-        known_ids = pa.concat_arrays([self._word_ids, self._encode_whole(new.dictionary)])
-        if known.nbytes + known_ids.nbytes <= _MAX_REMEMBERED_BYTES:
-            self._words, self._word_ids = known, known_ids
-        return known_ids.take(rows)
+        new = pc.if_else(rows < 0, words, None).dictionary_encode()
+        new_ids = self._encode_whole(new.dictionary)
+        ids = pc.coalesce(self._word_ids.take(pa.array(rows, mask=rows < 0)), new_ids.take(new.indices))
+        if sum(part.nbytes for part in (self._words, self._word_ids, new.dictionary, new_ids)) <= _MAX_REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new.dictionary])
+            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        return ids
 
 
 def _cut_into_pieces(ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
