@@ -80,7 +80,7 @@ def test_logistic_weights_reach_the_optimum(spark, data_dir):
     assert reached <= 1.005 * least_logistic_objective(counts, signs)
 
 
-def test_support_vector_weights_reach_the_optimum(spark, data_dir):
+def assert_hinge_fit_is_near_the_optimum(spark, data_dir):
     terms, counts, signs = train_matrix(data_dir)
     raw = counts * (np.log((1 + len(signs)) / (1 + (counts > 0).sum(axis=0))) + 1)
     tfidf = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
@@ -89,6 +89,14 @@ def test_support_vector_weights_reach_the_optimum(spark, data_dir):
     assert reached <= 1.02 * hinge_lower_bound(tfidf, signs)
 
 
+def test_support_vector_weights_reach_the_optimum(spark, data_dir):
+    assert_hinge_fit_is_near_the_optimum(spark, data_dir)
+
+
+def test_a_hinge_fit_beyond_the_broadcast_limit_reaches_the_optimum(spark, odd_dir, nothing_fits):
+    assert_hinge_fit_is_near_the_optimum(spark, odd_dir)
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Sparse rows over nine terms, some empty and some equal but of different classes."""
