@@ -1,10 +1,11 @@
 """Extract the main text of web pages by text-to-tag ratios, after Weninger, Hsu and Han, "CETR" (2010).
 
 Every line of a page gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian and cut into a
-low and a high cluster. The lines of the high cluster mark the content region, which is then taken whole, so that
+low and a high cluster. The lines of the high cluster mark the content regions, which are then taken whole, so that
 headings and short paragraphs stay in the article.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from mailsieve.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Line, parse_lines
 
-# The share of the dense text by which the part of the page under the headline prevails over a longer part.
+# The share of the dense text by which the part of the page under the headline prevails over a longer thread.
 _HEADLINE_SHARE = 0.2
+# About one sentence. So little dense text, apart from the element that holds headline and body, is a notice.
+_MAX_NOTICE_CHARACTERS = 120
 _MAX_LINK_SHARE = 0.7
 
 
@@ -48,7 +51,9 @@ def _main_text(html: str, kernel: np.ndarray) -> str:
     # On a log scale the clusters part markup from prose, and not one very long paragraph from the others.
     ratios = np.log1p(weights / np.maximum([line.n_tags for line in lines], 1))
     smoothed = np.convolve(ratios, kernel)[len(kernel) // 2 :][: len(lines)]
-    is_dense = smoothed >= min(_two_means_threshold(smoothed), smoothed[weights > 0].max())
+    threshold = min(_two_means_threshold(smoothed), smoothed[weights > 0].max())
+    # Smoothing must not hide a full paragraph that stands alone between furniture.
+    is_dense = (smoothed >= threshold) | (ratios >= threshold) & (weights > _MAX_NOTICE_CHARACTERS)
     is_content = is_text & _content_region(lines, blocks, weights * is_dense, is_text)
     return "\n".join(lines[number].text for number in np.flatnonzero(is_content))
 
@@ -83,27 +88,28 @@ def _two_means_threshold(values: np.ndarray) -> float:
 
 
 def _content_region(lines: list[Line], blocks: list[Element], dense: np.ndarray, is_text: np.ndarray) -> np.ndarray:
-    """Widen the dense lines, given by their numbers of characters, to the element that they belong to."""
+    """Widen the dense lines, given by their numbers of characters, to the elements that they belong to."""
     sums = np.append(0, dense.cumsum())
 
     def enclosing(line_no: int, share: float) -> Element:
         """The innermost container around a line with over this share of the dense text, or an article with any."""
         for outer in _ancestors(lines[line_no].block):
-            held = sums[outer.stop] - sums[outer.first]
-            if outer.tag in CONTAINERS and held > (0 if outer.tag == "article" else share * sums[-1]):
+            if outer.tag in CONTAINERS and _held(sums, outer) > (0 if outer.tag == "article" else share * sums[-1]):
                 return outer
         return blocks[0]
 
-    core = enclosing(int(np.searchsorted(sums, sums[-1] / 2)) - 1, 0.5)
+    middle, is_thread = int(np.searchsorted(sums, sums[-1] / 2)) - 1, _is_thread(lines, blocks)
+    core = enclosing(middle, 0.5)
     headlines = [number for number in np.flatnonzero(is_text) if lines[number].block.tag == "h1"]
-    headed = min((enclosing(number, _HEADLINE_SHARE) for number in headlines), key=_n_lines, default=core)
-    if headed not in _ancestors(core):
+    headline = min(headlines, key=lambda number: (number > middle, abs(number - middle)), default=middle)
+    headed = enclosing(headline, _HEADLINE_SHARE) if headlines else core
+    if headed not in _ancestors(core) and (_article_around(headed) or is_thread[middle]):
         core = headed
-    core = next((outer for outer in _ancestors(core) if outer.tag == "article"), core)
+    core = _article_around(core) or core
 
-    is_inside = np.zeros(len(lines), bool)
+    is_inside = _further_parts(lines, blocks, dense * ~is_thread, core, headline) & ~is_thread
     for block in blocks:
-        if block is core or _continues(block, core) and sums[block.stop] > sums[block.first]:
+        if block is core or _continues(block, core) and _held(sums, block):
             is_inside[block.first : block.stop] = True
     if core.tag in ("html", "body"):
         first, last = np.flatnonzero(dense)[[0, -1]]
@@ -113,12 +119,57 @@ def _content_region(lines: list[Line], blocks: list[Element], dense: np.ndarray,
     return is_inside
 
 
+def _further_parts(
+    lines: list[Line], blocks: list[Element], dense: np.ndarray, core: Element, headline: int
+) -> np.ndarray:
+    """The running text around the core, as far out as the headline and the other dense text reach.
+
+    A page that marks where its content ends, by ``<article>`` or ``<main>``, is taken at its word.
+    """
+    sums, around = np.append(0, dense.cumsum()), list(_ancestors(core))
+    if core.tag == "article":
+        first, stop = min(headline, core.first), core.stop
+    else:
+        shared = [outer for outer in around if outer.first <= headline < outer.stop]
+        limit = next((outer for outer in shared if outer.tag == "main"), blocks[0])
+        region = next(outer for outer in shared if _held(sums, limit) - _held(sums, outer) <= _MAX_NOTICE_CHARACTERS)
+        first, stop = region.first, region.stop
+
+    is_part = (dense > 0) | [line.block.tag in PARAGRAPHS for line in lines]
+    for block in set(blocks).difference(around):
+        if _held(sums, block) > _MAX_NOTICE_CHARACTERS or block.first <= headline < block.stop:
+            is_part[block.first : block.stop] = True
+    is_part[:first] = is_part[stop:] = False
+    return is_part
+
+
+def _is_thread(lines: list[Line], blocks: list[Element]) -> np.ndarray:
+    """The lines of sibling boxes of one make that each open with a bare link, as comments and teasers do."""
+    makes = defaultdict(list)
+    for block in blocks:
+        if block.tag in ("div", "article") and _n_lines(block) > 1 and _is_menu(lines[block.first]):
+            if not _is_menu(lines[block.first + 1]):
+                makes[block.parent, block.tag, block.classes].append(block)
+    is_thread = np.zeros(len(lines), bool)
+    for entry in (entry for entries in makes.values() if len(entries) > 1 for entry in entries):
+        is_thread[entry.first : entry.stop] = True
+    return is_thread
+
+
 def _continues(block: Element, core: Element) -> bool:
     """Whether a block is a sibling of the same make, as when adverts cut an article into parts."""
     is_alike = block.parent is core.parent and (block.tag, block.classes) == (core.tag, core.classes)
     return is_alike and core.tag != "article" and (core.tag == "section" or bool(core.classes))
 
 
+def _article_around(block: Element) -> Element | None:
+    return next((outer for outer in _ancestors(block) if outer.tag == "article"), None)
+
+
+def _held(sums: np.ndarray, block: Element) -> int:
+    return sums[block.stop] - sums[block.first]
+
+
 def _n_lines(block: Element) -> int:
     return block.stop - block.first
 

@@ -41,6 +41,29 @@ def test_the_article_is_found_in_many_layouts(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_a_lead_and_a_body_in_unlike_siblings_are_both_kept(spark):
+    rng, pages, expected = random.Random(2), [], []
+    layouts = [
+        "<main><div class=intro><h1>Title</h1>{lead}</div><div class=text>{body}</div></main>",
+        "<div class=intro><h1>Title</h1>{lead}</div><div><div class=text>{body}</div></div>",
+        "<div><h1>Title</h1>{lead}<div class=text>{body}</div></div>",
+        "<div class=intro><h2>Title</h2>{lead}</div><div class=ad>{lead}</div><section>{body}</section>",
+    ]
+    for layout in layouts:
+        for n_lead, n_body in [(1, 3), (1, 9), (3, 1), (2, 2)]:
+            lead, body = ([prose(rng, 6) for _ in range(count)] for count in (n_lead, n_body))
+            pages.append(layout.format(lead="<p>" + "<p>".join(lead), body="<p>" + "<p>".join([*body, "End."])))
+            expected.append("\n".join(["Title", *lead, *body, "End."]))
+    assert extracted(spark, pages) == expected
+
+
+def test_a_longer_thread_without_telling_names_stays_out(spark):
+    rng = random.Random(3)
+    text, thread = prose(rng, 12), "".join(f"<div><a href=#>name</a><p>{prose(rng, 6)}</div>" for _ in range(4))
+    page = f"<main><div class=a1><h1>Title</h1><p>{text}</div><div class=b2>{thread}</div></main>"
+    assert extracted(spark, [page]) == [f"Title\n{text}"]
+
+
 def test_density_alone_finds_content_without_any_hint(spark):
     text = prose(random.Random(1), 8)
     clutter = "<div>" + "<div><span><b>item</b></span><img><i>more</i></div>" * 150 + "</div>"
