@@ -26,16 +26,15 @@ _ADAM_DECAYS = (0.9, 0.99)
 class SubwordTraining:
     """How a classifier is fitted. ``max_rows`` and ``max_bytes`` bound the labelled sample that it learns from.
 
-    Subwords are hashed into ``2 ** hash_bits`` buckets. Up to ``max_subwords`` of them get an embedding: those most
-    over-represented in toxic texts, by a likelihood ratio of at least ``min_evidence``. The others stay
-    at zero, which keeps a million rare subwords from learning the sample by heart.
+    Subwords are hashed into ``2 ** hash_bits`` buckets. Every bucket that is over-represented in toxic texts, by a
+    likelihood ratio of at least ``min_evidence``, gets an embedding. The others stay at zero, which keeps a million
+    rare subwords from learning the sample by heart.
     """
 
     max_rows: int = 10_000
     max_bytes: int = 24 * 2**20
     gram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     hash_bits: int = 22
-    max_subwords: int = 1024
     min_evidence: float = 15.0
     dimensions: int = 8
     epochs: int = 300
@@ -160,7 +159,7 @@ def _subwords(words: pa.Array, training: SubwordTraining) -> Iterator[tuple[np.n
 
 
 def _choose_subwords(bags: _Bags, labels: np.ndarray, training: SubwordTraining) -> np.ndarray:
-    """The buckets that best tell the classes apart. A word counts once per text, however often it is repeated."""
+    """All buckets with evidence of being toxic. A word counts once per text, however often it is repeated."""
     pairs = np.sort(bags.text_of * len(bags.words) + bags.word_of)
     texts, words = np.divmod(pairs[runs(pairs)[0]], len(bags.words))
     word_counts = [np.bincount(words[labels[texts] == label], minlength=len(bags.words)) for label in (0, 1)]
@@ -173,8 +172,7 @@ def _choose_subwords(bags: _Bags, labels: np.ndarray, training: SubwordTraining)
     expected = np.outer(counts.sum(axis=1) / max(counts.sum(), 1), observed.sum(axis=0))
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
     evidence *= observed[1] > expected[1]
-    best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    return np.sort(seen[best[evidence[best] >= training.min_evidence]])
+    return seen[evidence >= training.min_evidence]
 
 
 def _subword_shares(bags: _Bags, buckets: np.ndarray, training: SubwordTraining) -> tuple[np.ndarray, ...]:
@@ -189,14 +187,16 @@ def _subword_shares(bags: _Bags, buckets: np.ndarray, training: SubwordTraining)
     n_rows = np.bincount(owners, minlength=len(bags.words))
     firsts = n_rows.cumsum() - n_rows
 
-    counts = np.zeros(bags.n_texts * len(buckets), np.int32)
+    tallies = [np.empty((2, 0), np.int64)]
     for first in range(0, len(bags.word_of), _WORDS_PER_PASS):
         texts, words = (column[first : first + _WORDS_PER_PASS] for column in (bags.text_of, bags.word_of))
         cell_of = texts.repeat(n_rows[words]) * len(buckets) + rows[ranges(firsts[words], n_rows[words])]
-        np.add.at(counts, cell_of, np.int32(1))
-    filled = np.flatnonzero(counts)
+        tallies.append(np.stack(np.unique(cell_of, return_counts=True)))
+    # A text that spans several passes has a tally in each.
+    tallied, counts = np.concatenate(tallies, axis=1)
+    filled, places = np.unique(tallied, return_inverse=True)
     texts, rows = np.divmod(filled, len(buckets))
-    return texts, rows, counts[filled] / bags.n_subwords(training)[texts]
+    return texts, rows, np.bincount(places, counts) / bags.n_subwords(training)[texts]
 
 
 def _sum_rows(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:

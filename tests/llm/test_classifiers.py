@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers, by held-out accuracy. The insults are nonsense words made up for the test."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -48,6 +49,18 @@ def test_unseen_misspellings_are_toxic_and_odd_texts_are_not(spark):
     assert min(scores[:3]) >= 0.7 and max(scores[3:]) < 0.3 and len(set(scores[-3:])) == 1
 
 
+def test_rare_insults_count_beside_a_large_lexicon_of_common_ones(spark):
+    rng = random.Random(3)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(60)]
+    common, rare = insults[:50], insults[50:]
+    planted = common * 30 + rare * 15 + [""] * 4000
+    docs = documents(spark, enumerate(f"{prose(rng, 2)} {word}" for word in planted))
+    classifier = fit_toxicity(docs, labels(spark, enumerate(int(bool(word)) for word in planted)))
+    unseen = documents(spark, enumerate(f"{prose(rng, 2)} {word}" for word in rare + [""] * 10))
+    scores = [score for _, score in sorted(unseen.select("doc_id", classifier.score(F.col("text"))).collect())]
+    assert min(scores[:10]) >= 0.7 and max(scores[10:]) < 0.3
+
+
 def test_the_lasso_reaches_its_optimum():
     rng = np.random.default_rng(0)
     design = np.column_stack([np.ones(2000, bool), rng.random((2000, 12)) < 0.4])
