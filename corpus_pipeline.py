@@ -42,7 +42,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a training sequence."""
+    """Tokenize every row and give each of its pieces, with its token ids, a place in a training sequence."""
     return sequence_layout(docs)
 
 

@@ -49,11 +49,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, order_by: Sequence[str] = ("do
     plan_rows = [(*placement, first) for placement, first in zip(placements, firsts)]
     plan = small_frame(pieces.sparkSession, plan_rows, schema)
 
-    ranked = number_rows(stored, ["length", *[F.col("row")[name] for name in order_by], "arrival"]).rows
+    # Only the keys are sorted, so the tokens are stored once and cross the network once, to meet their places.
+    order = [F.col("row")[name].alias(f"order_{number}") for number, name in enumerate(order_by)]
+    keys = stored.select("length", *order, "arrival")
+    ranked = number_rows(keys, keys.columns).rows
     placed = ranked.join(F.broadcast(plan), "length").where("pos - first_pos BETWEEN 0 AND n_bins * per_bin - 1")
     sequence_id = F.expr("first_bin + (pos - first_pos) DIV per_bin")
     offset = F.expr("offset + (pos - first_pos) % per_bin * length")
-    return unwrap(placed, {"sequence_id": sequence_id, "offset": offset})
+    joined = stored.drop("length").join(placed.hint("shuffle_hash"), "arrival")
+    return unwrap(joined, {"sequence_id": sequence_id, "offset": offset})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

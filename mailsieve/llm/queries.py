@@ -33,15 +33,20 @@ ROW_OVERHEAD_BYTES = 16
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens, with a checksum of its ids."""
-    return sequence_layout(_documents(spark, data_dir))
+    return sequence_layout(_documents(spark, data_dir)).drop("token_ids")
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packed_sequences`` for any documents. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+    """``packed_sequences`` for any documents, with the ``token_ids`` of each piece, ready for ``assemble_sequences``.
+
+    The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``.
+    """
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     pieces = tokenize_into_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS).select(
+        *pieces.drop("token_ids").columns, F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset", "token_ids"
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +129,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a uniform shuffle of all documents into 40 shards whose row counts are at most one apart."""
-    entries = load_corpus_table(spark, data_dir, "documents").select(
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shuffle_into_shards(docs, N_SHARDS).select(
         "doc_id",
         (_n_bytes() + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(entries, N_SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

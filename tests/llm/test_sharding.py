@@ -1,15 +1,17 @@
 """Exact shard sizes, and the laws that a uniform shuffle must follow."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mailsieve.llm import queries
 from mailsieve.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, table_rows
 
 
 def assert_exact_shards(rows, n_shards):
@@ -53,3 +55,14 @@ def test_the_query_is_native_and_fills_forty_shards(spark, tiny_dir):
     assert result.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
     assert "Python" not in physical_plan(result) and "SinglePartition" not in physical_plan(result)
     assert_exact_shards(result.collect(), 40)
+
+
+def test_the_manifest_digests_the_texts_that_reach_the_shards(spark, tiny_dir, monkeypatch):
+    def shuffle_and_mark(rows, n_shards):
+        shuffled = shuffle_into_shards(rows, n_shards)
+        return shuffled.withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", shuffle_and_mark)
+    texts = [(row["doc_id"], f"{row['text']}!".encode()) for row in table_rows(tiny_dir, "documents")]
+    expected = [(key, len(text) + 16, zlib.crc32(text)) for key, text in texts]
+    assert_same_rows(queries.document_shards(spark, tiny_dir).select("doc_id", "size", "text_crc32"), expected)
