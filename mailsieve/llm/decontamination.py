@@ -7,7 +7,7 @@ to seeds of the benchmark, and every hit is verified on the words around it.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,9 @@ _NO_WORD = 0
 class OverlapRule:
     """A document overlaps an item if ``window`` consecutive words agree but for at most ``substitutions``.
 
-    An item shorter than the window must occur whole and unchanged. One with fewer than ``min_words`` words proves
-    nothing and is ignored. Words are runs of letters and digits, compared in lower case.
+    An item shorter than the window must occur whole, with substitutions in proportion to its length, rounded down.
+    One with fewer than ``min_words`` words proves nothing and is ignored. Words are runs of letters and digits,
+    compared in lower case.
     """
 
     window: int = 13
@@ -56,6 +57,26 @@ class OverlapRule:
         comb = range(0, self.window // period * period, period)
         return [[tooth + shift for tooth in comb for shift in (0, distance)] for distance in range(1, period)]
 
+    def substitutions_in(self, n_words: int | np.ndarray) -> int | np.ndarray:
+        """How many words may be replaced in an item that is shorter than the window."""
+        return self.substitutions * n_words // self.window
+
+    def masks_for(self, n_words: int) -> set[tuple[int, ...]]:
+        """The masks that seed an item of this length.
+
+        Short items with equal allowances share the masks of the shortest. Their positions fall into classes by
+        remainder, of which three are free of substitutions, and there is a mask for any three classes.
+        """
+        if n_words >= self.window:
+            return set(map(tuple, self.spaced_masks))
+        if n_words < self.min_words:
+            return set()
+        allowed = self.substitutions_in(n_words)
+        span = next(size for size in range(self.min_words, self.window) if self.substitutions_in(size) == allowed)
+        period = allowed + 3
+        masks = ([place for place in range(span) if place % period in free] for free in combinations(range(period), 3))
+        return {tuple(place - mask[0] for place in mask) for mask in masks}
+
 
 def find_overlaps(
     docs: DataFrame,
@@ -107,7 +128,8 @@ class _Seeder:
 
     def __init__(self, rule: OverlapRule):
         self._rule = rule
-        self._masks = [*rule.spaced_masks, list(range(rule.min_words))]
+        self._masks_by_length = [rule.masks_for(n_words) for n_words in range(rule.window + 1)]
+        self._masks = set().union(*self._masks_by_length)
         self._factors = scramble(scramble(np.arange(1, rule.window + 1, dtype=np.uint64))) | np.uint64(1)
         self._is_in_word = np.strings.isalnum(all_characters())
         self._hasher = RollingHash()
@@ -116,7 +138,7 @@ class _Seeder:
         """Without a filter, the seeds of a benchmark item. With one, those of a document that pass it."""
         words, masks, contexts = self._word_hashes(text), self._masks, None
         if bit_filter is None:
-            masks = masks[:-1] if len(words) >= self._rule.window else masks[-1:]
+            masks = self._masks_by_length[min(len(words), self._rule.window)]
         for mask in (mask for mask in masks if mask[-1] < len(words)):
             n_places = len(words) - mask[-1]
             seeds = scramble(sum(words[offset : offset + n_places] * self._factors[offset] for offset in mask))
@@ -186,11 +208,12 @@ def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
             agrees = is_paired & (ours == theirs)
             fits = (window_sums(is_paired) == rule.window) & (window_sums(agrees) >= rule.window - rule.substitutions)
             n_item_words = (theirs != _NO_WORD).sum(axis=1)
-            is_short_copy = (n_item_words < rule.window) & (agrees.sum(axis=1) == n_item_words)
+            is_short_copy = (n_item_words < rule.window) & (is_paired.sum(axis=1) == n_item_words)
+            is_short_copy &= agrees.sum(axis=1) >= n_item_words - rule.substitutions_in(n_item_words)
 
             position = batch["position"].to_numpy()
-            first = np.where(is_short_copy, 0, fits.argmax(axis=1) - reach)
-            end = np.where(is_short_copy, n_item_words, rule.window - fits[:, ::-1].argmax(axis=1))
+            first = np.where(is_short_copy, is_paired.argmax(axis=1), fits.argmax(axis=1)) - reach
+            end = np.where(is_short_copy, first + n_item_words, rule.window - fits[:, ::-1].argmax(axis=1))
             columns = {name: batch[name] for name in ("owner", "site", "position")}
             columns |= {"first_word": position + first, "end_word": position + end}
             yield pa.record_batch(columns).filter(is_short_copy | fits.any(axis=1))
