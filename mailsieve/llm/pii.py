@@ -26,6 +26,9 @@ KINDS = tuple(FORMATS)
 
 # What a pattern may discover: grouped digits, or a token with a digit in it.
 _IDENTIFIER = r"(?<![\w./@+-])(?:\(?[0-9][0-9 ().-]{4,}[0-9](?![\w@])|(?=[A-Za-z_./@+-]*+[0-9])[\w./@+-]*\w)"
+# It may also discover a token without digits that is no plain word: one with an @, an underscore or an inner dot.
+_NAME = r"(?U)(?<![\w./@+-])(?=[\w./+-]*?(?:[@_]|\b\.\w))(?![\w./@+-]*?[0-9])[\w./@+-]*\w"
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 _MIN_IDENTIFIER_LENGTH = 6
 _CONTEXT_CHARACTERS = 60
 
@@ -58,8 +61,9 @@ def find_pii(
 
     Offsets count code points and exclude the end. Spans that are not learned are the leftmost matches of each format
     that pass its check; those of different kinds may overlap. ``seeds`` may name further known identifiers by
-    ``kind`` and ``value``. A null or empty text has an empty list. Null ids count like any other, and repeated rows
-    each get their list but lend no more weight to a pattern. Other columns are kept, except an earlier ``pii_spans``.
+    ``kind`` and ``value``; whatever their shape, they are found wherever they are not part of a longer word.
+    A null or empty text has an empty list. Null ids count like any other, and repeated rows each get their list but
+    lend no more weight to a pattern. Other columns are kept, except an earlier ``pii_spans``.
     """
     noted = _with_spans(docs, seeds, bootstrap, id_col, text_col)
     return unwrap(noted, {"pii_spans": F.coalesce("spans", F.array())})
@@ -105,21 +109,22 @@ def _with_spans(
     docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, id_col: str, text_col: str
 ) -> DataFrame:
     key = document_key(id_col, text_col)
-    mentions = materialize(_find_mentions(docs.select(key, F.col(text_col).alias("text"))))
+    mentions = materialize(_find_mentions(docs.select(key, F.col(text_col).alias("text")), seeds))
     known = _score_identifiers(mentions, seeds, bootstrap)
     checked = mentions.where("kind IS NOT NULL").withColumn("is_learned", F.lit(False))
     learned = join_salted(mentions.where("kind IS NULL").drop("kind"), known, "value", "key")
     spans = checked.unionByName(learned.drop("confidence").withColumn("is_learned", F.lit(True)))
 
     kind_no = F.array_position(F.array(*map(F.lit, KINDS), "kind"), F.col("kind"))
-    listed = F.collect_list(F.struct(kind_no, F.struct("kind", "start", "end", "is_learned").alias("span")))
+    listed = F.collect_set(F.struct(kind_no, F.struct("kind", "start", "end", "is_learned").alias("span")))
     return attach_notes(docs, key, spans.groupBy("key").agg(F.sort_array(listed)["span"].alias("spans")))
 
 
-def _find_mentions(texts: DataFrame) -> DataFrame:
+def _find_mentions(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """The checked matches with their ``kind``, and with none the identifiers that overlap no checked match."""
-    matches = _find_matches(texts).withColumn("kind", F.when(_passes_check(), F.col("format")))
-    is_identifier = F.col("format").isNull() & (F.length("value") >= _MIN_IDENTIFIER_LENGTH)
+    matches = _find_matches(texts, seeds).withColumn("kind", F.when(_passes_check(), F.col("format")))
+    is_telling = (F.length("value") >= _MIN_IDENTIFIER_LENGTH) | F.col("value").contains("@")
+    is_identifier = (F.col("format") == "seed") | F.col("format").isin("identifier", "name") & is_telling
     is_checked = F.col("kind").isNotNull()
     reached = F.max(F.when(is_checked, F.col("end"))).over(Window.partitionBy("key").orderBy("start"))
     upcoming = F.min(F.when(is_checked, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start")))
@@ -129,24 +134,46 @@ def _find_mentions(texts: DataFrame) -> DataFrame:
     return kept.select("key", "kind", "value", "start", "end", patterns.alias("patterns"))
 
 
-def _find_matches(texts: DataFrame) -> DataFrame:
+def _with_seed_regex(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add ``seed_regex``, which matches the seeds whose longest word is in the text; null if there is none."""
+
+    def words(name: str) -> Column:
+        """The distinct words and the empty one, which stands in for a seed without words."""
+        return F.array_union(F.regexp_extract_all(name, F.lit(f"{_WORD_CHARACTER}++"), 0), F.array(F.lit("")))
+
+    longest = F.array_max(F.transform(words("value"), lambda word: F.struct(F.length(word), word.alias("word")))).word
+    anchors = seeds.where(F.trim("value") != "").select("value", longest.alias("word"))
+    met = texts.select("key", F.explode(words("text")).alias("word")).join(anchors, "word")
+    literal = F.regexp_replace("value", r"\p{Punct}", r"\\$0")
+    # In descending order, a seed is tried before those that it begins with.
+    choices = F.array_join(F.sort_array(F.collect_set(literal), asc=False), "|")
+    regex = F.format_string(f"(?<!{_WORD_CHARACTER})(?:%s)(?!{_WORD_CHARACTER})", choices)
+    noted = attach_notes(texts, F.col("key"), met.groupBy("key").agg(regex.alias("seed_regex")))
+    return noted.select("row.*", "seed_regex")
+
+
+def _find_matches(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
     """Every match of every format, with its offsets and the text on both sides. Offsets add up the gaps between."""
     text = F.col("text")
-    may_match = {"email": text.contains("@"), "phone": text.contains("+")}
+    regexes = {name: F.lit(regex) for name, regex in {**FORMATS, "identifier": _IDENTIFIER, "name": _NAME}.items()}
+    may_match = {"email": text.contains("@"), "phone": text.contains("+"), "name": text.rlike(r"(?U)[@_]|\.\w")}
+    if seeds is not None:
+        texts = _with_seed_regex(texts, seeds)
+        regexes["seed"], may_match["seed"] = F.col("seed_regex"), F.col("seed_regex").isNotNull()
     searches = [
         F.when(
-            may_match.get(name, F.lit(True)),
+            may_match.get(name, F.col("has_digit")),
             F.struct(
-                F.lit(name).cast("string").alias("format"),
-                F.regexp_extract_all(text, F.lit(regex), 0).alias("value"),
+                F.lit(name).alias("format"),
+                F.regexp_extract_all(text, regex, 0).alias("value"),
                 F.split(text, regex).alias("gap"),
             ),
         )
-        for name, regex in [*FORMATS.items(), (None, _IDENTIFIER)]
+        for name, regex in regexes.items()
     ]
     triples = F.arrays_zip("value", "gap", F.slice("gap", 2, F.size("value")).alias("next_gap"))
     matches = (
-        texts.where(text.rlike("[0-9@]"))
+        texts.withColumn("has_digit", text.rlike("[0-9]"))
         .select("key", F.inline(F.array(*searches)))
         .select("key", "format", F.posexplode(triples).alias("number", "match"))
         .where("match.value IS NOT NULL")

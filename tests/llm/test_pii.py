@@ -70,6 +70,22 @@ def test_seeds_of_a_new_kind_but_not_copies_earn_trust(spark):
     assert learned_values(find_pii(documents(spark, enumerate(texts)), seeds)) == {("passport", value) for value in values}
 
 
+def test_a_trusted_pattern_finds_identifiers_without_digits(spark):
+    values = ["alice@intranet", "@alice", "@bob", "@josé", "carol_smith", "dave.jones"]
+    texts = [f"write to user{number}@example.org today" for number in range(60)]
+    texts += [f"write to {value} today" for value in (*values, "somebody", "well-known")] + ["open notes.txt now"]
+    assert learned_values(find_pii(documents(spark, enumerate(texts)))) == {("email", value) for value in values}
+
+
+def test_seeds_of_any_shape_are_found_once_and_only_as_whole_words(spark):
+    values = ["Ann", "Ann O'Neil (jr.)", "@alice", "A7", "ZZ0000001", "", None]
+    seeds = small_frame(spark, [("person", value) for value in values], "kind string, value string")
+    texts = ["Ann met Ann O'Neil (jr.) at the Annex", "é @alice, A7, ZZ0000001", "nobody", None]
+    found = find_pii(documents(spark, enumerate(texts)), seeds).selectExpr("doc_id", "inline(pii_spans)")
+    expected = [(0, 0, 3), (0, 8, 24), (1, 2, 8), (1, 10, 12), (1, 14, 23)]
+    assert_same_rows(found, [(key, "person", start, end, True) for key, start, end in expected])
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     rows = [(1, "😀 a@b.c, 10.0.0.1@b.c; +1 202 555 0100."), (2, None), (3, ""), (4, "version 2.0"), (5, "4111111111111111")]
     expected = [(1, "😀 [EMAIL], [EMAIL]; [PHONE]."), *rows[1:4], (5, "[CARD]")]
