@@ -9,6 +9,8 @@ from mailsieve.errors import InputError
 from mailsieve.llm.decontamination import find_overlaps
 from mailsieve.llm.html_text import extract_main_text
 from mailsieve.llm.packing import pack_pieces
+from mailsieve.llm.periodic import collapse_periodic_runs, most_repetitive
+from mailsieve.llm.phrases import remove_repeated_phrases
 from mailsieve.llm.pii import KINDS, find_pii
 from mailsieve.llm.quality import fit_quality, score_quality
 from mailsieve.llm.repeats import remove_repeats
@@ -157,6 +159,53 @@ def quality_rules(spark: SparkSession, data_dir: str) -> RuleEnsemble:
     return fit_quality(_documents(spark, data_dir), _labels(spark, data_dir, "quality").where(~_is_in_fold(2, of=4)))
 
 
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go when all repeated phrases of 35 words do, and the text that is left."""
+    n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeated_phrases(_documents(spark, data_dir), min_words=35).select(
+        "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"), "kept_text"
+    )
+
+
+REPEATED_PHRASES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+              AS phrase
+    FROM placed
+), judged AS (
+    SELECT doc_id, word, place, place + 34 <= n_words AND count(*) OVER (PARTITION BY phrase) > 1 AS recurs FROM windows
+), covered AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS is_removed FROM judged
+), kept AS (
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+           coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '') AS kept_text
+    FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+)
+SELECT doc_id, n_words, n_removed, sha256(kept_text) AS kept_sha256, kept_text FROM kept
+"""
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of 24 words and three periods counted, the most repetitive one, and two digests.
+
+    ``runs_sha256`` digests a line 'start,length,period' per run, and ``collapsed_sha256`` the collapsed text.
+    """
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = collapse_periodic_runs(docs.select("doc_id", "text"), min_words=24, min_repeats=3)
+    return found.withColumn("top", most_repetitive(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -24,15 +24,16 @@ class Cuts(NamedTuple):
     recurs: np.ndarray
 
 
-def cut_at_anchors(text: bytes, width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
-    """Give every window of ``width`` bytes to one segment, of at most ``slack`` windows with the same anchor.
+def cut_at_anchors(text: bytes | np.ndarray, width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
+    """Give every window of ``width`` symbols to one segment, of at most ``slack`` windows with the same anchor.
 
-    A window's anchor is the smallest hash among its ``slack`` substrings of length ``width - slack + 1``. It depends
-    on the window's bytes alone, so equal windows lie in segments with equal anchors.
+    Symbols are bytes, or unsigned numbers such as the hashes of words. A window's anchor is the smallest hash among
+    its ``slack`` substrings of length ``width - slack + 1``. It depends on the window's symbols alone, so equal
+    windows lie in segments with equal anchors.
     """
     gram = width - slack + 1
     for first in range(0, len(text) - width + 1, _WINDOWS_PER_PASS):
-        symbols = np.frombuffer(text, np.uint8)[first : first + _WINDOWS_PER_PASS + width - 1]
+        symbols = np.asarray(memoryview(text))[first : first + _WINDOWS_PER_PASS + width - 1]
         hashes = hasher.over(symbols)(slice(None, -gram), slice(gram, None)).view(np.int64)
         anchors = _sliding_minimum(hashes, slack)
         starts, n_windows = runs(anchors)
