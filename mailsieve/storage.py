@@ -2,7 +2,6 @@
 
 import json
 import logging
-import os
 import re
 import uuid
 from collections.abc import Sequence
@@ -12,9 +11,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from mailsieve.errors import InputError
 from mailsieve.runtime import small_frame
 
-# Names the shared folder for local sessions that lack ``spark.checkpoint.dir``.
-LOCAL_FOLDER_VARIABLE = "MAILSIEVE_LOCAL_CHECKPOINT_DIR"
-
 # The library names its data files, so that it can tell its own outputs from other tables.
 _OWN_FILE_PREFIX = "part-mailsieve"
 _BOOKKEEPING_PREFIXES = ("_", "._", f".{_OWN_FILE_PREFIX}", ".spark-staging")
@@ -25,13 +21,10 @@ _log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. A local session may name it in the environment instead."""
+    """The folder named by ``spark.checkpoint.dir``. Where that is unset, a folder in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder and context.master.partition("[")[0] == "local":
-        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
-    if not folder:
-        raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/mailsieve-checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
