@@ -1,5 +1,6 @@
 """Linear fits against exact optima, trees against an exhaustive search, and saved filters."""
 
+import logging
 import math
 import random
 from collections import defaultdict
@@ -11,17 +12,18 @@ import pytest
 
 from mailsieve.errors import InputError, ModelError
 from mailsieve.models import classical, linear_fit, trees
-from mailsieve.models.blocks import Blocks
+from mailsieve.models.batches import unpack_lists
 from mailsieve.models.features import Corpus
 from mailsieve.models.linear import INTERCEPT, LinearModel
 from mailsieve.models.tree_splits import Growth
 from mailsieve.operators.lookup import BROADCAST_LIMIT_SETTING
 from mailsieve.operators.splits import Split
 from mailsieve.queries import classifiers
-from mailsieve.queries.inputs import prepared_corpus
+from mailsieve.queries.inputs import prepared_corpus, training_corpus
 from mailsieve.runtime import small_frame
 from tests import brute_force
-from tests.support import assert_same_rows, settings, table_rows
+from tests.optima import hinge_lower_bound, hinge_objective, least_logistic_objective, logistic_objective, weights_of
+from tests.support import assert_same_rows, physical_plan, settings, table_rows
 
 VECTOR_SCHEMA = "mail_id bigint, target int, term_ids array<bigint>, values array<double>"
 
@@ -38,55 +40,21 @@ def train_matrix(data_dir):
     return list(column_of), counts, np.array([1 if mail["label"] == "spam" else -1 for mail in train])
 
 
-def logistic_objective(matrix, signs, weights, intercept):
-    return np.logaddexp(0, -signs * (matrix @ weights + intercept)).sum() + weights @ weights / 2
-
-
-def least_logistic_objective(matrix, signs):
-    """Damped Newton steps within the span of the rows, where the optimum lies."""
-    left, lengths, _ = np.linalg.svd(matrix, full_matrices=False)
-    reduced = np.column_stack([left * lengths, np.ones(len(signs))])
-    penalty, point = np.append(np.ones(len(lengths)), 0), np.zeros(len(lengths) + 1)
-    for _ in range(100):
-        pull = np.exp(-np.logaddexp(0, signs * (reduced @ point)))
-        hessian = reduced.T * (pull * (1 - pull)) @ reduced + np.diag(penalty)
-        point -= 0.5 * np.linalg.solve(hessian, penalty * point - reduced.T @ (signs * pull))
-    return logistic_objective(reduced[:, :-1], signs, point[:-1], point[-1])
-
-
-def hinge_lower_bound(matrix, signs):
-    """The dual objective after pairwise ascent; no weights can have a lower hinge objective."""
-    kernel, signed = matrix @ matrix.T, np.zeros(len(signs))
-    for _ in range(20_000):
-        gain = signs - kernel @ signed
-        room_up, room_down = np.maximum(signs, 0) - signed, signed - np.minimum(signs, 0)
-        up, down = np.where(room_up > 0, gain, -np.inf).argmax(), np.where(room_down > 0, gain, np.inf).argmin()
-        bend = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
-        step = min(max(gain[up] - gain[down], 0) / bend, room_up[up], room_down[down])
-        signed[up] += step
-        signed[down] -= step
-    return signs @ signed - signed @ kernel @ signed / 2
-
-
-def weights_of(table, terms):
-    weight_of = dict(table.collect())
-    assert weight_of.keys() == {*terms, INTERCEPT}
-    return np.array([weight_of[term] for term in terms]), weight_of[INTERCEPT]
-
-
 def test_logistic_weights_reach_the_optimum(spark, data_dir):
     terms, counts, signs = train_matrix(data_dir)
     reached = logistic_objective(counts, signs, *weights_of(classifiers.fit_logistic(spark, data_dir), terms))
     assert reached <= 1.005 * least_logistic_objective(counts, signs)
 
 
+def tfidf_of(counts):
+    raw = counts * (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1)
+    return raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
+
+
 def assert_hinge_fit_is_near_the_optimum(spark, data_dir):
     terms, counts, signs = train_matrix(data_dir)
-    raw = counts * (np.log((1 + len(signs)) / (1 + (counts > 0).sum(axis=0))) + 1)
-    tfidf = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-300)
-    weights, intercept = weights_of(classifiers.fit_linear_svm(spark, data_dir), terms)
-    reached = np.maximum(0, 1 - signs * (tfidf @ weights + intercept)).sum() + weights @ weights / 2
-    assert reached <= 1.02 * hinge_lower_bound(tfidf, signs)
+    reached = hinge_objective(tfidf_of(counts), signs, *weights_of(classifiers.fit_linear_svm(spark, data_dir), terms))
+    assert reached <= 1.02 * hinge_lower_bound(tfidf_of(counts), signs)
 
 
 def test_support_vector_weights_reach_the_optimum(spark, data_dir):
@@ -108,12 +76,86 @@ def vectors():
     return rows
 
 
-@pytest.mark.parametrize("limit", [300, 0], ids=["summed_on_the_cluster", "weights_in_a_table"])
-def test_a_linear_fit_takes_the_same_steps_beyond_the_broadcast_limit(spark, vectors, limit):
-    train = small_frame(spark, vectors, VECTOR_SCHEMA)
-    expected = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0).collect()
-    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
-        assert_same_rows(linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0), expected)
+@pytest.mark.parametrize("loss", [linear_fit.LOGISTIC, linear_fit.HINGE], ids=["logistic", "hinge"])
+def test_terms_folded_into_a_fifth_as_many_columns_reach_the_optimum(spark, tiny_dir, caplog, loss):
+    terms, counts, signs = train_matrix(tiny_dir)
+    matrix = counts if loss is linear_fit.LOGISTIC else tfidf_of(counts)
+    rows = [(key, int(signs[key] > 0), row.nonzero()[0], row[row != 0]) for key, row in enumerate(matrix)]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(8 * len(terms) // 5)}), caplog.at_level(logging.INFO, "mailsieve"):
+        fitted = linear_fit.fit_weights(small_frame(spark, rows, VECTOR_SCHEMA), "mail_id", len(terms), loss)
+    assert "are folded" in caplog.text
+    *weights, intercept = (weight for _, weight in sorted(fitted.collect()))
+    if loss is linear_fit.LOGISTIC:
+        assert logistic_objective(matrix, signs, np.array(weights), intercept) <= 1.005 * least_logistic_objective(matrix, signs)
+    else:
+        assert hinge_objective(matrix, signs, np.array(weights), intercept) <= 1.02 * hinge_lower_bound(matrix, signs)
+
+
+class SparseTrainingSet:
+    """The training mail of the largest data folder, on which dense matrices would be too slow."""
+
+    def __init__(self, corpus):
+        self.corpus, self.mails = corpus, corpus.vectors.rows.toArrow()
+        self.terms = corpus.features.vocabulary.toArrow().sort_by("term_id")["term"].to_pylist()
+        self.columns, self.offsets = unpack_lists(self.mails["term_ids"])
+        self.rows = np.arange(len(self.mails)).repeat(np.diff(self.offsets))
+        self.signs = 2 * self.mails["target"].to_numpy() - 1
+
+    def fit(self, kind, feature):
+        """The feature values, the fitted weights, their intercept, and each mail's margin times its sign."""
+        values, (weights, intercept) = unpack_lists(self.mails[feature])[0], weights_of(kind.fit(self.corpus).table, self.terms)
+        return values, weights, intercept, self.signs * (self.times(values, weights) + intercept)
+
+    def times(self, values, weights):
+        return np.bincount(self.rows, values * weights[self.columns], len(self.mails))
+
+    def transposed_times(self, values, per_mail):
+        return np.bincount(self.columns, values * per_mail[self.rows], len(self.terms))
+
+    def dual_point(self, values, pulls):
+        """The pulls scaled down until the classes balance, as a free intercept demands, and their penalty."""
+        sums = np.bincount(self.signs > 0, pulls)
+        balanced = pulls * sums.min() / sums[(self.signs > 0).astype(int)]
+        return balanced, (self.transposed_times(values, balanced * self.signs) ** 2).sum() / 2
+
+
+@pytest.fixture(scope="module")
+def large(spark, data_root):
+    return SparseTrainingSet(training_corpus(spark, str(data_root / "sf0.1")))
+
+
+def test_the_logistic_fit_of_ten_thousand_mails_is_within_a_hundredth_of_its_dual_bound(large):
+    values, weights, _, leads = large.fit(classical.LogisticRegression, "counts")
+    reached = np.logaddexp(0, -leads).sum() + weights @ weights / 2
+    # Damped Newton steps, solved by conjugate gradients, bring the pulls close to those of the optimum.
+    for damping in (0.3, 0.3, 0.5, 0.5, 1):
+        pulls = np.exp(-np.logaddexp(0, leads))
+        bends = pulls * (1 - pulls)
+        rest, scale = large.transposed_times(values, pulls * large.signs) - weights, 1 + large.transposed_times(values**2.0, bends)
+        step, way = np.zeros_like(weights), rest / scale
+        for _ in range(60):
+            bent, size = way + large.transposed_times(values, bends * large.times(values, way)), rest @ (rest / scale)
+            step, rest = step + size / (way @ bent) * way, rest - size / (way @ bent) * bent
+            way = rest / scale + rest @ (rest / scale) / size * way
+        weights, leads = weights + damping * step, leads + damping * large.signs * large.times(values, step)
+    pulls, penalty = large.dual_point(values, np.exp(-np.logaddexp(0, leads)).clip(1e-300, 1 - 1e-15))
+    assert reached <= 1.01 * (-pulls @ np.log(pulls) - (1 - pulls) @ np.log1p(-pulls) - penalty)
+
+
+def test_the_hinge_fit_of_ten_thousand_mails_is_within_three_hundredths_of_its_dual_bound(large):
+    values, weights, intercept, leads = large.fit(classical.SupportVectorMachine, "tfidf")
+    reached = np.maximum(0, 1 - leads).sum() + weights @ weights / 2
+    # Ascent on one mail's pull at a time, with a fine on the imbalance of the classes.
+    pulls, weights, imbalance, chance = np.zeros(len(leads)), np.zeros_like(weights), 0.0, np.random.default_rng(0)
+    for mail in np.concatenate([chance.permutation(len(leads)) for _ in range(12)]):
+        own, sign = slice(*large.offsets[mail : mail + 2]), large.signs[mail]
+        shortfall = 1 - sign * (weights[large.columns[own]] @ values[own] + intercept + imbalance / 10)
+        change = min(max(shortfall / 1.1, -pulls[mail]), 1 - pulls[mail])
+        pulls[mail] += change
+        imbalance += sign * change
+        weights[large.columns[own]] += sign * change * values[own]
+    pulls, penalty = large.dual_point(values, pulls)
+    assert reached <= 1.03 * (pulls.sum() - penalty)
 
 
 def test_a_whole_fit_beyond_the_broadcast_limit_reaches_the_optimum(spark, odd_dir, nothing_fits):
@@ -144,7 +186,7 @@ def in_preorder(grown, node_id=1):
     nodes, waiting = {node.node_id: node for node in grown.collect()}, [node_id]
     while waiting:
         node = nodes.pop(waiting.pop())
-        yield node.n_mails, node.n_spam, node.term_id, pytest.approx(node.threshold, rel=2**-15)
+        yield node.n_mails, node.n_spam, node.term_id, node.threshold
         waiting += [node.first_child + 1, node.first_child] if node.term_id >= 0 else []
     assert not nodes
 
@@ -171,8 +213,8 @@ def exhaustive_tree(rows):
 
 @pytest.mark.parametrize(
     "limits",
-    [{"task_cells": 0}, {"task_cells": 10**6}, {"task_cells": 60, "max_held_nodes": 6}],
-    ids=["level_by_level", "in_one_task", "few_nodes_at_a_time"],
+    [{"task_cells": 0}, {"top_levels": 0}, {"task_cells": 60}],
+    ids=["level_by_level", "in_one_task", "large_nodes_by_level"],
 )
 def test_a_tree_equals_the_exhaustive_search(spark, vectors, limits):
     grown = trees.grow_trees(small_frame(spark, vectors, VECTOR_SCHEMA), "mail_id", 9, **limits)
@@ -187,42 +229,37 @@ def test_a_tree_grows_a_hundred_levels_deep(spark):
     assert all(row.score == row.target for row in trees.reach_leaves(train, grown, 100, 1).collect())
 
 
-@pytest.mark.parametrize("task_cells", [0, 10**6])
-def test_close_and_large_values_are_told_apart(spark, task_cells):
-    rows = [(key, key % 2, [0], [value]) for key, value in enumerate([0.9, 1.0, 5000.0, 5001.0] * 2)]
-    grown = trees.grow_trees(small_frame(spark, rows, VECTOR_SCHEMA), "mail_id", 9, task_cells=task_cells)
+@pytest.mark.parametrize("limits", [{"task_cells": 0}, {"top_levels": 0}], ids=["level_by_level", "in_one_task"])
+def test_close_and_large_values_are_told_apart(spark, limits):
+    rows = [(key, key % 2, [0], [value]) for key, value in enumerate([0.900001, 0.900002, 5e9, 5e9 + 1] * 2)]
+    grown = trees.grow_trees(small_frame(spark, rows, VECTOR_SCHEMA), "mail_id", 9, **limits)
     assert list(in_preorder(grown)) == exhaustive_tree(rows)
 
 
 def test_a_forest_does_not_depend_on_where_it_is_grown_or_applied(spark, vectors):
     train = small_frame(spark, vectors, VECTOR_SCHEMA)
     forest = trees.grow_trees(train, "mail_id", 9, 3, task_cells=0)
-    assert_same_rows(trees.grow_trees(train.repartition(3), "mail_id", 9, 3, task_cells=10**6), forest)
+    assert_same_rows(trees.grow_trees(train.repartition(3), "mail_id", 9, 3, top_levels=0), forest)
     expected = trees.reach_leaves(train, forest, 9, 3).collect()
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         assert_same_rows(trees.grow_trees(train, "mail_id", 9, 3, task_cells=0), forest)
         assert_same_rows(trees.reach_leaves(train, forest, 9, 3), expected)
 
 
-def test_fits_survive_the_loss_of_their_cached_rows(spark, vectors, monkeypatch):
-    train = small_frame(spark, vectors, VECTOR_SCHEMA)
-
-    def fits():
-        weights = linear_fit.fit_weights(train, "mail_id", 9, linear_fit.LOGISTIC, tolerance=1.0)
-        return weights, trees.grow_trees(train, "mail_id", 9, task_cells=0)
-
-    def map_after_a_loss(*arguments):
+def test_the_top_levels_are_split_by_spark_and_survive_the_loss_of_cached_rows(spark, vectors, monkeypatch):
+    def search_after_a_loss(*arguments):
         context = spark.sparkContext._jsc.sc()
         for held in context.getRDDStorageInfo():
             lost.append(held.numCachedPartitions())
             context.env().blockManager().master().removeRdd(held.id(), True)
-        return plain_map(*arguments)
-
-    expected, plain_map, lost = fits(), Blocks.map, []
-    monkeypatch.setattr(Blocks, "map", map_after_a_loss)
-    for found, wanted in zip(fits(), expected):
-        assert_same_rows(found, wanted)
-    assert sum(lost) > 0
+        searches.append(plain_search(*arguments))
+        return searches[-1]
+
+    plain_search, searches, lost = trees._search_splits, [], []
+    monkeypatch.setattr(trees, "_search_splits", search_after_a_loss)
+    grown = trees.grow_trees(small_frame(spark, vectors, VECTOR_SCHEMA), "mail_id", 9)
+    assert list(in_preorder(grown)) == exhaustive_tree(vectors) and sum(lost) > 0
+    assert len(searches) == trees.TOP_LEVELS and "Window" in physical_plan(searches[0])
 
 
 def test_each_draw_offers_its_share_of_the_terms():
