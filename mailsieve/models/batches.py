@@ -28,14 +28,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of integers. Sorting keys with their index in the low bits is several times as fast."""
-    n_bits = len(keys).bit_length()
-    if int(np.abs(keys).max(initial=0)).bit_length() + n_bits > 62:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys << n_bits | np.arange(len(keys))) & (2**n_bits - 1)
-
-
 def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the wanted values occur, and the indexes of those that do."""
     at = np.searchsorted(ascending, wanted)

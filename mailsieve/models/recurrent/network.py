@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from mailsieve.errors import ModelError
 from mailsieve.models.batches import pack_rows, unpack_lists
 from mailsieve.models.recurrent.cells import GATES
+from mailsieve.models.recurrent.stored_embedding import StoredEmbedding
 from mailsieve.models.recurrent.unrolling import Sequences, Shape, last_states, sigmoid
 from mailsieve.operators.balance import deal_evenly
 from mailsieve.operators.lookup import Lookup, broadcast_limit
@@ -36,8 +37,8 @@ class Network:
 
     shape: Shape
     dense: np.ndarray
-    # A matrix while it fits the broadcast limit. Beyond that it stays a table of ``row_no`` and ``weights``.
-    embedding: np.ndarray | DataFrame
+    # A matrix while it fits the broadcast limit. Beyond that it stays in tables.
+    embedding: np.ndarray | StoredEmbedding
 
     @classmethod
     def from_table(cls, table: DataFrame, n_steps: int | None = None) -> "Network":
@@ -58,7 +59,7 @@ class Network:
             raise ModelError(f"no known cell has the gates {sorted(gates)}")
         hidden, width = tensors["wx_c"].shape
         shape = Shape(cell, width, hidden, n_steps)
-        embedding = tensors[EMBEDDING] if is_small else table.where(is_embedding).drop("tensor")
+        embedding = tensors[EMBEDDING] if is_small else StoredEmbedding.over(table.where(is_embedding))
         network = cls(shape, np.zeros(shape.n_dense), embedding)
         for name, view in network.dense_tensors().items():
             if name not in tensors or tensors[name].shape != view.shape:
@@ -78,7 +79,7 @@ class Network:
         held = self.dense_tensors() | ({EMBEDDING: self.embedding} if self.is_small else {})
         pieces = [_tensor_rows(name, matrix) for name, matrix in held.items()]
         table = spark.createDataFrame(pa.concat_tables(pieces).combine_chunks()).coalesce(1)
-        return table if self.is_small else table.unionByName(self.embedding.withColumn("tensor", F.lit(EMBEDDING)))
+        return table if self.is_small else table.unionByName(self.embedding.rows.withColumn("tensor", F.lit(EMBEDDING)))
 
     @property
     def is_small(self) -> bool:
@@ -88,20 +89,7 @@ class Network:
     @cached_property
     def shared_rows(self) -> np.ndarray:
         """The embedding rows that every task gets: all of a small embedding, and row 0 of a large one."""
-        return self.embedding if self.is_small else np.array([self.embedding.where("row_no = 0").first()["weights"]])
-
-    def ahead_of(self, earlier: "Network", share: float) -> "Network":
-        """This network moved on by a share of the way it has come from an earlier one."""
-
-        def onward(now, before):
-            return now + share * (now - before)
-
-        if self.is_small:
-            embedding = onward(self.embedding, earlier.embedding)
-        else:
-            pairs = self.embedding.join(earlier.embedding.withColumnRenamed("weights", "_before"), "row_no")
-            embedding = materialize(pairs.select("row_no", F.zip_with("weights", "_before", onward).alias("weights")))
-        return replace(self, dense=onward(self.dense, earlier.dense), embedding=embedding)
+        return self.embedding if self.is_small else np.array([self.embedding.rows.where("row_no = 0").first().weights])
 
     def embed(self, sequences: DataFrame) -> DataFrame:
         """Replace ``token_ids`` by the number ``n_unknown`` of ids without a row, and the ``vectors`` that they read.
@@ -133,7 +121,7 @@ class Network:
         entry = F.struct("_step", row_no.alias("row_no"), vector.alias("vector"))
         entries = F.sort_array(F.collect_list(F.when(F.col("_step").isNotNull(), entry)))
         return (
-            Lookup(self.embedding, "row_no")
+            Lookup(self.embedding.rows, "row_no")
             .join_expanded(sequences, lambda some: some.select("*", steps), "left")
             .groupBy(*sequences.columns)
             .agg((F.count("_step") - F.count_if(is_known)).cast("int").alias("n_unknown"), entries.alias("_entries"))
