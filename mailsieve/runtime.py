@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 import pyarrow as pa
 from pyspark import Broadcast, inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SETTING_LOCK = RLock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -31,6 +34,18 @@ def shared_value(spark: SparkSession, value: object) -> Iterator[Broadcast]:
         handle.destroy()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that only tunes the work for a block. Steps on other threads see it meanwhile."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, handed to the JVM through Arrow so that no Python worker has to start."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,30 +1,43 @@
-"""Read a folder tree as one row per file."""
+"""Read a folder tree as one row per file, through the session's Hadoop file systems, mounts and credentials."""
 
-import os
 import re
-from collections.abc import Iterator
-from itertools import islice
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.operators.balance import deal_evenly
-from mailsieve.runtime import small_frame
-from mailsieve.storage import materialize, qualified
+from mailsieve.runtime import background_steps, session_setting, small_frame
+from mailsieve.storage import folder_entries, output_folder, qualified, read_bytes, read_if_present, write_table
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "file_path string, file_bytes binary"
+PAGE_FILES = 50_000
 
-_ENTRY_SCHEMA = "file_path string, is_folder boolean, n_bytes bigint"
 # Spark's readers pass over names that start with a dot, start with an underscore and hold no '=', or are being copied.
-_HIDDEN_NAME = r"(^|/)(\.|_[^=/]*(/|\z))|\._COPYING_(/|\z)"
-
+_HIDDEN_NAME = re.compile(r"(^|/)(\.|_[^=/]*(/|\Z))|\._COPYING_(/|\Z)")
+_HIDDEN_BYTES_PER_PAGE = 16 * 2**20
+_PAGES_AT_ONCE = 4
 _SPLITS_PER_TASK = 1024
-_FILES_PER_TASK = 32_768
-_PAGE_ENTRIES = 2048
-_PAGE_BYTES = 16 * 2**20
+# Left alone, Spark starts one task per path to look up the files that it is given.
+_LOOKUP_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class ListedFile(NamedTuple):
+    """A file's path below the root of its tree, and its size."""
+
+    path: str
+    n_bytes: int
+
+    @property
+    def has_hidden_name(self) -> bool:
+        """Whether Spark's readers pass over this file even when they are given its very path."""
+        return bool(_HIDDEN_NAME.search(self.path.rpartition("/")[2]))
+
+    @property
+    def is_skipped_by_scans(self) -> bool:
+        """Whether ``scan_files`` leaves this file out, for being empty or hidden, or for lying in a hidden folder."""
+        return not self.n_bytes or bool(_HIDDEN_NAME.search(self.path))
 
 
 def relative_path(path: Column, root: str) -> Column:
@@ -37,14 +50,14 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
-def scan_files(spark: SparkSession, root: str, reader=None) -> DataFrame:
+def scan_files(spark: SparkSession, root: str, reader=None, paths: Sequence[str] = ()) -> DataFrame:
     """``file_path`` below ``root``, ``n_bytes`` and ``file_bytes`` of the files that Spark's readers see.
 
-    ``reader`` is ``spark.read`` unless a stream reader is passed.
+    ``reader`` is ``spark.read`` unless a stream reader is passed. With ``paths``, only those files are looked at.
     """
     root = qualified(spark, root)
     source = (reader or spark.read).format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return source.load(literal_glob(root)).select(
+    return source.load([literal_glob(f"{root.rstrip('/')}/{path}") for path in paths] or literal_glob(root)).select(
         relative_path(F.col("path"), root).alias("file_path"),
         F.col("length").alias("n_bytes"),
         F.col("content").alias("file_bytes"),
@@ -60,75 +73,60 @@ def bundle_small_files(files: DataFrame) -> DataFrame:
     return files.coalesce(max(n_cores, files.rdd.getNumPartitions() // _SPLITS_PER_TASK))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``n_bytes`` of every file two folders below ``root``, listed by executors level by level."""
-    root = qualified(spark, root)
+def list_files(spark: SparkSession, root: str, folder_names: Collection[str]) -> Iterator[ListedFile]:
+    """The files ``<any folder>/<one of folder_names>/<file>`` below ``root``, fetched only as they are asked for."""
+
+    def folders_in(path: str) -> Iterator[str]:
+        return (name for name, n_bytes in folder_entries(spark, path) if n_bytes is None)
+
+    for outer in folders_in(root):
+        for inner in folders_in(f"{root}/{outer}"):
+            entries = folder_entries(spark, f"{root}/{outer}/{inner}") if inner in folder_names else ()
+            yield from (ListedFile(f"{outer}/{inner}/{name}", n_bytes) for name, n_bytes in entries if n_bytes is not None)
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open_tree(root)
-        for folder in _paths(batches):
-            for page in _pages(file_system, f"{base}/{folder}".rstrip("/")):
-                columns = {
-                    "file_path": [f"{folder}/{entry.base_name}".lstrip("/") for entry in page],
-                    "is_folder": [entry.type == fs.FileType.Directory for entry in page],
-                    "n_bytes": pa.array([entry.size for entry in page], pa.int64()),
-                }
-                yield pa.record_batch(columns)
-
-    entries = small_frame(spark, [("",)], "file_path string").mapInArrow(list_folders, _ENTRY_SCHEMA)
-    for _ in range(2):
-        entries = deal_evenly(entries.where("is_folder")).mapInArrow(list_folders, _ENTRY_SCHEMA)
-    return entries.where(F.col("n_bytes").isNotNull()).drop("is_folder")
-
-
-def read_listed_files(listed: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of listed files. Tasks get equal shares, however large a single folder is."""
-    paths = materialize(listed.select("file_path"))
-    n_cores = paths.sparkSession.sparkContext.defaultParallelism
-    return _read(paths.repartition(max(n_cores, paths.count() // _FILES_PER_TASK)), root)
-
-
-def scan_skipped_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the files two folders below ``root`` that ``scan_files`` leaves out."""
-    is_skipped = (F.col("n_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_NAME)
-    return _read(deal_evenly(list_files(spark, root).where(is_skipped)), root)
-
-
-def _read(paths: DataFrame, root: str) -> DataFrame:
-    root = qualified(paths.sparkSession, root)
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (file_system, base), files, n_bytes = _open_tree(root), [], 0
-        for path in _paths(batches):
-            with file_system.open_input_file(f"{base}/{path}") as content:
-                files.append({"file_path": path, "file_bytes": content.read()})
-                n_bytes += content.tell()
-            if n_bytes >= _PAGE_BYTES or len(files) >= _PAGE_ENTRIES:
-                yield pa.RecordBatch.from_pylist(files)
-                files, n_bytes = [], 0
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-    return paths.mapInArrow(read_files, "file_path string, file_bytes binary")
-
-
-def _open_tree(root: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop and Arrow know the same object store under different schemes.
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))
-
-
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["file_path"].to_pylist()
-
-
-def _pages(file_system: fs.FileSystem, folder: str) -> Iterator[list[fs.FileInfo]]:
-    """A folder's entries. A mounted folder is streamed; of an object store, Arrow fetches all the names at once."""
-    if isinstance(file_system, fs.LocalFileSystem):
-        with os.scandir(folder) as entries:
-            while paths := [entry.path for entry in islice(entries, _PAGE_ENTRIES)]:
-                yield file_system.get_file_info(paths)
-    else:
-        entries = iter(file_system.get_file_info(fs.FileSelector(folder)))
-        while page := list(islice(entries, _PAGE_ENTRIES)):
+
+def read_listed_files(spark: SparkSession, root: str, listed: Iterable[ListedFile]) -> DataFrame:
+    """``file_path`` and ``file_bytes`` of the listed files, copied to a table in the shared folder.
+
+    The listing is taken a page at a time. All cores share the reading of each page, however its files are spread over
+    folders, while the next pages are being listed. So neither this process nor a task ever holds the whole listing.
+    """
+    table, copies = output_folder(spark, None), []
+    with background_steps(spark, _PAGES_AT_ONCE) as start:
+        for page_no, page in enumerate(_pages(listed)):
+            copies.append(start(_copy, _read_page(spark, root, page), f"{table}/page_no={page_no}"))
+            if len(copies) == _PAGES_AT_ONCE:
+                copies.pop(0).result()
+    return read_if_present(spark, table, FILE_SCHEMA)
+
+
+def _pages(listed: Iterable[ListedFile]) -> Iterator[list[ListedFile]]:
+    page, n_hidden_bytes = [], 0
+    for file in listed:
+        page.append(file)
+        n_hidden_bytes += file.n_bytes * file.has_hidden_name
+        if len(page) >= PAGE_FILES or n_hidden_bytes >= _HIDDEN_BYTES_PER_PAGE:
             yield page
+            page, n_hidden_bytes = [], 0
+    if page:
+        yield page
+
+
+def _read_page(spark: SparkSession, root: str, page: list[ListedFile]) -> DataFrame:
+    """Empty files need no reading. No reader of Spark's opens a hidden one, so those few are fetched from here."""
+    paths, fetched = [], []
+    for file in page:
+        if file.n_bytes and not file.has_hidden_name:
+            paths.append(file.path)
+        else:
+            fetched.append((file.path, read_bytes(spark, f"{root}/{file.path}") if file.n_bytes else b""))
+    files = small_frame(spark, fetched, FILE_SCHEMA).coalesce(1)
+    if paths:
+        with session_setting(spark, _LOOKUP_TASKS_SETTING, str(spark.sparkContext.defaultParallelism)):
+            files = scan_files(spark, root, paths=paths).drop("n_bytes").union(files)
+    return bundle_small_files(files)
+
+
+def _copy(files: DataFrame, path: str) -> None:
+    """Returns nothing, so that a finished step keeps no listing of its table alive."""
+    write_table(files, path)

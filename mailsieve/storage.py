@@ -4,7 +4,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -96,6 +96,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of everything in a folder, with ``None`` for a folder's size, in the file system's own pages."""
+    file_system, location = _locate(spark, path)
+    # A mount table lists its folders whole, while the file system behind a mount can page them.
+    file_system, location = _locate(spark, file_system.resolvePath(location).toString())
+    statuses = file_system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.getLen() if status.isFile() else None
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, the way file sources report it."""
     file_system, location = _locate(spark, path)
@@ -114,16 +135,10 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read what ``write_json`` wrote; ``None`` if the file is missing or was cut short."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
 def _find_foreign_entry(spark: SparkSession, folder: str) -> str | None:
@@ -139,6 +154,6 @@ def _find_foreign_entry(spark: SparkSession, folder: str) -> str | None:
 
 
 def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path in its terms; PySpark has no wrapper for either."""
+    """The session's file system for ``path`` and the path in its terms; PySpark has no wrapper for either."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.runtime import cached, side_by_side
-from mailsieve.sources.files import bundle_small_files, scan_files, scan_skipped_files
-from mailsieve.sources.mail_folders import decode_strictly
+from mailsieve.sources.files import bundle_small_files, scan_files
+from mailsieve.sources.mail_folders import decode_strictly, load_skipped_files
 from mailsieve.sources.merged_tables import KeyedTable
 from mailsieve.sources.tables import is_table_path
 from mailsieve.storage import read_if_present, write_table
@@ -31,11 +31,10 @@ def ingest_folders(spark: SparkSession, folders: str, output: str, pace: Pace =
 
     def store_skipped_files() -> None:
         """Merge by path the files that Spark's source passes over, so that they stay when their source is moved."""
-        with cached(scan_skipped_files(spark, folders)) as files:
-            for name, rows in zip(("mails", "quarantine"), decode_strictly(files)):
-                schema = f"{rows.schema.toDDL()}, batch int"
-                table = KeyedTable(spark, f"{output}/{name}", schema, ["file_path"], "batch")
-                table.merge(rows.withColumn("batch", F.lit(_SKIPPED_FILES_BATCH)), [_SKIPPED_FILES_BATCH])
+        for name, rows in zip(("mails", "quarantine"), decode_strictly(load_skipped_files(spark, folders))):
+            schema = f"{rows.schema.toDDL()}, batch int"
+            table = KeyedTable(spark, f"{output}/{name}", schema, ["file_path"], "batch")
+            table.merge(rows.withColumn("batch", F.lit(_SKIPPED_FILES_BATCH)), [_SKIPPED_FILES_BATCH])
 
     def store_from_tree(files: DataFrame, batch_no: int) -> None:
         # Cached, so that the two writes open each file once between them.
