@@ -35,7 +35,12 @@ def weigh_terms(cleaned: DataFrame, keep: Sequence[str], vocabulary: Lookup, car
 
 def train_spam_share(split: Split) -> float:
     """Spam's share of the training set, which must hold both classes."""
-    n_train, n_spam = split.sizes[TRAIN], split.part(TRAIN).where(F.col("target") == 1).count()
+    return spam_share(split.part(TRAIN))
+
+
+def spam_share(train: DataFrame) -> float:
+    """``train_spam_share`` for training mails by themselves."""
+    n_train, n_spam = train.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
     _require_both_classes(n_train, n_spam)
     return n_spam / n_train
 

@@ -130,7 +130,8 @@ class Lookup:
         def wanted(some: DataFrame) -> DataFrame:
             return some.select("_row", F.explode(keys).alias(self.key))
 
-        named = rows.withColumn("_row", F.struct(*keep))
+        # Rows whose hashes collide only get some table rows that they do not need.
+        named = rows.withColumn("_row", F.xxhash64(F.struct(*keep).cast("string")))
         found, hot_rows, hot = self._join_rare_keys(wanted(named), "inner", find_hot_keys(named, self.key, wanted))
         if not hot.is_small:
             found = found.unionByName(salted_join(hot_rows, hot.table, self.key, "inner"))
