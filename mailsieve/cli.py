@@ -12,6 +12,8 @@ from mailsieve.plans import (
     classify_mail,
     collect_corpus,
     compare_classifiers,
+    compare_stages,
+    encrypted_federation,
     encrypted_scoring,
     evaluate_predictions,
     federated_filter,
@@ -31,9 +33,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "collect": collect_corpus.run,
     "profile": profile_corpus.run,
     "compare": compare_classifiers.run,
+    "compare-stages": compare_stages.run,
     "evaluate": evaluate_predictions.run,
     "curves": evaluate_predictions.curves,
     "classify": classify_mail.run,
+    "classify-chain": classify_mail.with_chain,
     "classify-network": classify_mail.with_network,
     "train-recurrent": train_recurrent.run,
     "prepare-sequences": prepare_sequences.run,
@@ -44,6 +48,12 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "encrypted-train": encrypted_scoring.train,
     "encrypted-score": encrypted_scoring.score,
     "encrypted-decrypt": encrypted_scoring.decrypt,
+    "pooled-prepare": encrypted_federation.prepare,
+    "pooled-fit": encrypted_federation.fit,
+    "pooled-add": encrypted_federation.pool,
+    "pooled-score": encrypted_federation.score,
+    "pooled-decrypt": encrypted_federation.decrypt,
+    "pooled-compare": encrypted_federation.compare,
     "stream-ingest": ingest.ingest_folders,
     "stream-linear": verdicts.score_with_linear_model,
     "stream-network": verdicts.score_with_network,

@@ -5,6 +5,7 @@ A client needs only the public modulus and cannot read its own scores; those go
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from mailsieve.functions.labels import decide_by_sign, signed
 from mailsieve.functions.paillier import PublicKey
 from mailsieve.models.linear import INTERCEPT
 from mailsieve.operators.balance import deal_evenly
-from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of
+from mailsieve.operators.encryption import OK, decrypt_rows, encrypted, modulus_of, weighted_sums
 from mailsieve.operators.lookup import Lookup, find_rows_in_lists
 
 # Plain and decrypted margins that differ by no more than this count as the same.
@@ -31,6 +32,18 @@ def seal_weights(weights: DataFrame, key_id: int, keys: DataFrame) -> DataFrame:
     return deal_evenly(weights).select("term", F.lit(key_id).cast("long").alias("key_id"), ciphertext)
 
 
+def add_sealed_models(models: Sequence[tuple[DataFrame, int]], key_id: int, keys: DataFrame) -> DataFrame:
+    """The encrypted sum of encrypted models, each times a plain factor. A term that a model lacks counts as zero.
+
+    Only the public key is used. A model under any other key than ``key_id`` is refused.
+    """
+    addends = reduce(DataFrame.union, [model.withColumn("factor", F.lit(factor).cast("long")) for model, factor in models])
+    if stray := addends.where(F.col("key_id") != key_id).first():
+        raise ModelError(f"a model to be added is under the key {stray.key_id}, not {key_id}")
+    sums = weighted_sums(addends.withColumn("modulus", F.lit(modulus_of(keys, key_id))), ["term", "key_id"])
+    return sums.select("term", "key_id", "ciphertext")
+
+
 class SealedModel:
     """Encrypted weights over the counts of the terms of raw mail."""
 
@@ -76,12 +89,15 @@ class SealedModel:
         return refresh.asNondeterministic()(ciphertext)
 
 
-def open_scores(scores: DataFrame, key_pairs: DataFrame) -> DataFrame:
-    """The key owner's step: replace each encrypted score by its ``margin`` and the margin's sign ``verdict``."""
+def open_scores(scores: DataFrame, key_pairs: DataFrame, divisor: int = 1) -> DataFrame:
+    """The key owner's step: replace each encrypted score by its ``margin`` and the margin's sign ``verdict``.
+
+    The scores of a sum of models become those of their mean when ``divisor`` is the sum of the models' factors.
+    """
     complaint = F.concat(F.lit("an encrypted score cannot be decrypted: "), "status")
     margin = F.when(F.col("status") == OK, F.col("plain_value")).otherwise(F.raise_error(complaint))
     keep = scores.drop("key_id", "ciphertext").columns
-    opened = decrypt_rows(scores, key_pairs).select(*keep, margin.alias("margin"))
+    opened = decrypt_rows(scores, key_pairs, divisor).select(*keep, margin.alias("margin"))
     return opened.withColumn("verdict", decide_by_sign(F.col("margin")))
 
 

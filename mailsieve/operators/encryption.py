@@ -77,8 +77,8 @@ def encrypt_rows(rows: DataFrame, value: str, keys: DataFrame) -> DataFrame:
     return keyed.select(*rows.drop(value).columns, encrypted(F.col(value), F.col("modulus")).alias("ciphertext"))
 
 
-def decrypt_rows(rows: DataFrame, key_pairs: DataFrame) -> DataFrame:
-    """Add the ``status`` of each ``ciphertext`` and, where that is 'ok', its ``plain_value``.
+def decrypt_rows(rows: DataFrame, key_pairs: DataFrame, divisor: int = 1) -> DataFrame:
+    """Add the ``status`` of each ``ciphertext`` and, where that is 'ok', its ``plain_value`` over ``divisor``.
 
     The other statuses are 'unknown_key', 'bad_ciphertext' and 'overflow'.
     """
@@ -90,7 +90,7 @@ def decrypt_rows(rows: DataFrame, key_pairs: DataFrame) -> DataFrame:
         # The copies of a mass mailing have equal scores, which the cache decrypts once.
         @lru_cache(_REMEMBERED_CIPHERTEXTS)
         def opened(ciphertext: bytes | None, p: bytes | None, q: bytes | None) -> tuple[str, float | None]:
-            return (UNKNOWN_KEY, None) if p is None else _open(ciphertext, key_of(p, q))
+            return (UNKNOWN_KEY, None) if p is None else _open(ciphertext, key_of(p, q), divisor)
 
         outcomes = map(opened, ciphertexts.to_pylist(), primes_p.to_pylist(), primes_q.to_pylist())
         return pa.array(outcomes, pa.struct({"status": pa.string(), "plain_value": pa.float64()}))
@@ -184,8 +184,8 @@ def _add_run(key: PublicKey, rows: Iterator[tuple[int, int, bytes, int]]) -> tup
     return *counts, total
 
 
-def _open(ciphertext: bytes | None, key: PrivateKey) -> tuple[str, float | None]:
+def _open(ciphertext: bytes | None, key: PrivateKey, divisor: int) -> tuple[str, float | None]:
     if not key.is_sound(ciphertext):
         return BAD_CIPHERTEXT, None
     number = key.decrypt(ciphertext)
-    return (OK, number / SCALE) if abs(number) < OVERFLOW else ("overflow", None)
+    return (OK, number / (SCALE * divisor)) if abs(number) < OVERFLOW * divisor else ("overflow", None)
