@@ -19,7 +19,7 @@ from mailsieve.llm.search import quantize, top_k_inner_products
 from mailsieve.llm.sharding import shuffle_into_shards
 from mailsieve.llm.simhash import near_duplicate_groups
 from mailsieve.llm.tables import load_corpus_table
-from mailsieve.llm.tokenizing import tokenize_into_pieces
+from mailsieve.llm.tokenizing import narrowest_id_type, tokenize_into_pieces, widen_ids
 from mailsieve.llm.toxicity import fit_toxicity
 from mailsieve.operators.balance import spread
 
@@ -45,8 +45,12 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = tokenize_into_pieces(docs, os.path.join(folder, TOKENIZER_FILE), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces, SEQUENCE_TOKENS).select(
+    path = os.path.join(folder, TOKENIZER_FILE)
+    # The ids are stored and shuffled no wider than the vocabulary needs.
+    id_type = narrowest_id_type(path)
+    pieces = tokenize_into_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, id_type=id_type)
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("token_ids", widen_ids("token_ids", id_type))
+    return packed.select(
         *pieces.drop("token_ids").columns, F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset", "token_ids"
     )
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -24,14 +24,37 @@ _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
 _PROBE = " Two  WORDS,\tthen\r\n\nÉté!! it's\x0b12.5\x0c(or so). ' s "
 
 
+def narrowest_id_type(tokenizer_path: str) -> np.dtype:
+    """The smallest unsigned type that holds every id of a tokenizer."""
+    return np.min_scalar_type(max(Tokenizer.from_file(tokenizer_path).get_vocab().values())).newbyteorder("<")
+
+
+def widen_ids(token_ids: Column | str, id_type: np.dtype) -> Column:
+    """Packed ids of ``id_type``, which must not be null, as ones of ``ID_TYPE``."""
+
+    @F.arrow_udf("binary")
+    def widen(pieces: pa.Array) -> pa.Array:
+        narrow = pieces.to_numpy(zero_copy_only=False)
+        return pa.array((np.frombuffer(ids, id_type).astype(ID_TYPE).tobytes() for ids in narrow), pa.binary())
+
+    return widen(token_ids)
+
+
 def tokenize_into_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and cut only what is longer than ``capacity`` into pieces of that length.
 
-    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids``, which holds little-endian
-    unsigned 32-bit ids. A null or empty text is the one piece ``[end_id]``. Every row is encoded by itself, whether
-    its id is null or repeated; other columns are left out. Executors need no copy of the tokenizer file.
+    Returns ``id_col``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids``, which holds the ids packed as
+    ``id_type``: by default little-endian and 32 bits wide. A null or empty text is the one piece ``[end_id]``. Every
+    row is encoded by itself, whether its id is null or repeated; other columns are left out. Executors need no copy
+    of the tokenizer file.
     """
     # A Python worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
     worker_state = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
@@ -44,11 +67,11 @@ def tokenize_into_pieces(
         for batch in batches:
             for some in portions(batch["text"], _BYTES_AT_ONCE):
                 encoded = pc.binary_join_element_wise(state["encoder"].encode(batch["text"][some]), ending, b"")
-                yield _cut_into_pieces(batch["id"][some], encoded, capacity)
+                yield _cut_into_pieces(batch["id"][some], encoded, capacity, id_type)
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    pieces = texts.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, token_ids binary")
+    key_type = texts.schema["id"].dataType.simpleString()
+    pieces = texts.mapInArrow(cut, f"id {key_type}, piece int, start long, length long, token_ids binary")
     return pieces.withColumnRenamed("id", id_col)
 
 
@@ -100,13 +123,14 @@ class Encoder:
         return ids
 
 
-def _cut_into_pieces(ids: pa.Array, encoded: pa.Array, capacity: int) -> pa.RecordBatch:
+def _cut_into_pieces(ids: pa.Array, encoded: pa.Array, capacity: int, id_type: np.dtype) -> pa.RecordBatch:
     n_tokens = pc.binary_length(encoded).to_numpy().astype(np.int64) // ID_TYPE.itemsize
     n_pieces = -(-n_tokens // capacity)
     owner = np.arange(len(ids)).repeat(n_pieces)
     piece = ranges(np.zeros_like(n_pieces), n_pieces)
     length = np.minimum(n_tokens[owner] - piece * capacity, capacity)
-    offsets = (np.append(0, length.cumsum()) * ID_TYPE.itemsize).astype(np.int32)
-    token_ids = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(offsets), encoded.buffers()[2]])
+    offsets = (np.append(0, length.cumsum()) * id_type.itemsize).astype(np.int32)
+    packed = pa.array(np.frombuffer(encoded.buffers()[2], ID_TYPE, n_tokens.sum())).cast(pa.from_numpy_dtype(id_type))
+    token_ids = pa.Array.from_buffers(pa.binary(), len(piece), [None, pa.py_buffer(offsets), packed.buffers()[1]])
     columns = [ids.take(owner), piece.astype(np.int32), piece * capacity, length, token_ids]
     return pa.record_batch(columns, ["id", "piece", "start", "length", "token_ids"])
