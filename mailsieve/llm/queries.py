@@ -79,7 +79,10 @@ QUALIFY rank <= 10
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document goes when all repeated strings of 400 bytes do, with a digest of what is left."""
+    """How much of each document goes when all repeated strings of 400 bytes do, and what is left.
+
+    The digest is that of the kept bytes. In ``kept_text``, U+FFFD stands for a character that a cut went through.
+    """
     n_bytes = _n_bytes()
     return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
         "doc_id",
@@ -87,6 +90,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("removed_spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("kept_text"),
     )
 
 

@@ -5,11 +5,13 @@ corpus falls into small groups of segments, and each group's suffix array brings
 
 - Anchors are counted first, without text. Only segments whose anchor occurs again are ever moved.
 - Copies of a whole text or segment are folded into one before they are grouped.
-- A group that is still crowded is cut again at longer anchors, until at last the anchor is the window itself.
+- A group that is still crowded is parted by where its segments differ from the commonest one. Near copies then
+  scatter at once, and a segment makes no more than three parts, so the rows stay in proportion to the input.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from mailsieve.errors import InputError
 from mailsieve.llm.arrays import RollingHash
 from mailsieve.llm.joins import attach_notes, document_key, join_salted, unwrap
-from mailsieve.llm.windows import Cuts, cut_at_anchors, repeated_stretches
+from mailsieve.llm.windows import Cuts, Part, cut_at_anchors, part_from_pivot, repeated_stretches
 from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
@@ -27,6 +29,7 @@ _SLACK_DIVISOR = 5
 _CUTS_PER_BATCH = 2**13
 _SEGMENTS_PER_TASK = 2**12
 _CUT_FIELDS = "start long, length long, anchor long, recurs boolean"
+_PIVOT_FIELDS = [f"pivot.{name} AS pivot_{name}" for name in ("key", "start", "bytes")]
 
 
 def remove_repeats(
@@ -38,8 +41,9 @@ def remove_repeats(
     need not be valid UTF-8. All occurrences go, overlapping ones too, and no match crosses documents. At most
     ``max_group`` segments are gathered in one place; the result does not depend on it.
 
-    A null text is empty, and a text shorter than ``min_bytes`` is kept whole. Every row is returned, with or without
-    an id, and repeated rows repeat each other's text. Other columns are kept, except those of the two added names.
+    A null text is empty, a text shorter than ``min_bytes`` is kept whole, and one of any length is read whole. Every
+    row is returned, with or without an id; repeated rows repeat each other's text, and no rows give no rows. Other
+    columns are kept, except those of the two added names.
     """
     if min_bytes < 1 or max_group < 1:
         raise InputError("min_bytes and max_group must be at least 1")
@@ -66,31 +70,71 @@ def _find_stretches(texts: DataFrame, width: int, max_group: int) -> Iterator[Da
     distinct_texts = attach_notes(texts, F.col("key"), spare).where("is_spare IS NULL").select("row.*")
     slack = width - width // 4
     segments = _segments_with_shared_anchors(distinct_texts, texts, width, slack)
-    occurrences, repeated, settled, n_settled = [], [], [], 0
+    levels = list(_levels(segments, width, slack, max_group))
+
+    # A segment has copies unless it is the one occurrence of its variant. No such place is a frequent key.
+    place = ["key", "start", "anchor"]
+    places = reduce(DataFrame.union, [level.segments.selectExpr(*place, "start + length AS end") for level in levels])
+    lone = reduce(DataFrame.union, [level.variants.where("n_rows = 1").select(*place) for level in levels])
+    yield places.where("anchor IS NOT NULL").join(lone, place, "left_anti").drop("anchor")
+    yield places.where("anchor IS NULL").drop("anchor")
+    settled, n_settled = reduce(DataFrame.union, [level.settled for level in levels]), sum(level.n_settled for level in levels)
+    yield materialize(_search_groups(settled, width, _n_tasks(texts, n_settled)))
+
+
+class _Level(NamedTuple):
+    """Segments, the distinct ones among them, and those of these whose groups are small enough to be searched.
+
+    A segment without an anchor is known to be repeated, and has no variant.
+    """
+
+    segments: DataFrame
+    variants: DataFrame
+    settled: DataFrame
+    n_settled: int
+
+
+def _levels(segments: DataFrame, width: int, slack: int, max_group: int) -> Iterator[_Level]:
+    """Fold and part the segments until no group is crowded. Each level lengthens what a group's windows share."""
     while True:
         segments = materialize(segments)
-        n_tasks = _n_tasks(texts, segments.count())
-        variants = materialize(_fold_copies(segments).coalesce(n_tasks))
-        occurrences.append(segments)
-        repeated.append(variants.where("n_rows > 1"))
+        n_tasks = _n_tasks(segments, segments.count())
+        variants = materialize(_fold_copies(segments.where("anchor IS NOT NULL")).coalesce(n_tasks))
+        commonest = F.max(F.struct("n_rows", F.length("bytes"), "key", "start", "bytes")).alias("pivot")
         sizes = variants.groupBy("anchor").agg(F.count("*").alias("crowd"))
-        # At slack 1 an anchor hashes the whole window, so only a collision gives it a second variant.
-        crowded = materialize(sizes.where((F.col("crowd") > max_group) & F.lit(slack > 1)).coalesce(n_tasks))
-        n_crowded = crowded.agg(F.sum("crowd")).first()[0] or 0
-        n_settled += variants.count() - n_crowded
-        if not n_crowded:
-            settled.append(variants)
-            break
-        marked = Lookup(crowded, "anchor").join(variants, "left")
-        settled.append(marked.where("crowd IS NULL").select(*variants.columns))
-        slack = max(1, slack // _SLACK_DIVISOR)
-        segments = _cut(marked.where("crowd IS NOT NULL").coalesce(_n_tasks(texts, n_crowded)), width, slack, True)
-
-    end, digest = _end_and_digest()
-    places = reduce(DataFrame.union, occurrences).select("key", "start", end, digest)
-    copied = join_salted(places, reduce(DataFrame.union, repeated).select(digest, "n_rows"), "digest", "key")
-    yield copied.select("key", "start", "end")
-    yield materialize(_search_groups(reduce(DataFrame.union, settled), width, _n_tasks(texts, n_settled)))
+        crowded = materialize(sizes.where(F.col("crowd") > max_group).coalesce(n_tasks))
+        if not (n_crowded := crowded.agg(F.sum("crowd")).first()[0]):
+            yield _Level(segments, variants, variants, variants.count())
+            return
+        pivots = Lookup(crowded, "anchor").join(variants).groupBy("anchor").agg(commonest)
+        marked = Lookup(materialize(pivots.coalesce(n_tasks)).selectExpr("anchor", *_PIVOT_FIELDS), "anchor").join(variants, "left")
+        settled = marked.where("pivot_bytes IS NULL").select(*variants.columns)
+        yield _Level(segments, variants, settled, variants.count() - n_crowded)
+        segments = _part(marked.where("pivot_bytes IS NOT NULL").coalesce(_n_tasks(segments, n_crowded)), width, slack)
+
+
+def _part(variants: DataFrame, width: int, slack: int) -> DataFrame:
+    """Cut each variant where it differs from its group's pivot. Parts that differ alike get the same new anchor."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RollingHash()
+        for batch in batches:
+            pairs = enumerate(zip(batch["bytes"].to_pylist(), batch["pivot_bytes"].to_pylist()))
+            rows, parts = zip(*[(row, found) for row, pair in pairs for found in part_from_pivot(*pair, width, slack, hasher)])
+            fields = pa.struct(dict.fromkeys(Part._fields, pa.int64()))
+            yield batch.drop_columns("pivot_bytes").take(list(rows)).append_column("part", pa.array(map(tuple, parts), fields))
+
+    part_type = ", ".join(f"{name}: long" for name in Part._fields)
+    parts = variants.mapInArrow(part, f"{variants.drop('pivot_bytes').schema.toNullable().toDDL()}, part struct<{part_type}>")
+    own = "named_struct('key', key, 'start', start + part.start)"
+    pivots = "named_struct('key', pivot_key, 'start', pivot_start + part.start + part.shift)"
+    return parts.where(f"part.difference IS NOT NULL OR {own} != {pivots}").selectExpr(
+        f"inline(if(part.difference IS NULL, array({own}, {pivots}), array({own})))",
+        "part.end - part.start AS length",
+        "if(part.difference IS NULL, NULL, xxhash64(anchor, part.difference)) AS anchor",
+        "false AS recurs",
+        "if(part.difference IS NULL, NULL, substring(bytes, part.start + 1, part.end - part.start)) AS bytes",
+    )
 
 
 def _n_tasks(rows: DataFrame, n_segments: int) -> int:
@@ -108,7 +152,7 @@ def _keyed(rows: DataFrame, fields: str) -> str:
 
 def _segments_with_shared_anchors(distinct_texts: DataFrame, texts: DataFrame, width: int, slack: int) -> DataFrame:
     """The segments that may hold a repeated window, with their bytes."""
-    cuts = materialize(_cut(distinct_texts, width, slack, with_bytes=False))
+    cuts = materialize(_cut(distinct_texts, width, slack))
     occurrences = cuts.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("n_rows"))
     shared = join_salted(cuts, materialize(occurrences.where("n_rows > 1")), "anchor", "key")
     wanted = shared.groupBy("key").agg(F.collect_set(F.struct(*Cuts._fields)).alias("cuts"))
@@ -124,8 +168,8 @@ def _segments_with_shared_anchors(distinct_texts: DataFrame, texts: DataFrame, w
     return holders.mapInArrow(fetch, _keyed(texts, f"{_CUT_FIELDS}, bytes binary"))
 
 
-def _cut(pieces: DataFrame, width: int, slack: int, with_bytes: bool) -> DataFrame:
-    """Cut texts or segments into segments. Their starts always count from the start of the document."""
+def _cut(texts: DataFrame, width: int, slack: int) -> DataFrame:
+    """Where each text's segments lie, and their anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RollingHash()
@@ -134,10 +178,9 @@ def _cut(pieces: DataFrame, width: int, slack: int, with_bytes: bool) -> DataFra
             found = [(row, cuts) for row, text in contents for cuts in cut_at_anchors(text, width, slack, hasher)]
             rows, parts = zip(*found)
             owners = np.repeat(rows, [len(part.start) for part in parts])
-            yield from _segment_batches(batch, owners, Cuts(*map(np.concatenate, zip(*parts))), with_bytes)
+            yield from _segment_batches(batch, owners, Cuts(*map(np.concatenate, zip(*parts))), with_bytes=False)
 
-    fields = f"{_CUT_FIELDS}, bytes binary" if with_bytes else _CUT_FIELDS
-    return pieces.select("key", "start", "bytes").mapInArrow(cut, _keyed(pieces, fields))
+    return texts.mapInArrow(cut, _keyed(texts, _CUT_FIELDS))
 
 
 def _segment_batches(

@@ -24,6 +24,15 @@ class Cuts(NamedTuple):
     recurs: np.ndarray
 
 
+class Part(NamedTuple):
+    """Bytes of a segment. If its windows have no ``difference``, the pivot holds them too, ``shift`` bytes further on."""
+
+    start: int
+    end: int
+    difference: int | None
+    shift: int
+
+
 def cut_at_anchors(text: bytes | np.ndarray, width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
     """Give every window of ``width`` symbols to one segment, of at most ``slack`` windows with the same anchor.
 
@@ -45,6 +54,29 @@ def cut_at_anchors(text: bytes | np.ndarray, width: int, slack: int, hasher: Rol
         yield Cuts(first + starts, n_windows + width - 1, anchors[starts], np.logical_or.reduceat(enters_again, starts))
 
 
+def part_from_pivot(segment: bytes, pivot: bytes, width: int, slack: int, hasher: RollingHash) -> Iterator[Part]:
+    """Divide a segment's windows by where they first differ from the pivot, once both are laid anchor on anchor.
+
+    That is the nearest difference before the anchor if the window reaches it, and otherwise the nearest after. It
+    depends on the window and the pivot alone, so equal windows get the same ``difference``. A segment with one anchor
+    has at most three parts, whatever its length.
+    """
+    symbols, model = np.frombuffer(segment, np.uint8), np.frombuffer(pivot, np.uint8)
+    model_place, first = _anchor_places(model, width - slack + 1, hasher)[0], 0
+    padded = np.pad(model.astype(np.int16), len(symbols), constant_values=-1)
+    for place in _anchor_places(symbols, width - slack + 1, hasher):
+        shift, stop = model_place - place, min(place, len(symbols) - width) + 1
+        unlike = np.flatnonzero(symbols != padded[len(symbols) + shift :][: len(symbols)])
+        before, after = int(unlike[unlike < place].max(initial=-1)), int(unlike[unlike >= place].min(initial=len(symbols)))
+        like_first = min(max(before + 1, first), stop)
+        like_stop = min(max(after - width + 1, like_first), stop)
+        for start, end, at in ((first, like_first, before), (like_first, like_stop, None), (like_stop, stop, after)):
+            if start < end:
+                difference = None if at is None else (at - place) * 256 + segment[at]
+                yield Part(start, end + width - 1, difference, shift)
+        first = stop
+
+
 def repeated_stretches(groups: Sequence[Sequence[bytes]], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The stretches covered by windows that occur twice among the segments of a group.
 
@@ -74,6 +106,11 @@ def repeated_stretches(groups: Sequence[Sequence[bytes]], width: int) -> Iterato
         yield numbers[owners[heads]], starts, starts + n_windows + width - 1
 
 
+def _anchor_places(symbols: np.ndarray, gram: int, hasher: RollingHash) -> list[int]:
+    hashes = hasher.over(symbols)(slice(None, -gram), slice(gram, None)).view(np.int64)
+    return np.flatnonzero(hashes == hashes.min()).tolist()
+
+
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     covered = 1
     while step := min(covered, size - covered):
