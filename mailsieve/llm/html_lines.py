@@ -32,6 +32,13 @@ _FURNITURE_WORDS = frozenset(
     "copyright disclaimer ad ads advert adverts advertisement advertising sponsor sponsored promo newsletter "
     "subscribe signup login comment comments reply replies respond".split()
 )
+# Words that say where or what shape an element is but not what it is for, and words that make a name a mere trait.
+_LAYOUT_WORDS = frozenset(
+    "top bottom left right inner outer main primary secondary mobile area bar block body box column container content "
+    "panel section slot text unit wrap wrapper list item items links buttons icons form media "
+    "posts articles stories".split()
+)
+_TRAIT_WORDS = frozenset("has is no not with without category tag topic".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -119,7 +126,7 @@ class _LineParser(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes.get("class", ""), self._block, len(self.lines))
-        words = {word.lower() for word in _NAME_WORD.findall(f"{element.classes} {attributes.get('id', '')}")}
+        words = {_head_word(name) for name in f"{element.classes} {attributes.get('id', '')}".split()}
         is_named = not (words.isdisjoint(_FURNITURE_WORDS) or self._n_open["pre"] or self._n_open["code"])
         is_page_header = (tag == "header" or "header" in words) and not self._n_open["article"]
         element.is_suspect = tag not in ("html", "body", "main") and (is_named or is_page_header or tag == "form")
@@ -153,6 +160,12 @@ class _LineParser(HTMLParser):
         self._parts, self._n_link_characters, self._has_text = [], 0, False
 
 
+def _head_word(name: str) -> str:
+    """What a class or id says that its element is: 'notice' of 'cookie-notice-bar', and nothing of 'has-sidebar'."""
+    words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _LAYOUT_WORDS]
+    return words[-1] if words and _TRAIT_WORDS.isdisjoint(words) else ""
+
+
 def _is_set_apart(attributes: dict[str, str]) -> bool:
     return (
         attributes.get("role") in _NEVER_TEXT_ROLES

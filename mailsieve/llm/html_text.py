@@ -2,11 +2,12 @@
 
 Every line of a page gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian and cut into a
 low and a high cluster. The lines of the high cluster mark the content regions, which are then taken whole, so that
-headings and short paragraphs stay in the article.
+headings and short paragraphs stay in the article. Names such as 'sidebar' only lower an element's ratios, so they
+never remove the page's main dense region.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from mailsieve.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element,
 
 # The share of the dense text by which the part of the page under the headline prevails over a longer thread.
 _HEADLINE_SHARE = 0.2
-# About one sentence. So little dense text, apart from the element that holds headline and body, is a notice.
-_MAX_NOTICE_CHARACTERS = 120
+# What the text of an element counts for if its tag or name suggests page furniture.
+_SUSPECT_WEIGHT = 0.02
 _MAX_LINK_SHARE = 0.7
 
 
@@ -27,35 +28,48 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", smoothing: float
 
     Character references are decoded, and white space within a block becomes one space; ``<br>`` ends a block.
     ``smoothing`` is the Gaussian's standard deviation, in lines. Null, empty and contentless pages give an empty
-    text, and broken markup is read as far as it goes. Each row is read whole and by itself, and nothing is shuffled.
+    text, and broken markup is read as far as it goes. Each row is read whole and by itself, however long, so nothing
+    is shuffled, repeated rows repeat and no rows give no rows.
     """
-    reach = int(np.ceil(2 * smoothing))
-    bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / smoothing) ** 2) if reach else np.ones(1)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        kernel = bell / bell.sum()
-        return pa.array([_main_text(html.as_py() or "", kernel) for html in htmls], pa.string())
+        return pa.array([_main_text(html.as_py() or "", smoothing) for html in htmls], pa.string())
 
     return pages.withColumn("text", extract(html_col))
 
 
-def _main_text(html: str, kernel: np.ndarray) -> str:
+def high_cluster(n_characters: np.ndarray, n_tags: np.ndarray, smoothing: float) -> np.ndarray:
+    """The lines that reach the threshold between the two clusters of smoothed text-to-tag ratios.
+
+    A line may also reach it by its own ratio, so that smoothing hides no paragraph that stands between furniture.
+    """
+    reach = int(np.ceil(2 * smoothing))
+    bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / smoothing) ** 2) if reach else np.ones(1)
+    # On a log scale the clusters part markup from prose, and not one very long paragraph from the others.
+    ratios = np.log1p(n_characters / np.maximum(n_tags, 1))
+    smoothed = np.convolve(ratios, bell / bell.sum())[reach:][: len(ratios)]
+    return np.maximum(smoothed, ratios) >= min(_two_means_threshold(smoothed), ratios.max())
+
+
+def _main_text(html: str, smoothing: float) -> str:
     lines, blocks = parse_lines(html)
-    n_characters = np.array([len(line.text) for line in lines], int)
-    is_text = (n_characters > 0) & ~_is_furniture(lines, blocks, n_characters)
-    is_text &= np.array([not _is_menu(line) for line in lines], bool)
-    weights = is_text * np.maximum(n_characters - [line.n_link_characters for line in lines], 0)
+    has_text = np.array([bool(line.text) for line in lines], bool)
+    is_prose = has_text & ~np.array([_is_menu(line) for line in lines], bool)
+    suspects = _suspects(blocks)
+    weights = is_prose * np.array([max(len(line.text) - line.n_link_characters, 0) for line in lines], float)
+    weights[_lines_of(suspects, len(lines))] *= _SUSPECT_WEIGHT
     if not weights.any():
         return ""
-    # On a log scale the clusters part markup from prose, and not one very long paragraph from the others.
-    ratios = np.log1p(weights / np.maximum([line.n_tags for line in lines], 1))
-    smoothed = np.convolve(ratios, kernel)[len(kernel) // 2 :][: len(lines)]
-    threshold = min(_two_means_threshold(smoothed), smoothed[weights > 0].max())
-    # Smoothing must not hide a full paragraph that stands alone between furniture.
-    is_dense = (smoothed >= threshold) | (ratios >= threshold) & (weights > _MAX_NOTICE_CHARACTERS)
-    is_content = is_text & _content_region(lines, blocks, weights * is_dense, is_text)
-    return "\n".join(lines[number].text for number in np.flatnonzero(is_content))
+
+    dense = weights * high_cluster(weights, np.array([line.n_tags for line in lines]), smoothing)
+    is_body = [line.block.tag not in HEADINGS for line in lines]
+    heart = _middle(next(mass for mass in (dense * is_body, weights * is_body, dense) if mass.any()))
+    cleared = {block for block in suspects if _holds(block, heart) or _heads_the_story(block, lines, heart)}
+    is_clear = ~_lines_of(suspects - cleared, len(lines))
+    dense = is_clear * np.where(_lines_of(cleared, len(lines)), weights / _SUSPECT_WEIGHT, dense)
+    is_inside = is_clear & has_text & _content_region(lines, blocks, dense, is_clear & is_prose)
+    return "\n".join(line.text for line in _without_menus([lines[number] for number in np.flatnonzero(is_inside)]))
 
 
 def _is_menu(line: Line) -> bool:
@@ -63,20 +77,29 @@ def _is_menu(line: Line) -> bool:
     return not is_prose and line.n_link_characters > _MAX_LINK_SHARE * len(line.text)
 
 
-def _is_furniture(lines: list[Line], blocks: list[Element], n_characters: np.ndarray) -> np.ndarray:
-    """The lines of suspect elements, but for wrappers of the headline and most of the text, and the article's head."""
-    characters = np.append(0, n_characters.cumsum())
-    headlines = np.cumsum([0, *(line.block.tag == "h1" and bool(line.text) for line in lines)])
-    depths = np.zeros(len(lines) + 1, int)
+def _without_menus(lines: list[Line]) -> Iterator[Line]:
+    """Of the lines that are mostly links, keep the items of lists that have prose in them, or before and after them."""
+    prose = [number for number, line in enumerate(lines) if not _is_menu(line)]
+    lists = {lines[number].block.parent for number in prose}
+    for number, line in enumerate(lines):
+        is_embedded = bool(prose) and (line.block.parent in lists or prose[0] < number < prose[-1])
+        if not _is_menu(line) or line.block.tag == "li" and is_embedded:
+            yield line
+
+
+def _suspects(blocks: list[Element]) -> set[Element]:
     wrappers = {outer for block in blocks if block.tag == "main" for outer in _ancestors(block)}
-    for block in (block for block in blocks if block.is_suspect and block not in wrappers):
-        has_headline = headlines[block.stop] > headlines[block.first]
-        has_most = _n_lines(block) > 1 and 2 * (characters[block.stop] - characters[block.first]) > characters[-1]
-        is_head = block.parent.tag in ("main", "section") or any(word in block.classes for word in ("entry", "post"))
-        if not (has_headline and (has_most or is_head)):
-            depths[block.first] += 1
-            depths[block.stop] -= 1
-    return depths.cumsum()[:-1] > 0
+    return {block for block in blocks if block.is_suspect} - wrappers
+
+
+def _heads_the_story(block: Element, lines: list[Line], heart: int) -> bool:
+    """Whether a suspect block is the article's own head: it has the last headline before the body, and no menu."""
+    if block.stop > heart or not _holds(block.parent, heart) or block.parent.tag in ("html", "body"):
+        return False
+    own = lines[block.first : block.stop]
+    if not any(line.block.tag == "h1" for line in own) or any(line.block.tag in ("li", "nav") for line in own):
+        return False
+    return not any(line.block.tag == "h1" for line in lines[block.stop : heart])
 
 
 def _two_means_threshold(values: np.ndarray) -> float:
@@ -98,10 +121,11 @@ def _content_region(lines: list[Line], blocks: list[Element], dense: np.ndarray,
                 return outer
         return blocks[0]
 
-    middle, is_thread = int(np.searchsorted(sums, sums[-1] / 2)) - 1, _is_thread(lines, blocks)
+    middle, is_thread = _middle(dense), _is_thread(lines, blocks)
     core = enclosing(middle, 0.5)
     headlines = [number for number in np.flatnonzero(is_text) if lines[number].block.tag == "h1"]
-    headline = min(headlines, key=lambda number: (number > middle, abs(number - middle)), default=middle)
+    opening = next((number for number in np.flatnonzero(is_text[:middle]) if lines[number].block.tag == "h2"), middle)
+    headline = min(headlines, key=lambda number: (number > middle, abs(number - middle)), default=opening)
     headed = enclosing(headline, _HEADLINE_SHARE) if headlines else core
     if headed not in _ancestors(core) and (_article_around(headed) or is_thread[middle]):
         core = headed
@@ -122,38 +146,42 @@ def _content_region(lines: list[Line], blocks: list[Element], dense: np.ndarray,
 def _further_parts(
     lines: list[Line], blocks: list[Element], dense: np.ndarray, core: Element, headline: int
 ) -> np.ndarray:
-    """The running text around the core, as far out as the headline and the other dense text reach.
+    """The running text around the core, as far out as the headline and other mostly dense passages reach.
 
-    A page that marks where its content ends, by ``<article>`` or ``<main>``, is taken at its word.
+    A page that marks where its content ends, by ``<article>`` or ``<main>``, is taken at its word. On any other, a lone
+    block apart from the element with headline and body is a notice, however long it is.
     """
-    sums, around = np.append(0, dense.cumsum()), list(_ancestors(core))
+    around = list(_ancestors(core))
+    others = set(blocks).difference(around)
+    leads = np.append(0, (2 * dense - [len(line.text) for line in lines]).cumsum())
+    passages = [block for block in others if _n_lines(block) > 1 and _held(leads, block) > 0]
+    sums = np.append(0, (dense * _lines_of([core, *passages], len(lines))).cumsum())
     if core.tag == "article":
-        first, stop = min(headline, core.first), core.stop
+        first, stop = min(headline, core.first) if lines[headline].block.tag == "h1" else core.first, core.stop
     else:
-        shared = [outer for outer in around if outer.first <= headline < outer.stop]
-        limit = next((outer for outer in shared if outer.tag == "main"), blocks[0])
-        region = next(outer for outer in shared if _held(sums, limit) - _held(sums, outer) <= _MAX_NOTICE_CHARACTERS)
+        shared = [outer for outer in around if _holds(outer, headline)]
+        widest = next(outer for outer in shared if sums[outer.first] == 0 and sums[outer.stop] == sums[-1])
+        region = next((outer for outer in shared if outer.tag == "main"), widest)
         first, stop = region.first, region.stop
 
     is_part = (dense > 0) | [line.block.tag in PARAGRAPHS for line in lines]
-    for block in set(blocks).difference(around):
-        if _held(sums, block) > _MAX_NOTICE_CHARACTERS or block.first <= headline < block.stop:
-            is_part[block.first : block.stop] = True
+    is_part |= _lines_of(passages + [block for block in others if _holds(block, headline)], len(lines))
     is_part[:first] = is_part[stop:] = False
     return is_part
 
 
 def _is_thread(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """The lines of sibling boxes of one make that each open with a bare link, as comments and teasers do."""
+    """The lines of sibling boxes of one make that each open with a bare link or name, as comments and teasers do."""
+
+    def is_label(line: Line) -> bool:
+        return _is_menu(line) or line.block.tag not in PARAGRAPHS and line.text[-1:].isalnum()
+
     makes = defaultdict(list)
     for block in blocks:
-        if block.tag in ("div", "article") and _n_lines(block) > 1 and _is_menu(lines[block.first]):
-            if not _is_menu(lines[block.first + 1]):
+        if block.tag in ("div", "article", "li") and _n_lines(block) > 1 and is_label(lines[block.first]):
+            if not is_label(lines[block.first + 1]):
                 makes[block.parent, block.tag, block.classes].append(block)
-    is_thread = np.zeros(len(lines), bool)
-    for entry in (entry for entries in makes.values() if len(entries) > 1 for entry in entries):
-        is_thread[entry.first : entry.stop] = True
-    return is_thread
+    return _lines_of([entry for entries in makes.values() if len(entries) > 1 for entry in entries], len(lines))
 
 
 def _continues(block: Element, core: Element) -> bool:
@@ -166,7 +194,23 @@ def _article_around(block: Element) -> Element | None:
     return next((outer for outer in _ancestors(block) if outer.tag == "article"), None)
 
 
-def _held(sums: np.ndarray, block: Element) -> int:
+def _lines_of(blocks: Iterable[Element], n_lines: int) -> np.ndarray:
+    depths = np.zeros(n_lines + 1, int)
+    for block in blocks:
+        depths[block.first] += 1
+        depths[block.stop] -= 1
+    return depths.cumsum()[:-1] > 0
+
+
+def _middle(weights: np.ndarray) -> int:
+    return int(np.searchsorted(weights.cumsum(), weights.sum() / 2))
+
+
+def _holds(block: Element, line_no: int) -> bool:
+    return block.first <= line_no < block.stop
+
+
+def _held(sums: np.ndarray, block: Element) -> float:
     return sums[block.stop] - sums[block.first]
 
 

@@ -1,11 +1,15 @@
 """Main text of pages that are made up for the test, so that the right answer is known."""
 
 import html
+import math
 import random
 import re
+from statistics import pvariance
+
+import numpy as np
 
 from mailsieve.llm import queries
-from mailsieve.llm.html_text import extract_main_text
+from mailsieve.llm.html_text import extract_main_text, high_cluster
 from mailsieve.runtime import small_frame
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, physical_plan, table_rows
@@ -57,6 +61,43 @@ def test_a_lead_and_a_body_in_unlike_siblings_are_both_kept(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_names_and_lengths_never_cost_a_part_of_the_article(spark):
+    rng = random.Random(4)
+    one, two, other = (prose(rng, 8) for _ in range(3))
+    title, body = "<h1>Title</h1>", f"<p>{one}</p><p>{two}</p>"
+    menu = "<ul>" + "<li><a href=/>Section</a>" * 6 + "</ul>"
+    thread, whole = f"<div><div>Ann</div><p>{other}</div>" * 3, ["Title", one, two]
+    cases = {
+        f"<article>{title}<div class='article-body has-ads'>{body}</div></article>": whole,
+        f"{title}<div class='content has-sidebar'>{body}</div>": whole,
+        f"{menu}{title}<div class=sidebar>{body}</div>": whole,
+        f"<article class='post category-social-media'><h2>Title</h2>{body}</article>": whole,
+        f"<article class=sponsored><h2>Title</h2>{body}<div class=share-buttons>Tell a friend</div></article>": whole,
+        f"<article>{title}<p>{one}</p><section id=related-work><p>{two}</section></article>": whole,
+        f"<header><h1>Site</h1>{menu}</header><div class=story><header>{title}</header>{body}</div>": whole,
+        f"<article>{title}<p>{one}<ul><li><a href=#>Source</a></ul><p>{two}</article>": ["Title", one, "Source", two],
+        f"<main><div class=a>{title}{body}</div><div class=b><p>End.</div></main>": [*whole, "End."],
+        f"{menu}<div class=a><h2>Title</h2><p>Lead.</div><div class=b>{body}</div>": ["Title", "Lead.", one, two],
+        f"<div class=a>{other[:200]}</div>{menu}<div class=b>{title}{body}</div><div class=c><p>{other}</div>": whole,
+        f"<div class=a>{title}{body}</div><div class=b>{thread}</div>": whole,
+    }
+    assert dict(zip(cases, extracted(spark, cases))) == {page: "\n".join(blocks) for page, blocks in cases.items()}
+
+
+def test_the_high_cluster_equals_plain_smoothing_and_two_means():
+    rng, bell = random.Random(5), {step: math.exp(-step * step / 2) for step in range(-2, 3)}
+    for n_lines in range(1, 40):
+        lines = [(rng.choice([9, 900]) * rng.random(), rng.randint(1, 9)) for _ in range(n_lines)]
+        ratios = {at: math.log(1 + n_characters / n_tags) for at, (n_characters, n_tags) in enumerate(lines)}
+        smoothed = [sum(ratios.get(at + step, 0) * bell[step] for step in bell) / sum(bell.values()) for at in ratios]
+        ordered = sorted([0, *smoothed])
+        cut = min(
+            range(1, n_lines + 1), key=lambda n: sum(len(side) * pvariance(side) for side in (ordered[:n], ordered[n:]))
+        )
+        expected = [max(ratios[at], smoothed[at]) >= ordered[cut] for at in ratios]
+        assert high_cluster(*np.transpose(lines), smoothing=1.0).tolist() == expected
+
+
 def test_a_longer_thread_without_telling_names_stays_out(spark):
     rng = random.Random(3)
     text, thread = prose(rng, 12), "".join(f"<div><a href=#>name</a><p>{prose(rng, 6)}</div>" for _ in range(4))
