@@ -5,7 +5,7 @@ to seeds of the benchmark, and every hit is verified on the words around it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, islice
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
@@ -27,6 +27,10 @@ _MAX_FILTER_BITS = 2**28
 _SEEDS_PER_BATCH = 2**14
 _PORTION = re.compile(r".{1,1000000}[^\W_]*", re.DOTALL)
 _NO_WORD = 0
+# The code points of Thai and Lao, Myanmar, Khmer, the kana, and the Han ideographs.
+_UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400)]
+# Shorter items, such as 'Paris' or 'none of the above', occur in clean text by chance.
+MIN_TELLING_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,8 @@ class OverlapRule:
     """A document overlaps an item if ``window`` consecutive words agree but for at most ``substitutions``.
 
     An item shorter than the window must occur whole, with substitutions in proportion to its length, rounded down.
-    One with fewer than ``min_words`` words proves nothing and is ignored. Words are runs of letters and digits,
-    compared in lower case.
+    One with fewer than ``min_words`` words must also be unchanged. Words are runs of letters and digits, compared in
+    lower case; in scripts that are written without spaces, every letter is a word.
     """
 
     window: int = 13
@@ -59,7 +63,7 @@ class OverlapRule:
 
     def substitutions_in(self, n_words: int | np.ndarray) -> int | np.ndarray:
         """How many words may be replaced in an item that is shorter than the window."""
-        return self.substitutions * n_words // self.window
+        return (n_words >= self.min_words) * self.substitutions * n_words // self.window
 
     def masks_for(self, n_words: int) -> set[tuple[int, ...]]:
         """The masks that seed an item of this length.
@@ -70,7 +74,7 @@ class OverlapRule:
         if n_words >= self.window:
             return set(map(tuple, self.spaced_masks))
         if n_words < self.min_words:
-            return set()
+            return {tuple(range(n_words))} if n_words else set()
         allowed = self.substitutions_in(n_words)
         span = next(size for size in range(self.min_words, self.window) if self.substitutions_in(size) == allowed)
         period = allowed + 3
@@ -89,17 +93,17 @@ def find_overlaps(
 
     ``benchmark`` has the columns ``item_id`` and ``text``, and may be of any size. Null and empty texts overlap
     nothing, and neither does anything with an empty benchmark: the list is then empty. Null ids count like any
-    other, repeated items count once, and repeated documents each get their list. Other columns are kept, except an
-    earlier ``overlaps``.
+    other, repeated items count once, and repeated documents each get their list. Texts of any length are read whole,
+    and no rows give no rows. Other columns are kept, except an earlier ``overlaps``.
     """
     key = document_key(id_col, text_col)
     items = benchmark.select(F.col("item_id").alias("owner"), "text")
     # Items that share a passage share one row here, so that a hit is verified once for all of them.
     sites = materialize(_seeds(items, rule).distinct().withColumn("site", F.xxhash64("seed", "context")))
-    known = materialize(sites.select("seed", "site", F.col("context").alias("item_context")).distinct())
+    known = materialize(sites.select("seed", "site", "length", F.col("context").alias("item_context")).distinct())
 
-    candidates = _seeds(docs.select(key.alias("owner"), F.col(text_col).alias("text")), rule, _seed_filter(known))
-    hits = Lookup(known, "seed").join(materialize(candidates))
+    candidates = _seeds(docs.select(key.alias("owner"), F.col(text_col).alias("text")), rule, known)
+    hits = Lookup(known, "seed").join(materialize(candidates.drop("length")))
     uses = sites.select("site", F.col("owner").alias("item_id"), F.col("position").alias("item_position"))
     alignments = (
         Lookup(uses, "site")
@@ -117,24 +121,34 @@ def drop_contaminated(
     rule: OverlapRule = OverlapRule(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    min_telling_words: int = MIN_TELLING_WORDS,
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_overlaps`` finds nothing."""
+    """The rows, unchanged, in which ``find_overlaps`` finds no overlap of ``min_telling_words`` words or more."""
     wrapped = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct("*").alias("whole"))
-    return find_overlaps(wrapped, benchmark, rule).where(F.size("overlaps") == 0).select("whole.*")
+    return find_overlaps(wrapped, benchmark, rule).where(longest_overlap() < min_telling_words).select("whole.*")
+
+
+def longest_overlap() -> Column:
+    """The words in the longest of a row's ``overlaps``; 0 if there is none."""
+    lengths = F.transform("overlaps", lambda overlap: overlap.end_word - overlap.first_word)
+    return F.coalesce(F.array_max(lengths), F.lit(0))
 
 
 class _Seeder:
-    """Inside a task: the seeds of texts, each with its position and the hashes of the words around it."""
+    """Inside a task: the seeds of texts, each with its position, the words around it and its text's capped length."""
 
-    def __init__(self, rule: OverlapRule):
+    def __init__(self, rule: OverlapRule, item_lengths: Iterable[int]):
         self._rule = rule
         self._masks_by_length = [rule.masks_for(n_words) for n_words in range(rule.window + 1)]
-        self._masks = set().union(*self._masks_by_length)
+        self._masks = set().union(*(self._masks_by_length[n_words] for n_words in item_lengths))
         self._factors = scramble(scramble(np.arange(1, rule.window + 1, dtype=np.uint64))) | np.uint64(1)
         self._is_in_word = np.strings.isalnum(all_characters())
+        self._joins_up = self._is_in_word.copy()
+        for first, stop in _UNSPACED:
+            self._joins_up[first:stop] = False
         self._hasher = RollingHash()
 
-    def seeds(self, text: str, bit_filter: np.ndarray | None) -> Iterator[tuple[int, int, bytes]]:
+    def seeds(self, text: str, bit_filter: np.ndarray | None) -> Iterator[tuple[int, int, bytes, int]]:
         """Without a filter, the seeds of a benchmark item. With one, those of a document that pass it."""
         words, masks, contexts = self._word_hashes(text), self._masks, None
         if bit_filter is None:
@@ -148,30 +162,36 @@ class _Seeder:
                 short = (words >> np.uint64(32)).astype(np.uint32) | 1
                 contexts = sliding_window_view(np.pad(short, reach, constant_values=_NO_WORD), 2 * reach + 1)
             for place, seed in zip(places.tolist(), seeds[places].view(np.int64).tolist()):
-                yield seed, place, contexts[place].tobytes()
+                yield seed, place, contexts[place].tobytes(), min(len(words), self._rule.window)
 
     def _word_hashes(self, text: str) -> np.ndarray:
         hashes = [np.empty(0, np.uint64)]
         for portion in _PORTION.finditer(text.lower()):
             symbols = code_points(f" {portion[0]} ")
-            is_in_word = self._is_in_word.take(symbols)
-            edges = np.flatnonzero(is_in_word[1:] != is_in_word[:-1]) + 1
-            hashes.append(self._hasher.over(symbols)(edges[::2], edges[1::2]))
+            is_in_word, joins_up = self._is_in_word.take(symbols), self._joins_up.take(symbols)
+            is_break = ~(joins_up[1:] & joins_up[:-1])
+            starts, stops = (np.flatnonzero(is_break & side) + 1 for side in (is_in_word[1:], is_in_word[:-1]))
+            hashes.append(self._hasher.over(symbols)(starts, stops))
         return np.concatenate(hashes)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, shared_filter: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, rule: OverlapRule, known: DataFrame | None = None) -> DataFrame:
+    """The seeds of benchmark items, or, given theirs as ``known``, those of documents that may meet one."""
+    shared_filter = None if known is None else _seed_filter(known)
+    item_lengths = [] if known is None else [row.length for row in known.select("length").distinct().collect()]
+
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeder, bit_filter = _Seeder(rule), shared_filter.value if shared_filter else None
+        seeder, bit_filter = _Seeder(rule, item_lengths), shared_filter.value if shared_filter else None
         for batch in batches:
             contents = enumerate(batch["text"].to_numpy(zero_copy_only=False))
             found = ((row, *seed) for row, text in contents for seed in seeder.seeds(text or "", bit_filter))
             while some := list(islice(found, _SEEDS_PER_BATCH)):
                 rows, *fields = map(pa.array, zip(*some))
-                yield pa.record_batch([batch["owner"].take(rows), *fields], ["owner", "seed", "position", "context"])
+                names = ["owner", "seed", "position", "context", "length"]
+                yield pa.record_batch([batch["owner"].take(rows), *fields], names)
 
     owner_type = texts.schema["owner"].dataType.simpleString()
-    return texts.mapInArrow(sow, f"owner {owner_type}, seed long, position long, context binary")
+    return texts.mapInArrow(sow, f"owner {owner_type}, seed long, position long, context binary, length long")
 
 
 def _seed_filter(known: DataFrame) -> Broadcast:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
-from mailsieve.llm.decontamination import find_overlaps
+from mailsieve.llm.decontamination import MIN_TELLING_WORDS, find_overlaps, longest_overlap
 from mailsieve.llm.html_text import extract_main_text
 from mailsieve.llm.packing import pack_pieces
 from mailsieve.llm.periodic import collapse_periodic_runs, most_repetitive
@@ -102,14 +102,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, of how many items, and the longest overlap in words."""
+    """Whether each document holds a benchmark passage, of how many items, and the longest overlap in words.
+
+    An item of only a few words is counted too, but does not by itself make a document ``contaminated``.
+    """
     found = find_overlaps(_documents(spark, data_dir), load_corpus_table(spark, data_dir, "benchmark"))
-    lengths = F.transform("overlaps", lambda overlap: overlap.end_word - overlap.first_word)
     return found.select(
         "doc_id",
-        (F.size("overlaps") > 0).alias("contaminated"),
+        (longest_overlap() >= MIN_TELLING_WORDS).alias("contaminated"),
         F.size(F.array_distinct("overlaps.item_id")).alias("n_items"),
-        F.coalesce(F.array_max(lengths), F.lit(0)).alias("longest_overlap"),
+        longest_overlap().alias("longest_overlap"),
     )
 
 

@@ -9,15 +9,15 @@ import pytest
 from mailsieve.llm import queries
 from mailsieve.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 from mailsieve.runtime import small_frame
-from tests.llm.corpus import documents, prose, words
+from tests.llm.corpus import documents, prose, words, write_corpus
 from tests.support import assert_same_rows, table_rows
 
 
 def overlaps_by_hand(text, item, rule):
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
     size = min(len(theirs), rule.window)
-    allowed = rule.substitutions * size // rule.window
-    return size >= rule.min_words and any(
+    allowed = rule.substitutions * size // rule.window if size >= rule.min_words else 0
+    return size > 0 and any(
         sum(a != b for a, b in zip(ours[here : here + size], theirs[there:])) <= allowed
         for here in range(len(ours) - size + 1)
         for there in range(len(theirs) - size + 1)
@@ -30,7 +30,9 @@ def benchmark(spark, items):
 
 @pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(9, 0), OverlapRule(17, 3)])
 def test_some_mask_avoids_any_substitutions(rule):
-    placed = [{first + offset for offset in mask} for mask in rule.spaced_masks for first in range(rule.window - mask[-1])]
+    placed = [
+        {first + offset for offset in mask} for mask in rule.spaced_masks for first in range(rule.window - mask[-1])
+    ]
     for changed in combinations(range(rule.window), rule.substitutions):
         assert any(positions.isdisjoint(changed) for positions in placed)
 
@@ -44,7 +46,7 @@ def test_every_alignment_within_the_rule_is_found(spark, request, route):
     found = find_overlaps(documents(spark, rows), benchmark(spark, items), rule).collect()
     expected = {(key, item_id) for key, text in rows for item_id, item in items if overlaps_by_hand(text, item, rule)}
     assert {(row.doc_id, overlap.item_id) for row in found for overlap in row.overlaps} == expected
-    assert 50 < len(expected) < 500
+    assert 50 < len([pair for pair in expected if pair[1] >= rule.min_words]) < 500
 
 
 def test_planted_passages_and_odd_rows(spark):
@@ -75,6 +77,16 @@ def test_a_short_item_is_found_with_any_one_word_replaced(spark):
     assert_same_rows(found.selectExpr("doc_id", "inline(overlaps)"), expected)
 
 
+def test_the_query_finds_very_short_items_and_those_without_spaces(spark, tmp_path):
+    # Questions made up for the test.
+    short, unspaced = "Which river runs through old Paris today?", "下列哪一条河流经过法国的首都巴黎？"
+    texts = [f"Quiz: {short} Go.", short.replace("old", "new"), f"测验{unspaced}好", unspaced.replace("河", "江"), "法国很美"]
+    rows = [(number, text, "", "", 0) for number, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, short), (2, unspaced), (3, "Paris")])
+    expected = [(0, True, 2, 7), (1, False, 1, 1), (2, True, 1, 16), (3, True, 1, 16), (4, False, 0, 0)]
+    assert_same_rows(queries.benchmark_overlaps(spark, folder), expected)
+
+
 def test_empty_tables(spark):
     text = "a b c d e f g h i j k l m n"
     assert drop_contaminated(documents(spark, [(1, text)]), benchmark(spark, [])).count() == 1
