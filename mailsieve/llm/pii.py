@@ -5,6 +5,7 @@ around a mention form its patterns. A pattern that mostly surrounds known identi
 vouches for the other identifiers that it surrounds; those in turn may earn further patterns their trust.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,8 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 _MIN_IDENTIFIER_LENGTH = 6
 _CONTEXT_CHARACTERS = 60
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -63,7 +66,8 @@ def find_pii(
     that pass its check; those of different kinds may overlap. ``seeds`` may name further known identifiers by
     ``kind`` and ``value``; whatever their shape, they are found wherever they are not part of a longer word.
     A null or empty text has an empty list. Null ids count like any other, and repeated rows each get their list but
-    lend no more weight to a pattern. Other columns are kept, except an earlier ``pii_spans``.
+    lend no more weight to a pattern. Texts of any length are read whole, and no rows give no rows. Other columns are
+    kept, except an earlier ``pii_spans``.
     """
     noted = _with_spans(docs, seeds, bootstrap, id_col, text_col)
     return unwrap(noted, {"pii_spans": F.coalesce("spans", F.array())})
@@ -237,6 +241,8 @@ def _score_identifiers(mentions: DataFrame, seeds: DataFrame | None, bootstrap:
         best = any_is_right.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         found = values.where("kind IS NULL").join(best, "value").select("value", "n_rows", "best.*")
         known = materialize(certain.unionByName(found))
+    else:
+        _log.warning("patterns were still earning trust after %d steps; raise max_steps to go on", bootstrap.max_steps)
     return known
 
 

@@ -78,7 +78,8 @@ def _find_stretches(texts: DataFrame, width: int, max_group: int) -> Iterator[Da
     lone = reduce(DataFrame.union, [level.variants.where("n_rows = 1").select(*place) for level in levels])
     yield places.where("anchor IS NOT NULL").join(lone, place, "left_anti").drop("anchor")
     yield places.where("anchor IS NULL").drop("anchor")
-    settled, n_settled = reduce(DataFrame.union, [level.settled for level in levels]), sum(level.n_settled for level in levels)
+    settled = reduce(DataFrame.union, [level.settled for level in levels])
+    n_settled = sum(level.n_settled for level in levels)
     yield materialize(_search_groups(settled, width, _n_tasks(texts, n_settled)))
 
 
@@ -107,7 +108,8 @@ def _levels(segments: DataFrame, width: int, slack: int, max_group: int) -> Iter
             yield _Level(segments, variants, variants, variants.count())
             return
         pivots = Lookup(crowded, "anchor").join(variants).groupBy("anchor").agg(commonest)
-        marked = Lookup(materialize(pivots.coalesce(n_tasks)).selectExpr("anchor", *_PIVOT_FIELDS), "anchor").join(variants, "left")
+        pivots = materialize(pivots.coalesce(n_tasks)).selectExpr("anchor", *_PIVOT_FIELDS)
+        marked = Lookup(pivots, "anchor").join(variants, "left")
         settled = marked.where("pivot_bytes IS NULL").select(*variants.columns)
         yield _Level(segments, variants, settled, variants.count() - n_crowded)
         segments = _part(marked.where("pivot_bytes IS NOT NULL").coalesce(_n_tasks(segments, n_crowded)), width, slack)
@@ -120,12 +122,15 @@ def _part(variants: DataFrame, width: int, slack: int) -> DataFrame:
         hasher = RollingHash()
         for batch in batches:
             pairs = enumerate(zip(batch["bytes"].to_pylist(), batch["pivot_bytes"].to_pylist()))
-            rows, parts = zip(*[(row, found) for row, pair in pairs for found in part_from_pivot(*pair, width, slack, hasher)])
+            found = [(row, tuple(one)) for row, pair in pairs for one in part_from_pivot(*pair, width, slack, hasher)]
+            rows, parts = map(list, zip(*found))
             fields = pa.struct(dict.fromkeys(Part._fields, pa.int64()))
-            yield batch.drop_columns("pivot_bytes").take(list(rows)).append_column("part", pa.array(map(tuple, parts), fields))
+            yield batch.drop_columns("pivot_bytes").take(rows).append_column("part", pa.array(parts, fields))
 
     part_type = ", ".join(f"{name}: long" for name in Part._fields)
-    parts = variants.mapInArrow(part, f"{variants.drop('pivot_bytes').schema.toNullable().toDDL()}, part struct<{part_type}>")
+    parts = variants.mapInArrow(
+        part, f"{variants.drop('pivot_bytes').schema.toNullable().toDDL()}, part struct<{part_type}>"
+    )
     own = "named_struct('key', key, 'start', start + part.start)"
     pivots = "named_struct('key', pivot_key, 'start', pivot_start + part.start + part.shift)"
     return parts.where(f"part.difference IS NOT NULL OR {own} != {pivots}").selectExpr(

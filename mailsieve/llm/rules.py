@@ -14,16 +14,19 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ROWS_PER_TREE = 4000
 _SHRINKAGE = 0.1
 _TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
 class RuleTraining:
-    """How an ensemble is fitted. ``max_rows`` bounds the labelled sample; ``penalty`` is the lasso's, per row."""
+    """How an ensemble is fitted. ``max_rows`` bounds the labelled sample; ``penalty`` is the lasso's, per row.
+
+    Each tree proposes its rules from a fresh draw of at most ``rows_per_tree`` of those rows. The lasso sees them all.
+    """
 
     max_rows: int = 20_000
+    rows_per_tree: int = 4000
     n_trees: int = 40
     max_depth: int = 3
     min_leaf: int = 2
@@ -150,7 +153,7 @@ def _grow_rules(statistics: dict[str, np.ndarray], labels: np.ndarray, training:
             residuals[_holds(path, statistics)] -= _SHRINKAGE * residuals[rows].mean()
 
     for _ in range(training.n_trees):
-        yield from grow((), random.integers(len(labels), size=min(len(labels), _ROWS_PER_TREE)))
+        yield from grow((), random.integers(len(labels), size=min(len(labels), training.rows_per_tree)))
 
 
 def _best_split(values: np.ndarray, residuals: np.ndarray, min_leaf: int) -> tuple[float, float]:

@@ -2,7 +2,7 @@
 
 Words whose edit lies within some stretch share everything before and after it. So the vocabulary falls into blocks:
 at first by either half of a word, and wherever a block is crowded, by either half of its stretch again. Every pair is
-sought in exactly one block, where ``tiles`` compares the words densely. Tasks hand on one summary per word, never pairs.
+sought in exactly one block, where ``tiles`` compares the words densely. Tasks hand on summaries, never pairs.
 """
 
 import string

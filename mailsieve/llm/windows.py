@@ -25,7 +25,7 @@ class Cuts(NamedTuple):
 
 
 class Part(NamedTuple):
-    """Bytes of a segment. If its windows have no ``difference``, the pivot holds them too, ``shift`` bytes further on."""
+    """Bytes of a segment. If its windows have no ``difference``, the pivot holds them ``shift`` bytes further on."""
 
     start: int
     end: int
@@ -67,7 +67,8 @@ def part_from_pivot(segment: bytes, pivot: bytes, width: int, slack: int, hasher
     for place in _anchor_places(symbols, width - slack + 1, hasher):
         shift, stop = model_place - place, min(place, len(symbols) - width) + 1
         unlike = np.flatnonzero(symbols != padded[len(symbols) + shift :][: len(symbols)])
-        before, after = int(unlike[unlike < place].max(initial=-1)), int(unlike[unlike >= place].min(initial=len(symbols)))
+        before = int(unlike[unlike < place].max(initial=-1))
+        after = int(unlike[unlike >= place].min(initial=len(symbols)))
         like_first = min(max(before + 1, first), stop)
         like_stop = min(max(after - width + 1, like_first), stop)
         for start, end, at in ((first, like_first, before), (like_first, like_stop, None), (like_stop, stop, after)):
