@@ -5,6 +5,8 @@ a null text counts as empty, texts of any length are read whole, null ids and re
 and no rows give no rows. All stages but the last return the columns that they were given, whatever their names.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,16 @@ from mailsieve.llm.simhash import drop_near_duplicates
 from mailsieve.llm.tables import load_corpus_table
 from mailsieve.storage import output_folder, write_table
 
+_log = logging.getLogger("mailsieve.corpus_pipeline")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules fitted on the folder's labelled documents reject. If they teach no rule, all rows stay."""
     rules = quality_rules(spark, sf_dir)
-    return keep_good(docs, rules, MIN_SCORE) if rules.weights else docs
+    if not rules.weights:
+        _log.warning("the labels under %s teach no quality rule, so every document is kept", sf_dir)
+        return docs
+    return keep_good(docs, rules, MIN_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
