@@ -42,7 +42,7 @@ class StoredEmbedding:
         return _latest(self._versions(self.base)) if self.updates else self.base.drop("block_no")
 
     def fetch(self, row_nos: DataFrame) -> DataFrame:
-        """The rows named by a stored table of distinct ``row_no``. No other row is shuffled, and no other block read."""
+        """The rows named by a stored table of distinct ``row_no``. No other row is shuffled, nor block read."""
         known = row_nos.where(F.col("row_no").between(0, self.n_rows - 1))
         block_nos = [row.block_no for row in known.select(_block_no()).distinct().collect()]
         versions = self._versions(self.base.where(F.col("block_no").isin(block_nos)))

@@ -37,7 +37,9 @@ def add_sealed_models(models: Sequence[tuple[DataFrame, int]], key_id: int, keys
 
     Only the public key is used. A model under any other key than ``key_id`` is refused.
     """
-    addends = reduce(DataFrame.union, [model.withColumn("factor", F.lit(factor).cast("long")) for model, factor in models])
+    addends = reduce(
+        DataFrame.union, [model.withColumn("factor", F.lit(factor).cast("long")) for model, factor in models]
+    )
     if stray := addends.where(F.col("key_id") != key_id).first():
         raise ModelError(f"a model to be added is under the key {stray.key_id}, not {key_id}")
     sums = weighted_sums(addends.withColumn("modulus", F.lit(modulus_of(keys, key_id))), ["term", "key_id"])

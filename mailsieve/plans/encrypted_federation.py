@@ -57,7 +57,7 @@ def prepare(
     n_shards: int = N_SHARDS,
     key_bits: int = KEY_BITS,
 ) -> DataFrame:
-    """Agree on the shards, a fresh key and the ``vocabulary``: the content terms of at least 0.1% of the training mail."""
+    """Agree on the shards, a fresh key and the ``vocabulary``: content terms of at least 0.1% of training mail."""
     labelled = _read_mails(spark, mails)
     split = deal_shards(tail_split(labelled.select("mail_id", "target"), ["mail_id"]), n_shards)
     per_shard = split.part(TRAIN).groupBy("shard_no").agg(F.min("mail_id"), F.count_distinct("target"))
@@ -73,7 +73,9 @@ def prepare(
     write_table(public_keys(key_pair), f"{exchange}/public_key")
 
     stop = stop_list(read_table(spark, stop_words, "stop_words"), COUNTING)
-    vocabulary, n_terms = pruned_vocabulary(spread(labelled.where(F.col("mail_id") < borders[-1])), text.terms("email"), stop)
+    vocabulary, n_terms = pruned_vocabulary(
+        spread(labelled.where(F.col("mail_id") < borders[-1])), text.terms("email"), stop
+    )
     agreed = {"key_id": key_id, "borders": borders}
     return save_part(vocabulary.select("term", "term_id"), f"{exchange}/vocabulary", agreed, n_terms)
 
@@ -94,7 +96,9 @@ def fit(spark: SparkSession, mails: str, holders: str, exchange: str, shard_no:
     weights = write_table(name_weights(fitted, vocabulary), f"{folder}/weights")
     margins = LinearModel(weights).score(_test_mail(labelled, borders), ["mail_id", "target"])
     save_part(margins.select("mail_id", "target", "margin"), f"{folder}/margins", facts)
-    return save_part(seal_weights(weights, key_id, _public_key(spark, exchange)), _shard_model(exchange, shard_no), facts)
+    return save_part(
+        seal_weights(weights, key_id, _public_key(spark, exchange)), _shard_model(exchange, shard_no), facts
+    )
 
 
 def pool(spark: SparkSession, exchange: str) -> DataFrame:

@@ -82,7 +82,7 @@ def list_files(spark: SparkSession, root: str, folder_names: Collection[str]) ->
     for outer in folders_in(root):
         for inner in folders_in(f"{root}/{outer}"):
             entries = folder_entries(spark, f"{root}/{outer}/{inner}") if inner in folder_names else ()
-            yield from (ListedFile(f"{outer}/{inner}/{name}", n_bytes) for name, n_bytes in entries if n_bytes is not None)
+            yield from (ListedFile(f"{outer}/{inner}/{name}", size) for name, size in entries if size is not None)
 
 
 def read_listed_files(spark: SparkSession, root: str, listed: Iterable[ListedFile]) -> DataFrame:

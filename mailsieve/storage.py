@@ -97,7 +97,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None]]:
-    """The name and size of everything in a folder, with ``None`` for a folder's size, in the file system's own pages."""
+    """The name and size of each entry of a folder, in the file system's own pages. A folder's size is ``None``."""
     file_system, location = _locate(spark, path)
     # A mount table lists its folders whole, while the file system behind a mount can page them.
     file_system, location = _locate(spark, file_system.resolvePath(location).toString())

@@ -81,12 +81,14 @@ def test_terms_folded_into_a_fifth_as_many_columns_reach_the_optimum(spark, tiny
     terms, counts, signs = train_matrix(tiny_dir)
     matrix = counts if loss is linear_fit.LOGISTIC else tfidf_of(counts)
     rows = [(key, int(signs[key] > 0), row.nonzero()[0], row[row != 0]) for key, row in enumerate(matrix)]
-    with settings(spark, {BROADCAST_LIMIT_SETTING: str(8 * len(terms) // 5)}), caplog.at_level(logging.INFO, "mailsieve"):
+    limit = {BROADCAST_LIMIT_SETTING: str(8 * len(terms) // 5)}
+    with settings(spark, limit), caplog.at_level(logging.INFO, "mailsieve"):
         fitted = linear_fit.fit_weights(small_frame(spark, rows, VECTOR_SCHEMA), "mail_id", len(terms), loss)
     assert "are folded" in caplog.text
     *weights, intercept = (weight for _, weight in sorted(fitted.collect()))
     if loss is linear_fit.LOGISTIC:
-        assert logistic_objective(matrix, signs, np.array(weights), intercept) <= 1.005 * least_logistic_objective(matrix, signs)
+        reached = logistic_objective(matrix, signs, np.array(weights), intercept)
+        assert reached <= 1.005 * least_logistic_objective(matrix, signs)
     else:
         assert hinge_objective(matrix, signs, np.array(weights), intercept) <= 1.02 * hinge_lower_bound(matrix, signs)
 
@@ -103,7 +105,8 @@ class SparseTrainingSet:
 
     def fit(self, kind, feature):
         """The feature values, the fitted weights, their intercept, and each mail's margin times its sign."""
-        values, (weights, intercept) = unpack_lists(self.mails[feature])[0], weights_of(kind.fit(self.corpus).table, self.terms)
+        values = unpack_lists(self.mails[feature])[0]
+        weights, intercept = weights_of(kind.fit(self.corpus).table, self.terms)
         return values, weights, intercept, self.signs * (self.times(values, weights) + intercept)
 
     def times(self, values, weights):
@@ -131,7 +134,8 @@ def test_the_logistic_fit_of_ten_thousand_mails_is_within_a_hundredth_of_its_dua
     for damping in (0.3, 0.3, 0.5, 0.5, 1):
         pulls = np.exp(-np.logaddexp(0, leads))
         bends = pulls * (1 - pulls)
-        rest, scale = large.transposed_times(values, pulls * large.signs) - weights, 1 + large.transposed_times(values**2.0, bends)
+        rest = large.transposed_times(values, pulls * large.signs) - weights
+        scale = 1 + large.transposed_times(values**2.0, bends)
         step, way = np.zeros_like(weights), rest / scale
         for _ in range(60):
             bent, size = way + large.transposed_times(values, bends * large.times(values, way)), rest @ (rest / scale)
