@@ -5,8 +5,8 @@ cost the square of the corpus. But equal windows of words have equal anchors (se
 by anchor, and each segment of a document is streamed through the one shard that can match it (see ``automata``).
 
 - Anchors are counted first, without text. A segment whose anchor occurs once has no shard to meet and is not moved.
-- Equal segments are streamed once, and their copies get the matches by a salted join.
-- The segments of a crowded anchor are sharded anew, with each whole window as its own anchor.
+- Of a crowded anchor, equal segments are folded into one, and the rest are sharded anew with each whole window as its
+  own anchor. The copies then get their matches by a salted join.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,6 @@ from mailsieve.llm.arrays import RollingHash, runs
 from mailsieve.llm.automata import MAX_DISTINCT_WORDS, locate_repeats, merged
 from mailsieve.llm.joins import attach_notes, document_key, join_salted, unwrap
 from mailsieve.llm.windows import Cuts, cut_at_anchors
-from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
 # Small groups share an automaton up to this size. Its root tries its edges one by one, so larger ones are slower.
@@ -61,30 +60,29 @@ def remove_repeated_phrases(
 
 def _repeated_spans(texts: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of spans that cover exactly the repeated windows of texts with a ``weight``."""
-    segments = materialize(_segments_with_shared_anchors(texts, width, slack))
-    folded = segments.groupBy("anchor", "text").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    variants = materialize(folded).select(F.struct(digest, "n_rows").alias("key"), "text", "weight", "anchor")
-
-    sizes = variants.groupBy("anchor").agg(F.count("*").alias("crowd"))
+    segments = materialize(_segments_with_shared_anchors(texts, width, slack, max_group))
+    found, crowded = _stream_through_shards(segments.where("NOT is_crowded"), width), segments.where("is_crowded")
+    if crowded.isEmpty():
+        return found
+
+    folded = crowded.groupBy("anchor", "text").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
+    digest, offset = F.unhex(F.sha2("text", 256)).alias("digest"), F.lit(0).cast("long").alias("offset")
+    variants = materialize(folded).select(F.struct(digest, "n_rows").alias("key"), "text", "weight", "anchor", offset)
     # At slack 1 an anchor hashes the whole window, so only a collision gives it a second variant.
-    if slack == 1 or (crowded := materialize(sizes.where(F.col("crowd") > max_group))).isEmpty():
-        found = _stream_through_shards(variants, width)
+    if slack == 1:
+        in_variants = _stream_through_shards(variants, width)
     else:
-        marked = Lookup(crowded, "anchor").join(variants, "left")
-        too_many = materialize(marked.where("crowd IS NOT NULL").select(*texts.columns))
-        found = _stream_through_shards(marked.where("crowd IS NULL"), width)
-        found = found.union(_repeated_spans(too_many, width, 1, max_group))
-
-    matches = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select("key.*", "spans")
-    placed = join_salted(segments.select("key", "offset", digest), materialize(matches), "digest", "key")
-    shifted = placed.select("key", "offset", F.inline("spans"))
-    return shifted.selectExpr("key", "offset + start AS start", "offset + end AS end")
+        in_variants = _repeated_spans(variants.select(*texts.columns), width, 1, max_group)
+    matches = in_variants.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    by_digest = materialize(matches.select("key.*", "spans"))
+    placed = join_salted(crowded.select("key", "offset", digest), by_digest, "digest", "key")
+    in_copies = placed.select("key", "offset", F.inline("spans"))
+    return found.union(in_copies.selectExpr("key", "offset + start", "offset + end"))
 
 
-def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int) -> DataFrame:
-    """The segments that may hold a repeated window: their text's ``key`` and ``weight``, and their own ``offset``,
-    ``anchor`` and ``text``."""
+def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
+    """The segments that may hold a repeated window: their text's ``key`` and ``weight``, their own ``offset``,
+    ``anchor`` and ``text``, and whether that anchor ``is_crowded``."""
 
     @F.arrow_udf("array<long>")
     def anchors_of(contents: pa.Array) -> pa.Array:
@@ -99,37 +97,42 @@ def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int) -> D
         for batch in batches:
             held = []
             for row, (content, wanted) in enumerate(zip(batch["text"], batch["anchors"])):
-                words, wanted = content.as_py().split(), set(wanted.values.to_numpy().tolist())
+                anchors, flags = (field.to_numpy(zero_copy_only=False).tolist() for field in wanted.values.flatten())
+                words, is_crowded = content.as_py().split(), dict(zip(anchors, flags))
                 for cuts in _cut(words, width, slack, hasher):
                     for start, length, anchor in zip(*(field.tolist() for field in cuts[:3])):
-                        if anchor in wanted:
-                            held.append((row, start, anchor, b" ".join(words[start : start + length])))
+                        if anchor in is_crowded:
+                            text = b" ".join(words[start : start + length])
+                            held.append((row, start, anchor, text, is_crowded[anchor]))
                 if held and (len(held) >= _SEGMENTS_PER_BATCH or row == len(batch) - 1):
                     rows, *fields = map(pa.array, zip(*held))
                     columns = [batch["key"].take(rows), batch["weight"].take(rows), *fields]
-                    yield pa.record_batch(columns, ["key", "weight", "offset", "anchor", "text"])
+                    yield pa.record_batch(columns, ["key", "weight", "offset", "anchor", "text", "is_crowded"])
                     held = []
 
     anchored = materialize(texts.select("key", "weight", anchors_of("text").alias("anchors")))
     listed = anchored.select("key", "weight", F.explode("anchors").alias("anchor"))
     counts = listed.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
-    recurring = materialize(counts.where("weight > 1").drop("weight"))
+    recurring = materialize(
+        counts.where("weight > 1").selectExpr("anchor", "n_rows", f"n_rows > {max_group} AS is_crowded")
+    )
     shared = join_salted(listed.drop("weight"), recurring, "anchor", "key")
-    wanted = shared.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = shared.groupBy("key").agg(F.collect_set(F.struct("anchor", "is_crowded")).alias("anchors"))
     holders = attach_notes(texts, F.col("key"), wanted).where("anchors IS NOT NULL").select("row.*", "anchors")
-    return holders.mapInArrow(fetch, f"{_key_field(texts)}, weight long, offset long, anchor long, text binary")
+    fields = "weight long, offset long, anchor long, text binary, is_crowded boolean"
+    return holders.mapInArrow(fetch, f"{_key_field(texts)}, {fields}")
 
 
 def _cut(words: list[bytes], width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
     return cut_at_anchors(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), width, slack, hasher)
 
 
-def _stream_through_shards(variants: DataFrame, width: int) -> DataFrame:
+def _stream_through_shards(segments: DataFrame, width: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of what the automaton of its anchor's shard finds in each segment."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts, weights = batch["segments"].flatten().flatten()
+            keys, offsets, texts, weights = batch["segments"].flatten().flatten()
             n_segments, sizes = batch["segments"].value_lengths().to_numpy(), pc.binary_length(texts).to_numpy()
             groups = n_segments.cumsum() - n_segments
             shards = groups[runs((sizes.cumsum() - sizes)[groups] // _SHARD_BYTES)[0]].tolist()
@@ -141,10 +144,12 @@ def _stream_through_shards(variants: DataFrame, width: int) -> DataFrame:
             ]
             if found:
                 numbers, *bounds = map(pa.array, zip(*found))
-                yield pa.record_batch([keys.take(numbers), *bounds], ["key", "start", "end"])
+                shifted = (pc.add(offsets.take(numbers), bound) for bound in bounds)
+                yield pa.record_batch([keys.take(numbers), *shifted], ["key", "start", "end"])
 
-    groups = variants.groupBy("anchor").agg(F.collect_list(F.struct("key", "text", "weight")).alias("segments"))
-    return groups.select("segments").mapInArrow(stream, f"{_key_field(variants)}, start long, end long")
+    members = F.collect_list(F.struct("key", "offset", "text", "weight")).alias("segments")
+    groups = segments.groupBy("anchor").agg(members).select("segments")
+    return groups.mapInArrow(stream, f"{_key_field(segments)}, start long, end long")
 
 
 def _key_field(rows: DataFrame) -> str:
