@@ -16,14 +16,18 @@ MAX_DISTINCT_WORDS = sys.maxunicode
 Span = tuple[int, int]
 
 
-def locate_repeats(texts: Sequence[bytes], weights: Sequence[int], width: int) -> Iterator[tuple[int, int, int]]:
+def locate_repeats(groups: Sequence[Sequence[bytes]], width: int) -> Iterator[tuple[int, int, int]]:
     """The text number, first word and end of each maximal stretch that recurring passages cover.
 
-    A text stands for as many copies as its weight says.
+    Passages are confirmed within each group of texts, and texts are numbered through all groups.
     """
-    letter_of = defaultdict(map(chr, count(1)).__next__)
-    spelt = ["".join(map(letter_of.__getitem__, text.split())) for text in texts]
-    if not (passages := confirm_passages(spelt, weights, width)):
+    letter_of, spelt, passages = defaultdict(map(chr, count(1)).__next__), [], set()
+    for group in groups:
+        own = ["".join(map(letter_of.__getitem__, text.split())) for text in group]
+        copies = Counter(own)
+        passages |= confirm_passages(list(copies), list(copies.values()), width)
+        spelt += own
+    if not passages:
         return
     automaton = compile_automaton(passages)
     for number, text in enumerate(spelt):
@@ -31,14 +35,14 @@ def locate_repeats(texts: Sequence[bytes], weights: Sequence[int], width: int) -
             yield number, *span
 
 
-def confirm_passages(texts: Sequence[str], weights: Sequence[int], width: int) -> set[str]:
-    """Passages whose windows of ``width`` letters are exactly those that occur at least twice.
+def confirm_passages(texts: Sequence[str], copies: Sequence[int], width: int) -> set[str]:
+    """Passages whose windows of ``width`` letters are exactly those that occur at least twice, in texts with copies.
 
     Neighbouring windows share a passage if neither ever occurs without the other, which keeps the automaton small.
     """
     counts = Counter()
-    for text, weight in zip(texts, weights):
-        counts.update((_windows(text, width) + _windows(text, width + 1)) * min(weight, 2))
+    for text, n_copies in zip(texts, copies):
+        counts.update((_windows(text, width) + _windows(text, width + 1)) * min(n_copies, 2))
     passages = set()
     for text in texts:
         alone, with_next = ([*map(counts.get, _windows(text, size)), 0] for size in (width, width + 1))

@@ -5,11 +5,12 @@ cost the square of the corpus. But equal windows of words have equal anchors (se
 by anchor, and each segment of a document is streamed through the one shard that can match it (see ``automata``).
 
 - Anchors are counted first, without text. A segment whose anchor occurs once has no shard to meet and is not moved.
-- Of a crowded anchor, equal segments are folded into one, and the rest are sharded anew with each whole window as its
-  own anchor. The copies then get their matches by a salted join.
+- The segments of a crowded anchor are parted by where they differ from its commonest one, the *pivot*. Parts that
+  differ alike get a new anchor, and those that do not differ go in small lots, each with a copy of the pivot.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,12 +24,14 @@ from mailsieve.errors import InputError
 from mailsieve.llm.arrays import RollingHash, runs
 from mailsieve.llm.automata import MAX_DISTINCT_WORDS, locate_repeats, merged
 from mailsieve.llm.joins import attach_notes, document_key, join_salted, unwrap
-from mailsieve.llm.windows import Cuts, cut_at_anchors
+from mailsieve.llm.windows import Cuts, cut_at_anchors, part_from_pivot
+from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
 # Small groups share an automaton up to this size. Its root tries its edges one by one, so larger ones are slower.
 _SHARD_BYTES = 2**15
 _SEGMENTS_PER_BATCH = 2**13
+_SEGMENT = ["key", "offset", "anchor", "text"]
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -49,7 +52,7 @@ def remove_repeated_phrases(
     if min_words < 1 or not 0 < 2 * min_words * max_group < MAX_DISTINCT_WORDS - _SHARD_BYTES:
         raise InputError("min_words and max_group must be at least 1, and their product at most half a million")
     key = document_key(id_col, text_col)
-    texts = docs.select(key, F.col(text_col).cast("binary").alias("text"), F.lit(1).cast("long").alias("weight"))
+    texts = docs.select(key, F.col(text_col).cast("binary").alias("text"))
     spans = _repeated_spans(texts.where("text IS NOT NULL"), min_words, min_words - min_words // 5, max_group)
     notes = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -59,30 +62,63 @@ def remove_repeated_phrases(
 
 
 def _repeated_spans(texts: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of spans that cover exactly the repeated windows of texts with a ``weight``."""
-    segments = materialize(_segments_with_shared_anchors(texts, width, slack, max_group))
-    found, crowded = _stream_through_shards(segments.where("NOT is_crowded"), width), segments.where("is_crowded")
-    if crowded.isEmpty():
-        return found
-
-    folded = crowded.groupBy("anchor", "text").agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
-    digest, offset = F.unhex(F.sha2("text", 256)).alias("digest"), F.lit(0).cast("long").alias("offset")
-    variants = materialize(folded).select(F.struct(digest, "n_rows").alias("key"), "text", "weight", "anchor", offset)
-    # At slack 1 an anchor hashes the whole window, so only a collision gives it a second variant.
-    if slack == 1:
-        in_variants = _stream_through_shards(variants, width)
-    else:
-        in_variants = _repeated_spans(variants.select(*texts.columns), width, 1, max_group)
-    matches = in_variants.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    by_digest = materialize(matches.select("key.*", "spans"))
-    placed = join_salted(crowded.select("key", "offset", digest), by_digest, "digest", "key")
-    in_copies = placed.select("key", "offset", F.inline("spans"))
-    return found.union(in_copies.selectExpr("key", "offset + start", "offset + end"))
+    """``key``, ``start`` and ``end`` of spans that cover exactly the repeated windows."""
+    segments, grouped = materialize(_segments_with_shared_anchors(texts, width, slack, max_group)), []
+    while True:
+        grouped.append(segments.where("NOT is_crowded").select(_SEGMENT))
+        if (crowded := segments.where("is_crowded")).isEmpty():
+            return _stream_through_shards(reduce(DataFrame.union, grouped), width)
+        pivots = Lookup(materialize(_commonest(crowded)), "anchor")
+        parts = materialize(_part(pivots.join(crowded).sortWithinPartitions("anchor"), width, slack, max_group))
+
+        alike = parts.where("difference IS NULL")
+        companions = pivots.join(alike.select("anchor", "lot").distinct()).select("lot", "pivot.*")
+        grouped += [some.withColumn("anchor", F.col("lot")).select(_SEGMENT) for some in (alike, companions)]
+
+        unlike = parts.where("difference IS NOT NULL").withColumn("anchor", F.xxhash64("anchor", "difference"))
+        sizes = unlike.groupBy("anchor").agg((F.count("*") > max_group).alias("is_crowded"))
+        segments = Lookup(materialize(sizes.where("is_crowded")), "anchor").join(unlike, "left").fillna(False)
+
+
+def _commonest(segments: DataFrame) -> DataFrame:
+    """Each ``anchor`` with its ``pivot``: the first copy of its commonest segment, with their number ``n_copies``."""
+    first = F.min(F.struct("key", "offset")).alias("first")
+    variants = segments.groupBy("anchor", "text").agg(F.count("*").alias("n_copies"), first)
+    merit = F.struct("n_copies", F.length("text").alias("length"), "first.key", "first.offset", "text")
+    return variants.groupBy("anchor").agg(F.max(merit).alias("pivot"))
+
+
+def _part(segments: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
+    """Cut segments into parts with one ``difference`` from their ``pivot`` or none, and deal those into ``lot``s."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RollingHash()
+
+        @lru_cache(max_group)
+        def parts_of(text: bytes, pivot: bytes, is_pivot: bool) -> list[tuple]:
+            words = text.split()
+            found = part_from_pivot(_hashed(words), _hashed(pivot.split()), width, slack, hasher)
+            telling = (one for one in found if not is_pivot or one.shift or one.difference is not None)
+            return [(one.start, one.difference, b" ".join(words[one.start : one.end])) for one in telling]
+
+        for batch in batches:
+            inputs = zip(*(batch[name].to_pylist() for name in ("text", "pivot", "is_pivot")))
+            if found := [(row, *one) for row, given in enumerate(inputs) for one in parts_of(*given)]:
+                rows, *fields = map(pa.array, zip(*found), [pa.int64()] * 3 + [pa.binary()])
+                sources = batch.select(["key", "offset", "anchor"]).take(rows)
+                yield pa.record_batch(sources.columns + fields, [*sources.column_names, "start", "difference", "text"])
+
+    # A pivot without copies must not meet itself in a lot.
+    is_pivot = "pivot.n_copies = 1 AND text = pivot.text AS is_pivot"
+    paired = segments.selectExpr("key", "offset", "anchor", "text", "pivot.text AS pivot", is_pivot)
+    fields = "offset long, anchor long, start long, difference long, text binary"
+    lot = F.xxhash64("anchor", F.lit("lot"), F.expr(f"monotonically_increasing_id() DIV {max_group}"))
+    parts = paired.mapInArrow(part, f"{_key_field(segments)}, {fields}")
+    return parts.withColumns({"offset": F.expr("offset + start"), "lot": lot})
 
 
 def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
-    """The segments that may hold a repeated window: their text's ``key`` and ``weight``, their own ``offset``,
-    ``anchor`` and ``text``, and whether that anchor ``is_crowded``."""
+    """The segments that may hold a repeated window, and whether their anchor ``is_crowded``."""
 
     @F.arrow_udf("array<long>")
     def anchors_of(contents: pa.Array) -> pa.Array:
@@ -106,25 +142,29 @@ def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int, max_
                             held.append((row, start, anchor, text, is_crowded[anchor]))
                 if held and (len(held) >= _SEGMENTS_PER_BATCH or row == len(batch) - 1):
                     rows, *fields = map(pa.array, zip(*held))
-                    columns = [batch["key"].take(rows), batch["weight"].take(rows), *fields]
-                    yield pa.record_batch(columns, ["key", "weight", "offset", "anchor", "text", "is_crowded"])
+                    columns = [batch["key"].take(rows), *fields]
+                    yield pa.record_batch(columns, ["key", "offset", "anchor", "text", "is_crowded"])
                     held = []
 
-    anchored = materialize(texts.select("key", "weight", anchors_of("text").alias("anchors")))
-    listed = anchored.select("key", "weight", F.explode("anchors").alias("anchor"))
-    counts = listed.groupBy("anchor").agg(F.count("*").alias("n_rows"), F.sum("weight").alias("weight"))
+    anchored = materialize(texts.select("key", anchors_of("text").alias("anchors")))
+    listed = anchored.select("key", F.explode("anchors").alias("anchor"))
+    counts = listed.groupBy("anchor").agg(F.count("*").alias("n_rows"))
     recurring = materialize(
-        counts.where("weight > 1").selectExpr("anchor", "n_rows", f"n_rows > {max_group} AS is_crowded")
+        counts.where("n_rows > 1").selectExpr("anchor", "n_rows", f"n_rows > {max_group} AS is_crowded")
     )
-    shared = join_salted(listed.drop("weight"), recurring, "anchor", "key")
+    shared = join_salted(listed, recurring, "anchor", "key")
     wanted = shared.groupBy("key").agg(F.collect_set(F.struct("anchor", "is_crowded")).alias("anchors"))
     holders = attach_notes(texts, F.col("key"), wanted).where("anchors IS NOT NULL").select("row.*", "anchors")
-    fields = "weight long, offset long, anchor long, text binary, is_crowded boolean"
+    fields = "offset long, anchor long, text binary, is_crowded boolean"
     return holders.mapInArrow(fetch, f"{_key_field(texts)}, {fields}")
 
 
 def _cut(words: list[bytes], width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
-    return cut_at_anchors(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), width, slack, hasher)
+    return cut_at_anchors(_hashed(words), width, slack, hasher)
+
+
+def _hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _stream_through_shards(segments: DataFrame, width: int) -> DataFrame:
@@ -132,22 +172,20 @@ def _stream_through_shards(segments: DataFrame, width: int) -> DataFrame:
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, offsets, texts, weights = batch["segments"].flatten().flatten()
-            n_segments, sizes = batch["segments"].value_lengths().to_numpy(), pc.binary_length(texts).to_numpy()
-            groups = n_segments.cumsum() - n_segments
-            shards = groups[runs((sizes.cumsum() - sizes)[groups] // _SHARD_BYTES)[0]].tolist()
-            texts, weights = texts.to_numpy(zero_copy_only=False), weights.to_numpy().tolist()
-            found = [
-                (first + number, start, end)
-                for first, stop in pairwise([*shards, len(texts)])
-                for number, start, end in locate_repeats(texts[first:stop], weights[first:stop], width)
-            ]
+            keys, offsets, texts = batch["segments"].flatten().flatten()
+            borders, found = np.append(0, batch["segments"].value_lengths().to_numpy().cumsum()), []
+            sizes = pc.binary_length(texts).to_numpy()
+            for group_no, n_groups in zip(*runs((sizes.cumsum() - sizes)[borders[:-1]] // _SHARD_BYTES)):
+                own = borders[group_no : group_no + n_groups + 1].tolist()
+                groups = [texts[first:stop].to_numpy(zero_copy_only=False) for first, stop in pairwise(own)]
+                found += [(own[0] + number, *span) for number, *span in locate_repeats(groups, width)]
             if found:
                 numbers, *bounds = map(pa.array, zip(*found))
                 shifted = (pc.add(offsets.take(numbers), bound) for bound in bounds)
                 yield pa.record_batch([keys.take(numbers), *shifted], ["key", "start", "end"])
+            pa.default_memory_pool().release_unused()
 
-    members = F.collect_list(F.struct("key", "offset", "text", "weight")).alias("segments")
+    members = F.collect_list(F.struct("key", "offset", "text")).alias("segments")
     groups = segments.groupBy("anchor").agg(members).select("segments")
     return groups.mapInArrow(stream, f"{_key_field(segments)}, start long, end long")
 

@@ -14,6 +14,8 @@ _BYTES_PER_ARRAY = 2**11
 _BYTES_PER_BUILD = 2**20
 _COMPARISONS_PER_PASS = 2**12
 
+Symbols = bytes | np.ndarray
+
 
 class Cuts(NamedTuple):
     """Segments of a text. A segment ``recurs`` if its anchor stands in it twice, so that it may repeat itself."""
@@ -25,7 +27,7 @@ class Cuts(NamedTuple):
 
 
 class Part(NamedTuple):
-    """Bytes of a segment. If its windows have no ``difference``, the pivot holds them ``shift`` bytes further on."""
+    """Some of a segment. If its windows have no ``difference``, the pivot holds them ``shift`` places further on."""
 
     start: int
     end: int
@@ -33,7 +35,7 @@ class Part(NamedTuple):
     shift: int
 
 
-def cut_at_anchors(text: bytes | np.ndarray, width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
+def cut_at_anchors(text: Symbols, width: int, slack: int, hasher: RollingHash) -> Iterator[Cuts]:
     """Give every window of ``width`` symbols to one segment, of at most ``slack`` windows with the same anchor.
 
     Symbols are bytes, or unsigned numbers such as the hashes of words. A window's anchor is the smallest hash among
@@ -54,26 +56,26 @@ def cut_at_anchors(text: bytes | np.ndarray, width: int, slack: int, hasher: Rol
         yield Cuts(first + starts, n_windows + width - 1, anchors[starts], np.logical_or.reduceat(enters_again, starts))
 
 
-def part_from_pivot(segment: bytes, pivot: bytes, width: int, slack: int, hasher: RollingHash) -> Iterator[Part]:
+def part_from_pivot(segment: Symbols, pivot: Symbols, width: int, slack: int, hasher: RollingHash) -> Iterator[Part]:
     """Divide a segment's windows by where they first differ from the pivot, once both are laid anchor on anchor.
 
     That is the nearest difference before the anchor if the window reaches it, and otherwise the nearest after. It
     depends on the window and the pivot alone, so equal windows get the same ``difference``. A segment with one anchor
     has at most three parts, whatever its length.
     """
-    symbols, model = np.frombuffer(segment, np.uint8), np.frombuffer(pivot, np.uint8)
+    symbols, model = np.asarray(memoryview(segment)), np.asarray(memoryview(pivot))
     model_place, first = _anchor_places(model, width - slack + 1, hasher)[0], 0
-    padded = np.pad(model.astype(np.int16), len(symbols), constant_values=-1)
     for place in _anchor_places(symbols, width - slack + 1, hasher):
         shift, stop = model_place - place, min(place, len(symbols) - width) + 1
-        unlike = np.flatnonzero(symbols != padded[len(symbols) + shift :][: len(symbols)])
+        facing = np.arange(len(symbols)) + shift
+        unlike = np.flatnonzero((symbols != model.take(facing, mode="clip")) | (facing < 0) | (facing >= len(model)))
         before = int(unlike[unlike < place].max(initial=-1))
         after = int(unlike[unlike >= place].min(initial=len(symbols)))
         like_first = min(max(before + 1, first), stop)
         like_stop = min(max(after - width + 1, like_first), stop)
         for start, end, at in ((first, like_first, before), (like_first, like_stop, None), (like_stop, stop, after)):
             if start < end:
-                difference = None if at is None else (at - place) * 256 + segment[at]
+                difference = None if at is None else (at - place) * 2**32 + int(symbols[at]) % 2**32
                 yield Part(start, end + width - 1, difference, shift)
         first = stop
 
