@@ -10,8 +10,8 @@ by anchor, and each segment of a document is streamed through the one shard that
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import chain, pairwise
+from functools import lru_cache, partial, reduce
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -92,15 +92,7 @@ def _part(segments: DataFrame, width: int, slack: int, max_group: int) -> DataFr
     """Cut segments into parts with one ``difference`` from their ``pivot`` or none, and deal those into ``lot``s."""
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RollingHash()
-
-        @lru_cache(max_group)
-        def parts_of(text: bytes, pivot: bytes, is_pivot: bool) -> list[tuple]:
-            words = text.split()
-            found = part_from_pivot(_hashed(words), _hashed(pivot.split()), width, slack, hasher)
-            telling = (one for one in found if not is_pivot or one.shift or one.difference is not None)
-            return [(one.start, one.difference, b" ".join(words[one.start : one.end])) for one in telling]
-
+        parts_of = lru_cache(max_group)(partial(_parts_of, width=width, slack=slack, hasher=RollingHash()))
         for batch in batches:
             inputs = zip(*(batch[name].to_pylist() for name in ("text", "pivot", "is_pivot")))
             if found := [(row, *one) for row, given in enumerate(inputs) for one in parts_of(*given)]:
@@ -108,7 +100,6 @@ def _part(segments: DataFrame, width: int, slack: int, max_group: int) -> DataFr
                 sources = batch.select(["key", "offset", "anchor"]).take(rows)
                 yield pa.record_batch(sources.columns + fields, [*sources.column_names, "start", "difference", "text"])
 
-    # A pivot without copies must not meet itself in a lot.
     is_pivot = "pivot.n_copies = 1 AND text = pivot.text AS is_pivot"
     paired = segments.selectExpr("key", "offset", "anchor", "text", "pivot.text AS pivot", is_pivot)
     fields = "offset long, anchor long, start long, difference long, text binary"
@@ -117,6 +108,28 @@ def _part(segments: DataFrame, width: int, slack: int, max_group: int) -> DataFr
     return parts.withColumns({"offset": F.expr("offset + start"), "lot": lot})
 
 
+def _parts_of(text: bytes, pivot: bytes, is_pivot: bool, width: int, slack: int, hasher: RollingHash) -> list[tuple]:
+    """Each part's first word, difference and text. A window that the pivot holds anywhere has no difference, so a
+    text that loops stays in one part. A pivot without copies must not meet itself, and only calls up a lot."""
+
+    def is_held(passage: bytes) -> bool:
+        return b" %b " % passage in b" %b " % pivot
+
+    if is_held(text):
+        return [(0, None, b"" if is_pivot else text)]
+    words, parts, first = text.split(), [], 0
+    differences = (
+        None if is_held(b" ".join(words[start : start + width])) else found.difference or 0
+        for found in part_from_pivot(_hashed(words), _hashed(pivot.split()), width, slack, hasher)
+        for start in range(found.start, found.end - width + 1)
+    )
+    for difference, windows in groupby(differences):
+        stop = first + len(list(windows))
+        parts.append((first, difference, b" ".join(words[first : stop + width - 1])))
+        first = stop
+    return parts
+
+
 def _segments_with_shared_anchors(texts: DataFrame, width: int, slack: int, max_group: int) -> DataFrame:
     """The segments that may hold a repeated window, and whether their anchor ``is_crowded``."""
 
