@@ -14,6 +14,7 @@ _MAX_LEAF = 1024
 _TRIAL_CENTRES = 64
 _ROUNDING_SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
+NO_FLOOR = _LONG.min
 
 
 class Node(NamedTuple):
@@ -30,59 +31,100 @@ def build_tree(points: np.ndarray, members: np.ndarray) -> Node:
     """The cover tree of some rows of ``points``, centred on the first of them.
 
     Children cover their parent at a smaller radius, and their centres lie further apart than that radius. Where a
-    node falls into many small children, they are pooled into leaves, which one matrix product scores at once.
+    node falls into many small children, they are pooled into leaves around their own means, and one matrix product
+    scores such a leaf at once.
     """
-    centre = points[members[0]]
-    offsets = points[members] - centre
-    distances = np.linalg.norm(offsets, axis=1)
-    node = Node(centre, float(np.linalg.norm(centre)), float(distances.max()), members, [])
+    node = _ball(points, members, points[members[0]])
     if len(members) <= _MIN_BRANCH:
         return node
-    owners = _cover(offsets, node.radius / _SHRINK) if node.radius else np.arange(len(members))
+    owners = _cover(points[members] - node.centre, node.radius / _SHRINK) if node.radius else np.arange(len(members))
     sizes = np.bincount(owners)
     is_branch = sizes >= (_MIN_BRANCH if np.count_nonzero(sizes) > _MAX_SMALL_CHILDREN else 1)
     children = [build_tree(points, members[owners == owner]) for owner in np.flatnonzero(is_branch)]
-    pooled = np.flatnonzero(~is_branch[owners])
+    by_owner = owners.argsort(kind="stable")
+    pooled = by_owner[~is_branch[owners[by_owner]]]
     for first in range(0, len(pooled), _MAX_LEAF):
-        leaf = pooled[first : first + _MAX_LEAF]
-        children.append(node._replace(radius=float(distances[leaf].max()), members=members[leaf]))
+        leaf = members[pooled[first : first + _MAX_LEAF]]
+        children.append(_ball(points, leaf, points[leaf].mean(axis=0)))
     return node._replace(children=children)
 
 
+def ball_bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Per query and ball, a score that no vector in the ball exceeds."""
+    reach = radii + _ROUNDING_SLACK * (np.linalg.norm(centres, axis=1) + radii)
+    return queries @ centres.T + np.outer(np.linalg.norm(queries, axis=1), reach)
+
+
+def to_beat(scores: np.ndarray) -> np.ndarray:
+    """Scores to hold bounds against. The lowest integer also stands for all that is lower, and rules nothing out."""
+    return np.where(scores == NO_FLOOR, -np.inf, scores)
+
+
 class DualTreeSearch:
-    """The ``k`` best candidates of every query, ties to the smaller id. A query never finds its own id."""
+    """The ``k`` best candidates of every query, ties to the smaller id. A query never finds its own id.
+
+    ``floors`` are scores that the queries have reached ``k`` times elsewhere. Nothing below them is looked for.
+    """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        floors: np.ndarray | int = NO_FLOOR,
+    ):
         self._query_ids, self._queries, self._ids, self._vectors, self._k = query_ids, queries, ids, vectors, k
+        self._floors = np.broadcast_to(floors, len(queries))
         self.is_found = np.zeros((len(queries), k), bool)
         self.best_ids = np.zeros((len(queries), k), np.int64)
-        self.best_scores = np.full((len(queries), k), _LONG.min)
+        self.best_scores = np.full((len(queries), k), NO_FLOOR)
         self.n_scored = 0
         # A query's length does not change its ranking, so queries are grouped by direction alone.
         self._lengths = np.maximum(np.linalg.norm(queries.astype(float), axis=1), 1)
         blocks = queries / self._lengths[:, None], vectors.astype(float)
         self._visit(*(build_tree(block, np.arange(len(block))) for block in blocks))
 
+    def _kth_scores(self, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(self.best_scores[rows, -1], self._floors[rows])
+
     def _visit(self, group: Node, region: Node) -> None:
-        kth_scores = self.best_scores[group.members, -1]
-        worst_kth_score = (kth_scores / self._lengths[group.members]).min()
-        if kth_scores.min() > _LONG.min and _score_bound(group, region) < worst_kth_score:
+        worst_kth_score = (to_beat(self._kth_scores(group.members)) / self._lengths[group.members]).min()
+        if _score_bound(group, region) < worst_kth_score:
             return
-        if region.children and (not group.children or region.radius >= group.radius):
+        if not group.children:
+            self._visit_singly(group.members, region)
+        # Directions have unit length, so a group's radius widens the bound by the length of the region's vectors.
+        elif region.children and region.radius >= group.radius * (region.centre_norm + region.radius):
             for child in sorted(region.children, key=lambda child: -_score_bound(group, child)):
                 self._visit(group, child)
-        elif group.children:
+        else:
             for child in group.children:
                 self._visit(child, region)
-        else:
-            self._score_leaves(group, region)
 
-    def _score_leaves(self, group: Node, region: Node) -> None:
-        rows, ids, k = group.members, self._ids[region.members], self._k
-        magnitude = _magnitude(group, region) * self._lengths[rows].max()
+    def _visit_singly(self, rows: np.ndarray, region: Node) -> None:
+        """The last level of the query tree, where each of the ``rows`` is a node of radius 0.
+
+        Each query enters its most promising child first, which raises its k-th score before the others are judged.
+        """
+        parts, queries = region.children or [region], self._queries[rows].astype(float)
+        centres = np.stack([part.centre for part in parts])
+        bounds = ball_bounds(queries, centres, np.array([part.radius for part in parts]))
+        is_first = (queries @ centres.T).argmax(axis=1)[:, None] == np.arange(len(parts))
+        enter = self._visit_singly if region.children else self._score_leaf
+        for is_due in (is_first, ~is_first):
+            for number in np.argsort(-bounds.max(axis=0)):
+                is_open = is_due[:, number] & (bounds[:, number] >= to_beat(self._kth_scores(rows)))
+                if is_open.any():
+                    enter(rows[is_open], parts[number])
+
+    def _score_leaf(self, rows: np.ndarray, region: Node) -> None:
+        ids, k = self._ids[region.members], self._k
+        magnitude = (region.centre_norm + region.radius) * self._lengths[rows].max()
         scores = _inner_products(self._queries[rows], self._vectors[region.members], magnitude)
         self.n_scored += scores.size
-        bar = self.best_scores[rows, -1]
+        bar = self._kth_scores(rows)
         if len(ids) > k and not self.is_found[rows, -1].all():
             bar = np.maximum(bar, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
         at, column = np.nonzero((scores >= bar[:, None]) & (self._query_ids[rows, None] != ids))
@@ -99,6 +141,11 @@ class DualTreeSearch:
         self.best_ids[places], self.best_scores[places] = rival_ids[winners], rival_scores[winners]
 
 
+def _ball(points: np.ndarray, members: np.ndarray, centre: np.ndarray) -> Node:
+    radius = np.linalg.norm(points[members] - centre, axis=1).max()
+    return Node(centre, float(np.linalg.norm(centre)), float(radius), members, [])
+
+
 def _cover(offsets: np.ndarray, reach: float) -> np.ndarray:
     """For each row, the first centre within ``reach``. A row that no earlier centre reaches becomes one."""
     owners, left = np.empty(len(offsets), int), np.arange(len(offsets))

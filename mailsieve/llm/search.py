@@ -1,15 +1,30 @@
-"""Exact top-k inner product search of a query set against all vectors, block by block, with cover trees."""
+"""Exact top-k inner product search of a query set against all vectors, with cover trees.
+
+The top level of the tree spans the cluster: every vector lies in the cell of its nearest centre (see ``cells``), and
+a large cell is cut into blocks. Each query first searches one block of its most promising cell. The k-th score found
+there is its *floor*, and it then travels only to the cells whose covering radius lets them reach that floor. Within
+a block, the queries and the vectors are searched by a dual-tree traversal (see ``cover_tree``).
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
-from mailsieve.llm.cover_tree import DualTreeSearch
+from mailsieve.llm.cells import MAX_CELLS, Cells, as_matrix, choose_centres, nearest_centres
+from mailsieve.llm.cover_tree import NO_FLOOR, DualTreeSearch
 from mailsieve.operators.balance import full_width
+from mailsieve.operators.lookup import Lookup
+from mailsieve.runtime import small_frame
 from mailsieve.storage import materialize
 
+_FOUND = "query_id long, id long, score long"
+_CELLS_PER_BLOCK = 2
+
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null for a null vector or one with a null or non-finite component."""
@@ -25,59 +40,129 @@ def top_k_inner_products(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_rows: int = 8192,
+    sample_rows: int = 8192,
 ) -> DataFrame:
     """For each query, the ``k`` other ids with the highest integer inner product, ties to the smaller id.
 
-    Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``. Both sides are dealt by id into blocks of about
-    ``block_rows``, so copies of one vector load no task. Every pair of blocks is searched by a dual-tree traversal
-    and passes on ``k`` rows per query.
+    Returns ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``. A task holds about ``block_rows`` of either
+    side at most, also where many rows are copies of one vector. The cells' centres are chosen among at most
+    ``sample_rows`` candidates. Every row is indexed, and neither setting changes the result.
 
     Rows with a null id, a null vector or a null component take no part. Of rows that share an id, the one with the
     smallest vector counts. Shorter vectors are padded with zeros, and scores beyond 64 bits stop at that range's
-    ends. A query with fewer than ``k`` candidates gets all of them; an empty side gives no rows.
+    ends. A query with fewer than ``k`` candidates gets all of them; an empty side gives no rows. Other columns are
+    not read, whatever their names.
     """
-    if k < 1:
-        raise InputError("k must be at least 1")
-    asked, n_query_blocks = _deal_into_blocks(queries, id_col, vector_col, block_rows, "query_block")
-    indexed, n_data_blocks = _deal_into_blocks(candidates, id_col, vector_col, block_rows, "data_block")
-    both = _copy_to_blocks(asked, "data_block", n_data_blocks).withColumn("is_query", F.lit(True))
-    indexed = _copy_to_blocks(indexed, "query_block", n_query_blocks)
-    both = both.unionByName(indexed.withColumn("is_query", F.lit(False)))
-
-    def search(block_pair: pa.Table) -> pa.Table:
-        return _search_block_pair(block_pair, k)
-
-    found = (
-        both.repartition(full_width(both), "query_block", "data_block")
-        .groupBy("query_block", "data_block")
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
+    if min(k, block_rows, sample_rows) < 1:
+        raise InputError("k, block_rows and sample_rows must be at least 1")
+    asked, offered = (_sound_rows(rows, id_col, vector_col) for rows in (queries, candidates))
+    index = CellIndex.build(offered, block_rows, sample_rows)
+    found = index.search(_one_per_id(asked), k) if index else small_frame(queries.sparkSession, [], _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
-def _deal_into_blocks(rows: DataFrame, id_col: str, vector_col: str, size: int, name: str) -> tuple[DataFrame, int]:
+@dataclass(frozen=True)
+class CellIndex:
+    """Stored ``rows`` of ``id``, ``vector`` and ``cell``, and the broadcast ``Cells``, at most ``MAX_CELLS``."""
+
+    rows: DataFrame
+    cells: Broadcast
+    block_rows: int
+
+    @staticmethod
+    def build(vectors: DataFrame, block_rows: int, sample_rows: int) -> "CellIndex | None":
+        """Index rows of ``id`` and ``vector``; ``None`` if there are none."""
+        n_rows, first_id = vectors.agg(F.count("*"), F.min("id")).first()
+        if not n_rows:
+            return None
+        is_sampled = (F.pmod(F.xxhash64("id"), F.lit(n_rows)) < sample_rows) | (F.col("id") == first_id)
+        sample = as_matrix(vectors.where(is_sampled).limit(sample_rows).toArrow()["vector"].combine_chunks())
+        context = vectors.sparkSession.sparkContext
+        centres = context.broadcast(choose_centres(sample, min(1 + _CELLS_PER_BLOCK * n_rows // block_rows, MAX_CELLS)))
+
+        @F.arrow_udf("cell long, distance double")
+        def place(lists: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(nearest_centres(as_matrix(lists), centres.value), ["cell", "distance"])
+
+        rows = materialize(_one_per_id(vectors).withColumn("place", place("vector")).select("id", "vector", "place.*"))
+        radii, sizes = np.zeros(len(centres.value)), np.zeros(len(centres.value), np.int64)
+        for cell, radius, size in rows.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+            radii[cell], sizes[cell] = radius, size
+        return CellIndex(rows.drop("distance"), context.broadcast(Cells(centres.value, radii, sizes)), block_rows)
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """``query_id``, ``id`` and ``score`` of candidates that include each query's ``k`` best, each pair once."""
+        at_home, visits = self.plan(queries, k)
+        return at_home.union(self._visit_blocks(visits, k))
+
+    def plan(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """What the queries find in their first blocks, and a row for each other block that a query must visit."""
+        cells = self.cells
+
+        @F.arrow_udf("long")
+        def most_promising(lists: pa.Array) -> pa.Array:
+            return pa.array(cells.value.most_promising(as_matrix(lists), k))
+
+        @F.arrow_udf("array<long>")
+        def within_reach(lists: pa.Array, floors: pa.Array) -> pa.Array:
+            reaches = cells.value.within_reach(as_matrix(lists), floors.to_numpy())
+            return pa.ListArray.from_arrays(np.append(0, reaches.sum(axis=1).cumsum()), reaches.nonzero()[1])
+
+        homes = materialize(self._with_block(queries.withColumn("cell", most_promising("vector"))))
+        at_home = materialize(self._visit_blocks(homes.withColumn("floor", F.lit(NO_FLOOR)), k))
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = at_home.groupBy(F.col("query_id").alias("id")).agg(kth_score)
+        visits = (
+            homes.join(floors, "id", "left")
+            .select("id", "vector", F.col("block").alias("home"), F.coalesce("floor", F.lit(NO_FLOOR)).alias("floor"))
+            .withColumn("cell", F.explode(within_reach("vector", "floor")))
+            .join(self._blocks_by_cell(), "cell")
+            .withColumn("block", F.explode(F.expr("sequence(first_block, first_block + n_blocks - 1)")))
+        )
+        return at_home, visits.where("block != home").select("id", "vector", "block", "floor")
+
+    def _blocks_by_cell(self) -> DataFrame:
+        n_blocks = -(-self.cells.value.sizes // self.block_rows)
+        columns = {"cell": np.arange(len(n_blocks)), "first_block": n_blocks.cumsum() - n_blocks, "n_blocks": n_blocks}
+        return F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(columns)))
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        """Replace ``cell`` by one of its blocks. They are dealt by id, so that copies of one vector load no task."""
+        block = F.col("first_block") + F.pmod(F.hash("id"), "n_blocks")
+        return rows.join(self._blocks_by_cell(), "cell").select("id", "vector", block.alias("block"))
+
+    def _visit_blocks(self, visits: DataFrame, k: int) -> DataFrame:
+        """Search each block for its visitors, in lots of bounded size. A block without visitors is not shuffled."""
+
+        def search_lot(rows: pa.Table) -> pa.Table:
+            return _search_lot(rows, k)
+
+        n_lots = F.ceil(F.count("*") / self.block_rows).alias("n_lots")
+        lots = Lookup(materialize(visits.groupBy("block").agg(n_lots)), "block")
+        visitors = lots.join(visits).withColumn("lot", F.pmod(F.xxhash64("id"), "n_lots"))
+        hosts = lots.join(self._with_block(self.rows)).withColumn("lot", F.explode(F.expr("sequence(0, n_lots - 1)")))
+        both = visitors.unionByName(hosts, allowMissingColumns=True).drop("n_lots")
+        gathered = both.repartition(full_width(both), "block", "lot")
+        return gathered.groupBy("block", "lot").applyInArrow(search_lot, _FOUND)
+
+
+def _sound_rows(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     typed = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
-    sound = typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    unique = materialize(sound.groupBy("id").agg(F.min("vector").alias("vector")))
-    n_blocks = max(1, -(-unique.count() // size))
-    return unique.withColumn(name, F.pmod(F.hash("id"), F.lit(n_blocks))), n_blocks
+    return typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _copy_to_blocks(rows: DataFrame, name: str, n_blocks: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _search_block_pair(rows: pa.Table, k: int) -> pa.Table:
-    names = ["query_id", "id", "score"]
-    is_query = rows["is_query"].to_numpy()
+def _search_lot(rows: pa.Table, k: int) -> pa.Table:
+    """Inside a task: the rows with a ``floor`` are queries, and the others a block of candidates."""
+    names, is_query = ["query_id", "id", "score"], rows["floor"].is_valid().to_numpy()
     if is_query.all() or not is_query.any():
         return pa.table([np.empty(0, np.int64)] * 3, names)
-    ids, lists = rows["id"].to_numpy(), rows["vector"].combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    vectors = np.zeros((len(ids), lengths.max()), np.int64)
-    vectors[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()
-
-    search = DualTreeSearch(ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query], k)
+    ids, vectors = rows["id"].to_numpy(), as_matrix(rows["vector"].combine_chunks())
+    floors = rows["floor"].drop_null().to_numpy()
+    search = DualTreeSearch(ids[is_query], vectors[is_query], ids[~is_query], vectors[~is_query], k, floors)
     query_ids = ids[is_query].repeat(search.is_found.sum(axis=1))
     return pa.table([query_ids, search.best_ids[search.is_found], search.best_scores[search.is_found]], names)
