@@ -30,7 +30,8 @@ _IDENTIFIER = r"(?<![\w./@+-])(?:\(?[0-9][0-9 ().-]{4,}[0-9](?![\w@])|(?=[A-Za-z
 # It may also discover a token without digits that is no plain word: one with an @, an underscore or an inner dot.
 _NAME = r"(?U)(?<![\w./@+-])(?=[\w./+-]*?(?:[@_]|\b\.\w))(?![\w./@+-]*?[0-9])[\w./@+-]*\w"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
-_MIN_IDENTIFIER_LENGTH = 6
+# A shorter token, such as '4711', may mean something else in another place.
+_MIN_UNAMBIGUOUS_LENGTH = 6
 _CONTEXT_CHARACTERS = 60
 
 _log = logging.getLogger(__name__)
@@ -125,17 +126,22 @@ def _with_spans(
 
 
 def _find_mentions(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """The checked matches with their ``kind``, and with none the identifiers that overlap no checked match."""
+    """The checked matches with their ``kind``, and with none the identifiers that overlap no checked match.
+
+    The ``value`` of a short token includes its patterns, so it is found only in the surroundings that vouch for it.
+    """
     matches = _find_matches(texts, seeds).withColumn("kind", F.when(_passes_check(), F.col("format")))
-    is_telling = (F.length("value") >= _MIN_IDENTIFIER_LENGTH) | F.col("value").contains("@")
-    is_identifier = (F.col("format") == "seed") | F.col("format").isin("identifier", "name") & is_telling
+    is_short = (F.length("value") < _MIN_UNAMBIGUOUS_LENGTH) & ~F.col("value").contains("@")
+    is_identifier = F.col("format").isin("seed", "identifier", "name")
     is_checked = F.col("kind").isNotNull()
     reached = F.max(F.when(is_checked, F.col("end"))).over(Window.partitionBy("key").orderBy("start"))
     upcoming = F.min(F.when(is_checked, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start")))
     overlaps = F.coalesce((reached > F.col("start")) | (upcoming < F.col("end")), F.lit(False))
     kept = matches.where(is_checked | is_identifier).withColumn("is_kept", is_checked | ~overlaps).where("is_kept")
     patterns = _patterns(F.col("before"), F.col("after"))
-    return kept.select("key", "kind", "value", "start", "end", patterns.alias("patterns"))
+    value = F.when(is_short & (F.col("format") != "seed"), F.concat_ws("\n", "value", "patterns"))
+    described = kept.withColumn("patterns", patterns).withColumn("value", F.coalesce(value, "value"))
+    return described.select("key", "kind", "value", "start", "end", "patterns")
 
 
 def _with_seed_regex(texts: DataFrame, seeds: DataFrame) -> DataFrame:

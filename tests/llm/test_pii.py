@@ -1,6 +1,7 @@
 """Personal data against plain regular expressions. Every address and number here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -77,6 +78,29 @@ def test_a_trusted_pattern_finds_identifiers_without_digits(spark):
     assert learned_values(find_pii(documents(spark, enumerate(texts)))) == {("email", value) for value in values}
 
 
+def test_a_short_identifier_is_found_only_where_a_trusted_pattern_surrounds_it(spark):
+    texts = ["please call 4711 today", "order 4711 shipped"] + [f"please call +1 202 555 {n:04} today" for n in range(20)]
+    found = find_pii(documents(spark, enumerate(texts), ["pii_spans"])).selectExpr("doc_id", "inline(pii_spans)")
+    assert_same_rows(found.where("is_learned"), [(0, "phone", 12, 16, True)])
+
+
+def test_the_graph_is_scored_as_in_plain_python(spark):
+    rng, rule = random.Random(0), Bootstrap(min_confidence=0.55, prior=0.5, max_steps=3)
+    certain, unknown = [f"user{n}@example.org" for n in range(60)], [f"ID{n:06}" for n in range(80)]
+    leads = [first + second for first in "abcdefg" for second in "abcdefg"]
+    graph = {lead: rng.sample(certain + unknown, 6) for lead in leads}
+    known, trusted = dict.fromkeys(certain, 1.0), {}
+    for _ in range(rule.max_steps):
+        scores = {lead: sum(known.get(value, 0) for value in own) / (len(own) + rule.prior) for lead, own in graph.items()}
+        before, trusted = trusted, {lead: score for lead, score in scores.items() if score >= rule.min_confidence}
+        if len(trusted) == len(before):
+            break
+        known |= {value: 1 - math.prod(1 - trusted[lead] for lead in trusted if value in graph[lead]) for value in unknown}
+    docs = documents(spark, enumerate(f"{lead} {value}" for lead, own in graph.items() for value in own))
+    expected = {("email", value) for value in unknown if known[value]}
+    assert learned_values(find_pii(docs, bootstrap=rule)) == expected and 10 < len(expected) < 70
+
+
 def test_seeds_of_any_shape_are_found_once_and_only_as_whole_words(spark):
     values = ["Ann", "Ann O'Neil (jr.)", "@alice", "A7", "ZZ0000001", "", None]
     seeds = small_frame(spark, [("person", value) for value in values], "kind string, value string")
