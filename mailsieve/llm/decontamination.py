@@ -1,85 +1,106 @@
 """Find benchmark passages in training documents with spaced seeds, also where some words were replaced.
 
-A seed hashes the words at the positions of a fixed mask and ignores those in between. Seeds of documents are joined
-to seeds of the benchmark, and every hit is verified on the words around it.
+Seeds of documents are joined to seeds of the benchmark, and every hit is verified (see ``spaced_seeds``).
+
+Many items may share a passage, such as an instruction, and many documents may quote it. Documents are therefore
+matched with *classes* of items that hold the same passage, and a membership table stands beside the matches. A seed
+that stands in many different surroundings is not compared with each of them: the windows around it are looked up by
+their blanked variants, at a cost that does not depend on the number of items.
 """
 
-import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import combinations, islice
+import math
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.errors import InputError
-from mailsieve.llm.arrays import RollingHash, all_characters, code_points, scramble
 from mailsieve.llm.joins import attach_notes, document_key, unwrap
+from mailsieve.llm.spaced_seeds import OverlapRule, blanked_variants, find_seeds, verify_hits, windows_around
 from mailsieve.operators.lookup import Lookup
 from mailsieve.storage import materialize
 
-_FILTER_BITS_PER_SEED = 1024
-_MAX_FILTER_BITS = 2**28
-_SEEDS_PER_BATCH = 2**14
-_PORTION = re.compile(r".{1,1000000}[^\W_]*", re.DOTALL)
-_NO_WORD = 0
-# The code points of Thai and Lao, Myanmar, Khmer, the kana, and the Han ideographs.
-_UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400)]
 # Shorter items, such as 'Paris' or 'none of the above', occur in clean text by chance.
 MIN_TELLING_WORDS = 5
+# To count a document's items, classes of up to this many are spelt out. Larger ones are counted once for all documents.
+_MAX_SPELT_OUT = 8
+
+
+class Quotations(NamedTuple):
+    """What documents quote of a benchmark. Each table grows with one side only."""
+
+    # The ``key`` of a document, with its ``id``; the ``class_id`` that it quotes; ``first_word`` and ``end_word``.
+    hits: DataFrame
+    # ``class_id``, its ``n_items``, and each ``item_id``.
+    members: DataFrame
+
+
+def find_quotations(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_sites: int | None = None,
+) -> Quotations:
+    """Every stretch of a document that overlaps an item, with the class of all items that it overlaps in that way.
 
+    A hit is compared with at most ``max_sites`` surroundings of its seed, by default as many as a window has blanked
+    variants. The other seeds are verified through those variants, and the same overlaps are found either way.
 
-@dataclass(frozen=True)
-class OverlapRule:
-    """A document overlaps an item if ``window`` consecutive words agree but for at most ``substitutions``.
+    ``benchmark`` has the columns ``item_id`` and ``text``, and may be of any size. Null and empty texts overlap
+    nothing, and an empty table gives no hits. Null ids count like any other, and repeated rows count once. Texts of
+    any length are read whole, and no other column is read.
+    """
+    sites, known, candidates = _seeds_of_both(docs, benchmark, rule, id_col, text_col)
+    max_sites = math.comb(rule.window, rule.substitutions) if max_sites is None else max_sites
+    per_seed = known.groupBy("seed").agg(F.count("*").alias("n_sites"), F.collect_set("length").alias("lengths"))
+    crowded = Lookup(materialize(per_seed.where(F.col("n_sites") > max_sites).drop("n_sites")), "seed")
+
+    sites, known = (crowded.join(rows, "left") for rows in (sites, known))
+    classes, members = _classes(sites.where("lengths IS NULL"), "site")
+    compared = Lookup(materialize(known.join(classes, "site").drop("lengths", "site")), "seed").join(candidates)
+    verified = verify_hits(compared.withColumnRenamed("class_id", "site"), rule)
+    hits = verified.selectExpr("owner AS key", "site AS class_id", "first_word", "end_word")
+    if not crowded.table.isEmpty():
+        around = crowded.join(candidates).withColumn("length", F.explode("lengths"))
+        looked_up = _look_up_windows(around, sites.where("lengths IS NOT NULL"), rule)
+        hits, members = hits.union(looked_up.hits), members.union(looked_up.members)
+    return Quotations(hits.distinct(), members.distinct())
+
+
+def measure_overlaps(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_sites: int | None = None,
+) -> DataFrame:
+    """Add ``n_items``, the number of items that a row overlaps, and the words in its ``longest_overlap``.
 
-    An item shorter than the window must occur whole, with substitutions in proportion to its length, rounded down.
-    One with fewer than ``min_words`` words must also be unchanged. Words are runs of letters and digits, compared in
-    lower case; in scripts that are written without spaces, every letter is a word.
+    Windows that share words form one overlap, while an item shorter than a window counts by itself. Both columns are
+    0 where ``find_quotations`` finds nothing. All rows are returned, repeated ones too, and other columns are kept
+    except those of the two added names.
     """
+    hits, members = find_quotations(docs, benchmark, rule, id_col, text_col, max_sites)
+    noted = materialize(hits.groupBy("key").agg(_longest(rule), F.collect_set("class_id").alias("class_ids")))
+    notes = noted.drop("class_ids").join(_count_items(noted, materialize(members)), "key")
+    added = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "longest_overlap")}
+    return unwrap(attach_notes(docs, document_key(id_col, text_col), notes), added)
+
 
-    window: int = 13
-    substitutions: int = 2
-    min_words: int = 8
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.substitutions <= self.window - 2 and 1 <= self.min_words <= self.window):
-            raise InputError("the window needs two words besides the substitutions, and at least min_words")
-
-    @property
-    def spaced_masks(self) -> list[list[int]]:
-        """Word offsets such that every overlap holds one of the masks on unchanged words only.
-
-        Positions fall into ``substitutions + 2`` classes by their remainder. Two classes are free of substitutions,
-        and there is a mask for every distance between two classes.
-        """
-        period = self.substitutions + 2
-        comb = range(0, self.window // period * period, period)
-        return [[tooth + shift for tooth in comb for shift in (0, distance)] for distance in range(1, period)]
-
-    def substitutions_in(self, n_words: int | np.ndarray) -> int | np.ndarray:
-        """How many words may be replaced in an item that is shorter than the window."""
-        return (n_words >= self.min_words) * self.substitutions * n_words // self.window
-
-    def masks_for(self, n_words: int) -> set[tuple[int, ...]]:
-        """The masks that seed an item of this length.
-
-        Short items with equal allowances share the masks of the shortest. Their positions fall into classes by
-        remainder, of which three are free of substitutions, and there is a mask for any three classes.
-        """
-        if n_words >= self.window:
-            return set(map(tuple, self.spaced_masks))
-        if n_words < self.min_words:
-            return {tuple(range(n_words))} if n_words else set()
-        allowed = self.substitutions_in(n_words)
-        span = next(size for size in range(self.min_words, self.window) if self.substitutions_in(size) == allowed)
-        period = allowed + 3
-        masks = ([place for place in range(span) if place % period in free] for free in combinations(range(period), 3))
-        return {tuple(place - mask[0] for place in mask) for mask in masks}
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_telling_words: int = MIN_TELLING_WORDS,
+) -> DataFrame:
+    """The rows, unchanged, in which ``measure_overlaps`` finds no overlap of ``min_telling_words`` words or more."""
+    notes = find_quotations(docs, benchmark, rule, id_col, text_col).hits.groupBy("key").agg(_longest(rule))
+    noted = attach_notes(docs, document_key(id_col, text_col), notes)
+    return noted.where(F.coalesce("longest_overlap", F.lit(0)) < min_telling_words).select("row.*")
 
 
 def find_overlaps(
@@ -91,152 +112,91 @@ def find_overlaps(
 ) -> DataFrame:
     """Add ``overlaps``: for each alignment with an item, its ``item_id``, ``first_word`` and (excluded) ``end_word``.
 
-    ``benchmark`` has the columns ``item_id`` and ``text``, and may be of any size. Null and empty texts overlap
-    nothing, and neither does anything with an empty benchmark: the list is then empty. Null ids count like any
-    other, repeated items count once, and repeated documents each get their list. Texts of any length are read whole,
-    and no rows give no rows. Other columns are kept, except an earlier ``overlaps``.
+    This names every item of a shared passage in every document, so it is meant for inspecting flagged documents. Odd
+    rows count as in ``find_quotations``. Every row gets its list, which may be empty, and other columns are kept
+    except an earlier ``overlaps``.
     """
-    key = document_key(id_col, text_col)
-    items = benchmark.select(F.col("item_id").alias("owner"), "text")
-    # Items that share a passage share one row here, so that a hit is verified once for all of them.
-    sites = materialize(_seeds(items, rule).distinct().withColumn("site", F.xxhash64("seed", "context")))
-    known = materialize(sites.select("seed", "site", "length", F.col("context").alias("item_context")).distinct())
-
-    candidates = _seeds(docs.select(key.alias("owner"), F.col(text_col).alias("text")), rule, known)
-    hits = Lookup(known, "seed").join(materialize(candidates.drop("length")))
+    sites, known, candidates = _seeds_of_both(docs, benchmark, rule, id_col, text_col)
     uses = sites.select("site", F.col("owner").alias("item_id"), F.col("position").alias("item_position"))
     alignments = (
         Lookup(uses, "site")
-        .join(_verify(hits, rule))
+        .join(verify_hits(Lookup(known, "seed").join(candidates), rule))
         .groupBy(F.col("owner").alias("key"), "item_id", F.col("position") - F.col("item_position"))
         .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
     )
     notes = alignments.groupBy("key").agg(F.collect_set(F.struct("item_id", "first_word", "end_word")).alias("found"))
-    return unwrap(attach_notes(docs, key, notes), {"overlaps": F.coalesce(F.sort_array("found"), F.array())})
+    noted = attach_notes(docs, document_key(id_col, text_col), notes)
+    return unwrap(noted, {"overlaps": F.coalesce(F.sort_array("found"), F.array())})
 
 
-def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    rule: OverlapRule = OverlapRule(),
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    min_telling_words: int = MIN_TELLING_WORDS,
-) -> DataFrame:
-    """The rows, unchanged, in which ``find_overlaps`` finds no overlap of ``min_telling_words`` words or more."""
-    wrapped = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct("*").alias("whole"))
-    return find_overlaps(wrapped, benchmark, rule).where(longest_overlap() < min_telling_words).select("whole.*")
-
-
-def longest_overlap() -> Column:
-    """The words in the longest of a row's ``overlaps``; 0 if there is none."""
-    lengths = F.transform("overlaps", lambda overlap: overlap.end_word - overlap.first_word)
-    return F.coalesce(F.array_max(lengths), F.lit(0))
-
-
-class _Seeder:
-    """Inside a task: the seeds of texts, each with its position, the words around it and its text's capped length."""
-
-    def __init__(self, rule: OverlapRule, item_lengths: Iterable[int]):
-        self._rule = rule
-        self._masks_by_length = [rule.masks_for(n_words) for n_words in range(rule.window + 1)]
-        self._masks = set().union(*(self._masks_by_length[n_words] for n_words in item_lengths))
-        self._factors = scramble(scramble(np.arange(1, rule.window + 1, dtype=np.uint64))) | np.uint64(1)
-        self._is_in_word = np.strings.isalnum(all_characters())
-        self._joins_up = self._is_in_word.copy()
-        for first, stop in _UNSPACED:
-            self._joins_up[first:stop] = False
-        self._hasher = RollingHash()
-
-    def seeds(self, text: str, bit_filter: np.ndarray | None) -> Iterator[tuple[int, int, bytes, int]]:
-        """Without a filter, the seeds of a benchmark item. With one, those of a document that pass it."""
-        words, masks, contexts = self._word_hashes(text), self._masks, None
-        if bit_filter is None:
-            masks = self._masks_by_length[min(len(words), self._rule.window)]
-        for mask in (mask for mask in masks if mask[-1] < len(words)):
-            n_places = len(words) - mask[-1]
-            seeds = scramble(sum(words[offset : offset + n_places] * self._factors[offset] for offset in mask))
-            places = np.arange(n_places) if bit_filter is None else np.flatnonzero(_passes(seeds, bit_filter))
-            if len(places) and contexts is None:
-                reach = self._rule.window - 1
-                short = (words >> np.uint64(32)).astype(np.uint32) | 1
-                contexts = sliding_window_view(np.pad(short, reach, constant_values=_NO_WORD), 2 * reach + 1)
-            for place, seed in zip(places.tolist(), seeds[places].view(np.int64).tolist()):
-                yield seed, place, contexts[place].tobytes(), min(len(words), self._rule.window)
-
-    def _word_hashes(self, text: str) -> np.ndarray:
-        hashes = [np.empty(0, np.uint64)]
-        for portion in _PORTION.finditer(text.lower()):
-            symbols = code_points(f" {portion[0]} ")
-            is_in_word, joins_up = self._is_in_word.take(symbols), self._joins_up.take(symbols)
-            is_break = ~(joins_up[1:] & joins_up[:-1])
-            starts, stops = (np.flatnonzero(is_break & side) + 1 for side in (is_in_word[1:], is_in_word[:-1]))
-            hashes.append(self._hasher.over(symbols)(starts, stops))
-        return np.concatenate(hashes)
-
-
-def _seeds(texts: DataFrame, rule: OverlapRule, known: DataFrame | None = None) -> DataFrame:
-    """The seeds of benchmark items, or, given theirs as ``known``, those of documents that may meet one."""
-    shared_filter = None if known is None else _seed_filter(known)
-    item_lengths = [] if known is None else [row.length for row in known.select("length").distinct().collect()]
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeder, bit_filter = _Seeder(rule, item_lengths), shared_filter.value if shared_filter else None
-        for batch in batches:
-            contents = enumerate(batch["text"].to_numpy(zero_copy_only=False))
-            found = ((row, *seed) for row, text in contents for seed in seeder.seeds(text or "", bit_filter))
-            while some := list(islice(found, _SEEDS_PER_BATCH)):
-                rows, *fields = map(pa.array, zip(*some))
-                names = ["owner", "seed", "position", "context", "length"]
-                yield pa.record_batch([batch["owner"].take(rows), *fields], names)
-
-    owner_type = texts.schema["owner"].dataType.simpleString()
-    return texts.mapInArrow(sow, f"owner {owner_type}, seed long, position long, context binary, length long")
-
-
-def _seed_filter(known: DataFrame) -> Broadcast:
-    """A bit for every benchmark seed, in at most 32 MiB. It spares the join nearly all seeds that would miss."""
-    n_bits = min(1 << (_FILTER_BITS_PER_SEED * (known.count() + 1)).bit_length(), _MAX_FILTER_BITS)
-    slots = known.select((F.shiftrightunsigned("seed", 32) % n_bits).alias("slot"))
-    bits = F.expr("bit_or(shiftleft(1L, int(slot % 64)))")
-    filled = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits.alias("bits")).toArrow()
-    words = np.zeros(n_bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return known.sparkSession.sparkContext.broadcast(words)
-
-
-def _passes(seeds: np.ndarray, bit_filter: np.ndarray) -> np.ndarray:
-    slots = (seeds >> np.uint64(32)).view(np.int64) & (64 * len(bit_filter) - 1)
-    return bit_filter[slots >> 6] >> (slots & 63) & 1
-
-
-def _verify(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The hits that lie in an overlap, with the words of the document that the overlap takes up around them."""
-    reach = rule.window - 1
-
-    def window_sums(flags: np.ndarray) -> np.ndarray:
-        sums = np.pad(flags.cumsum(axis=1), ((0, 0), (1, 0)))
-        return sums[:, rule.window :] - sums[:, : -rule.window]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ours, theirs = (
-                np.frombuffer(b"".join(batch[name].to_numpy(zero_copy_only=False)), np.uint32).reshape(len(batch), -1)
-                for name in ("context", "item_context")
-            )
-            is_paired = (ours != _NO_WORD) & (theirs != _NO_WORD)
-            agrees = is_paired & (ours == theirs)
-            fits = (window_sums(is_paired) == rule.window) & (window_sums(agrees) >= rule.window - rule.substitutions)
-            n_item_words = (theirs != _NO_WORD).sum(axis=1)
-            is_short_copy = (n_item_words < rule.window) & (is_paired.sum(axis=1) == n_item_words)
-            is_short_copy &= agrees.sum(axis=1) >= n_item_words - rule.substitutions_in(n_item_words)
-
-            position = batch["position"].to_numpy()
-            first = np.where(is_short_copy, is_paired.argmax(axis=1), fits.argmax(axis=1)) - reach
-            end = np.where(is_short_copy, first + n_item_words, rule.window - fits[:, ::-1].argmax(axis=1))
-            columns = {name: batch[name] for name in ("owner", "site", "position")}
-            columns |= {"first_word": position + first, "end_word": position + end}
-            yield pa.record_batch(columns).filter(is_short_copy | fits.any(axis=1))
-
-    owner_type = hits.schema["owner"].dataType.simpleString()
-    return hits.mapInArrow(verify, f"owner {owner_type}, site long, position long, first_word long, end_word long")
+def _seeds_of_both(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items' seeds, each distinct ``site`` of a seed and its surroundings, and the documents' possible hits."""
+    items = benchmark.select(F.col("item_id").alias("owner"), "text")
+    sites = materialize(find_seeds(items, rule).distinct().withColumn("site", F.xxhash64("seed", "context")))
+    known = materialize(sites.select("seed", "site", "length", F.col("context").alias("item_context")).distinct())
+    texts = docs.select(document_key(id_col, text_col).alias("owner"), F.col(text_col).alias("text"))
+    return sites, known, materialize(find_seeds(texts, rule, known).drop("length"))
+
+
+def _classes(uses: DataFrame, passage: str) -> tuple[DataFrame, DataFrame]:
+    """The ``class_id`` of each passage, which is a hash of the set of its ``owner``s, and the classes' members."""
+    owners = uses.select(passage, F.col("owner").alias("item_id")).distinct()
+    summary = F.bit_xor(F.xxhash64("item_id")).alias("class_id"), F.count("*").alias("n_items")
+    classes = materialize(owners.groupBy(passage).agg(*summary))
+    examples = classes.groupBy("class_id", "n_items").agg(F.min(passage).alias(passage))
+    members = Lookup(examples, passage).join(owners).select("class_id", "n_items", "item_id")
+    return classes.drop("n_items"), members
+
+
+def _look_up_windows(candidates: DataFrame, sites: DataFrame, rule: OverlapRule) -> Quotations:
+    """Match the windows around the seeds of both sides by their variants. Each distinct window is looked up once."""
+    variant = F.explode(blanked_variants("words", rule)).alias("variant")
+    classes, members = _classes(windows_around(sites, rule).select("owner", variant), "variant")
+    windows = materialize(windows_around(candidates, rule))
+    met = Lookup(classes, "variant").join(windows.select("words").distinct().select("words", variant))
+    verdicts = materialize(met.groupBy("words").agg(F.collect_set("class_id").alias("class_ids")))
+    hits = Lookup(verdicts, "words").join(windows).withColumn("class_id", F.explode("class_ids"))
+    return Quotations(hits.selectExpr("owner AS key", "class_id", "first_word", "end_word"), members)
+
+
+def _longest(rule: OverlapRule) -> Column:
+    """An aggregate over the hits of one document."""
+
+    def extend(run: Column, span: Column) -> Column:
+        first = F.when(span.first_word < run.end, run.first).otherwise(span.first_word)
+        end = F.greatest(run.end, span.end_word)
+        return F.struct(first.alias("first"), end.alias("end"), F.greatest(run.longest, end - first).alias("longest"))
+
+    length = F.col("end_word") - F.col("first_word")
+    windows = F.sort_array(F.collect_set(F.when(length >= rule.window, F.struct("first_word", "end_word"))))
+    runs = F.aggregate(windows, F.expr("named_struct('first', 0L, 'end', 0L, 'longest', 0L)"), extend)
+    return F.greatest(F.max(length), runs["longest"]).alias("longest_overlap")
+
+
+def _count_items(noted: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``key``, the number of distinct items in its ``class_ids``.
+
+    Documents with the same large classes have one *profile*, whose items are counted once. Each document adds those
+    items of its small classes that its profile lacks.
+    """
+    members, is_small = members.withColumn("item", F.xxhash64("item_id")), F.col("n_items") <= _MAX_SPELT_OUT
+    spelt_out = members.groupBy("class_id").agg(F.collect_list(F.when(is_small, F.col("item"))).alias("items"))
+    quoted = Lookup(spelt_out, "class_id").join(noted.select("key", F.explode("class_ids").alias("class_id")))
+    per_document = quoted.groupBy("key").agg(
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+        F.sort_array(F.collect_set(F.when(F.size("items") == 0, F.col("class_id")))).alias("profile"),
+    )
+    if (large := members.where(~is_small)).isEmpty():
+        return per_document.select("key", F.size("items").alias("n_items"))
+
+    per_document = materialize(per_document.withColumn("profile_id", F.xxhash64("profile")))
+    profiles = per_document.select("profile_id", F.explode("profile").alias("class_id")).distinct()
+    held = materialize(profiles.join(large, "class_id").select("profile_id", "item").distinct())
+    sizes = Lookup(held.groupBy("profile_id").agg(F.count("*").alias("n_items")), "profile_id")
+    pair = F.xxhash64("profile_id", "item").alias("pair")
+    own = per_document.withColumn("item", F.explode("items")).select("key", pair)
+    further = Lookup(held.select(pair, F.lit(0).alias("n_items")), "pair").join(own, "left").fillna(1, ["n_items"])
+    counts = sizes.join(per_document).select("key", "n_items").union(further.select("key", "n_items"))
+    return counts.groupBy("key").agg(F.sum("n_items").cast("int").alias("n_items"))

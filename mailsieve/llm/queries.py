@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.errors import InputError
-from mailsieve.llm.decontamination import MIN_TELLING_WORDS, find_overlaps, longest_overlap
+from mailsieve.llm.decontamination import MIN_TELLING_WORDS, measure_overlaps
 from mailsieve.llm.html_text import extract_main_text
 from mailsieve.llm.packing import pack_pieces
 from mailsieve.llm.periodic import collapse_periodic_runs, most_repetitive
@@ -106,13 +106,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An item of only a few words is counted too, but does not by itself make a document ``contaminated``.
     """
-    found = find_overlaps(_documents(spark, data_dir), load_corpus_table(spark, data_dir, "benchmark"))
-    return found.select(
-        "doc_id",
-        (longest_overlap() >= MIN_TELLING_WORDS).alias("contaminated"),
-        F.size(F.array_distinct("overlaps.item_id")).alias("n_items"),
-        longest_overlap().alias("longest_overlap"),
-    )
+    found = measure_overlaps(_documents(spark, data_dir), load_corpus_table(spark, data_dir, "benchmark"))
+    is_telling = F.col("longest_overlap") >= MIN_TELLING_WORDS
+    return found.select("doc_id", is_telling.alias("contaminated"), "n_items", "longest_overlap")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
