@@ -28,7 +28,8 @@ class SubwordTraining:
 
     Subwords are hashed into ``2 ** hash_bits`` buckets. Every bucket that is over-represented in toxic texts, by a
     likelihood ratio of at least ``min_evidence``, gets an embedding. The others stay at zero, which keeps a million
-    rare subwords from learning the sample by heart.
+    rare subwords from learning the sample by heart. A small sample cannot reach that bar, so half of the strongest
+    bucket's ratio is enough too.
     """
 
     max_rows: int = 10_000
@@ -172,7 +173,7 @@ def _choose_subwords(bags: _Bags, labels: np.ndarray, training: SubwordTraining)
     expected = np.outer(counts.sum(axis=1) / max(counts.sum(), 1), observed.sum(axis=0))
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
     evidence *= observed[1] > expected[1]
-    return seen[evidence >= training.min_evidence]
+    return seen[(evidence > 0) & (evidence >= min(training.min_evidence, evidence.max(initial=0) / 2))]
 
 
 def _subword_shares(bags: _Bags, buckets: np.ndarray, training: SubwordTraining) -> tuple[np.ndarray, ...]:

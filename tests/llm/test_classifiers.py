@@ -49,6 +49,14 @@ def test_unseen_misspellings_are_toxic_and_odd_texts_are_not(spark):
     assert min(scores[:3]) >= 0.7 and max(scores[3:]) < 0.3 and len(set(scores[-3:])) == 1
 
 
+def test_eight_texts_of_each_class_teach_and_repeated_rows_tie(spark):
+    rows = [(key, f"you are a {'grobwitch' if key % 2 else 'neighbour'} {string.ascii_lowercase[key]}") for key in range(16)]
+    classifier = fit_toxicity(documents(spark, rows), labels(spark, ((key, key % 2) for key, _ in rows)))
+    unseen = documents(spark, [(0, "what a grobwitch"), (0, "what a grobwitch"), (1, "what a neighbour")])
+    first, again, clean = (score for _, score in sorted(unseen.select("doc_id", classifier.score(F.col("text"))).collect()))
+    assert first == again >= 0.7 and clean < 0.3
+
+
 def test_rare_insults_count_beside_a_large_lexicon_of_common_ones(spark):
     rng = random.Random(3)
     insults = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(60)]
