@@ -21,6 +21,7 @@ from mailsieve.plans import (
     profile_corpus,
     train_federated,
     train_recurrent,
+    tune_filter,
 )
 from mailsieve.queries.catalog import all_queries
 from mailsieve.session import build_session
@@ -34,6 +35,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "profile": profile_corpus.run,
     "compare": compare_classifiers.run,
     "compare-stages": compare_stages.run,
+    "tune": tune_filter.run,
     "evaluate": evaluate_predictions.run,
     "curves": evaluate_predictions.curves,
     "classify": classify_mail.run,
@@ -117,6 +119,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
+        listed = " ".join(map(str, default))
+        command.add_argument(flag, nargs="+", type=type(default[0]), default=default, help=f"default: {listed}")
     else:
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
