@@ -1,8 +1,9 @@
 """Find and redact personal data, with built-in expressions only.
 
-Checked formats find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds. The words
-around a mention form its patterns. A pattern that mostly surrounds known identifiers of one kind is trusted, and
-vouches for the other identifiers that it surrounds; those in turn may earn further patterns their trust.
+Checked formats find e-mail addresses, IP addresses, card numbers and phone numbers. These are the seeds, along with
+the secrets: long tokens of letters and digits that some text announces as a credential. The words around a mention
+form its patterns. A pattern that mostly surrounds known identifiers of one kind is trusted, and vouches for the other
+identifiers that it surrounds; those in turn may earn further patterns their trust.
 """
 
 import logging
@@ -24,6 +25,11 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(FORMATS)
+SECRET = "secret"
+
+# The words that announce a credential. Without one, a token of this shape may as well be a checksum.
+_CREDENTIAL_WORDS = ("apikey", "bearer", "key", "passwd", "password", "secret", "token")
+_SECRET_SHAPE = r"^(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z]).*?[A-Za-z0-9]{20}"
 
 # What a pattern may discover: grouped digits, or a token with a digit in it.
 _IDENTIFIER = r"(?<![\w./@+-])(?:\(?[0-9][0-9 ().-]{4,}[0-9](?![\w@])|(?=[A-Za-z_./@+-]*+[0-9])[\w./@+-]*\w)"
@@ -64,8 +70,10 @@ def find_pii(
     """Add ``pii_spans``: a list of ``kind``, ``start``, ``end`` and ``is_learned``, in the order of kinds and starts.
 
     Offsets count code points and exclude the end. Spans that are not learned are the leftmost matches of each format
-    that pass its check; those of different kinds may overlap. ``seeds`` may name further known identifiers by
-    ``kind`` and ``value``; whatever their shape, they are found wherever they are not part of a longer word.
+    that pass its check; those of different kinds may overlap. A secret that one text announces is a learned span in
+    all texts. ``seeds`` may name further known identifiers by ``kind`` and ``value``; whatever their shape, they are
+    found wherever they are not part of a longer word.
+
     A null or empty text has an empty list. Null ids count like any other, and repeated rows each get their list but
     lend no more weight to a pattern. Texts of any length are read whole, and no rows give no rows. Other columns are
     kept, except an earlier ``pii_spans``.
@@ -215,6 +223,11 @@ def _passes_check() -> Column:
     )
 
 
+def _is_announced_secret() -> Column:
+    is_announced = F.get("patterns", 0).isin([f"{word} _" for word in _CREDENTIAL_WORDS])
+    return is_announced & F.col("value").rlike(_SECRET_SHAPE)
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The last word before a mention, the last two, and the words on either side; ``_`` stands for the mention."""
     left, right = (F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in (before, after))
@@ -226,7 +239,7 @@ def _patterns(before: Column, after: Column) -> Column:
 
 def _score_identifiers(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     """Pass confidence back and forth in the graph of patterns and values. Returns the values that have a kind."""
-    named = mentions.select("value", "kind")
+    named = mentions.select("value", F.coalesce("kind", F.when(_is_announced_secret(), SECRET)).alias("kind"))
     named = named if seeds is None else named.union(seeds.select("value", "kind"))
     values = materialize(named.groupBy("value").agg(F.min("kind").alias("kind"), F.count("*").alias("n_rows")))
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())

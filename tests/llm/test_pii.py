@@ -1,4 +1,4 @@
-"""Personal data against plain regular expressions. Every address and number here is made up for the test."""
+"""Personal data against plain regular expressions. Every address, number and secret here is made up for the test."""
 
 import hashlib
 import math
@@ -118,6 +118,28 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert redact_pii(documents(spark, [])).count() == 0
 
 
+def test_announced_secrets_go_everywhere_and_teach_their_pattern_while_checksums_stay(spark):
+    secrets = [hashlib.sha1(bytes([number])).hexdigest() for number in range(13)]
+    redactions = {f'token = "{secret}"': 'token = "[SECRET]"' for secret in secrets[:12]} | {
+        f"pasted {secrets[0]} by mistake": "pasted [SECRET] by mistake",
+        "TOKEN: made-up-77": "TOKEN: [SECRET]",
+        f"commit {secrets[12]}": f"commit {secrets[12]}",
+        "the key 2024-report and the key 4": "the key 2024-report and the key 4",
+    }
+    redacted = redact_pii(documents(spark, enumerate(redactions), ["pii_spans"]))
+    assert_same_rows(redacted, [(*row, "extra") for row in enumerate(redactions.values())])
+
+
+def test_the_query_marks_the_secrets_of_the_supplied_documents_and_nothing_else_as_secret(spark, small_dir):
+    expected = {
+        (row["doc_id"], f"secret:{match.start()}:{match.end()}")
+        for row in table_rows(small_dir, "documents")
+        for match in re.finditer(r"\b[0-9a-fA-F]{40}\b", row["text"] or "")
+    }
+    found = {(row.doc_id, span) for row in queries.personal_data(spark, small_dir).collect() for span in row.spans.split(",")}
+    assert expected and {(doc_id, span) for doc_id, span in found if span.startswith("secret")} == expected
+
+
 def test_the_query_digests_the_checked_spans(spark, small_dir):
     expected = []
     for row in table_rows(small_dir, "documents"):
