@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from mailsieve.errors import InputError, ModelError
 from mailsieve.plans import (
+    calibrate_filter,
     classify_mail,
     collect_corpus,
     compare_classifiers,
@@ -36,6 +37,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "compare": compare_classifiers.run,
     "compare-stages": compare_stages.run,
     "tune": tune_filter.run,
+    "calibrate": calibrate_filter.run,
     "evaluate": evaluate_predictions.run,
     "curves": evaluate_predictions.curves,
     "classify": classify_mail.run,

@@ -83,6 +83,16 @@ def quality_report(
     )
 
 
+def reliability_bins(scored: DataFrame, by: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """Per group and filled ``bin_no`` of equal width: ``n_rows``, their ``mean_score`` and their ``spam_share``.
+
+    The two agree where scores can be taken as probabilities. A score of 1 belongs to the last bin.
+    """
+    bin_no = F.least(F.floor(F.col("score") * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin_no")
+    means = F.avg("score").alias("mean_score"), F.avg("label").alias("spam_share")
+    return scored.groupBy(*by, bin_no).agg(F.count("*").alias("n_rows"), *means)
+
+
 def outcomes_by_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The outcome counts and their rates at every distinct score from the highest down; point 0 flags nothing."""
     point = F.struct("point_no", "threshold", F.col("n_spam_so_far").alias("tp"), F.col("n_ham_so_far").alias("fp"))
