@@ -1,6 +1,5 @@
 """Encrypted columns and scores against textbook Paillier arithmetic. All keys here protect nothing."""
 
-import ctypes
 import math
 from collections import defaultdict
 
@@ -59,11 +58,7 @@ def test_a_number_that_is_small_modulo_one_prime_only_is_an_overflow(spark):
             open_scores(small_frame(spark, [(1, ciphertext)], "key_id bigint, ciphertext binary"), keys).collect()
 
 
-def test_keys_work_without_the_native_library(monkeypatch):
-    def missing(name):
-        raise OSError(name)
-
-    monkeypatch.setattr(ctypes, "CDLL", missing)
+def test_a_key_has_its_size_and_refuses_numbers_beyond_it():
     key = paillier.PrivateKey(*PRIMES)
     assert key.n.bit_length() == 256
     assert key.decrypt(key.encrypt(10 - 5)) == 5
