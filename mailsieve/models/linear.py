@@ -6,13 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsieve.errors import ModelError
 from mailsieve.functions import text
 from mailsieve.functions.labels import decide_by_sign
 from mailsieve.operators.lookup import Lookup, find_rows_in_lists
+from mailsieve.operators.vectors import term_cells
 
 # No term has brackets, so this row of a weight table cannot be mistaken for one.
 INTERCEPT = "(intercept)"
@@ -48,3 +49,25 @@ class LinearModel:
         terms = F.array_append(text.terms("email"), INTERCEPT)
         scored = self.weights.map_lists(mails, keep, terms, add_weights, "_sums", "n_matched int, margin double")
         return scored.select(*keep, "_sums.*").withColumn("verdict", decide_by_sign(F.col("margin")))
+
+    def explain(self, mails: DataFrame, keep: Sequence[str], n_reasons: int = 3) -> DataFrame:
+        """The terms that move each mail's margin most: up to ``n_reasons`` that lean to 'spam', and as many to 'ham'.
+
+        ``keep`` must identify a mail. Beside it stand ``leans_to``, ``rank``, ``term``, ``n_times``, the term's
+        ``contribution`` to the margin, and its ``share`` of all contributions on that side. Ties go by code point
+        order. A mail without a weighted term has no reasons.
+        """
+        contribution, side = F.col("contribution"), Window.partitionBy(*keep, "leans_to")
+        standing = {
+            "rank": F.row_number().over(side.orderBy(F.abs(contribution).desc(), "term")),
+            "share": contribution / F.sum(contribution).over(side),
+        }
+        return (
+            term_cells(mails, keep, text.terms("email"), self.weights)
+            .withColumn("contribution", F.col("n_times") * F.col("weight"))
+            .where(contribution != 0)
+            .withColumn("leans_to", F.when(contribution > 0, "spam").otherwise("ham"))
+            .withColumns(standing)
+            .where(F.col("rank") <= n_reasons)
+            .select(*keep, "leans_to", "rank", "term", "n_times", "contribution", "share")
+        )

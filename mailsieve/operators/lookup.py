@@ -35,14 +35,28 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size in memory of a row made of numbers, strings, binaries and lists of numbers."""
-    size = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+    """The size in memory of a row made of numbers, strings and binaries, and of lists and structs of them."""
+    return _fields_bytes(F.col, table.schema)
+
+
+def _fields_bytes(field_of: Callable[[str], Column], fields: T.StructType) -> Column:
+    contents = (_content_bytes(field_of(field.name), field.dataType) for field in fields if _varies(field.dataType))
+    return sum((F.coalesce(size, F.lit(0)) for size in contents), F.lit(_FIELD_BYTES * len(fields)).cast("long"))
+
+
+def _content_bytes(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StructType):
+        return _fields_bytes(value.getField, data_type)
+    if not isinstance(data_type, T.ArrayType):
+        return F.octet_length(value)
+    slots, inner = 8 * F.array_size(value).cast("long"), data_type.elementType
+    if not _varies(inner):
+        return slots
+    return F.aggregate(F.array_compact(value), slots, lambda size, element: size + _content_bytes(element, inner))
+
+
+def _varies(data_type: T.DataType) -> bool:
+    return isinstance(data_type, T.StringType | T.BinaryType | T.ArrayType | T.StructType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
