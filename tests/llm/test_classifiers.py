@@ -5,14 +5,16 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mailsieve.llm import queries
+from mailsieve.llm.arrays import RollingHash, code_points
 from mailsieve.llm.quality import fit_quality, keep_good, score_quality, text_statistics
 from mailsieve.llm.rules import RuleTraining, fit_rule_ensemble, lasso_logistic
-from mailsieve.llm.samples import labelled_sample
-from mailsieve.llm.toxicity import fit_toxicity
+from mailsieve.llm.samples import Sample, labelled_sample
+from mailsieve.llm.toxicity import SubwordTraining, fit_toxicity, train_subword_classifier
 from mailsieve.runtime import small_frame
 from tests.llm.corpus import documents, junk, prose, write_corpus
 from tests.support import assert_same_rows, table_rows
@@ -69,6 +71,27 @@ def test_rare_insults_count_beside_a_large_lexicon_of_common_ones(spark):
     assert min(scores[:10]) >= 0.7 and max(scores[10:]) < 0.3
 
 
+def test_a_score_is_the_softmax_of_the_mean_embedding_of_the_spelt_out_subwords():
+    rng, training = random.Random(4), SubwordTraining(epochs=15)
+    texts = [f"{prose(rng, 2)} {'grobwitch' * (number % 2)}" for number in range(60)]
+    classifier = train_subword_classifier(Sample(pa.array(texts), np.arange(60) % 2), training)
+    embedding_of = dict(zip(classifier.buckets.tolist(), classifier.embeddings))
+
+    def by_hand(text):
+        words = [f"<{word.strip(string.punctuation).lower()}>" for word in (text or "").split()]
+        subwords = [word for word in words if word != "<>"]
+        subwords += [word[at : at + size] for word in words for size in training.gram_sizes for at in range(len(word) - size + 1)]
+        mean = np.zeros(training.dimensions)
+        for subword in subwords:
+            hashed = RollingHash().over(code_points(subword))(np.array([0]), np.array([len(subword)]))
+            mean += embedding_of.get(int(hashed[0]) >> 64 - training.hash_bits, 0) / len(subwords)
+        odds = np.exp(mean @ classifier.output + classifier.bias)
+        return odds[1] / odds.sum()
+
+    unseen = [*texts[:4], "GROBWICH!! é😀 a", "-- ...", "", None, "witch\twitch " + prose(rng, 5)]
+    assert classifier.probabilities(pa.array(unseen)) == pytest.approx(list(map(by_hand, unseen)), abs=1e-6)
+
+
 def test_the_lasso_reaches_its_optimum():
     rng = np.random.default_rng(0)
     design = np.column_stack([np.ones(2000, bool), rng.random((2000, 12)) < 0.4])
