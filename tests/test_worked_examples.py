@@ -1,7 +1,8 @@
 """Reports on a few made-up rows, whose figures were worked out by hand."""
 
 import hashlib
-from math import log
+from datetime import date, datetime
+from math import hypot, log, prod, sqrt
 
 import pytest
 
@@ -18,6 +19,12 @@ TABLES = {
         (5, 8, "ham", "tea " * 502),
         (6, 8, "spam", "win the win"),
     ],
+    "inbox_mails": [
+        *[(1, 7, datetime(2024, 1, 1, 23), datetime(2024, 1, 5), "WIN win")] * 2,
+        (2, 7, datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 9), "the tea"),
+        (3, 8, None, datetime(2024, 1, 2), None),
+    ],
+    "linear_weights": [("win", 1.0), ("the", 0.75), ("tea", -0.25), ("(intercept)", -0.5)],
     "stop_words": [("the", "counting")],
     "mail_sequences": [(seq_id, 7, [0] * 30, 0) for seq_id in range(125)],
     "score_log": [
@@ -32,7 +39,30 @@ TABLES = {
     ],
 }
 TEST_LOSS = (-log(0.8 * 0.5 * 0.5) / 3 - log(0.8)) / 2
+# Of the four training mails, two hold 'tea' and one each of the other terms. These are the TF-IDF weights in a mail
+# with 'tea' and one other term.
+IDFS = log(5 / 3) + 1, log(5 / 2) + 1
+TEA, OTHER = (idf / hypot(*IDFS) for idf in IDFS)
+MASSES = {"tea": (1 + TEA, 0), "jam": (OTHER, 0), "win": (0, 2 / sqrt(5)), "the": (0, 1 / sqrt(5))}
+CHANCES = {term: ((ham + 1) / (5 + TEA + OTHER), (spam + 1) / (4 + 3 / sqrt(5))) for term, (ham, spam) in MASSES.items()}
+
+
+def spam_chance(**weights):
+    odds = prod((CHANCES[term][1] / CHANCES[term][0]) ** weight for term, weight in weights.items()) / 3
+    return odds / (1 + odds)
+
+
 EXPECTED = {
+    "fit_naive_bayes": [(term, log(ham), log(spam)) for term, (ham, spam) in (CHANCES | {"(prior)": (0.75, 0.25)}).items()],
+    "predict_naive_bayes": [(1, 0, spam_chance(tea=TEA, the=OTHER), 0), (3, 0, spam_chance(jam=1), 0)],
+    "score_with_saved_model": [(1, spam_chance(win=1), 0), (2, spam_chance(tea=TEA, the=OTHER), 0), (3, 0.25, 0)],
+    "stream_score_inbox": [(1, 7, 1.5, 1), (2, 7, 0.0, 0), (3, 8, -0.5, -1)],
+    "stream_daily_spam_share": [(date(2024, 1, 1), 2, 1, 0.5), (date(2024, 1, 2), 1, 0, 0.0)],
+    "stream_term_totals": [
+        *[(0, "the", 1, 1), (0, "tea", 504, 3), (0, "jam", 2, 2), (0, "pot", 1, 1)],
+        *[(1, "win", 2, 1), (1, "the", 1, 1)],
+    ],
+    "stream_model_metrics": [("m", 2, 2, 1, 0, 1, 0.75, 0.8)],
     "roc_curve": [
         ("m", 2, 0, None, 0.0, 0.0),
         ("m", 2, 1, 0.8, 0.0, 0.5),
