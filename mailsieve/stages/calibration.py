@@ -50,7 +50,7 @@ class ScoreCut(Stage, Model):
 class SigmoidCalibrator(Stage, Estimator, HasLabelCol):
     """Platt's (1999) calibration: a logistic regression on the score.
 
-    Its targets are moved off 0 and 1 by the rule of succession, so classes that the score separates give a finite slope.
+    Its targets are moved off 0 and 1 by the rule of succession, so even separable classes give a finite slope.
     """
 
     defaults = {"labelCol": "target"}
