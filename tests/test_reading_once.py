@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from mailsieve.runtime import small_frame
 from mailsieve.stages.chains import FilterChain
+from mailsieve.stages.classifiers import NaiveBayesClassifier
+from mailsieve.stages.validation import out_of_fold_verdicts
 
 N_MAILS = 40
 
@@ -32,3 +34,9 @@ def test_fitting_a_chain_cleans_each_mail_once(spark, mails):
     chain = replace(FilterChain.standard(), cleaner=CountingCleaner(spark))
     assert len(chain.fit(mails).stages) == 4
     assert chain.cleaner.n_cleaned.value == N_MAILS
+
+
+def test_cross_validation_cleans_each_mail_once(spark, mails):
+    chain = replace(FilterChain.standard(), cleaner=CountingCleaner(spark))
+    assert out_of_fold_verdicts(mails, chain, [NaiveBayesClassifier()]).where("predicted = target").count() == N_MAILS
+    assert chain.cleaner.n_cleaned.value == N_MAILS
