@@ -19,7 +19,7 @@ from mailsieve.errors import ModelError
 from mailsieve.models.batches import pack_rows, unpack_lists
 from mailsieve.models.recurrent.cells import GATES
 from mailsieve.models.recurrent.stored_embedding import StoredEmbedding
-from mailsieve.models.recurrent.unrolling import Sequences, Shape, last_states, sigmoid
+from mailsieve.models.recurrent.unrolling import Layers, Sequences, Shape, last_states, sigmoid
 from mailsieve.operators.balance import deal_evenly
 from mailsieve.operators.lookup import Lookup, broadcast_limit
 from mailsieve.storage import materialize
@@ -139,10 +139,7 @@ class Network:
         @F.arrow_udf(_OUTCOME)
         def run(*columns: pa.Array) -> pa.Array:
             layers = shape.layers(shared.value[0])
-            _, vectors, read = read_rows(shared.value[1], *columns)
-            hidden = np.zeros((len(columns[0]), shape.hidden))
-            for members in np.array_split(np.arange(len(hidden)), len(hidden) // _ROWS_AT_ONCE + 1):
-                hidden[members] = last_states(shape, layers, vectors, read.take(members))
+            hidden = read_through(shape, layers, shared.value[1], *columns)
             scores = sigmoid((hidden * layers.w_out).sum(axis=1) + layers.b_out[0])
             return pa.StructArray.from_arrays([pack_rows(hidden), scores], _OUTCOME.names)
 
@@ -162,6 +159,19 @@ class Network:
         return Lookup(materialize(scores), "token_ids").join(sequences).select(*sequences.columns, "score")
 
 
+def read_through(shape: Shape, layers: Layers, shared_rows: np.ndarray, *columns: pa.Array) -> np.ndarray:
+    """The last hidden states of a batch in the columns of ``read_rows``.
+
+    Only a bounded group is unpacked at a time. It takes as many steps as its longest member, so groups go by length.
+    """
+    by_length = np.argsort(np.diff(columns[0].offsets.to_numpy()), kind="stable")
+    hidden = np.zeros((len(by_length), shape.hidden))
+    for members in np.array_split(by_length, len(hidden) // _ROWS_AT_ONCE + 1):
+        _, vectors, read = read_rows(shared_rows, *(column.take(members) for column in columns))
+        hidden[members] = last_states(shape, layers, vectors, read)
+    return hidden
+
+
 def read_rows(
     shared_rows: np.ndarray, token_ids: pa.Array, supplied: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, Sequences]:
