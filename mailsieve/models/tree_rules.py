@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.models.tree_splits import LEAF
 from mailsieve.models.trees import root_ids
+from mailsieve.operators.balance import full_width
 from mailsieve.operators.lookup import Lookup
 from mailsieve.operators.ordering import number_rows
 from mailsieve.storage import materialize
@@ -23,11 +24,13 @@ def decision_list(nodes: DataFrame, n_trees: int = 1, term: str = "term_id") ->
     """
     paths = _paths_from_roots(nodes, root_ids(n_trees), term)
     leaves = nodes.where(F.col("term_id") == LEAF).select("node_id", "n_mails", "n_spam").join(paths, "node_id")
-    return number_rows(leaves, ["top", "turns"], "rule_no", start=1).rows.selectExpr(
+    # Where two paths part, the one that stays below rises later, or else ends at a greater depth.
+    order = ["top", F.array_append("rises", F.col("depth"))]
+    return number_rows(leaves, order, "rule_no", start=1).rows.selectExpr(
         "rule_no",
         "top AS root_id",
         "node_id AS leaf_id",
-        "length(turns) AS depth",
+        "depth",
         "passed.term AS terms",
         "passed.threshold AS thresholds",
         "n_mails",
@@ -36,9 +39,10 @@ def decision_list(nodes: DataFrame, n_trees: int = 1, term: str = "term_id") ->
 
 
 def _paths_from_roots(nodes: DataFrame, roots: list[int], term: str) -> DataFrame:
-    """Each node's way down from the node ``top``: its ``turns``, 'a' above and 'b' below, and the tests ``passed``.
+    """Each node's way down from the node ``top``: its ``depth``, the tests ``passed``, and their depths ``rises``.
 
-    Every join puts the path of ``top`` in front, which doubles the length, so a thousand levels take ten joins.
+    Every join puts the path of ``top`` in front, which doubles the length, so a thousand levels take ten joins. The
+    turns below are only counted, since spelling them out takes room by the square of a chain's length.
     """
     test = F.struct(F.col(term).alias("term"), "threshold").alias("test")
     is_root, is_split = F.col("node_id").isin(roots), F.col("term_id") != LEAF
@@ -46,14 +50,20 @@ def _paths_from_roots(nodes: DataFrame, roots: list[int], term: str) -> DataFram
     paths = nodes.select("node_id", "first_child", test, F.explode(turns).alias("turns")).selectExpr(
         "if(turns = '', node_id, first_child + int(turns = 'a')) AS node_id",
         "node_id AS top",
-        "turns",
+        "length(turns) AS depth",
+        "array_repeat(0, int(turns = 'a')) AS rises",
         "slice(array(test), 1, int(turns = 'a')) AS passed",
     )
     is_whole = F.col("top").isin(roots)
     while not (paths := materialize(paths)).where(~is_whole).isEmpty():
-        upper = Lookup(paths.toDF("top", "upper_top", "upper_turns", "upper_passed"), "top")
+        upper = Lookup(paths.toDF("top", "upper_top", "upper_depth", "upper_rises", "upper_passed"), "top")
         longer = upper.join(paths.where(~is_whole)).selectExpr(
-            "node_id", "upper_top", "upper_turns || turns", "upper_passed || passed"
+            "node_id",
+            "upper_top",
+            "upper_depth + depth",
+            "upper_rises || transform(rises, rise -> upper_depth + rise)",
+            "upper_passed || passed",
         )
-        paths = paths.where(is_whole).union(longer)
+        # A union has the partitions of both sides, which would double with every join.
+        paths = paths.where(is_whole).union(longer).coalesce(full_width(nodes))
     return paths

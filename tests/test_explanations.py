@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from mailsieve.errors import InputError
-from mailsieve.models import classical, trees
+from mailsieve.models import classical, tree_rules, trees
 from mailsieve.models.linear import INTERCEPT, LinearModel
 from mailsieve.models.tree_rules import decision_list
 from mailsieve.models.tree_splits import LEAF, NODE_SCHEMA
@@ -70,6 +70,14 @@ def test_rules_stay_short_at_any_depth(spark, depth):
     check_rules_of_a_comb(spark, depth)
 
 
+def test_the_paths_behind_the_rules_do_not_grow_with_the_depth(spark, monkeypatch):
+    materialize, stored = tree_rules.materialize, []
+    monkeypatch.setattr(tree_rules, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    check_rules_of_a_comb(spark, 30)
+    first, last = (max(paths.select(row_bytes(paths)).collect()) for paths in (stored[0], stored[-1]))
+    assert len(stored) > 1 and last == first
+
+
 def test_rules_of_a_tree_beyond_the_broadcast_limit(spark, nothing_fits):
     check_rules_of_a_comb(spark, 3)
 
