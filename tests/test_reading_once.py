@@ -6,6 +6,8 @@ import pytest
 from pyspark.ml import Transformer
 from pyspark.sql import functions as F
 
+from mailsieve.operators.lookup import Lookup
+from mailsieve.operators.vectors import sparse_vectors
 from mailsieve.runtime import small_frame
 from mailsieve.stages.chains import FilterChain
 from mailsieve.stages.classifiers import NaiveBayesClassifier
@@ -40,3 +42,11 @@ def test_cross_validation_cleans_each_mail_once(spark, mails):
     chain = replace(FilterChain.standard(), cleaner=CountingCleaner(spark))
     assert out_of_fold_verdicts(mails, chain, [NaiveBayesClassifier()]).where("predicted = target").count() == N_MAILS
     assert chain.cleaner.n_cleaned.value == N_MAILS
+
+
+def test_a_vocabulary_too_large_to_broadcast_has_each_mail_cleaned_once(spark, mails, nothing_fits):
+    cleaner = CountingCleaner(spark)
+    terms = small_frame(spark, [("lunch", 0), ("prize", 1)], "term string, term_id int")
+    vectors = sparse_vectors(cleaner.transform(mails), ["mail_id"], F.split("text", " "), Lookup(terms, "term"))
+    assert sorted(vectors.collect()) == [(key, [key % 2], [1]) for key in range(N_MAILS)]
+    assert cleaner.n_cleaned.value == N_MAILS
