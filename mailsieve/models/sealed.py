@@ -3,7 +3,6 @@
 A client needs only the public modulus and cannot read its own scores; those go to the key's owner for decryption.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -71,9 +70,8 @@ class SealedModel:
         def margins(term_lists: pa.ListArray, weights: pa.RecordBatch) -> pa.Array:
             key, (rows, offsets) = PublicKey(modulus), find_rows_in_lists(term_lists, weights["term"])
             used, places = np.unique(rows, return_inverse=True)
-            addends = weights["ciphertext"].take(used).to_numpy(zero_copy_only=False)[places].tolist()
-            bags = (Counter(addends[start:end]) for start, end in pairwise(offsets))
-            return pa.array([key.weighted_sum(bag.items()) for bag in bags], pa.binary())
+            choices = [places[start:end] for start, end in pairwise(offsets)]
+            return pa.array(key.sums(weights["ciphertext"].take(used).to_pylist(), choices), pa.binary())
 
         tokens = F.array_append(text.terms("email"), INTERCEPT)
         scored = self.weights.map_lists(mails, keep, tokens, margins, "ciphertext", "binary")
